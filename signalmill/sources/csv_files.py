@@ -1,33 +1,38 @@
 """CSV that reads back as it was written.
 
 Spark's defaults trim spaces, escape with backslashes and split rows at line breaks inside quotes. With the
-options here only one thing is lost: an empty string comes back as null.
+options here only one thing is lost: an empty string comes back as null. A file is read by one task, and a row
+that does not fit the schema fails the read instead of turning into nulls.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-CSV_OPTIONS = {
+DIALECT = {
     "header": True,
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+WRITE_OPTIONS = DIALECT | {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+READ_OPTIONS = DIALECT | {"multiLine": True, "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.options(**CSV_OPTIONS).csv(path, mode=mode, lineSep="\n", timestampFormat=TIMESTAMP_FORMAT)
+    df.write.options(**WRITE_OPTIONS).csv(path, mode=mode)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, line_end: str = "\n"
-) -> DataFrame:
-    """Read CSV files with a header, one task per file. Without a schema, an extra pass infers the types.
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str) -> DataFrame:
+    """Read CSV files with a header. Without a schema, an extra pass infers the types."""
+    return spark.read.options(**READ_OPTIONS | options).csv(path, schema, inferSchema=schema is None)
 
-    A row that does not fit the schema fails the read instead of turning into nulls.
-    """
-    return spark.read.options(**CSV_OPTIONS).csv(
-        path, schema, inferSchema=schema is None, multiLine=True, lineSep=line_end, mode="FAILFAST"
-    )
+
+def csv_stream_writer(rows: DataFrame, path: str) -> DataStreamWriter:
+    return rows.writeStream.format("csv").options(path=path, **WRITE_OPTIONS)
+
+
+def stream_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    return spark.readStream.options(**READ_OPTIONS).csv(path, schema)
