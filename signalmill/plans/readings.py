@@ -57,6 +57,11 @@ class Month:
     year: int
     month: int
 
+    @classmethod
+    def parse(cls, text: str) -> "Month":
+        first_day = datetime.strptime(text, "%Y-%m")
+        return cls(first_day.year, first_day.month)
+
     def __str__(self) -> str:
         return f"{self.year:04d}-{self.month:02d}"
 
