@@ -155,7 +155,7 @@ def centroid(shape: str) -> str:
         if({shape}.kind = 'polygon', {_let("total", by_area, centre)}, NULL),
         if({shape}.kind != 'point', {_let("total", by_length, centre)}, NULL),
         {_let("total", by_count, centre)})"""
-    return _let("origin", f"get({vertices(shape)}, 0)", first_defined)
+    return _let("origin", f"get({vertices(shape)}, 0)", f"if(origin IS NULL, NULL, {first_defined})")
 
 
 def wkt_type(shape: str) -> str:

@@ -63,13 +63,17 @@ class Binning:
 
 
 def _bin_edges(train: DataFrame, columns: tuple[str, ...]) -> list[np.ndarray]:
-    """Equal-frequency bins from exact counts on a grid, which bounds the number of values to be ranked."""
+    """Equal-frequency bins from exact counts on a grid, which bounds the number of values to be ranked.
+
+    A column with few values gets a bin for each.
+    """
     step = f"pow(2, floor(log2(abs(value))) - {GRID_BITS})"
     values = train.select(F.posexplode(F.array(*columns)).alias("column", "value"))
     counts = values.groupBy("column", F.expr(f"coalesce(ceil(try_divide(value, {step})) * {step}, 0) AS edge")).count()
     by_column = Window.partitionBy("column")
     below = F.sum("count").over(by_column.orderBy("edge")) - F.col("count")
-    binned = counts.withColumn("bin", F.floor(below * BINS / F.sum("count").over(by_column)))
+    quantile = F.floor(below * BINS / F.sum("count").over(by_column))
+    binned = counts.withColumn("bin", F.when(F.count("*").over(by_column) > BINS, quantile).otherwise(below))
     ends = binned.groupBy("column", "bin").agg(F.max("edge").alias("edge")).toArrow()
     return [np.sort(ends["edge"].to_numpy()[ends["column"].to_numpy() == index]) for index in range(len(columns))]
 

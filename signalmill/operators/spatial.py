@@ -25,13 +25,13 @@ def _attributes(df: DataFrame) -> list[str]:
 
 def _pieces(df: DataFrame, side: str) -> DataFrame:
     """One row per connected piece, with its edges, box and first vertex in columns prefixed by ``side``."""
-    pieces = df.selectExpr("*", f"explode({geometry.connected_pieces('shape')}) AS rings")
-    return pieces.withColumn("points", F.flatten("rings")).where("size(points) > 0").selectExpr(
+    pieces = df.selectExpr("*", f"explode({geometry.connected_pieces('shape')}) AS _rings")
+    return pieces.withColumn("_points", F.flatten("_rings")).where("size(_points) > 0").selectExpr(
         *_attributes(df),
         f"shape.kind = 'polygon' AS {side}_filled",
-        f"{geometry.edges('rings')} AS {side}_edges",
-        f"{geometry.bounds('points')} AS {side}_box",
-        f"points[0] AS {side}_start",
+        f"{geometry.edges('_rings')} AS {side}_edges",
+        f"{geometry.bounds('_points')} AS {side}_box",
+        f"_points[0] AS {side}_start",
     )
 
 
@@ -50,34 +50,34 @@ def intersects_join(left: DataFrame, right: DataFrame, tile_degrees: float = TIL
     def tiles_along(axis: str, box: str):
         return F.expr(f"explode(sequence({tile(f'{box}.{axis}min')}, {tile(f'{box}.{axis}max')}))")
 
-    in_row = f"{tile('least(e.y1, e.y2)')} <= tile_y AND {tile('greatest(e.y1, e.y2)')} >= tile_y"
-    not_west = f"{tile('greatest(e.x1, e.x2)')} >= tile_x"
+    in_row = f"{tile('least(e.y1, e.y2)')} <= _tile_y AND {tile('greatest(e.y1, e.y2)')} >= _tile_y"
+    not_west = f"{tile('greatest(e.x1, e.x2)')} >= _tile_x"
     right_tiles = (
-        _pieces(right, "r")
-        .withColumn("tile_y", tiles_along("y", "r_box"))
-        .withColumn("r_edges", F.expr(f"filter(r_edges, e -> {in_row})"))
-        .withColumn("tile_x", tiles_along("x", "r_box"))
-        .withColumn("r_edges", F.expr(f"filter(r_edges, e -> {not_west})"))
+        _pieces(right, "_r")
+        .withColumn("_tile_y", tiles_along("y", "_r_box"))
+        .withColumn("_r_edges", F.expr(f"filter(_r_edges, e -> {in_row})"))
+        .withColumn("_tile_x", tiles_along("x", "_r_box"))
+        .withColumn("_r_edges", F.expr(f"filter(_r_edges, e -> {not_west})"))
     )
     left_tiles = (
-        _pieces(left, "l")
-        .withColumn("tile_y", tiles_along("y", "l_box"))
-        .withColumn("tile_x", tiles_along("x", "l_box"))
+        _pieces(left, "_l")
+        .withColumn("_tile_y", tiles_along("y", "_l_box"))
+        .withColumn("_tile_x", tiles_along("x", "_l_box"))
     )
 
     # Connected pieces meet if their outlines touch or, failing that, if one starts inside the other.
-    boxes_overlap = """l_box.xmin <= r_box.xmax AND r_box.xmin <= l_box.xmax
-        AND l_box.ymin <= r_box.ymax AND r_box.ymin <= l_box.ymax"""
-    left_inside = f"""r_filled AND {tile("l_start.x")} = tile_x AND {tile("l_start.y")} = tile_y
-        AND {geometry.encloses("r_edges", "l_start")}"""
-    right_inside = f"""l_filled AND r_start.x >= l_box.xmin AND r_start.x <= l_box.xmax
-        AND {geometry.encloses("l_edges", "r_start")}"""
-    outlines_touch = f"""exists(r_edges, b ->
-        least(b.y1, b.y2) <= l_box.ymax AND greatest(b.y1, b.y2) >= l_box.ymin
-        AND least(b.x1, b.x2) <= l_box.xmax AND greatest(b.x1, b.x2) >= l_box.xmin
-        AND exists(l_edges, a -> {geometry.edges_touch("a", "b")}))"""
+    boxes_overlap = """_l_box.xmin <= _r_box.xmax AND _r_box.xmin <= _l_box.xmax
+        AND _l_box.ymin <= _r_box.ymax AND _r_box.ymin <= _l_box.ymax"""
+    left_inside = f"""_r_filled AND {tile("_l_start.x")} = _tile_x AND {tile("_l_start.y")} = _tile_y
+        AND {geometry.encloses("_r_edges", "_l_start")}"""
+    right_inside = f"""_l_filled AND _r_start.x >= _l_box.xmin AND _r_start.x <= _l_box.xmax
+        AND {geometry.encloses("_l_edges", "_r_start")}"""
+    outlines_touch = f"""exists(_r_edges, b ->
+        least(b.y1, b.y2) <= _l_box.ymax AND greatest(b.y1, b.y2) >= _l_box.ymin
+        AND least(b.x1, b.x2) <= _l_box.xmax AND greatest(b.x1, b.x2) >= _l_box.xmin
+        AND exists(_l_edges, a -> {geometry.edges_touch("a", "b")}))"""
     return (
-        left_tiles.join(right_tiles, ["tile_x", "tile_y"])
+        left_tiles.join(right_tiles, ["_tile_x", "_tile_y"])
         .where(f"{boxes_overlap} AND (({left_inside}) OR ({right_inside}) OR {outlines_touch})")
         .select(*_attributes(left), *_attributes(right))
         .distinct()
@@ -106,20 +106,20 @@ def _candidate_distances(left: DataFrame, right: DataFrame, search: Search) -> D
         OR {geometry.starts_inside("item.shape", "query.shape")})"""
 
     def outline(shape: str) -> str:
-        return f"if(nested, NULL, {geometry.edges(f'flatten({geometry.connected_pieces(shape)})')})"
+        return f"if(_nested, NULL, {geometry.edges(f'flatten({geometry.connected_pieces(shape)})')})"
 
     return (
-        pairs.withColumn("nested", F.expr(nested))
+        pairs.withColumn("_nested", F.expr(nested))
         .selectExpr(
             *(f"query.{name}" for name in _attributes(left)),
             *(f"item.{name}" for name in _attributes(right)),
-            f"{outline('query.shape')} AS l_edges",
-            f"{outline('item.shape')} AS r_edges",
+            f"{outline('query.shape')} AS _l_edges",
+            f"{outline('item.shape')} AS _r_edges",
         )
-        .withColumn("a", F.explode_outer("l_edges"))
-        .withColumn("b", F.explode_outer("r_edges"))
+        .withColumn("_a", F.explode_outer("_l_edges"))
+        .withColumn("_b", F.explode_outer("_r_edges"))
         .groupBy(*attributes)
-        .agg(F.expr(f"min(if(a IS NULL, 0, {geometry.edge_gap('a', 'b')})) AS distance"))
+        .agg(F.expr(f"min(if(_a IS NULL, 0, {geometry.edge_gap('_a', '_b')})) AS distance"))
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from signalmill.operators.python_rows import flat_map_rows
 from signalmill.sources.outputs import Outputs
-from signalmill.streaming.sinks import BatchTable, run_stream
+from signalmill.streaming.sinks import BatchTable, pass_over, run_stream
 
 MAX_TWEET_LENGTH = 280
 
@@ -51,6 +51,7 @@ def post_stream(posts: DataFrame, outputs: Outputs, poster: Poster = dry_run_pos
 
     def post_batch(batch: DataFrame, batch_id: int) -> None:
         if outbox.has_batch(batch_id):
+            pass_over(batch)
             return
         tally = Observation()
         outbox.write(attempts(batch).observe(tally, F.count("error").alias("refused")), batch_id)

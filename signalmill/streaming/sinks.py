@@ -26,6 +26,11 @@ def append_stream(rows: DataFrame, outputs: Outputs, name: str, *partition_by: s
     return outputs.spark.read.schema(rows.schema).parquet(outputs.path(name))
 
 
+def pass_over(batch: DataFrame) -> None:
+    """Run a replayed batch without writing it. A stream commits its state only for batches that were run."""
+    batch.write.format("noop").mode("append").save()
+
+
 class BatchTable:
     """A Parquet table written from ``foreachBatch``, with one folder per batch.
 
@@ -49,6 +54,7 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         if self.has_batch(batch_id):
+            pass_over(rows)
             return
         kind = "changes"
         if self.merge:

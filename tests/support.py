@@ -3,6 +3,8 @@
 import uuid
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from signalmill.catalog import jobs
 from signalmill.sources.tables import SCHEMAS
 
 
@@ -37,6 +40,11 @@ def at(hour: float) -> datetime:
     return datetime(2024, 11, 1, tzinfo=UTC) + timedelta(hours=hour)
 
 
+def pulls(respondent: str, metric: str, values: Iterable[float], hours: Iterable[int] = range(720)) -> list[tuple]:
+    """Raw ``hourly_series`` rows of one series."""
+    return [(f"{at(int(hour)):%Y-%m-%dT%H}", respondent, metric, f"{value:.9f}", at(0)) for hour, value in zip(hours, values)]
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """Sorted tuples of the given or all columns, nulls first, with instants in UTC."""
     table = (df.select(*columns) if columns else df).toArrow()
@@ -44,6 +52,16 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def statements() -> dict[str, str]:
+    """The DuckDB statement of every job that has one."""
+    found = {}
+    for name, job in jobs().items():
+        module = f"{job.__module__}_sql"
+        if find_spec(module) and hasattr(import_module(module), name.upper()):
+            found[name] = getattr(import_module(module), name.upper())
+    return found
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

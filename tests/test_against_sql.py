@@ -1,22 +1,11 @@
 """Every job that has a DuckDB statement returns what the statement returns."""
 
-from importlib import import_module
-from importlib.util import find_spec
 from pathlib import Path
 
 import pytest
 
 from signalmill.catalog import jobs
-from tests.support import assert_same_table, run_sql
-
-
-def statements() -> dict[str, str]:
-    found = {}
-    for name, job in jobs().items():
-        module = f"{job.__module__}_sql"
-        if find_spec(module) and hasattr(import_module(module), name.upper()):
-            found[name] = getattr(import_module(module), name.upper())
-    return found
+from tests.support import assert_same_table, run_sql, statements
 
 
 @pytest.mark.parametrize("name", statements())
