@@ -89,31 +89,6 @@ def encloses(outline: str, point: str) -> str:
         AND ({_side("crossed", f"{point}.x", f"{point}.y")} > 0) = (crossed.y2 > crossed.y1))) % 2 = 1)"""
 
 
-def starts_inside(shape: str, other: str) -> str:
-    """Whether some piece of ``shape`` starts in the interior of the polygon ``other``."""
-    outlines = f"transform({other}.pieces, outer_piece -> {edges('outer_piece')})"
-    starts = f"transform({connected_pieces(shape)}, inner_piece -> get(flatten(inner_piece), 0))"
-    return f"""({other}.kind = 'polygon'
-        AND exists({outlines}, fence -> exists({starts}, anchor -> {encloses("fence", "anchor")})))"""
-
-
-def _squared_distance_to_edge(x: str, y: str, edge: str) -> str:
-    dx, dy = f"({edge}.x2 - {edge}.x1)", f"({edge}.y2 - {edge}.y1)"
-    px, py = f"({x} - {edge}.x1)", f"({y} - {edge}.y1)"
-    along = f"least(1, greatest(0, try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy})))"
-    return f"(pow({px} - {along} * {dx}, 2) + pow({py} - {along} * {dy}, 2))"
-
-
-def edge_gap(a: str, b: str) -> str:
-    """Zero for edges that touch, else the distance from the end of either edge to the other edge.
-
-    Every vertex ends an edge, so the least gap over all edges of two outlines is the distance between them.
-    """
-    from_a = _squared_distance_to_edge(f"{a}.x2", f"{a}.y2", b)
-    from_b = _squared_distance_to_edge(f"{b}.x2", f"{b}.y2", a)
-    return f"if({edges_touch(a, b)}, 0, sqrt(least({from_a}, {from_b})))"
-
-
 def signed_area(ring: str) -> str:
     """The area of a closed ring: positive if it runs counter-clockwise."""
     doubled = _side("rim", f"{ring}[0].x", f"{ring}[0].y")

@@ -48,7 +48,7 @@ def nearest_neighbours(
         *(f"query.{column}" for column in carried),
         f"item.{design.key} AS neighbour_id",
         f"item.{design.label} AS neighbour_label",
-        f"sqrt(squared_gap + {SQUARED_MISMATCH} * ({mismatches})) AS distance",
+        f"sqrt(distance * distance + {SQUARED_MISMATCH} * ({mismatches})) AS distance",
     )
     distinct = candidates.repartition(design.key).distinct()
     return top_per_key(distinct, [design.key], ["distance", "neighbour_id"], k, "neighbour_rank")

@@ -21,9 +21,9 @@ class Places(NamedTuple):
         return Places(*(column[rows] for column in self))
 
 
-def squared_gap(lo_a: np.ndarray, hi_a: np.ndarray, lo_b: np.ndarray, hi_b: np.ndarray) -> np.ndarray:
-    """The squared distance between boxes, pair by pair."""
-    return np.square(np.maximum(np.maximum(lo_a - hi_b, lo_b - hi_a), 0)).sum(axis=1)
+def box_gap(lo_a: np.ndarray, hi_a: np.ndarray, lo_b: np.ndarray, hi_b: np.ndarray) -> np.ndarray:
+    """The distance between boxes, pair by pair."""
+    return np.sqrt(np.square(np.maximum(np.maximum(lo_a - hi_b, lo_b - hi_a), 0)).sum(axis=1))
 
 
 class KdForest:
@@ -100,7 +100,7 @@ class KdForest:
             lo, hi, point = self.lo[nodes], self.hi[nodes], places.point[rows]
             far_corner = np.sqrt(np.square(np.maximum(point - lo, hi - point)).sum(axis=1))
             np.minimum.at(reach, rows, np.where(self.size[nodes] >= k, far_corner + slack, np.inf))
-            near = np.sqrt(squared_gap(places.lo[rows], places.hi[rows], lo, hi)) <= reach[rows]
+            near = box_gap(places.lo[rows], places.hi[rows], lo, hi) <= reach[rows]
             leaf = self.child[nodes] < 0
             found.append((rows[near & leaf], nodes[near & leaf]))
             rows, nodes = np.repeat(rows[near & ~leaf], 2), (self.child[nodes[near & ~leaf], None] + [0, 1]).ravel()

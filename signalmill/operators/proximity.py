@@ -1,7 +1,7 @@
 """The distributed nearest-neighbour search behind the spatial nearest join and k-nearest regression.
 
-1. Space is cut into *cells* of equally many items, as a range partitioner cuts a sort key: a sample places the
-   cuts. It only balances the work; every item is searched.
+1. Space is cut into *cells* of equally many items, as a range partitioner cuts a sort key: a sample places
+   the cuts. It only balances the work; every item is searched.
 2. Each query is searched in its own cell, which bounds the distance to its neighbours.
 3. The few queries whose bound reaches into other cells are sent on to those.
 
@@ -10,7 +10,7 @@ and a cell with too many queries is copied to several tasks.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,77 +21,81 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from signalmill.operators.kd_forest import KdForest, Places, squared_gap
+from signalmill.operators.kd_forest import KdForest, Places, box_gap
 from signalmill.operators.partitioning import cores
 from signalmill.workspace import materialize
 
 ROWS_PER_TASK = 100_000
-MIN_ROWS_PER_CELL = 64
+MIN_ROWS_PER_TASK = 64
 # These two bound the sample and every per-cell summary, whatever the size of the input.
-MAX_CELLS = 100_000
+MAX_CELLS = 50_000
 SAMPLES_PER_CELL = 32
 # How many pairs of a query and an item a task may look at in one go, should pruning fail entirely.
 PAIRS_PER_STEP = 10_000_000
 MIN_QUERIES_PER_STEP = 64
 
+# Given the places of some queries and items: a function from their row numbers to true distances.
+Ruler = Callable[[pa.StructArray, pa.StructArray], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Search:
     """What to find: the ``k`` nearest items, and all that tie with them within ``slack``.
 
-    A ``stretch`` above 1 or a ``margin`` above 0 make the search approximate: it may miss an item at distance
-    ``d`` once it has ``k`` items within ``stretch * d + margin``.
+    Rows with an extent need a ``ruler``. A ``stretch`` above 1 or a ``margin`` above 0 make the search
+    approximate: it may miss an item at distance ``d`` once it has ``k`` within ``stretch * d + margin``.
     """
 
     dimensions: int
     k: int = 1
+    ruler: Ruler | None = None
     slack: float = 0.0
     stretch: float = 1.0
     margin: float = 0.0
     rows_per_task: int = ROWS_PER_TASK
 
     def reach(self, bound: np.ndarray) -> np.ndarray:
-        """How far to look when ``k`` items are known to lie within ``bound``."""
+        """How far to look when ``k`` items have been found within ``bound``."""
         return (bound - self.margin) / self.stretch + self.slack
 
+    def task_size(self, n_rows: int, n_cores: int) -> int:
+        return min(self.rows_per_task, max(math.ceil(n_rows / n_cores), MIN_ROWS_PER_TASK))
+
 
 def nearest_candidates(queries: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     """Pair every query with the few items of its scope among which its nearest are.
 
     Both inputs have a struct ``place``: a string ``scope``, an array ``point`` and, for rows with an extent,
-    the corners ``lo`` and ``hi`` of a box around it. Their payloads are the structs ``query`` and ``item``. The
-    result has both payloads and ``squared_gap``, the squared distance between the two points or boxes.
+    the corners ``lo`` and ``hi`` of their box and whatever the ruler reads. Their payloads are the structs
+    ``query`` and ``item``. The result has both payloads and their ``distance``.
     """
-    rows = materialize(
-        queries.unionByName(items, allowMissingColumns=True).withColumn(
-            "place", F.col("place").withField("tie", F.hash("query", "item"))
-        )
-    )
+    both = queries.unionByName(items, allowMissingColumns=True)
+    rows = materialize(both.withColumn("place", F.col("place").withField("tie", F.hash("query", "item", "place.point"))))
     cells = _Cells(rows.where("item IS NOT NULL"), search)
     cell_of = F.arrow_udf(lambda place, scope_hash: cells.locate(place, scope_hash), "bigint")
-    rows = materialize(rows.withColumn("cell", cell_of("place", F.hash("place.scope"))))
+    position = F.struct("place.scope", "place.point", "place.tie")
+    rows = materialize(rows.withColumn("cell", cell_of(position, F.hash("place.scope"))))
     items = rows.where("item IS NOT NULL").select("cell", "place", "item")
     queries = rows.where("item IS NULL").select("cell", "place", "query", F.lit(math.inf).alias("bound"))
-    cells.measure(items)
 
-    at_home = materialize(_search_cells(queries, items, search, cells.count, forward_over=cells))
-    forwarded = at_home.where("item IS NULL").select(*queries.columns)
-    abroad = _search_cells(forwarded, items, search, cells.count, forward_over=None)
-    return at_home.where("item IS NOT NULL").unionByName(abroad).select("query", "item", "squared_gap")
+    at_home = materialize(_search_cells(queries, cells.measure(rows), items, search, forward_over=cells))
+    found, forwarded = at_home.where("item IS NOT NULL"), at_home.where("item IS NULL").select(*queries.columns)
+    if len(demand := forwarded.groupBy("cell").count().toArrow()):
+        found = found.unionByName(_search_cells(forwarded, demand, items, search, forward_over=None))
+    return found.select("query", "item", "distance")
 
 
-def _unpack(place: pa.StructArray, dimensions: int) -> tuple[pa.Array, Places]:
+def _places(place: pa.StructArray, dimensions: int) -> Places:
     def matrix(name: str) -> np.ndarray:
         column = place.field(name if place.type.get_field_index(name) >= 0 else "point")
         return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, dimensions)
 
-    tie = place.field("tie").to_numpy(zero_copy_only=False)
-    return place.field("scope"), Places(matrix("point"), matrix("lo"), matrix("hi"), tie)
+    return Places(matrix("point"), matrix("lo"), matrix("hi"), place.field("tie").to_numpy(zero_copy_only=False))
 
 
-def _positions(values: pa.Array, known: pa.Array) -> np.ndarray:
-    """The index of each value in ``known``, or -1."""
-    return pc.index_in(values, known).fill_null(-1).to_numpy()
+def _scope_numbers(place: pa.StructArray, scopes: pa.Array) -> np.ndarray:
+    """The index of each row's scope in ``scopes``, or -1."""
+    return pc.index_in(place.field("scope"), scopes).fill_null(-1).to_numpy()
 
 
 class _Cells:
@@ -99,102 +103,120 @@ class _Cells:
 
     def __init__(self, items: DataFrame, search: Search):
         n_items = items.count()
-        wanted = max(min(cores(items), n_items // MIN_ROWS_PER_CELL), math.ceil(n_items / search.rows_per_task))
-        self.count, self.search = min(max(wanted, 1), MAX_CELLS), search
-        stride = max(math.ceil(n_items / (self.count * SAMPLES_PER_CELL)), 1)
-        sample = items.where(f"pmod(place.tie, {stride}) = 0").select("place").toArrow()
-        scope, places = _unpack(sample["place"].combine_chunks(), search.dimensions)
-        counts = scope.value_counts()
+        self.search = search
+        self.count = min(math.ceil(n_items / search.task_size(n_items, cores(items))), MAX_CELLS) or 1
+        stride = math.ceil(n_items / (self.count * SAMPLES_PER_CELL)) or 1
+        sampled = items.where(f"pmod(hash(place.tie, place.scope), {stride}) = 0")
+        sample = sampled.select("place.scope", "place.point", "place.tie").toArrow().to_struct_array().combine_chunks()
+        counts = sample.field("scope").value_counts()
         self.large_scopes = counts.field("values").filter(pc.greater(counts.field("counts"), SAMPLES_PER_CELL))
-        tree = _positions(scope, self.large_scopes)
-        self.forest = KdForest(places.take(tree >= 0), tree[tree >= 0], SAMPLES_PER_CELL)
+        tree = _scope_numbers(sample, self.large_scopes)
+        self.forest = KdForest(_places(sample, search.dimensions).take(tree >= 0), tree[tree >= 0], SAMPLES_PER_CELL)
 
     def locate(self, place: pa.StructArray, scope_hash: pa.Array) -> pa.Array:
-        scope, places = _unpack(place, self.search.dimensions)
-        tree = _positions(scope, self.large_scopes)
+        tree = _scope_numbers(place, self.large_scopes)
         cell = self.forest.n_nodes + scope_hash.to_numpy().astype(np.int64) % self.count
-        cell[tree >= 0] = self.forest.leaf_of(places.take(tree >= 0), tree[tree >= 0])
+        cell[tree >= 0] = self.forest.leaf_of(_places(place, self.search.dimensions).take(tree >= 0), tree[tree >= 0])
         return pa.array(cell)
 
-    def measure(self, items: DataFrame) -> None:
-        """Record the box around the items of every cell that is a tree's leaf."""
-        lo, hi = ("lo", "hi") if "lo" in items.schema["place"].dataType.names else ("point", "point")
-        axes = range(self.search.dimensions)
-        corners = [f"min(place.{lo}[{axis}])" for axis in axes] + [f"max(place.{hi}[{axis}])" for axis in axes]
-        boxes = items.where(f"cell < {self.forest.n_nodes}").groupBy("cell").agg(*map(F.expr, corners)).toArrow()
-        cell, *sides = (column.to_numpy() for column in boxes.columns)
+    def measure(self, rows: DataFrame) -> pa.Table:
+        """Record the box around each cell's items, and return the ``count`` of queries per ``cell``."""
+        lo, hi = ("lo", "hi") if self.search.ruler else ("point", "point")
+        corners = (
+            F.expr(f"{extreme}(place.{corner}[{axis}]) FILTER (WHERE item IS NOT NULL)")
+            for extreme, corner in (("min", lo), ("max", hi))
+            for axis in range(self.search.dimensions)
+        )
+        summary = rows.groupBy("cell").agg(F.count("query").alias("count"), *corners).toArrow()
+        leaves = summary.filter(pc.field("cell") < self.forest.n_nodes).drop_null()
+        cell, _, *sides = (column.to_numpy() for column in leaves.columns)
         self.forest.enclose(cell, *np.hsplit(np.column_stack(sides), 2))
+        return summary.select(["cell", "count"]).filter(pc.field("count") > 0)
 
-    def others_within(
-        self, scope: pa.Array, places: Places, bound: np.ndarray, home: int
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def others_within(self, place: pa.StructArray, bound: np.ndarray, home: int) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a row and a cell other than ``home`` that could still hold one of its neighbours."""
-        tree = _positions(scope, self.large_scopes)
-        cut, search = np.flatnonzero(tree >= 0), self.search
-        rows, cell = self.forest.leaves_within(
-            places.take(cut), tree[cut], search.reach(bound[cut]), search.k, search.slack
-        )
+        tree, search = _scope_numbers(place, self.large_scopes), self.search
+        cut = np.flatnonzero(tree >= 0)
+        places = _places(place, search.dimensions).take(cut)
+        rows, cell = self.forest.leaves_within(places, tree[cut], search.reach(bound[cut]), search.k, search.slack)
         return cut[rows[cell != home]], cell[cell != home]
 
 
 def _search_cells(
-    queries: DataFrame, items: DataFrame, search: Search, n_cells: int, forward_over: _Cells | None
+    queries: DataFrame, demand: pa.Table, items: DataFrame, search: Search, forward_over: _Cells | None
 ) -> DataFrame:
-    """Search each query in the cell it names. Rows without an ``item`` are queries sent on to another cell."""
-    # One row per cell, so its size is bounded through MAX_CELLS.
-    copies = F.broadcast(queries.groupBy("cell").agg(F.ceil(F.count("*") / search.rows_per_task).alias("copies")))
-    salted_queries = queries.join(copies, "cell").selectExpr(*queries.columns, "pmod(place.tie, copies) AS copy")
-    copied_items = items.join(copies, "cell").selectExpr(
-        "cell AS item_cell", "explode(sequence(0, copies - 1)) AS item_copy", "place AS item_place", "item"
+    """Search each query in the cell it names. Rows without an ``item`` are queries sent on to another cell.
+
+    ``demand`` has the ``count`` of queries per ``cell``, by which the cell gets one or more tasks.
+    """
+    counts = demand["count"].to_numpy()
+    copies = np.maximum(counts // search.task_size(counts.sum(), cores(queries)), 1)
+    shares = pa.table({"cell": demand["cell"], "first_task": np.cumsum(copies) - copies, "copies": copies})
+    # One row per cell, so MAX_CELLS bounds its size.
+    shares = F.broadcast(queries.sparkSession.createDataFrame(shares))
+    salted = queries.join(shares, "cell").selectExpr(*queries.columns, "int(first_task + pmod(place.tie, copies)) AS task")
+    copied = items.join(shares, "cell").selectExpr(
+        "place AS item_place", "item", "explode(sequence(int(first_task), int(first_task + copies - 1))) AS item_task"
     )
-    schema = StructType([*queries.schema, items.schema["item"]]).add("squared_gap", "double").toNullable()
+    schema = StructType([*queries.schema, items.schema["item"]]).add("distance", "double").toNullable()
 
     def search_cell(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        scope, places = _unpack(asked["place"].combine_chunks(), search.dimensions)
-        item_scope, item_places = _unpack(stored["item_place"].combine_chunks(), search.dimensions)
-        bound = asked["bound"].to_numpy().copy()
-        steps = _nearest_in_cell(scope, places, item_scope, item_places, bound, search)
-        rows, found, gap = (np.concatenate(column) for column in zip(*steps))
-        parts = [{"query": asked["query"].take(rows), "item": stored["item"].take(found), "squared_gap": gap}]
+        place, bound = asked["place"].combine_chunks(), asked["bound"].to_numpy().copy()
+        steps = _nearest_in_cell(place, stored["item_place"].combine_chunks(), bound, search)
+        rows, found, distance = (np.concatenate(column) for column in zip(*steps))
+        pairs = {"query": asked["query"].take(rows), "item": stored["item"].take(found), "distance": distance}
         rows = cell = rows[:0]
-        if forward_over is not None:
-            rows, cell = forward_over.others_within(scope, places, bound, home=asked["cell"][0].as_py())
-        onward = asked.take(rows)
-        parts.append({"cell": cell, "place": onward["place"], "query": onward["query"], "bound": bound[rows]})
-        stacked = pa.concat_tables(map(pa.table, parts), promote_options="default")
+        if forward_over is not None and len(asked):
+            rows, cell = forward_over.others_within(place, bound, home=asked["cell"][0].as_py())
+        onward = {"cell": cell, "place": place.take(rows), "query": asked["query"].take(rows), "bound": bound[rows]}
+        stacked = pa.concat_tables([pa.table(pairs), pa.table(onward)], promote_options="default")
         return stacked.select(schema.names).cast(to_arrow_schema(schema))
 
-    tasks = max(cores(queries), n_cells)
-    asked = salted_queries.repartition(tasks, "cell", "copy").groupBy("cell", "copy")
-    stored = copied_items.repartition(tasks, "item_cell", "item_copy").groupBy("item_cell", "item_copy")
-    return asked.cogroup(stored).applyInArrow(search_cell, schema)
+    n_tasks = int(copies.sum()) or 1
+    asking = salted.repartitionById(n_tasks, "task").groupBy("task")
+    holding = copied.repartitionById(n_tasks, "item_task").groupBy("item_task")
+    return asking.cogroup(holding).applyInArrow(search_cell, schema)
 
 
 def _nearest_in_cell(
-    scope: pa.Array, places: Places, item_scope: pa.Array, items: Places, bound: np.ndarray, search: Search
+    place: pa.StructArray, item_place: pa.StructArray, bound: np.ndarray, search: Search
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield arrays of query row, item row and squared gap, and lower ``bound`` to the k-th distance seen."""
-    scopes = item_scope.unique()
-    item_tree, tree = _positions(item_scope, scopes), _positions(scope, scopes)
+    """Yield arrays of query row, item row and distance, and lower ``bound`` to the k-th distance seen."""
+    queries, items = _places(place, search.dimensions), _places(item_place, search.dimensions)
+    scopes = item_place.field("scope").unique()
+    tree, item_tree = _scope_numbers(place, scopes), _scope_numbers(item_place, scopes)
     forest = KdForest(items, item_tree, leaf_size=max(2 * search.k, 8))
-    forest.enclose(forest.leaf_of(items, item_tree), items.lo, items.hi)
+    leaves = np.flatnonzero(forest.child < 0)
+    owner, members = forest.members(leaves)
+    forest.enclose(leaves[owner], items.lo[members], items.hi[members])
+    true_distance = search.ruler(place, item_place) if search.ruler else None
 
-    def visit(rows: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        owner, found = forest.members(leaves)
-        rows = rows[owner]
-        distance = np.sqrt(np.square(places.point[rows] - items.point[found]).sum(axis=1))
+    def tighten(rows: np.ndarray, distance: np.ndarray) -> None:
         ranked = np.lexsort((distance, rows))
         kth = ranked[np.arange(len(rows)) - np.searchsorted(rows[ranked], rows[ranked]) == search.k - 1]
         bound[rows[kth]] = np.minimum(bound[rows[kth]], distance[kth])
+
+    def visit(rows: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        owner, found = forest.members(leaves)
+        rows = rows[owner]
+        distance = np.sqrt(np.square(queries.point[rows] - items.point[found]).sum(axis=1))
+        tighten(rows, distance)
+        if true_distance:
+            gap = box_gap(queries.lo[rows], queries.hi[rows], items.lo[found], items.hi[found])
+            open_pair = (distance <= bound[rows]) | (gap <= search.reach(bound[rows]))
+            rows, found = rows[open_pair], found[open_pair]
+            distance = np.minimum(true_distance(rows, found), distance[open_pair])
+            tighten(rows, distance)
         return rows, found, distance
 
     served = np.flatnonzero(tree >= 0)
     per_step = max(PAIRS_PER_STEP // forest.size.max(initial=1), MIN_QUERIES_PER_STEP)
     for step in np.array_split(served, len(served) // per_step + 1):
-        asked, roots = places.take(step), tree[step]
-        visit(step, forest.leaf_of(asked, roots))
-        rows, leaves = forest.leaves_within(asked, roots, bound[step] + search.slack, search.k, search.slack)
-        rows, found, distance = visit(step[rows], leaves)
-        gap = squared_gap(places.lo[rows], places.hi[rows], items.lo[found], items.hi[found])
-        keep = (distance <= bound[rows]) | (np.sqrt(gap) <= search.reach(bound[rows]))
-        yield rows[keep], found[keep], gap[keep]
+        asked, roots = queries.take(step), tree[step]
+        home = forest.leaf_of(asked, roots)
+        at_home = visit(step, home)
+        rows, leaves = forest.leaves_within(asked, roots, search.reach(bound[step]), search.k, search.slack)
+        elsewhere = visit(step[rows[leaves != home[rows]]], leaves[leaves != home[rows]])
+        rows, found, distance = map(np.concatenate, zip(at_home, elsewhere))
+        near = distance <= bound[rows] + search.slack
+        yield rows[near], found[near], distance[near]

@@ -12,26 +12,31 @@ from pyspark.sql import functions as F
 from signalmill.functions import geometry
 from signalmill.operators.proximity import Search, nearest_candidates
 from signalmill.operators.ranking import keep_first
+from signalmill.operators.shape_distance import shape_ruler
 
 TILE_DEGREES = 0.5
 MAX_DEGREES = 180
 # Distances this close to the least one count as ties.
-NEAREST_WITH_TIES = Search(dimensions=2, slack=1e-9)
+NEAREST_WITH_TIES = Search(dimensions=2, ruler=shape_ruler, slack=1e-9)
 
 
 def _attributes(df: DataFrame) -> list[str]:
     return [name for name in df.columns if name != "shape"]
 
 
-def _pieces(df: DataFrame, side: str) -> DataFrame:
+def _outlines(df: DataFrame, side: str) -> DataFrame:
     """One row per connected piece, with its edges, box and first vertex in columns prefixed by ``side``."""
-    pieces = df.selectExpr("*", f"explode({geometry.connected_pieces('shape')}) AS _rings")
-    return pieces.withColumn("_points", F.flatten("_rings")).where("size(_points) > 0").selectExpr(
-        *_attributes(df),
-        f"shape.kind = 'polygon' AS {side}_filled",
-        f"{geometry.edges('_rings')} AS {side}_edges",
-        f"{geometry.bounds('_points')} AS {side}_box",
-        f"_points[0] AS {side}_start",
+    return (
+        df.selectExpr("*", f"explode({geometry.connected_pieces('shape')}) AS _rings")
+        .withColumn("_points", F.flatten("_rings"))
+        .where("size(_points) > 0")
+        .selectExpr(
+            *_attributes(df),
+            f"shape.kind = 'polygon' AS {side}_filled",
+            f"{geometry.edges('_rings')} AS {side}_edges",
+            f"{geometry.bounds('_points')} AS {side}_box",
+            f"_points[0] AS {side}_start",
+        )
     )
 
 
@@ -53,14 +58,14 @@ def intersects_join(left: DataFrame, right: DataFrame, tile_degrees: float = TIL
     in_row = f"{tile('least(e.y1, e.y2)')} <= _tile_y AND {tile('greatest(e.y1, e.y2)')} >= _tile_y"
     not_west = f"{tile('greatest(e.x1, e.x2)')} >= _tile_x"
     right_tiles = (
-        _pieces(right, "_r")
+        _outlines(right, "_r")
         .withColumn("_tile_y", tiles_along("y", "_r_box"))
         .withColumn("_r_edges", F.expr(f"filter(_r_edges, e -> {in_row})"))
         .withColumn("_tile_x", tiles_along("x", "_r_box"))
         .withColumn("_r_edges", F.expr(f"filter(_r_edges, e -> {not_west})"))
     )
     left_tiles = (
-        _pieces(left, "_l")
+        _outlines(left, "_l")
         .withColumn("_tile_y", tiles_along("y", "_l_box"))
         .withColumn("_tile_x", tiles_along("x", "_l_box"))
     )
@@ -85,42 +90,20 @@ def intersects_join(left: DataFrame, right: DataFrame, tile_degrees: float = TIL
 
 
 def _placed(df: DataFrame, payload: str) -> DataFrame:
-    return (
-        df.selectExpr(f"struct(*) AS {payload}", f"{geometry.vertices('shape')} AS points")
-        .where("size(points) > 0")
-        .selectExpr(
-            payload,
-            """named_struct(
-                'scope', '', 'point', array(points[0].x, points[0].y),
-                'lo', array(array_min(points.x), array_min(points.y)),
-                'hi', array(array_max(points.x), array_max(points.y))) AS place""",
-        )
+    located = df.selectExpr(f"struct({', '.join(_attributes(df))}) AS {payload}", "shape", f"{geometry.vertices('shape')} AS points")
+    return located.where("size(points) > 0").selectExpr(
+        payload,
+        f"""named_struct(
+            'scope', '', 'point', array(points[0].x, points[0].y),
+            'lo', array(array_min(points.x), array_min(points.y)),
+            'hi', array(array_max(points.x), array_max(points.y)),
+            'pieces', {geometry.connected_pieces("shape")}, 'filled', shape.kind <=> 'polygon') AS place""",
     )
 
 
 def _candidate_distances(left: DataFrame, right: DataFrame, search: Search) -> DataFrame:
-    """The true ``distance`` of every pair that bounding boxes cannot rule out as nearest."""
     pairs = nearest_candidates(_placed(left, "query"), _placed(right, "item"), search)
-    attributes = [*_attributes(left), *_attributes(right)]
-    nested = f"""squared_gap = 0 AND ({geometry.starts_inside("query.shape", "item.shape")}
-        OR {geometry.starts_inside("item.shape", "query.shape")})"""
-
-    def outline(shape: str) -> str:
-        return f"if(_nested, NULL, {geometry.edges(f'flatten({geometry.connected_pieces(shape)})')})"
-
-    return (
-        pairs.withColumn("_nested", F.expr(nested))
-        .selectExpr(
-            *(f"query.{name}" for name in _attributes(left)),
-            *(f"item.{name}" for name in _attributes(right)),
-            f"{outline('query.shape')} AS _l_edges",
-            f"{outline('item.shape')} AS _r_edges",
-        )
-        .withColumn("_a", F.explode_outer("_l_edges"))
-        .withColumn("_b", F.explode_outer("_r_edges"))
-        .groupBy(*attributes)
-        .agg(F.expr(f"min(if(_a IS NULL, 0, {geometry.edge_gap('_a', '_b')})) AS distance"))
-    )
+    return pairs.select("query.*", "item.*", "distance")
 
 
 def nearest_join(

@@ -9,6 +9,12 @@ _COLUMN_TYPES = (
     | dict.fromkeys(("popularity", *SOUND_COLUMNS), "double")
 )
 
+
+def _unless_nan(column: str) -> str:
+    """Tests the number's text, because DuckDB's ``isnan`` can miss a NaN in a Parquet file."""
+    return f"if({column}::VARCHAR LIKE '%nan', NULL, {column})"
+
+
 USABLE = f"""
 judged AS (
     SELECT *, [{_SOUNDS}] AS sounds, ('0x' || md5('1:' || track_id)[:8])::BIGINT AS draw,
@@ -33,7 +39,7 @@ vocabulary AS (
 
 TRACK_CSV_INGEST = f"""
 SELECT track_id, unnamed_0, unnamed_0_1, nullif(COLUMNS(['genre', 'artist_name', 'track_name']), ''),
-       {", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in ("popularity", *SOUND_COLUMNS))}
+       {", ".join(f"{_unless_nan(name)} AS {name}" for name in ("popularity", *SOUND_COLUMNS))}
 FROM tracks"""
 
 TRACK_CLEANING = f"""
@@ -47,7 +53,7 @@ TRACK_COLUMN_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, {position} AS position, '{data_type}' AS data_type,
            if(data_type = 'string', 'categorical', 'numeric') AS kind,
-           count({name}) FILTER ({f"NOT isnan({name})" if data_type == "double" else "true"}) AS n_present,
+           count({_unless_nan(name) if data_type == "double" else name}) AS n_present,
            count(*) - n_present AS n_missing
     FROM tracks"""
     for position, (name, data_type) in enumerate(_COLUMN_TYPES.items())
