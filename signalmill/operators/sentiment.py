@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A run without ASCII white space, less the ASCII punctuation at its ends.
-TOKEN = r"[^\s\p{Punct}](?:\S*[^\s\p{Punct}])?"
+TOKEN = r"(?!\p{Punct})\S+(?<!\p{Punct})"
 
 # The weights of the rules.
 CAPITALS_BOOST = 0.733
 MODIFIER_BOOST = 0.293
-MODIFIER_REACH = (1.0, 0.95, 0.9)
+MODIFIER_REACH = {1: 1.0, 2: 0.95, 3: 0.9}
 NEGATION_FACTOR = -0.74
 CONTRAST_WORD = "but"
 BEFORE_CONTRAST = 0.5
@@ -27,15 +27,15 @@ NORMALIZER = 15
 
 def _valence(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Apply the rules to ``_value``: capitals, then the modifiers before the word, then contrast."""
-    shouted = "_mixed_case AND get(_written, _at) != _token AND get(_written, _at) = upper(get(_written, _at))"
+    shouted = "_mixed_case AND _written != _token AND _written = upper(_written)"
     tokens = tokens.withColumn("_value", F.expr(f"_value + if({shouted}, sign(_value) * {CAPITALS_BOOST}D, 0)"))
     modifiers = lexicon.where("kind != 'word'").selectExpr("token AS _earlier", "kind AS _kind")
-    for distance, reach in enumerate(MODIFIER_REACH, start=1):
+    for distance, reach in MODIFIER_REACH.items():
         boost = f"sign(_value) * {MODIFIER_BOOST * reach}D"
         modified = f"""CASE _kind WHEN 'booster' THEN _value + {boost} WHEN 'dampener' THEN _value - {boost}
             WHEN 'negator' THEN _value * {NEGATION_FACTOR}D ELSE _value END"""
         tokens = (
-            tokens.withColumn("_earlier", F.expr(f"get(_tokens, _at - {distance})"))
+            tokens.withColumnRenamed(f"_earlier_{distance}", "_earlier")
             .join(modifiers, "_earlier", "left")
             .withColumn("_value", F.expr(modified))
             .drop("_earlier", "_kind")
@@ -70,9 +70,11 @@ def with_sentiment(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
         .withColumn("_mixed_case", F.col(text).rlike(r"\p{Ll}"))
     )
     words = lexicon.where("kind = 'word' AND valence != 0").selectExpr("token AS _token", "valence AS _value")
+    context = {f"_earlier_{distance}": F.expr(f"get(_tokens, _at - {distance})") for distance in MODIFIER_REACH}
     # Each text keeps its first token whatever it is, so that a text without lexicon words still gets a score.
     tokens = (
         texts.selectExpr("*", "posexplode_outer(_tokens) AS (_at, _token)")
+        .withColumns({"_written": F.expr("get(_written, _at)"), **context})
         .join(words, "_token", "left")
         .where("_value IS NOT NULL OR _at = 0")
     )

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.functions.times import SECONDS_PER_HOUR, parse_hour, utc_date
+from signalmill.functions.times import SECONDS_PER_HOUR, from_epoch_hour, parse_hour, utc_date
 from signalmill.operators.metrics import error_metrics
 from signalmill.operators.partitioning import spread
 from signalmill.operators.ranking import number_rows
@@ -77,20 +77,24 @@ class Month:
 REPORT_MONTH = Month(2024, 11)
 
 
-def _checks(month: Month) -> dict[str, Column]:
-    """What a raw row must satisfy, in order, by the name of the fault. They read the raw text, so that the
-    key and month conditions reach the Parquet scan."""
-    return {
-        "missing_key": F.expr("respondent IS NOT NULL AND type_name IS NOT NULL"),
-        "bad_period": parse_hour("period").isNotNull(),
-        "out_of_range": F.col("period").startswith(f"{month}-"),
-        "bad_value": F.col("value").isNotNull() & F.col("value").rlike(DECIMAL_NUMBER),
-    }
+def _is_valid(month: Month) -> Column:
+    """Whether a raw row is a reading. Looking the text up among the month's hours is much cheaper than parsing
+    it, and the prefix lets the Parquet scan skip other months."""
+    hours = ", ".join(f"'{month}-{hour // 24 + 1:02d}T{hour % 24:02d}'" for hour in range(month.n_hours))
+    in_month = F.col("period").startswith(f"{month}-") & F.expr(f"period IN ({hours})")
+    return F.expr("respondent IS NOT NULL AND type_name IS NOT NULL") & in_month & F.col("value").rlike(DECIMAL_NUMBER)
 
 
 def with_fault(pulls: DataFrame, month: Month = REPORT_MONTH) -> DataFrame:
-    """Add ``fault``: the first check that a raw row fails, or null."""
-    return pulls.withColumn("fault", F.coalesce(*(F.when(~check, fault) for fault, check in _checks(month).items())))
+    """Add ``fault``: the first thing that is wrong with a raw row, or null."""
+    fault = (
+        F.when(_is_valid(month), None)
+        .when(F.expr("respondent IS NULL OR type_name IS NULL"), "missing_key")
+        .when(parse_hour("period").isNull(), "bad_period")
+        .when(~F.col("period").startswith(f"{month}-"), "out_of_range")
+        .otherwise("bad_value")
+    )
+    return pulls.withColumn("fault", fault)
 
 
 def rejected_pulls(pulls: DataFrame, month: Month = REPORT_MONTH) -> DataFrame:
@@ -110,11 +114,10 @@ def latest_revisions(versions: DataFrame) -> DataFrame:
 
 def clean_readings(pulls: DataFrame, month: Month = REPORT_MONTH) -> DataFrame:
     """The month's typed readings. Invalid rows go first, so they never replace a good value."""
-    valid = spread(pulls, *SERIES, "period")
-    for check in _checks(month).values():
-        valid = valid.where(check)
+    valid = spread(pulls.where(_is_valid(month)), *SERIES, "period")
     winners = latest_revisions(valid.withColumn("value", F.col("value").try_cast("double")))
-    return winners.withColumn("period", parse_hour("period"))
+    hour_of_month = F.expr("24 * (bigint(substr(period, 9, 2)) - 1) + bigint(substr(period, 12, 2))")
+    return winners.withColumn("period", from_epoch_hour(month.first_hour + hour_of_month))
 
 
 def load_readings(spark: SparkSession, data_dir: str, month: Month, *metrics: str) -> DataFrame:
