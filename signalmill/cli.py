@@ -5,7 +5,7 @@ import inspect
 from collections.abc import Sequence
 
 from signalmill.catalog import jobs
-from signalmill.plans.readings import Month
+from signalmill.functions.times import DateRange, Month
 from signalmill.session import build_session
 from signalmill.sources.outputs import Outputs
 
@@ -27,7 +27,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", help="a name from the list")
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--out", help="the folder for the job's files and its result; without it, rows are shown")
-    run.add_argument("--month", type=Month.parse, metavar="YYYY-MM", help="the month that an electricity job covers")
+    covered = run.add_mutually_exclusive_group()
+    covered.add_argument("--month", type=Month.parse, metavar="YYYY-MM", help="an electricity job's month")
+    covered.add_argument("--days", type=DateRange.parse, metavar="START/END", help="or its days, without END")
     run.add_argument("--master", help="the Spark master, unless the launcher sets it")
     run.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
@@ -45,12 +47,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"there is no job {options.job!r}; see 'signalmill list'")
     job = known[options.job]
     accepted = inspect.signature(job).parameters
-    if options.month and "month" not in accepted:
-        parser.error(f"{options.job} takes no month")
-    given = {"out_dir": options.out, "month": options.month}
+    given = {"out_dir": options.out, "month": options.month, "days": options.days or options.month}
+    passed = {name: value for name, value in given.items() if value and name in accepted}
+    if given["days"] and not passed.keys() & {"month", "days"}:
+        parser.error(f"{options.job} does not take {'--days' if options.days else '--month'}")
 
     spark = build_session(options.master, dict(options.conf))
-    result = job(spark, options.data, **{name: value for name, value in given.items() if value and name in accepted})
+    result = job(spark, options.data, **passed)
     if options.out:
         Outputs(spark, options.out).write_table("result", result)
     else:

@@ -1,4 +1,8 @@
-"""Time expressions. All of them work in UTC, whatever the session's time zone."""
+"""Time expressions and date ranges. All of them work in UTC, whatever the session's time zone."""
+
+from dataclasses import dataclass
+from datetime import date, timedelta
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,17 +16,59 @@ ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)
 ISO_HOUR = r"\A\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3])\z"
 
 
+@dataclass(frozen=True)
+class DateRange:
+    """The UTC days from ``start`` up to, but without, ``end``."""
+
+    start: date
+    end: date
+
+    def __post_init__(self) -> None:
+        if self.end <= self.start:
+            raise ValueError(f"the range from {self.start} to {self.end} has no days")
+
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """Read ``yyyy-MM-dd/yyyy-MM-dd``."""
+        start, end = text.split("/")
+        return cls(date.fromisoformat(start), date.fromisoformat(end))
+
+    def dates(self) -> list[date]:
+        return [self.start + timedelta(offset) for offset in range((self.end - self.start).days)]
+
+    @property
+    def first_hour(self) -> int:
+        return (self.start - date(1970, 1, 1)).days * HOURS_PER_DAY
+
+
+class Month(DateRange):
+    """The days of one calendar month."""
+
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """Read ``yyyy-MM``."""
+        start = date.fromisoformat(f"{text}-01")
+        return cls(start, (start + timedelta(31)).replace(day=1))
+
+    def __str__(self) -> str:
+        return f"{self.start:%Y-%m}"
+
+
 def parse_instant(text: Column | str) -> Column:
     """Read ISO 8601 text that ends in an offset or Z. Anything else, or an impossible time, gives null."""
     with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
     return F.when(F.rlike(text, F.lit(ISO_INSTANT)), with_seconds.try_cast("timestamp"))
 
 
+def read_hour(text: Column | str) -> Column:
+    """Read text that is known to be of the form ``yyyy-MM-ddTHH``."""
+    day = F.unix_date(F.substring(text, 1, 10).try_cast("date"))
+    return from_epoch_hour(day * HOURS_PER_DAY + F.substring(text, 12, 2).try_cast("bigint"))
+
+
 def parse_hour(text: Column | str) -> Column:
     """Read an hour written exactly as ``yyyy-MM-ddTHH``. Anything else gives null."""
-    day = F.unix_date(F.substring(text, 1, 10).try_cast("date"))
-    hour = F.substring(text, 12, 2).try_cast("bigint")
-    return F.when(F.rlike(text, F.lit(ISO_HOUR)), from_epoch_hour(day * HOURS_PER_DAY + hour))
+    return F.when(F.rlike(text, F.lit(ISO_HOUR)), read_hour(text))
 
 
 def epoch_hour(instant: Column | str) -> Column:

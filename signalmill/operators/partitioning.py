@@ -24,13 +24,15 @@ def shuffle_width(df: DataFrame) -> int:
     return max(cores(df), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to all cores ahead of CPU-heavy work.
 
     A small file is read by one or two tasks. A large input has enough splits already and is not shuffled.
+    Nor is a stream, unless ``sized_like`` is a small table.
     """
     limit = min(cores(df) * SMALL_INPUT_BYTES_PER_CORE, MAX_SMALL_INPUT_BYTES)
-    if df.isStreaming or estimated_bytes(df) > limit:
+    sized = sized_like or df
+    if sized.isStreaming or estimated_bytes(sized) > limit:
         return df
     return df.repartition(cores(df), *keys)
 
@@ -42,12 +44,24 @@ def spread_evenly(df: DataFrame, keys: Sequence[str], max_rows_per_task: int) ->
     return stored.repartitionByRange(tasks, *keys)
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Store ``df``, measure it, and mark it for broadcast only if it is small.
+def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored table, and mark it for broadcast only if it is small.
 
     The optimizer takes a summary of a large table for large, and would shuffle the table to join the summary
     back. If the summary really is large, that shuffle join is what happens, with hot keys split adaptively.
     """
-    stored = materialize(df)
+    if estimated_bytes(stored) <= max_bytes:
+        return stored
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(stored) if size <= max_bytes else stored
+
+
+def salted_join(few: DataFrame, many: DataFrame, key: str) -> DataFrame:
+    """An inner join that deals the rows of ``many`` out to all tasks, however hot a key is, and repeats ``few``.
+
+    For stateful streams, whose joins Spark does not split adaptively.
+    """
+    salts = shuffle_width(many)
+    repeated = few.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+    dealt = many.withColumn("_salt", F.pmod(F.hash(*many.columns), F.lit(salts)))
+    return repeated.join(dealt, [key, "_salt"]).drop("_salt")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.times import epoch_hour
 from signalmill.operators.partitioning import broadcast_if_small
+from signalmill.workspace import materialize
 
 LAGS = 24
 
@@ -84,7 +85,7 @@ def clip(value: Column) -> Column:
 def with_shared_range(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``lo`` and ``hi`` over groups of any size: they are aggregated and joined back, never gathered."""
     ranges = readings.groupBy(*keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    return readings.join(broadcast_if_small(ranges), list(keys))
+    return readings.join(broadcast_if_small(materialize(ranges)), list(keys))
 
 
 def with_training_range(split: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,10 +11,11 @@ from signalmill.operators.columns import with_json
 from signalmill.operators.partitioning import spread
 from signalmill.operators.ranking import keep_first, number_rows
 from signalmill.plans.features import shape_as_wkt
+from signalmill.plans.watchlist import only_watched, watched
 from signalmill.session import side_by_side
 from signalmill.sources.outputs import Outputs
 from signalmill.sources.services import HTTP_OK, Service, recorded_service
-from signalmill.sources.tables import read_table, read_tables, watched
+from signalmill.sources.tables import read_table, read_tables
 from signalmill.workspace import materialize
 
 ALERTS_URL = "https://wx.example/alerts/active?area="
@@ -42,7 +43,13 @@ def read_feeds(feeds: DataFrame) -> DataFrame:
 
 def watched_feeds(feeds: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The polls of watched states, read by ``read_feeds``. Works on a stream of polls too."""
-    return read_feeds(spread(feeds, "feed_id").join(watched(watchlist, "state"), "state", "left_semi"))
+    return read_feeds(only_watched(spread(feeds, "feed_id"), watchlist, "state"))
+
+
+def store_severe(feeds: DataFrame) -> DataFrame:
+    """Store parsed feeds for a job that reads them often. Entries that are not severe are blanked in place."""
+    severe_only = f"transform(entries, entry -> if(entry.severity = '{SEVERE}', entry, NULL))"
+    return materialize(feeds.withColumn("entries", F.expr(severe_only)))
 
 
 def failed_feeds(feeds: DataFrame) -> DataFrame:
@@ -150,7 +157,7 @@ def severe_alert_report(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes ``severe_alerts`` and, with the reason for each, ``failed_feeds``.
     """
     outputs = Outputs(spark, out_dir)
-    feeds = materialize(watched_feeds(*read_tables(spark, data_dir, "alert_feeds", "watchlist")))
+    feeds = store_severe(watched_feeds(*read_tables(spark, data_dir, "alert_feeds", "watchlist")))
     report = alert_report(severe_alerts(feeds))
     with side_by_side(spark) as submit:
         submit(outputs.write_csv, "failed_feeds", failed_feeds(feeds))

@@ -19,6 +19,7 @@ from signalmill.plans.alerts import (
     distinct_alert_codes,
     failed_feeds,
     severe_alerts,
+    store_severe,
     watched_feeds,
 )
 from signalmill.plans.features import FEATURE_KEY, counties_met, power_plants, shape_as_wkt, with_centroid
@@ -43,27 +44,33 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, D
     return watched_feeds(feeds, watchlist), counties, power_plants(features)
 
 
-def urgent_counties(codes: DataFrame, counties: DataFrame) -> DataFrame:
-    """The first immediate alert of every county that has one, from the result of ``distinct_alert_codes``.
+def first_county_alerts(codes: DataFrame, counties: DataFrame, urgency: str | None = IMMEDIATE) -> DataFrame:
+    """Every county's first alert of that ``urgency``, or of any, from the result of ``distinct_alert_codes``.
 
     Reducing to one row per county before any plant is involved keeps alerts and plants from multiplying.
     """
-    first = keep_first(codes.where(F.col("urgency") == IMMEDIATE), ["geocode"], ALERT_KEY)
-    return broadcast_if_small(first.join(coded_counties(counties).select("geocode", "county_id"), "geocode"))
+    wanted = codes if urgency is None else codes.where(F.col("urgency") == urgency)
+    county_codes = coded_counties(counties).select("geocode", "county_id")
+    first = keep_first(wanted, ["geocode"], ALERT_KEY).join(county_codes, "geocode")
+    return broadcast_if_small(materialize(first))
 
 
-def exposed_plants(plants: DataFrame, plant_counties: DataFrame, urgent: DataFrame) -> DataFrame:
-    """The plants that meet an ``urgent`` county, each with its first alert and that alert's county."""
-    alerted = plant_counties.join(urgent.select("county_id", *ALERT_KEY), "county_id")
+def exposed_plants(plants: DataFrame, plant_counties: DataFrame, county_alerts: DataFrame) -> DataFrame:
+    """The plants that meet an alerted county, each with its first alert and that alert's county."""
+    alerted = plant_counties.join(county_alerts.select("county_id", *ALERT_KEY), "county_id")
     first = keep_first(alerted, FEATURE_KEY, [*ALERT_KEY, "county_id"]).drop(*ALERT_KEY)
-    return plants.join(first, FEATURE_KEY).join(urgent, "county_id").fillna(MISSING, PLANT_LABELS + ALERT_LABELS)
+    exposed = plants.join(first, FEATURE_KEY).join(county_alerts, "county_id")
+    return exposed.fillna(MISSING, PLANT_LABELS + ALERT_LABELS)
 
 
-def plant_exposure(alerts: DataFrame, counties: DataFrame, plants: DataFrame) -> DataFrame:
-    """``exposed_plants`` straight from the alerts, testing plants against the urgent counties only."""
+def plant_exposure(
+    alerts: DataFrame, counties: DataFrame, plants: DataFrame, urgency: str | None = IMMEDIATE
+) -> DataFrame:
+    """``exposed_plants`` straight from the alerts, testing plants against the alerted counties only."""
     codes = distinct_alert_codes(alerts.select(*ALERT_KEY, *ALERT_LABELS, "geocodes", "urgency", "ends"))
-    urgent = urgent_counties(codes, counties)
-    return exposed_plants(plants, counties_met(plants, counties.join(urgent, "county_id", "left_semi")), urgent)
+    county_alerts = first_county_alerts(codes, counties, urgency)
+    alerted = counties.join(county_alerts, "county_id", "left_semi")
+    return exposed_plants(plants, counties_met(plants, alerted), county_alerts)
 
 
 def affected_power_plants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,6 +90,13 @@ def plant_alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def plant_first_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every plant under a severe alert, with its first one and how urgent that is: the wider watch list."""
+    feeds, counties, plants = _inputs(spark, data_dir)
+    watch_list = plant_exposure(severe_alerts(feeds), counties, plants, urgency=None)
+    return watch_list.select(*FEATURE_KEY, "county_id", *ALERT_KEY, "name", "event", "urgency", "ends")
+
+
 def operator_exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each operator's fleet, by energy source, stands under a severe, immediate alert."""
     feeds, counties, plants = _inputs(spark, data_dir)
@@ -129,10 +143,10 @@ def assets_at_risk(
     feeds, counties, plants = _inputs(spark, data_dir)
     with side_by_side(spark) as submit:
         stored_plants = submit(materialize, plants)
-        feeds = materialize(feeds)
+        feeds = store_severe(feeds)
         alerts = severe_alerts(feeds)
         codes = distinct_alert_codes(alerts)
-        urgent = submit(urgent_counties, codes, counties)
+        urgent = submit(first_county_alerts, codes, counties)
         named = materialize(counties_named(alerts, counties))
         submit(outputs.write_csv, "failed_feeds", failed_feeds(feeds))
         submit(outputs.write_csv, "severe_alerts", alert_report(alerts))

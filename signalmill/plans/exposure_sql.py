@@ -24,6 +24,14 @@ WHERE id IN (SELECT id FROM feature_counties JOIN coded_counties USING (county_i
 
 PLANT_ALERT_EXPOSURE = f"WITH {EXPOSED}, {CENTROIDS} SELECT * EXCLUDE (id) FROM exposed JOIN centroids USING (id)"
 
+PLANT_FIRST_ALERTS = f"""
+WITH {ALERTS_AND_PLANTS}
+SELECT element_type, osmid, county_id, feed_id, pos, coalesce(name, 'NA') AS name,
+       coalesce(event, 'NA') AS event, urgency, ends
+FROM plants JOIN feature_counties USING (id) JOIN coded_counties USING (county_id)
+JOIN first_codes USING (geocode)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY feed_id, pos, county_id) = 1"""
+
 OPERATOR_EXPOSURE_SUMMARY = f"""
 WITH {EXPOSED}
 SELECT coalesce(plants.operator, 'NA') AS operator, coalesce(plants.plant_source, 'NA') AS plant_source,

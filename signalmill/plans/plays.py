@@ -32,6 +32,13 @@ def with_plays(pages: DataFrame) -> DataFrame:
     return scraped.withColumn("plays", F.expr(plays)).drop("cells")
 
 
+def only_latest(scraped: DataFrame, count: int) -> DataFrame:
+    """Cut the ``plays`` of every page to its ``count`` newest distinct ones, each at its first row."""
+    newest = f"slice(array_distinct(plays.play_text), 1, {count})"
+    first_sighting = "plays[int(array_position(plays.play_text, text)) - 1]"
+    return scraped.withColumn("plays", F.expr(f"transform({newest}, text -> {first_sighting})"))
+
+
 def play_rows(scraped: DataFrame) -> DataFrame:
     """One row per play and page, from the result of ``with_plays``."""
     return scraped.select("*", F.inline("plays")).select("page_id", "row_idx", "gamecode", "play_text")
@@ -75,10 +82,8 @@ def play_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_two_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two newest distinct plays of every page, with their type if they have one."""
     scraped = with_plays(read_table(spark, data_dir, "play_pages").select("page_id", "html"))
-    newest = f"posexplode(slice(array_distinct(plays.play_text), 1, {LATEST_PLAYS})) AS (index, play_text)"
-    first_row = "element_at(plays.row_idx, int(array_position(plays.play_text, play_text)))"
-    latest = scraped.selectExpr("*", newest).selectExpr("page_id", "index + 1 AS place", f"{first_row} AS row_idx", "play_text")
-    return latest.withColumn("type", play_type())
+    latest = only_latest(scraped, LATEST_PLAYS).select("page_id", F.posexplode("plays"))
+    return latest.selectExpr("page_id", "pos + 1 AS place", "col.*").withColumn("type", play_type())
 
 
 def game_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:

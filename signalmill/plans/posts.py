@@ -1,25 +1,26 @@
 """How much the watched news agencies post."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.times import DAYS_PER_WEEK, HOURS_PER_WEEK, utc_week_start
 from signalmill.operators.ranking import top_per_key
 from signalmill.operators.reports import report_grid
+from signalmill.plans.watchlist import only_watched, watched
 from signalmill.sources.outputs import Outputs
-from signalmill.sources.tables import read_tables, watched
+from signalmill.sources.tables import read_tables
 from signalmill.workspace import materialize
 
 TIMELINE_LENGTH = 5000
 
 
-def newest_first() -> list:
+def newest_first() -> list[Column]:
     return [F.desc("created_at"), F.desc("post_id")]
 
 
 def agency_posts(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The posts of watched agencies, copies included, with the handle in lower case. Works on a stream too."""
-    return posts.withColumn("agency", F.lower("agency")).join(watched(watchlist, "agency"), "agency", "left_semi")
+    return only_watched(posts.withColumn("agency", F.lower("agency")), watchlist, "agency")
 
 
 def without_replies(posts: DataFrame) -> DataFrame:

@@ -1,12 +1,9 @@
 """Hourly electricity figures: from raw pulls to clean series, and preparing these for models."""
 
-from dataclasses import dataclass
-from datetime import UTC, datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.functions.times import SECONDS_PER_HOUR, from_epoch_hour, parse_hour, utc_date
+from signalmill.functions.times import HOURS_PER_DAY, DateRange, Month, parse_hour, read_hour, utc_date
 from signalmill.operators.metrics import error_metrics
 from signalmill.operators.partitioning import spread
 from signalmill.operators.ranking import number_rows
@@ -48,57 +45,37 @@ ROUTES = dict.fromkeys(ADDITIVE_METRICS, "additive") | dict.fromkeys(LSTM_METRIC
 
 SHORT_HOLDOUT = 72
 LONG_HOLDOUT = 600
+REPORT_MONTH = Month.parse("2024-11")
 
 
-@dataclass(frozen=True)
-class Month:
-    """A UTC calendar month, the unit in which figures are loaded."""
-
-    year: int
-    month: int
-
-    @classmethod
-    def parse(cls, text: str) -> "Month":
-        first_day = datetime.strptime(text, "%Y-%m")
-        return cls(first_day.year, first_day.month)
-
-    def __str__(self) -> str:
-        return f"{self.year:04d}-{self.month:02d}"
-
-    @property
-    def first_hour(self) -> int:
-        return int(datetime(self.year, self.month, 1, tzinfo=UTC).timestamp()) // SECONDS_PER_HOUR
+def _in_range(days: DateRange) -> Column:
+    """Well-formed periods sort like their text, and comparing the text reaches the Parquet scan."""
+    return (F.col("period") >= str(days.start)) & (F.col("period") < str(days.end))
 
-    @property
-    def n_hours(self) -> int:
-        return Month(self.year + self.month // 12, self.month % 12 + 1).first_hour - self.first_hour
 
+def _is_valid(days: DateRange) -> Column:
+    """Whether a raw row is a reading. Looking its day and hour up is much cheaper than parsing them."""
+    dates = ", ".join(f"'{day}'" for day in days.dates())
+    hours = ", ".join(f"'T{hour:02d}'" for hour in range(HOURS_PER_DAY))
+    well_formed = F.expr(f"""respondent IS NOT NULL AND type_name IS NOT NULL
+        AND left(period, 10) IN ({dates}) AND substr(period, 11) IN ({hours})""")
+    return _in_range(days) & well_formed & F.col("value").rlike(DECIMAL_NUMBER)
 
-REPORT_MONTH = Month(2024, 11)
 
-
-def _is_valid(month: Month) -> Column:
-    """Whether a raw row is a reading. Looking the text up among the month's hours is much cheaper than parsing
-    it, and the prefix lets the Parquet scan skip other months."""
-    hours = ", ".join(f"'{month}-{hour // 24 + 1:02d}T{hour % 24:02d}'" for hour in range(month.n_hours))
-    in_month = F.col("period").startswith(f"{month}-") & F.expr(f"period IN ({hours})")
-    return F.expr("respondent IS NOT NULL AND type_name IS NOT NULL") & in_month & F.col("value").rlike(DECIMAL_NUMBER)
-
-
-def with_fault(pulls: DataFrame, month: Month = REPORT_MONTH) -> DataFrame:
+def with_fault(pulls: DataFrame, days: DateRange = REPORT_MONTH) -> DataFrame:
     """Add ``fault``: the first thing that is wrong with a raw row, or null."""
     fault = (
-        F.when(_is_valid(month), None)
+        F.when(_is_valid(days), None)
         .when(F.expr("respondent IS NULL OR type_name IS NULL"), "missing_key")
         .when(parse_hour("period").isNull(), "bad_period")
-        .when(~F.col("period").startswith(f"{month}-"), "out_of_range")
+        .when(~_in_range(days), "out_of_range")
         .otherwise("bad_value")
     )
     return pulls.withColumn("fault", fault)
 
 
-def rejected_pulls(pulls: DataFrame, month: Month = REPORT_MONTH) -> DataFrame:
-    return with_fault(pulls, month).where("fault IS NOT NULL")
+def rejected_pulls(pulls: DataFrame, days: DateRange = REPORT_MONTH) -> DataFrame:
+    return with_fault(pulls, days).where("fault IS NOT NULL")
 
 
 def latest_revisions(versions: DataFrame) -> DataFrame:
@@ -112,19 +89,18 @@ def latest_revisions(versions: DataFrame) -> DataFrame:
     return winners.select(*key, "winner.value", "winner.fetched_at")
 
 
-def clean_readings(pulls: DataFrame, month: Month = REPORT_MONTH) -> DataFrame:
-    """The month's typed readings. Invalid rows go first, so they never replace a good value."""
-    valid = spread(pulls.where(_is_valid(month)), *SERIES, "period")
+def clean_readings(pulls: DataFrame, days: DateRange = REPORT_MONTH) -> DataFrame:
+    """The typed readings of these days. Invalid rows go first, so they never replace a good value."""
+    valid = spread(pulls.where(_is_valid(days)), *SERIES, "period")
     winners = latest_revisions(valid.withColumn("value", F.col("value").try_cast("double")))
-    hour_of_month = F.expr("24 * (bigint(substr(period, 9, 2)) - 1) + bigint(substr(period, 12, 2))")
-    return winners.withColumn("period", from_epoch_hour(month.first_hour + hour_of_month))
+    return winners.withColumn("period", read_hour("period"))
 
 
-def load_readings(spark: SparkSession, data_dir: str, month: Month, *metrics: str) -> DataFrame:
+def load_readings(spark: SparkSession, data_dir: str, days: DateRange, *metrics: str) -> DataFrame:
     """The readings of the given metrics, or of all if none is given."""
     pulls = read_table(spark, data_dir, "hourly_series")
     wanted = pulls.where(F.col("type_name").isin(*metrics)) if metrics else pulls
-    return clean_readings(wanted, month).drop("fetched_at")
+    return clean_readings(wanted, days).drop("fetched_at")
 
 
 def metric_folder() -> Column:
@@ -149,9 +125,9 @@ def hourly_series_ingest(
     return stored.select(*SERIES, "period", "value")
 
 
-def hourly_series_validation(spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH) -> DataFrame:
+def hourly_series_validation(spark: SparkSession, data_dir: str, days: DateRange = REPORT_MONTH) -> DataFrame:
     """Account for every raw row, by metric: kept, superseded, or rejected and why."""
-    pulls = with_fault(spread(read_table(spark, data_dir, "hourly_series"), *SERIES, "period"), month)
+    pulls = with_fault(spread(read_table(spark, data_dir, "hourly_series"), *SERIES, "period"), days)
     counts = (
         pulls.groupBy(*SERIES, "period", "fault")
         .count()
@@ -163,20 +139,20 @@ def hourly_series_validation(spark: SparkSession, data_dir: str, month: Month =
 
 
 def hourly_series_sorted_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, month: Month = REPORT_MONTH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: DateRange = REPORT_MONTH
 ) -> DataFrame:
     """All readings numbered by respondent, period and metric. ``sorted_readings`` keeps that order by file."""
     order = ["respondent", "period", "type_name"]
-    numbered = number_rows(load_readings(spark, data_dir, month), order, "row_no").select("row_no", *order, "value")
+    numbered = number_rows(load_readings(spark, data_dir, days), order, "row_no").select("row_no", *order, "value")
     Outputs(spark, out_dir).write_csv("sorted_readings", numbered)
     return numbered
 
 
 def metric_route_split(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, month: Month = REPORT_MONTH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: DateRange = REPORT_MONTH
 ) -> DataFrame:
     """Write each of the ten metrics to its own folder under ``metrics``, and return its model and extent."""
-    routed = load_readings(spark, data_dir, month, *ROUTES).withColumn("metric", metric_folder())
+    routed = load_readings(spark, data_dir, days, *ROUTES).withColumn("metric", metric_folder())
     stored = Outputs(spark, out_dir).through_table("metrics", routed, ["metric"])
     extents = series_extents(stored, SERIES).groupBy("type_name").agg(
         F.sum("n_readings").alias("n_readings"),
@@ -188,42 +164,42 @@ def metric_route_split(
     return routes.join(extents, "type_name", "left").fillna(0)
 
 
-def series_extent(spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH) -> DataFrame:
+def series_extent(spark: SparkSession, data_dir: str, days: DateRange = REPORT_MONTH) -> DataFrame:
     """Every series' length, span and value range, and whether it is long enough for each backtest."""
     fits = {f"fits_{horizon}": can_backtest(F.col("n_readings"), horizon) for horizon in (SHORT_HOLDOUT, LONG_HOLDOUT)}
-    return series_extents(load_readings(spark, data_dir, month), SERIES).withColumns(fits)
+    return series_extents(load_readings(spark, data_dir, days), SERIES).withColumns(fits)
 
 
-def holdout_split(spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH) -> DataFrame:
+def holdout_split(spark: SparkSession, data_dir: str, days: DateRange = REPORT_MONTH) -> DataFrame:
     """Hold out the last 72 readings of every long enough series, and mark the 24 that start its forecast."""
-    return split_holdout(load_readings(spark, data_dir, month), SERIES, SHORT_HOLDOUT)
+    return split_holdout(load_readings(spark, data_dir, days), SERIES, SHORT_HOLDOUT)
 
 
-def sliding_sequences(spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH) -> DataFrame:
+def sliding_sequences(spark: SparkSession, data_dir: str, days: DateRange = REPORT_MONTH) -> DataFrame:
     """Cut every series into samples of 24 consecutive values, oldest first, and the value that follows."""
     lags = (f"window[{index}] AS x{index + 1:02d}" for index in range(LAGS))
-    samples = sliding_windows(load_readings(spark, data_dir, month), SERIES)
+    samples = sliding_windows(load_readings(spark, data_dir, days), SERIES)
     return samples.selectExpr(*SERIES, "period", "window_start", *lags, "value AS target")
 
 
-def minmax_scale_global(spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH) -> DataFrame:
+def minmax_scale_global(spark: SparkSession, data_dir: str, days: DateRange = REPORT_MONTH) -> DataFrame:
     """Scale each metric to 0 to 1, with one range for all respondents."""
-    ranged = with_shared_range(materialize(load_readings(spark, data_dir, month)), ["type_name"])
+    ranged = with_shared_range(materialize(load_readings(spark, data_dir, days)), ["type_name"])
     return ranged.select(*SERIES, "period", "value", "lo", "hi", scale(F.col("value")).alias("scaled"))
 
 
-def minmax_scale_by_series(spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH) -> DataFrame:
+def minmax_scale_by_series(spark: SparkSession, data_dir: str, days: DateRange = REPORT_MONTH) -> DataFrame:
     """Scale each series by its training range alone. ``restored`` is what scaling back and clipping leaves."""
-    split = split_holdout(load_readings(spark, data_dir, month), SERIES, SHORT_HOLDOUT)
+    split = split_holdout(load_readings(spark, data_dir, days), SERIES, SHORT_HOLDOUT)
     ranged, value = with_training_range(split, SERIES), F.col("value")
     return ranged.select(
         *SERIES, "period", "split", "value", "lo", "hi", scale(value).alias("scaled"), clip(value).alias("restored")
     )
 
 
-def day_ahead_error_metrics(spark: SparkSession, data_dir: str, month: Month = REPORT_MONTH) -> DataFrame:
+def day_ahead_error_metrics(spark: SparkSession, data_dir: str, days: DateRange = REPORT_MONTH) -> DataFrame:
     """Score each respondent's published day-ahead forecast against its actual demand."""
-    readings = load_readings(spark, data_dir, month, DEMAND, DAY_AHEAD)
+    readings = load_readings(spark, data_dir, days, DEMAND, DAY_AHEAD)
     sides = (
         F.max(F.when(F.col("type_name") == metric, F.col("value"))).alias(side)
         for side, metric in (("actual", DEMAND), ("predicted", DAY_AHEAD))

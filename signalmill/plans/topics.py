@@ -9,8 +9,9 @@ from signalmill.operators.reports import report_grid
 from signalmill.operators.search import match_searches
 from signalmill.operators.sentiment import with_sentiment
 from signalmill.plans.posts import agency_posts, newest_first
+from signalmill.plans.watchlist import watched
 from signalmill.sources.outputs import Outputs
-from signalmill.sources.tables import read_table, read_tables, watched
+from signalmill.sources.tables import read_table, read_tables
 from signalmill.workspace import materialize
 
 LANGUAGE = "en"
@@ -53,16 +54,20 @@ def topic_content_export(spark: SparkSession, data_dir: str, out_dir: str | None
     matches = topic_matches(posts, watchlist).selectExpr(*PAIR, "post_id", "full_text AS tweet_content")
     matches = materialize(matches.distinct())
     cells = matches.select(*PAIR, "post_id").unionByName(_all_pairs(watchlist), allowMissingColumns=True)
-    counts = broadcast_if_small(cells.groupBy(*PAIR).agg(F.count("post_id").alias("tweet_count")))
-    content = matches.join(counts, PAIR).unionByName(counts.where("tweet_count = 0"), allowMissingColumns=True)
-    return Outputs(spark, out_dir).through_csv("content", content.select(*PAIR, "post_id", "tweet_count", "tweet_content"))
+    counts = materialize(cells.groupBy(*PAIR).agg(F.count("post_id").alias("tweet_count")))
+    content = (
+        matches.join(broadcast_if_small(counts), PAIR)
+        .unionByName(counts.where("tweet_count = 0"), allowMissingColumns=True)
+        .select(*PAIR, "post_id", "tweet_count", "tweet_content")
+    )
+    # CSV reads an empty term back as null.
+    return Outputs(spark, out_dir).through_csv("content", content).fillna("", PAIR)
 
 
 def scored_topic_content(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the exported ``content``, drop the rows without a post, and score the others into ``scored_content``."""
     outputs = Outputs(spark, out_dir)
-    # CSV reads an empty handle back as null.
-    content = topic_content_export(spark, data_dir, outputs.root).fillna("", PAIR)
+    content = topic_content_export(spark, data_dir, outputs.root)
     scored = materialize(with_sentiment(content, "tweet_content", read_table(spark, data_dir, "lexicon")))
     outputs.write_csv("scored_content", scored)
     return scored

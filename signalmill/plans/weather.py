@@ -85,11 +85,15 @@ def look_up_forecasts(features: DataFrame, service: Service) -> tuple[DataFrame,
     centred = with_centroid(features.select(*FEATURE_KEY, "shape")).where("centroid_x IS NOT NULL")
     y, x = (f"try_cast(centroid_{axis} AS decimal(38, 2))" for axis in "yx")
     points = materialize(centred.selectExpr(*FEATURE_KEY, f"'{POINTS_URL}' || {y} || ',' || {x} AS point_url"))
-    links = with_json(fetch_once(points, "point_url", service), "reply", "body", POINT_SCHEMA)
+    # Saying what each step's URLs look like lets a recorded service skip the other step's replies.
+    point_replies = fetch_once(points.where(F.col("point_url").startswith(POINTS_URL)), "point_url", service)
+    links = with_json(point_replies, "reply", "body", POINT_SCHEMA)
     links = links.where(F.col("status") == HTTP_OK).selectExpr(
         "url AS point_url", "reply.properties.forecast AS forecast_url"
     )
-    forecasts = read_forecasts(fetch_once(links, "forecast_url", service).where(F.col("status") == HTTP_OK))
+    followed = links.where(F.col("forecast_url").contains(FORECAST_URL_MARK))
+    forecast_replies = fetch_once(followed, "forecast_url", service).where(F.col("status") == HTTP_OK)
+    forecasts = read_forecasts(forecast_replies)
     # Joining the two small steps first keeps features without a link from piling up on a null key.
     resolved = links.dropna().join(forecasts, "forecast_url", "left")
     lookups = points.join(resolved, "point_url", "left").selectExpr(

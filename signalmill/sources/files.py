@@ -23,11 +23,6 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-
-
 def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it exists."""
     file_system, location = _locate(spark, path)

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -71,9 +70,3 @@ def key_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFr
     fields = StructType.fromDDL(schema)
     columns = pa.array(rows, pa.struct(list(to_arrow_schema(fields)))).flatten()
     return spark.createDataFrame(pa.table(columns, fields.names), fields)
-
-
-def watched(watchlist: DataFrame, kind: str) -> DataFrame:
-    """The distinct watchlist terms of one kind, in a column named after it. Handles are lower-cased."""
-    term = F.lower("term") if kind == "agency" else F.col("term")
-    return watchlist.where(F.col("kind") == kind).select(term.alias(kind)).distinct()

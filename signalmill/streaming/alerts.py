@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.operators.partitioning import spread
+from signalmill.operators.partitioning import salted_join, spread
 from signalmill.operators.ranking import keep_first
 from signalmill.operators.spatial import intersects_join
 from signalmill.plans.alerts import IMMEDIATE, alert_codes, all_alerts, coded_counties, severe_alerts, watched_feeds
@@ -11,7 +11,7 @@ from signalmill.plans.exposure import MISSING, assets_at_risk
 from signalmill.plans.features import FEATURE_KEY, power_plants
 from signalmill.plans.messages import MESSAGE_SCHEMAS, NOTICE_TOPIC
 from signalmill.sources.outputs import Outputs
-from signalmill.sources.tables import read_table, read_tables, stream_table
+from signalmill.sources.tables import read_tables, stream_table
 from signalmill.sources.topics import FolderTopic, Topic, decode
 from signalmill.streaming.sinks import BatchTable, append_stream, run_stream
 from signalmill.workspace import materialize
@@ -21,7 +21,9 @@ WARNING_SCHEMA = "element_type string, osmid bigint, event string, asset_name st
 
 
 def _arriving_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return watched_feeds(stream_table(spark, data_dir, "alert_feeds"), read_table(spark, data_dir, "watchlist"))
+    so_far, watchlist = read_tables(spark, data_dir, "alert_feeds", "watchlist")
+    polls = spread(stream_table(spark, data_dir, "alert_feeds"), "feed_id", sized_like=so_far)
+    return watched_feeds(polls, watchlist)
 
 
 def _latest_versions(alerts: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def publish_warnings(feeds: DataFrame, counties: DataFrame, plants: DataFrame, t
     located = materialize(intersects_join(plants.selectExpr(*FEATURE_KEY, "name AS asset_name", "shape"), boundaries))
     urgent = alert_codes(severe_alerts(feeds).where(F.col("urgency") == IMMEDIATE))
     events = urgent.select("geocode", "event").dropDuplicates()
-    warnings = events.join(located, "geocode").select(*FEATURE_KEY, "event", "asset_name").fillna(MISSING)
+    warnings = salted_join(events, located, "geocode").select(*FEATURE_KEY, "event", "asset_name").fillna(MISSING)
     run_stream(topic.publisher(warnings.dropDuplicates([*FEATURE_KEY, "event"])), outputs, "publisher")
 
 

@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalmill.operators.partitioning import spread
 from signalmill.plans.messages import MESSAGE_SCHEMAS, PLAY_TOPIC
-from signalmill.plans.plays import announcements, play_rows, with_plays
+from signalmill.plans.plays import LATEST_PLAYS, announcements, only_latest, play_rows, with_plays
 from signalmill.sources.csv_files import csv_stream_writer, stream_csv
 from signalmill.sources.outputs import Outputs
-from signalmill.sources.tables import stream_table
+from signalmill.sources.tables import read_table, stream_table
 from signalmill.sources.topics import FolderTopic, Topic, decode
 from signalmill.streaming.consumers import postable
 from signalmill.streaming.outbox import Poster, dry_run_poster, post_stream
 from signalmill.streaming.sinks import run_stream
 
 
+def _arriving_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    so_far = read_table(spark, data_dir, "play_pages")
+    return spread(stream_table(spark, data_dir, "play_pages"), "page_id", sized_like=so_far)
+
+
 def publish_plays(pages: DataFrame, topic: Topic, outputs: Outputs) -> None:
     """Publish every page's distinct touchdowns and penalties. A later snapshot publishes them again."""
     scraped = with_plays(pages.select("page_id", "html"))
@@ -25,7 +31,7 @@ def stream_play_publish(spark: SparkSession, data_dir: str, out_dir: str | None
     """Classify plays as pages arrive, publish them to a folder topic, and count its messages by tweet."""
     outputs = Outputs(spark, out_dir)
     topic = FolderTopic(outputs.path(PLAY_TOPIC), PLAY_TOPIC)
-    publish_plays(stream_table(spark, data_dir, "play_pages"), topic, outputs)
+    publish_plays(_arriving_pages(spark, data_dir), topic, outputs)
     published = decode(topic.read(spark), MESSAGE_SCHEMAS[PLAY_TOPIC])
     return published.groupBy("tweet", "type").agg(F.count("*").alias("n_messages"))
 
@@ -36,16 +42,18 @@ def play_alerts(
     out_dir: str | None = None,
     topic: Topic | None = None,
     poster: Poster = dry_run_poster,
+    latest: int | None = None,
 ) -> DataFrame:
     """Scrape new pages, publish their touchdowns and penalties, and post each once per game.
 
     Scraper, producer and consumer are three streams, linked by the CSV ``plays`` and by the topic. Returns the
-    outbox, with the ``status`` of every attempt.
+    outbox, with the ``status`` of every attempt. With ``latest``, only that many plays of a page count as news.
     """
     outputs = Outputs(spark, out_dir)
     topic = topic or FolderTopic(outputs.path(PLAY_TOPIC), PLAY_TOPIC)
 
-    scraped = play_rows(with_plays(stream_table(spark, data_dir, "play_pages")))
+    pages = with_plays(_arriving_pages(spark, data_dir))
+    scraped = play_rows(pages if latest is None else only_latest(pages, latest))
     run_stream(csv_stream_writer(scraped, outputs.path("plays")), outputs, "scraper")
 
     news = announcements(stream_csv(spark, outputs.path("plays"), scraped.schema))
@@ -56,3 +64,8 @@ def play_alerts(
     plays = postable(decode(messages, f"{MESSAGE_SCHEMAS[PLAY_TOPIC]}, gamecode bigint"))
     posts = plays.select("gamecode", "tweet", "type").dropDuplicates(["gamecode", "tweet"])
     return post_stream(posts, outputs, poster).drop("error")
+
+
+def breaking_play_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Like ``play_alerts``, but post a play only if some snapshot shows it among its two newest."""
+    return play_alerts(spark, data_dir, out_dir, latest=LATEST_PLAYS)

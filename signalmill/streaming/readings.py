@@ -2,30 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalmill.plans.readings import REPORT_MONTH, Month, clean_readings, latest_revisions, rejected_pulls
+from signalmill.functions.times import DateRange
+from signalmill.plans.readings import REPORT_MONTH, clean_readings, latest_revisions, rejected_pulls
 from signalmill.session import side_by_side
 from signalmill.sources.outputs import Outputs
 from signalmill.sources.tables import stream_table
 from signalmill.streaming.sinks import BatchTable, run_stream
 
 
-def upsert_readings(pulls: DataFrame, outputs: Outputs, month: Month = REPORT_MONTH) -> DataFrame:
+def upsert_readings(pulls: DataFrame, outputs: Outputs, days: DateRange = REPORT_MONTH) -> DataFrame:
     """Merge a stream of raw pulls into the table ``readings`` and return it. Invalid rows go to ``rejected_rows``."""
     spark = outputs.spark
-    readings = BatchTable(spark, outputs.path("readings"), clean_readings(pulls, month).schema, merge=latest_revisions)
-    rejected = BatchTable(spark, outputs.path("rejected_rows"), rejected_pulls(pulls, month).schema)
+    readings = BatchTable(spark, outputs.path("readings"), clean_readings(pulls, days).schema, merge=latest_revisions)
+    rejected = BatchTable(spark, outputs.path("rejected_rows"), rejected_pulls(pulls, days).schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with side_by_side(spark) as submit:
-            submit(rejected.write, rejected_pulls(batch, month), batch_id)
-            readings.write(clean_readings(batch, month), batch_id)
+            submit(rejected.write, rejected_pulls(batch, days), batch_id)
+            readings.write(clean_readings(batch, days), batch_id)
 
     run_stream(pulls.writeStream.foreachBatch(upsert), outputs, "readings")
     return readings.read()
 
 
 def stream_hourly_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, month: Month = REPORT_MONTH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: DateRange = REPORT_MONTH
 ) -> DataFrame:
     """Keep one current table of readings. A revision replaces a value however late it comes."""
-    return upsert_readings(stream_table(spark, data_dir, "hourly_series"), Outputs(spark, out_dir), month)
+    return upsert_readings(stream_table(spark, data_dir, "hourly_series"), Outputs(spark, out_dir), days)

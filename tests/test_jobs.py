@@ -21,7 +21,7 @@ def test_empty_tables_are_no_failure(spark, tables, name):
 def test_metric_and_month_filters_reach_the_scan(spark, sample_dir, capsys):
     day_ahead_error_metrics(spark, sample_dir).explain("formatted")
     [pushed] = re.findall(r"PushedFilters: .*", capsys.readouterr().out)
-    assert "In(type_name" in pushed and "StringStartsWith(period,2024-11-)" in pushed
+    assert "In(type_name" in pushed and "GreaterThanOrEqual(period,2024-11-01)" in pushed
 
 
 def test_search_and_sentiment_stay_in_the_jvm_on_equi_joins(spark, sample_dir, capsys):

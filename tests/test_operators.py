@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalmill.operators.metrics import error_metrics
-from signalmill.operators.partitioning import broadcast_if_small
+from signalmill.operators.partitioning import broadcast_if_small, salted_join
 from signalmill.operators.python_rows import flat_map_rows
 from signalmill.operators.ranking import first_rows, keep_first, number_rows, top_per_key
 from signalmill.operators.reports import approximate_cardinalities, column_profile, report_grid
@@ -60,12 +60,20 @@ def test_report_grid_refuses_an_unbounded_axis(spark):
 
 
 def test_only_a_small_table_is_marked_for_broadcast(spark, capsys):
-    broadcast_if_small(spark.range(100), max_bytes=10_000).explain(extended=True)
+    summary = spark.range(100_000).selectExpr("id % 100 AS key").distinct()
+    broadcast_if_small(summary, max_bytes=10_000).explain(extended=True)
     assert "broadcast" in capsys.readouterr().out
-    broadcast_if_small(spark.range(100), max_bytes=100).explain(extended=True)
+    broadcast_if_small(summary, max_bytes=100).explain(extended=True)
     assert "broadcast" not in capsys.readouterr().out
 
 
+def test_a_salted_join_spreads_a_hot_key(spark, many_partitions):
+    few, many = spark.range(3).selectExpr("id AS key"), spark.range(4000).selectExpr("0L AS key", "id")
+    joined = salted_join(few, many, "key")
+    assert rows_of(joined) == rows_of(many)
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
+
+
 def test_flat_map_rows_repeats_the_other_columns(spark):
     rows = spark.createDataFrame([("a", [1, 2, 3]), ("b", []), ("c", None), (None, [4])], "name string, values array<int>")
     doubled = flat_map_rows(

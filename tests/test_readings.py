@@ -1,11 +1,12 @@
+from signalmill.functions.times import DateRange, Month
 from signalmill.operators.series import sliding_windows
 from signalmill.plans.readings import (
-    Month,
     holdout_split,
     hourly_series_ingest,
     hourly_series_sorted_export,
     hourly_series_validation,
     minmax_scale_by_series,
+    series_extent,
 )
 from tests.support import at, pulls, rows_of
 
@@ -29,12 +30,18 @@ def test_every_raw_row_is_accounted_for(spark, tables, out_dir):
 
 def test_a_rerun_replaces_only_its_month(spark, tables, out_dir):
     tables.add("hourly_series", pulls("A", "Demand", [1, 2], hours=[0, 720]))
-    for month in (Month(2024, 11), Month(2024, 12), Month(2024, 11)):
+    for month in map(Month.parse, ("2024-11", "2024-12", "2024-11")):
         hourly_series_ingest(spark, tables.path, out_dir, month)
     stored = rows_of(spark.read.parquet(f"{out_dir}/readings"), "month", "metric", "day", "value")
     assert stored == [("2024-11", "demand", at(0).date(), 1), ("2024-12", "demand", at(720).date(), 2)]
 
 
+def test_a_date_range_may_span_months_and_leaves_out_its_end(spark, tables):
+    tables.add("hourly_series", pulls("A", "Demand", range(4), hours=[695, 696, 743, 744]))
+    extent = series_extent(spark, tables.path, DateRange.parse("2024-11-30/2024-12-02"))
+    assert rows_of(extent, "n_readings", "first_period", "last_period") == [(2, at(696), at(743))]
+
+
 def test_exported_files_are_in_order_by_name(spark, sample_dir, tmp_path, many_partitions):
     n_rows = hourly_series_sorted_export(spark, sample_dir, str(tmp_path)).count()
     files = sorted((tmp_path / "sorted_readings").glob("*.csv"))
