@@ -7,6 +7,7 @@ with the square of the table. Here a categorical column stays one number per row
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -103,7 +104,7 @@ class BinnedTable:
     max_cells_per_node: int
 
     @classmethod
-    def build(cls, rows: DataFrame, design: Design) -> "BinnedTable | None":
+    def build(cls, rows: DataFrame, design: Design) -> Self | None:
         """Bin the training rows, whose categorical columns hold flag indexes. None if there are no such rows."""
         train = design.training_rows(rows)
         with side_by_side(rows.sparkSession) as submit:
@@ -112,7 +113,8 @@ class BinnedTable:
             n_rows, largest, *widths = train.agg(F.count("*"), F.max(F.abs(design.label)), *narrow_widths).first()
         if not n_rows:
             return None
-        binning = Binning(design, edges.result(), 2.0 ** math.ceil(math.log2(n_rows * (largest or 1) / EXACT_SUM_LIMIT)))
+        label_unit = 2.0 ** math.ceil(math.log2(n_rows * (largest or 1) / EXACT_SUM_LIMIT))
+        binning = Binning(design, edges.result(), label_unit)
 
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batches := list(batches):
@@ -126,7 +128,7 @@ class BinnedTable:
         max_cells = n_blocks * (len(design.numeric) * BINS + sum(widths) + wide_cells)
         return cls(binning, materialize(blocks), n_rows, max_cells)
 
-    def relabelled(self, new_label: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> "BinnedTable":
+    def relabelled(self, new_label: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Self:
         """The same rows, stored anew with the labels that ``new_label`` makes of codes and labels."""
 
         def relabel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

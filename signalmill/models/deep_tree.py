@@ -92,7 +92,9 @@ def _grow_rest(spec: DeepTree, n_numeric: int, root: int, codes: np.ndarray, lab
     return mean
 
 
-def predict_by_deep_tree(table: BinnedTable, rows: DataFrame, spec: DeepTree, task_rows: int | None = None) -> DataFrame:
+def predict_by_deep_tree(
+    table: BinnedTable, rows: DataFrame, spec: DeepTree, task_rows: int | None = None
+) -> DataFrame:
     """Grow a tree on ``table`` and replace the features and label of ``rows`` by ``predicted``, their leaf's mean.
 
     ``rows`` are those that ``table`` was built from, with and without labels. The result does not depend on

@@ -1,34 +1,28 @@
 """Least squares, ridge, lasso and elastic net, solved exactly from sums that Spark computes.
 
 An iterative solver needs a pass over the data per step, and converges slowly on unscaled features beside
-thousands of flags. Here the rows are reduced once: to the Gram matrix of the *dense* columns (a constant, the
-numeric columns, the narrow flags and the label) and to one row of their sums per level of the wide column. A row
-has just one wide flag, so given the dense weights each wide weight follows from its level's sums alone.
+thousands of flags. Here the rows are reduced once, to their ``Moments``. A row has just one wide flag, so given
+the few dense weights, each wide weight follows from its level's sums alone and never leaves the cluster.
 """
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
+from typing import Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.models.design import Design
+from signalmill.models.moments import Moments
 from signalmill.operators.encoding import join_levels
 from signalmill.session import side_by_side
 from signalmill.sources.tables import key_table
-from signalmill.workspace import materialize
 
 WEIGHT_SCHEMA = "source_column string, level string, weight double"
 
-# Bounds on what is gathered in one place: the side of the Gram matrix, and the levels that an L1 fit looks at.
-MAX_NARROW_LEVELS = 2_000
-MAX_CONTENDING_LEVELS = 200_000
-# Directions with less than this share of the largest variance are left undetermined.
+# Directions with less than this share of a column's variance are left undetermined.
 RANK_TOLERANCE = 1e-11
 CONVERGED = 1e-12
 MAX_SWEEPS = 100_000
@@ -83,28 +77,13 @@ class LinearModel:
         return key_table(self.flags.sparkSession, dense, WEIGHT_SCHEMA).unionByName(self.flags)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """Read ``as_table()`` back from Parquet."""
         table = spark.read.schema(WEIGHT_SCHEMA).parquet(path)
         slopes = dict(table.where("level IS NULL").select("source_column", "weight").collect())
         return cls(slopes.pop(None), dict(sorted(slopes.items())), table.where("level IS NOT NULL"))
 
 
-def _outer_sum(rows: DataFrame, vector: Column, weight: Column, width: int) -> np.ndarray:
-    """The weighted sum of every row's ``vector`` times itself. Tasks sum their rows, and Spark their sums."""
-
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
-        for batch in batches:
-            matrix = batch["vector"].flatten().to_numpy().reshape(-1, width)
-            total += (matrix.T * batch["weight"].to_numpy()) @ matrix
-        yield pa.record_batch({"cell": np.arange(total.size), "amount": total.ravel()})
-
-    partials = rows.select(vector.alias("vector"), weight.alias("weight")).mapInArrow(partial_sum, "cell bigint, amount double")
-    cells = partials.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
-    return np.bincount(cells["cell"], cells["amount"], width * width).reshape(width, width)
-
-
 def _solve_smooth(gram: np.ndarray, absorbed: np.ndarray, l2: float) -> np.ndarray:
     """The dense weights without an L1 penalty, from the normal equations with the wide weights eliminated."""
     reduced = gram - absorbed + l2 * np.diag(np.arange(len(gram)) > 0)
@@ -134,11 +113,39 @@ def _solve_sparse(gram: np.ndarray, sums: np.ndarray, l1: float, l2: float) -> n
     return weights[:-1]
 
 
-def _gather(rows: DataFrame, limit: int, what: str) -> pa.Table:
-    table = rows.limit(limit + 1).toArrow()
-    if len(table) > limit:
-        raise ValueError(f"more than {limit} {what}")
-    return table
+def _dense_weights(moments: Moments, l1: float, l2: float) -> np.ndarray:
+    if l1:
+        # A level's summed residual is at most sqrt(count * the label's squares). Below l1, its weight stays zero.
+        label_squares = float(moments.gram[-1, -1])
+        contending = moments.level_sums(min_count=l1 * l1 / label_squares if label_squares else np.inf)
+        return _solve_sparse(moments.gram, contending, l1, l2)
+    weights = _solve_smooth(moments.gram, moments.absorbed(l2), l2)
+    if not l2:
+        # The intercept is free here. Residuals that sum to zero give unseen levels the average effect.
+        weights[0] -= moments.gram[0] @ np.append(weights, -1) / moments.n_rows
+    return weights
+
+
+def _wide_weights(moments: Moments, dense_weights: np.ndarray, l1: float, l2: float) -> DataFrame:
+    """Each wide level's weight: its summed residual, shrunk by the penalties."""
+    terms = (f"sums[{index}] * {-weight}D" for index, weight in enumerate([*dense_weights, -1.0]))
+    return moments.levels.withColumn("pull", F.expr(" + ".join(terms))).selectExpr(
+        f"'{moments.design.wide}' AS source_column",
+        "string(level) AS level",
+        f"signum(pull) * greatest(abs(pull) - {l1}D, 0) / (sums[0] + {l2}D) AS weight",
+    )
+
+
+def _fit(moments: Moments, penalty: Penalty) -> LinearModel:
+    design, means = moments.design, moments.means
+    l1, l2 = (strength * (moments.n_rows if penalty.per_row else 1) for strength in (penalty.l1, penalty.l2))
+    weights = _dense_weights(moments, l1, l2)
+    constant, *others = weights.tolist()
+    slopes = dict(zip(design.numeric, others))
+    intercept = means[design.label] + constant - sum(slope * means[name] for name, slope in slopes.items())
+    narrow = [(column, str(level), weight) for (column, level), weight in zip(moments.flags, others[len(slopes) :])]
+    wide = _wide_weights(moments, weights, l1, l2)
+    return LinearModel(intercept, slopes, wide.unionByName(key_table(wide.sparkSession, narrow, WEIGHT_SCHEMA)))
 
 
 def fit_linear(rows: DataFrame, design: Design, *penalties: Penalty) -> list[LinearModel]:
@@ -146,46 +153,9 @@ def fit_linear(rows: DataFrame, design: Design, *penalties: Penalty) -> list[Lin
 
     The intercept is not penalized, and features are not standardized for the penalty.
     """
-    spark, train, measured = rows.sparkSession, design.training_rows(rows), [*design.numeric, design.label]
-    summary = train.groupBy(*design.narrow).agg(F.count("*").alias("_n"), *(F.sum(name).alias(name) for name in measured))
-    summary = _gather(summary, MAX_NARROW_LEVELS, f"combinations of {design.narrow}").to_pydict()
-    if not (n_rows := sum(summary["_n"])):
+    moments = Moments.of(rows, design)
+    if moments is None:
         return []
-    means = {name: math.fsum(summary[name]) / n_rows for name in measured}
-    flags = [(column, level) for column in design.narrow for level in sorted(set(summary[column]))]
-    centred = [F.col(name) - means[name] for name in measured]
-    dense = [F.lit(1.0), *centred[:-1], *((F.col(column) == level).cast("double") for column, level in flags), centred[-1]]
-
-    def fit(penalty: Penalty) -> LinearModel:
-        l1, l2 = (strength * (n_rows if penalty.per_row else 1) for strength in (penalty.l1, penalty.l2))
-        count = F.col("sums")[0]
-        if l1:
-            # A level's summed residual is at most sqrt(count * total squares); below l1 its weight stays zero.
-            contending = levels.where(count * gram.result()[-1, -1] >= l1 * l1).select("sums")
-            sums = _gather(contending, MAX_CONTENDING_LEVELS, f"values of {design.wide} for so weak an L1 penalty")
-            sums = sums["sums"].combine_chunks().flatten().to_numpy().reshape(-1, len(dense))
-            weights = _solve_sparse(gram.result(), sums, l1, l2)
-        else:
-            absorbed = _outer_sum(levels, F.col("sums"), 1 / (count + l2), len(dense))
-            weights = _solve_smooth(gram.result(), absorbed, l2)
-            if not l2:
-                # The intercept is free here. Residuals that sum to zero give unseen levels the average effect.
-                weights[0] -= gram.result()[0] @ np.append(weights, -1) / n_rows
-
-        pull = F.expr(" + ".join(f"sums[{index}] * {-weight}D" for index, weight in enumerate([*weights, -1.0])))
-        wide = levels.select(
-            F.lit(design.wide).alias("source_column"),
-            F.col(design.wide).cast("string").alias("level"),
-            (F.signum(pull) * F.greatest(F.abs(pull) - l1, F.lit(0.0)) / (count + l2)).alias("weight"),
-        )
-        constant, *others = weights.tolist()
-        slopes = dict(zip(design.numeric, others))
-        narrow = [(column, str(level), weight) for (column, level), weight in zip(flags, others[len(slopes) :])]
-        intercept = means[design.label] + constant - sum(slope * means[name] for name, slope in slopes.items())
-        return LinearModel(intercept, slopes, wide.unionByName(key_table(spark, narrow, WEIGHT_SCHEMA)))
-
-    with side_by_side(spark) as submit:
-        gram = submit(_outer_sum, train, F.array(*dense), F.lit(1.0), len(dense))
-        levels = materialize(train.groupBy(design.wide).agg(F.array(*map(F.sum, dense)).alias("sums")))
-        models = [submit(fit, penalty) for penalty in penalties]
+    with side_by_side(rows.sparkSession) as submit:
+        models = [submit(_fit, moments, penalty) for penalty in penalties]
     return [model.result() for model in models]

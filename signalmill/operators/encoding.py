@@ -23,7 +23,7 @@ def flag_vocabulary(rows: DataFrame, columns: Sequence[str], first_index: int =
 
 def join_levels(rows: DataFrame, column: str, table: DataFrame, value: str, name: str) -> DataFrame:
     """Add as ``name`` the ``value`` that a table keyed by ``source_column`` and ``level`` has for ``column``."""
-    levels = table.where(F.col("source_column") == column).select(F.col("level").alias("_level"), F.col(value).alias(name))
+    levels = table.where(F.col("source_column") == column).selectExpr("level AS _level", f"{value} AS {name}")
     return rows.join(broadcast_if_small(levels), F.col(column).cast("string") == F.col("_level"), "left").drop("_level")
 
 

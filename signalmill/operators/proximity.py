@@ -70,7 +70,8 @@ def nearest_candidates(queries: DataFrame, items: DataFrame, search: Search) ->
     ``query`` and ``item``. The result has both payloads and their ``distance``.
     """
     both = queries.unionByName(items, allowMissingColumns=True)
-    rows = materialize(both.withColumn("place", F.col("place").withField("tie", F.hash("query", "item", "place.point"))))
+    tie = F.hash("query", "item", "place.point")
+    rows = materialize(both.withColumn("place", F.col("place").withField("tie", tie)))
     cells = _Cells(rows.where("item IS NOT NULL"), search)
     cell_of = F.arrow_udf(lambda place, scope_hash: cells.locate(place, scope_hash), "bigint")
     position = F.struct("place.scope", "place.point", "place.tie")
@@ -154,7 +155,9 @@ def _search_cells(
     shares = pa.table({"cell": demand["cell"], "first_task": np.cumsum(copies) - copies, "copies": copies})
     # One row per cell, so MAX_CELLS bounds its size.
     shares = F.broadcast(queries.sparkSession.createDataFrame(shares))
-    salted = queries.join(shares, "cell").selectExpr(*queries.columns, "int(first_task + pmod(place.tie, copies)) AS task")
+    salted = queries.join(shares, "cell").selectExpr(
+        *queries.columns, "int(first_task + pmod(place.tie, copies)) AS task"
+    )
     copied = items.join(shares, "cell").selectExpr(
         "place AS item_place", "item", "explode(sequence(int(first_task), int(first_task + copies - 1))) AS item_task"
     )

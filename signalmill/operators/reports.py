@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
@@ -53,13 +53,13 @@ def column_profile(df: DataFrame) -> DataFrame:
 def approximate_cardinalities(df: DataFrame, names: Sequence[str], sketch_bits: int = 14) -> DataFrame:
     """Per column, its non-null values and an estimate of how many differ, with a standard error under 1%."""
 
-    def estimate(name: str):
+    def summary(name: str) -> Column:
         # The sketch skips empty strings, but not their hash.
-        values = F.when(F.isnotnull(name), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(values, sketch_bits))
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), sketch_bits)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("n_present"),
+            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+        )
 
-    columns = (
-        F.struct(F.lit(name).alias("column_name"), F.count(name).alias("n_present"), estimate(name).alias("approx_distinct"))
-        for name in names
-    )
-    return df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return df.agg(F.array(*map(summary, names)).alias("columns")).select(F.inline("columns"))

@@ -90,7 +90,8 @@ def intersects_join(left: DataFrame, right: DataFrame, tile_degrees: float = TIL
 
 
 def _placed(df: DataFrame, payload: str) -> DataFrame:
-    located = df.selectExpr(f"struct({', '.join(_attributes(df))}) AS {payload}", "shape", f"{geometry.vertices('shape')} AS points")
+    points = F.expr(geometry.vertices("shape")).alias("points")
+    located = df.select(F.struct(*_attributes(df)).alias(payload), "shape", points)
     return located.where("size(points) > 0").selectExpr(
         payload,
         f"""named_struct(

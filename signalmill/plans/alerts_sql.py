@@ -6,7 +6,8 @@ from signalmill.plans.features_sql import wkt_of
 def _instant(field: str) -> str:
     pattern = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)"
     text = f"(entry ->> '{field}')"
-    return f"if(regexp_full_match({text}, '{pattern}'), make_timestamp(epoch_us(try_cast({text} AS TIMESTAMPTZ))), NULL)"
+    in_utc = f"make_timestamp(epoch_us(try_cast({text} AS TIMESTAMPTZ)))"
+    return f"if(regexp_full_match({text}, '{pattern}'), {in_utc}, NULL)"
 
 
 ALERTS = f"""

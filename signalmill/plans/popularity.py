@@ -33,7 +33,12 @@ from signalmill.workspace import materialize
 DESIGN = Design(key="track_id", label="known_popularity", numeric=SOUND_COLUMNS, categorical=CATEGORIES)
 PREDICTION = ["track_id", "split", LABEL, "predicted"]
 
-LINEAR_MODELS = {"linear": LEAST_SQUARES, "ridge": ridge(1.0), "lasso": lasso(1.0), "elastic_net": elastic_net(1.0, 0.5)}
+LINEAR_MODELS = {
+    "linear": LEAST_SQUARES,
+    "ridge": ridge(alpha=1.0),
+    "lasso": lasso(alpha=1.0),
+    "elastic_net": elastic_net(alpha=1.0, l1_ratio=0.5),
+}
 TREE_MODELS = {
     "deep_boosting": Boosting(n_trees=100, depth=6, learning_rate=0.3),
     "gradient_boosting": Boosting(n_trees=100, depth=3, learning_rate=0.1),
@@ -142,7 +147,8 @@ def unrated_track_scoring(spark: SparkSession, data_dir: str, out_dir: str | Non
     if not models:
         return tracks.limit(0).selectExpr("track_id", "false AS known_artist", "0D AS predicted")
     outputs.write_table("ridge_model", models[0].as_table())
-    scored = LinearModel.load(spark, outputs.path("ridge_model")).predict(tracks.where(F.isnull(DESIGN.label)), CATEGORIES)
+    saved = LinearModel.load(spark, outputs.path("ridge_model"))
+    scored = saved.predict(tracks.where(F.isnull(DESIGN.label)), CATEGORIES)
     return scored.selectExpr("track_id", "artist_name_weight IS NOT NULL AS known_artist", "predicted")
 
 
@@ -156,7 +162,9 @@ def popularity_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
         fitting |= {model: submit(_by_trees, encoded, table, spec) for model, spec in TREE_MODELS.items()}
     predictions = dict(zip(LINEAR_MODELS, linear.result())) | {model: fit.result() for model, fit in fitting.items()}
 
-    tested = (_test_only(rows).select(F.lit(model).alias("model"), LABEL, "predicted") for model, rows in predictions.items())
+    tested = (
+        _test_only(rows).select(F.lit(model).alias("model"), LABEL, "predicted") for model, rows in predictions.items()
+    )
     scores = error_metrics(reduce(DataFrame.union, tested), ["model"], LABEL, "predicted")
     unexplained = scores.withColumn("unexplained", F.expr("coalesce(-r_squared, double('inf'))"))
     return first_rows(unexplained, ["unexplained", "model"], len(predictions), "place").selectExpr(

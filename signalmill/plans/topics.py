@@ -42,7 +42,8 @@ def _scored_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of every post that has a text, from -1 to 1."""
     posts, lexicon = read_tables(spark, data_dir, "posts", "lexicon")
-    return with_sentiment(spread(posts.select("post_id", "full_text"), "post_id"), "full_text", lexicon).drop("full_text")
+    texts = spread(posts.select("post_id", "full_text"), "post_id")
+    return with_sentiment(texts, "full_text", lexicon).drop("full_text")
 
 
 def topic_content_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -100,7 +100,8 @@ def soundtrack_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of ten soundtrack titles."""
     soundtracks = read_table(spark, data_dir, "tracks").where(F.col("genre") == SAMPLE_GENRE)
     drawn = soundtracks.select(draw("track_id", SEED).alias("draw"), "track_id", "genre", "track_name")
-    return first_rows(drawn, ["draw", "track_id"], SAMPLE_SIZE, "draw_no").select("track_id", "draw_no", "genre", "track_name")
+    sample = first_rows(drawn, ["draw", "track_id"], SAMPLE_SIZE, "draw_no")
+    return sample.select("track_id", "draw_no", "genre", "track_name")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +121,9 @@ def encoded_tracks(tracks: DataFrame) -> DataFrame:
 def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regressors' ordered feature list, with the number of usable tracks in which each is not zero."""
     tracks = usable_tracks(read_table(spark, data_dir, "tracks"))
-    sounds = ", ".join(f"struct({index}L, '{name}', '{name}', count_if({name} != 0))" for index, name in enumerate(SOUND_COLUMNS))
+    sounds = ", ".join(
+        f"struct({index}L, '{name}', '{name}', count_if({name} != 0))" for index, name in enumerate(SOUND_COLUMNS)
+    )
     flags = track_vocabulary(tracks).selectExpr(
         "feature_index", "source_column || '_' || level AS feature_name", "source_column", "count AS n_nonzero"
     )
@@ -131,5 +134,7 @@ def track_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable tracks as a sparse matrix: one row per track and non-zero feature, with the track's label."""
     tracks = encoded_tracks(usable_tracks(read_table(spark, data_dir, "tracks")))
     entries = [*enumerate(SOUND_COLUMNS), *((column, "1D") for column in CATEGORIES)]
-    structs = ", ".join(f"struct(bigint({index}) AS feature_index, {value} AS feature_value)" for index, value in entries)
+    structs = ", ".join(
+        f"struct(bigint({index}) AS feature_index, {value} AS feature_value)" for index, value in entries
+    )
     return tracks.selectExpr("track_id", f"inline(array({structs}))", LABEL).where("feature_value != 0")

@@ -33,8 +33,10 @@ def _latest_versions(alerts: DataFrame) -> DataFrame:
 def stream_alert_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the latest version of every alert in the table ``alerts``. A late, older poll changes nothing."""
     outputs = Outputs(spark, out_dir)
-    versions = all_alerts(_arriving_feeds(spark, data_dir)).where("alert_id IS NOT NULL")
-    versions = versions.select("alert_id", "feed_id", "pos", "state", "fetched_at", "event", "severity", "urgency", "ends")
+    alerts = all_alerts(_arriving_feeds(spark, data_dir)).where("alert_id IS NOT NULL")
+    versions = alerts.select(
+        "alert_id", "feed_id", "pos", "state", "fetched_at", "event", "severity", "urgency", "ends"
+    )
     table = BatchTable(spark, outputs.path("alerts"), versions.schema, merge=_latest_versions)
     run_stream(versions.writeStream.foreachBatch(table.write), outputs, "alerts")
     return table.read().drop("pos")

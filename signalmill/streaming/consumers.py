@@ -64,7 +64,9 @@ def stream_asset_notices(
     return deliver(topic, MESSAGE_SCHEMAS[NOTICE_TOPIC], Outputs(spark, out_dir))
 
 
-def stream_play_tail(spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: Topic | None = None) -> DataFrame:
+def stream_play_tail(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: Topic | None = None
+) -> DataFrame:
     """Follow the play topic from where it stood at the first run, so that only new messages are delivered."""
     topic = topic or logged_topic(data_dir, PLAY_TOPIC)
     return deliver(topic, MESSAGE_SCHEMAS[PLAY_TOPIC], Outputs(spark, out_dir), start="latest")

@@ -7,7 +7,10 @@ from itertools import pairwise
 
 
 def _shape(kind: str, pieces) -> dict:
-    return {"kind": kind, "pieces": [[[{"x": float(x), "y": float(y)} for x, y in ring] for ring in piece] for piece in pieces]}
+    return {
+        "kind": kind,
+        "pieces": [[[{"x": float(x), "y": float(y)} for x, y in ring] for ring in piece] for piece in pieces],
+    }
 
 
 def point(*positions) -> dict:

@@ -42,7 +42,11 @@ def at(hour: float) -> datetime:
 
 def pulls(respondent: str, metric: str, values: Iterable[float], hours: Iterable[int] = range(720)) -> list[tuple]:
     """Raw ``hourly_series`` rows of one series."""
-    return [(f"{at(int(hour)):%Y-%m-%dT%H}", respondent, metric, f"{value:.9f}", at(0)) for hour, value in zip(hours, values)]
+    return [
+        (f"{at(int(hour)):%Y-%m-%dT%H}", respondent, metric, f"{value:.9f}", at(0)) for hour, value in zip(
+            hours, values
+        )
+    ]
 
 
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
@@ -70,7 +74,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def _comparable(table: pa.Table) -> pa.Table:
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    fields = [
+        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema
+    ]
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.cast(pa.schema(fields)).sort_by([(field.name, "ascending") for field in exact_first])
 
@@ -85,5 +91,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         if pa.types.is_floating(actual[name].type):
             np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-9, err_msg=name)
         else:
-            differences = [pair for pair in zip(actual[name].to_pylist(), expected[name].to_pylist()) if pair[0] != pair[1]]
+            differences = [
+                pair for pair in zip(actual[name].to_pylist(), expected[name].to_pylist()) if pair[0] != pair[1]
+            ]
             assert not differences, f"{len(differences)} differences in {name}, such as {differences[0]}"

@@ -26,7 +26,9 @@ def shp(*shapes) -> bytes:
         if rings:
             points = [value for ring in rings for position in ring for value in position]
             starts = [sum(map(len, rings[:index])) for index in range(len(rings))]
-            content = struct.pack(f"<i32x2i{len(rings)}i{len(points)}d", 5, len(rings), len(points) // 2, *starts, *points)
+            content = struct.pack(
+                f"<i32x2i{len(rings)}i{len(points)}d", 5, len(rings), len(points) // 2, *starts, *points
+            )
         body += struct.pack(">2i", number, len(content) // 2) + content
     return struct.pack(">i20xi", 9994, 50 + len(body) // 2) + struct.pack("<2i64x", 1000, 5) + body
 
@@ -35,7 +37,8 @@ def dbf(fields: dict[str, int], *records: tuple, deleted=()) -> bytes:
     header = struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(fields), 1 + sum(fields.values()))
     header += b"".join(struct.pack("<11sc4xB15x", name.encode(), b"C", width) for name, width in fields.items())
     rows = (
-        (b"*" if index in deleted else b" ") + b"".join(text.encode().ljust(width) for text, width in zip(record, fields.values()))
+        (b"*" if index in deleted else b" ")
+        + b"".join(text.encode().ljust(width) for text, width in zip(record, fields.values()))
         for index, record in enumerate(records)
     )
     return header + b"\r" + b"".join(rows) + b"\x1a"
@@ -46,7 +49,8 @@ ONE_CODE = dbf({"FIPS": 5}, ("01001",))
 
 
 def test_records_round_trip(spark, tables, out_dir):
-    rings = [hole(21, 1, 22, 2), shell(0, 0, 9, 9), shell(20, 0, 23, 3), hole(1, 1, 8, 8), shell(2, 2, 7, 7), hole(3, 3, 4, 4)]
+    island = [shell(2, 2, 7, 7), hole(3, 3, 4, 4)]
+    rings = [hole(21, 1, 22, 2), shell(0, 0, 9, 9), shell(20, 0, 23, 3), hole(1, 1, 8, 8), *island]
     records = [("Île Verte", "x", "01001"), ("Gone", "x", "01002"), (" Lead", "x", "")]
     files = [
         ("v1.0/a.SHP", shp(rings, [shell(0, 0, 1, 1)], [])),
@@ -58,7 +62,8 @@ def test_records_round_trip(spark, tables, out_dir):
         ("v1.0/a", 3, None, None, " Lead", "GCS_WGS_1984", 0, 0, 0, None, None, None, None),
     ]
     pieces = [[rings[outer][:-1], rings[inner][:-1]] for outer, inner in ((1, 3), (2, 0), (4, 5))]
-    assert rows_of(spark.read.parquet(f"{out_dir}/boundaries"), "record_no", "shape") == [(1, polygon(*pieces)), (3, None)]
+    stored = spark.read.parquet(f"{out_dir}/boundaries")
+    assert rows_of(stored, "record_no", "shape") == [(1, polygon(*pieces)), (3, None)]
 
 
 def test_broken_sets_are_set_aside_with_the_reason(spark, tables, out_dir):
@@ -73,7 +78,9 @@ def test_broken_sets_are_set_aside_with_the_reason(spark, tables, out_dir):
         "record_count_mismatch": {"shp": shp([], []), "dbf": ONE_CODE},
         "not_polygons": {"shp": SQUARE[:108] + b"\x03" + SQUARE[109:], "dbf": ONE_CODE},
     }
-    files = [(f"{stem}.{extension}", content) for stem, members in broken.items() for extension, content in members.items()]
+    files = [
+        (f"{stem}.{extension}", content) for stem, members in broken.items() for extension, content in members.items()
+    ]
     tables.add("boundary_files", [*files, ("good.shp", SQUARE), ("good.dbf", ONE_CODE), ("README", b"")])
     assert rows_of(boundary_shapefile_ingest(spark, tables.path, out_dir), "stem", "crs") == [("good", None)]
     assert rows_of(read_csv(spark, f"{out_dir}/rejected_sets")) == sorted((stem, stem) for stem in broken)
@@ -84,7 +91,11 @@ def test_reprojection_inverts_web_mercator(spark, tables, out_dir):
     metres = [(6378137 * math.radians(x), 6378137 * math.asinh(math.tan(math.radians(y)))) for x, y in ring]
     systems = {"m": "WGS_1984_Web_Mercator_Auxiliary_Sphere", "n": "GCS_North_American_1983", "u": "Local_Grid"}
     for stem, system in systems.items():
-        contents = {"shp": shp([metres if stem == "m" else ring]), "dbf": ONE_CODE, "prj": f'PROJCS["{system}"]'.encode()}
+        contents = {
+            "shp": shp([metres if stem == "m" else ring]),
+            "dbf": ONE_CODE,
+            "prj": f'PROJCS["{system}"]'.encode(),
+        }
         tables.add("boundary_files", [(f"{stem}.{extension}", content) for extension, content in contents.items()])
     assert rows_of(boundary_reprojection(spark, tables.path, out_dir)) == [
         (stem, 1, number, pytest.approx(x), pytest.approx(y)) for stem in "mn" for number, (x, y) in enumerate(ring)

@@ -10,7 +10,9 @@ from tests.weather_inputs import add_two_counties, alert, feed, forecast_replies
 def test_request_outcomes(spark, tables):
     tables.add("watchlist", [(state, "state") for state in ("A", "B", "C", "D", "E")])
     polls = [feed(1, alert(), state="A"), feed(2, alert(), state="A", status=500), (3, "B", at(0), 200, "{}")]
-    tables.add("alert_feeds", [*polls, feed(4, state="C"), feed(5, alert(), alert(severity="Extreme"), None, state="D")])
+    tables.add(
+        "alert_feeds", [*polls, feed(4, state="C"), feed(5, alert(), alert(severity="Extreme"), None, state="D")]
+    )
     assert rows_of(state_alert_fetch(spark, tables.path), "state", "feed_id", "outcome", "n_alerts", "n_severe") == [
         ("A", 2, "http_error", 0, 0),
         ("B", 3, "bad_body", 0, 0),
@@ -24,16 +26,20 @@ def test_a_plant_gets_its_first_immediate_alert(spark, tables):
     expected_first = feed(1, alert("001001", urgency="Expected"), alert("001002", urgency="Expected"))
     later = feed(2, alert("1001"), alert("001002", event="Flood"), alert("1002", event="Hail"))
     add_two_counties(tables).add("alert_feeds", [expected_first, later])
-    tables.add("map_features", [plant(1, 1, 1), plant(2, 2, 1), plant(3, 3, 1, name="Mill"), plant(3, 3, 1, name="Mill")])
+    tables.add(
+        "map_features", [plant(1, 1, 1), plant(2, 2, 1), plant(3, 3, 1, name="Mill"), plant(3, 3, 1, name="Mill")]
+    )
     # The storm in county 1 only repeats an alert that was not immediate, so plant 1 is safe.
-    assert rows_of(plant_alert_exposure(spark, tables.path), "osmid", "county_id", "feed_id", "pos", "name", "event") == [
+    exposed = plant_alert_exposure(spark, tables.path)
+    assert rows_of(exposed, "osmid", "county_id", "feed_id", "pos", "name", "event") == [
         (2, 2, 2, 1, "NA", "Flood"),
         (3, 2, 2, 1, "Mill", "Flood"),
     ]
 
 
 def test_an_older_answer_is_no_fallback(spark, tables):
-    replies = forecast_replies(1, "1.13,-1.13", (0, 0, 1, 1), "Rain") + forecast_replies(2, "0.00,2.00", (0, 0, 1, 1), "Sun")
+    replies = forecast_replies(1, "1.13,-1.13", (0, 0, 1, 1), "Rain")
+    replies += forecast_replies(2, "0.00,2.00", (0, 0, 1, 1), "Sun")
     newer = [(10, replies[1][1], at(1), 503, None), (11, replies[3][1], at(1), 200, replies[3][4][:-1])]
     tables.add("weather_replies", replies + newer)
     tables.add("map_features", [plant(1, -1.125, 1.125), plant(2, 2, 0), plant(3, 9, 9)])
@@ -42,7 +48,8 @@ def test_an_older_answer_is_no_fallback(spark, tables):
 
 
 def test_assets_at_risk_from_a_live_service_to_files(spark, tables, out_dir):
-    replies = forecast_replies(1, "1.00,0.50", (0, 0, 1, 2), "Rain") + forecast_replies(2, "1.00,3.50", (3, 0, 4, 2), None)
+    replies = forecast_replies(1, "1.00,0.50", (0, 0, 1, 2), "Rain")
+    replies += forecast_replies(2, "1.00,3.50", (3, 0, 4, 2), None)
     bodies = {url: body for _, url, _, _, body in replies}
     service = live_service(lambda url: (200, bodies[url]) if url in bodies else (404, ""), connections=2)
     polls = [feed(1, alert("1001", "1002", "9999", description="word " * 150)), feed(2, alert("1001"), status=503)]

@@ -60,11 +60,28 @@ def test_weeks_start_on_monday_in_utc(spark):
 
 
 def test_only_one_complete_json_object_is_read(spark):
-    readable = {' {"a": 1, "b": "é\\u00e9"}\n': (1, "éé"), '{"a": [], "b": "x"}': (None, "x"), '{"a": 1, "a": 2}': (2, None)}
+    readable = {
+        ' {"a": 1, "b": "é\\u00e9"}\n': (1, "éé"),
+        '{"a": [], "b": "x"}': (None, "x"),
+        '{"a": 1, "a": 2}': (2, None),
+    }
     # Malformed on purpose.
-    unreadable = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, 2', '{"a": 1}]', "{'a': 1}", "[{}]", "7", "null", "", None]
+    unreadable = [
+        '{"a": 1',
+        '{"a": 1} x',
+        '{"a": 1}{"a": 2}',
+        '{"a": 1}, 2',
+        '{"a": 1}]',
+        "{'a': 1}",
+        "[{}]",
+        "7",
+        "null",
+        "",
+        None,
+    ]
     parsed = with_json(texts_table(spark, [*readable, *unreadable]), "doc", "text", "a int, b string")
-    assert [doc for _, doc in sorted(parsed.select("id", "doc").collect())] == [*readable.values(), *[None] * len(unreadable)]
+    docs = [doc for _, doc in sorted(parsed.select("id", "doc").collect())]
+    assert docs == [*readable.values(), *[None] * len(unreadable)]
 
 
 def wrap_by_chunks(text: str, width: int) -> list[str]:
@@ -86,6 +103,7 @@ def wrap_by_chunks(text: str, width: int) -> list[str]:
 @pytest.mark.parametrize("width", [1, 4, 9, 500])
 def test_wrapping_equals_filling_chunk_by_chunk(spark, width):
     rng = random.Random(width)
-    alphabet = ["a", "bc", "é", "𝒜𝒜", "🌧", "7", "-", "-", " ", " ", "\n", "\xa0", " ", "x" * width, " " * width]
-    texts = {"".join(rng.choices(alphabet, k=rng.randrange(40))) for _ in range(1500)} | {"word " * 30_000, "y" * 20_000}
+    alphabet = ["a", "bc", "é", "𝒜𝒜", "🌧", "7", "-", "-", " ", " ", "\n", "\xa0", "\u2028", "x" * width, " " * width]
+    texts = {"".join(rng.choices(alphabet, k=rng.randrange(40))) for _ in range(1500)}
+    texts |= {"word " * 30_000, "y" * 20_000}
     check(spark, wrap_lines("text", width), {text: wrap_by_chunks(text, width) for text in texts} | {None: None})

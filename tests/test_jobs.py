@@ -10,7 +10,12 @@ from signalmill.plans.readings import day_ahead_error_metrics
 from signalmill.plans.topics import topic_extreme_posts
 
 # These report on fixed lists of metrics or columns, whether or not there is any data.
-ROWS_WITHOUT_INPUT = {"metric_route_split": 10, "track_column_profile": 17, "category_cardinality_approx": 3, "one_hot_vocabulary": 10}
+ROWS_WITHOUT_INPUT = {
+    "metric_route_split": 10,
+    "track_column_profile": 17,
+    "category_cardinality_approx": 3,
+    "one_hot_vocabulary": 10,
+}
 
 
 @pytest.mark.parametrize("name", jobs())

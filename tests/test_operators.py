@@ -18,7 +18,9 @@ def test_top_per_key_with_a_hot_key(spark, limit):
     by_key = {}
     for key, number in reversed(rows_of(rows)):
         by_key.setdefault(key, []).append(number)
-    expected = {(key, number, place) for key, ids in by_key.items() for place, number in enumerate(ids[:limit], start=1)}
+    expected = {
+        (key, number, place) for key, ids in by_key.items() for place, number in enumerate(ids[:limit], start=1)
+    }
     assert set(rows_of(top_per_key(rows, ["key"], [F.desc("id")], limit, "place"))) == expected
     assert dict(rows_of(keep_first(rows, ["key"], ["id"]))) == {key: ids[-1] for key, ids in by_key.items()}
 
@@ -36,14 +38,19 @@ def test_rows_are_numbered_across_partitions_by_code_point(spark, many_partition
 
 def test_error_metrics(spark):
     rows = [("a", 1.0, 1.0), ("a", 2.0, 2.0), ("a", 3.0, 5.0), ("b", 0.1, 1.1), ("b", 0.1, 1.1), ("b", 0.1, 1.1)]
-    varied, constant = rows_of(error_metrics(spark.createDataFrame(rows, "k string, y double, p double"), ["k"], "y", "p"))
+    varied, constant = rows_of(
+        error_metrics(spark.createDataFrame(rows, "k string, y double, p double"), ["k"], "y", "p")
+    )
     assert varied[1:] == pytest.approx((3, 2 / 3, (4 / 3) ** 0.5, -1))
     assert constant[-1] is None
 
 
 def test_profile_counts_nan_as_missing_and_empty_text_as_present(spark):
     rows = spark.createDataFrame([("", float("nan")), (None, float("inf"))], "a string, b double")
-    assert rows_of(column_profile(rows)) == [("a", 0, "string", "categorical", 1, 1), ("b", 1, "double", "numeric", 1, 1)]
+    assert rows_of(column_profile(rows)) == [
+        ("a", 0, "string", "categorical", 1, 1),
+        ("b", 1, "double", "numeric", 1, 1),
+    ]
 
 
 def test_cardinality_estimates(spark):
@@ -75,10 +82,14 @@ def test_a_salted_join_spreads_a_hot_key(spark, many_partitions):
 
 
 def test_flat_map_rows_repeats_the_other_columns(spark):
-    rows = spark.createDataFrame([("a", [1, 2, 3]), ("b", []), ("c", None), (None, [4])], "name string, values array<int>")
-    doubled = flat_map_rows(
-        rows.coalesce(1), lambda values: [] if values is None else [(2 * v,) for v in values], ["values"], "twice int", 2
+    rows = spark.createDataFrame(
+        [("a", [1, 2, 3]), ("b", []), ("c", None), (None, [4])], "name string, values array<int>"
     )
+
+    def double_each(values):
+        return [] if values is None else [(2 * value,) for value in values]
+
+    doubled = flat_map_rows(rows.coalesce(1), double_each, ["values"], "twice int", rows_per_batch=2)
     assert rows_of(doubled) == [(None, 8), ("a", 2), ("a", 4), ("a", 6)]
 
 

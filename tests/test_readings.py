@@ -14,7 +14,11 @@ from tests.support import at, pulls, rows_of
 def test_every_raw_row_is_accounted_for(spark, tables, out_dir):
     hour = "2024-11-30T23"
     revisions = [(hour, "A", "", value, at(fetched)) for value, fetched in [("50", 1), ("9", 2), ("10", 2), ("n/a", 3)]]
-    faulty = [(hour, None, "", "x", at(0)), ("2024-11-31T00", "A", "", "1", at(0)), ("2024-12-01T00", "A", "", "7", at(0))]
+    faulty = [
+        (hour, None, "", "x", at(0)),
+        ("2024-11-31T00", "A", "", "1", at(0)),
+        ("2024-12-01T00", "A", "", "7", at(0)),
+    ]
     tables.add("hourly_series", revisions + faulty)
     assert dict(rows_of(hourly_series_validation(spark, tables.path), "verdict", "n_rows")) == {
         "kept": 1,
@@ -50,18 +54,24 @@ def test_exported_files_are_in_order_by_name(spark, sample_dir, tmp_path, many_p
 
 
 def test_holdout_counts_readings_not_hours(spark, tables):
-    tables.add("hourly_series", pulls("short", "Demand", range(96)) + pulls("gappy", "Demand", range(97), range(0, 194, 2)))
+    tables.add(
+        "hourly_series", pulls("short", "Demand", range(96)) + pulls("gappy", "Demand", range(97), range(0, 194, 2))
+    )
     rows = rows_of(holdout_split(spark, tables.path), "value", "respondent", "step", "in_start_window", "holdout_start")
     assert rows == [(n, "gappy", n - 24 if n > 24 else None, 1 <= n <= 24, at(50)) for n in range(97)]
 
 
 def test_test_values_do_not_shape_the_scale(spark, tables):
-    tables.add("hourly_series", pulls("A", "Demand", [10] + [20] * 24 + [30] * 72) + pulls("B", "Demand", [5] * 25 + [3] * 72))
+    tables.add(
+        "hourly_series", pulls("A", "Demand", [10] + [20] * 24 + [30] * 72) + pulls("B", "Demand", [5] * 25 + [3] * 72)
+    )
     scaled = minmax_scale_by_series(spark, tables.path).select("value", "scaled", "restored").distinct()
     assert rows_of(scaled) == [(3, -2, 5), (5, 0, 5), (10, 0, 10), (20, 1, 20), (30, 2, 20)]
 
 
 def test_windows_step_over_gaps(spark):
-    readings = spark.createDataFrame([("a", at(n * n), float(n)) for n in range(1, 6)], "k string, period timestamp, value double")
+    readings = spark.createDataFrame(
+        [("a", at(n * n), float(n)) for n in range(1, 6)], "k string, period timestamp, value double"
+    )
     windows = rows_of(sliding_windows(readings, ["k"], lags=3), "window_start", "window", "value")
     assert windows == [(at(1), [1, 2, 3], 4), (at(4), [2, 3, 4], 5)]

@@ -33,7 +33,8 @@ def problem() -> pd.DataFrame:
         }
     )
     rows = rows.iloc[np.where(np.arange(n) % 3, np.arange(n), 0)].reset_index(drop=True)
-    signal = 8 * rows.small + (rows.large - 1e6) / 900 + 12 * (rows.genre == 1) + 15 * (rows.artist == 40) + rows.artist % 7
+    signal = 8 * rows.small + (rows.large - 1e6) / 900
+    signal += 12 * (rows.genre == 1) + 15 * (rows.artist == 40) + rows.artist % 7
     rows = rows.assign(id=np.arange(n), y=signal + random.normal(0, 2, n))
     return rows.assign(known=rows.y.where(random.random(n) < 0.7))
 
@@ -83,7 +84,8 @@ def direct_tree(x, y, depth):
     fitted = np.full(len(y), y.mean())
     if gains and max(gains) > 1e-18:
         left = sides[np.argmax(gains)]
-        fitted[left], fitted[~left] = direct_tree(x[left], y[left], depth - 1), direct_tree(x[~left], y[~left], depth - 1)
+        fitted[left] = direct_tree(x[left], y[left], depth - 1)
+        fitted[~left] = direct_tree(x[~left], y[~left], depth - 1)
     return fitted
 
 
@@ -92,7 +94,10 @@ def test_linear_models_equal_dense_solutions(rows, problem):
     models = fit_linear(rows, DESIGN, LEAST_SQUARES, ridge(1), lasso(1), lasso(0.02), elastic_net(1, 0.5))
     plain, *penalized = (predictions(model.predict(rows, DESIGN.categorical)) for model in models)
     np.testing.assert_allclose(plain[train], direct_ridge(x, y, 0)[train], atol=1e-6)
-    expected = [direct_ridge(x, y, 1), *(direct_elastic_net(x, y, l1, l2) for l1, l2 in ((1, 0), (0.02, 0), (0.5, 0.5)))]
+    expected = [
+        direct_ridge(x, y, 1),
+        *(direct_elastic_net(x, y, l1, l2) for l1, l2 in ((1, 0), (0.02, 0), (0.5, 0.5))),
+    ]
     np.testing.assert_allclose(penalized, expected, atol=1e-6)
 
 
@@ -109,7 +114,9 @@ def test_a_single_training_row_is_predicted_everywhere(rows):
 def test_tree_equals_exhaustive_search(rows, table, problem):
     train = problem.known.notna()
     found = predictions(predict_by_deep_tree(table, rows, DeepTree(max_depth=5)))
-    np.testing.assert_allclose(found[train], direct_tree(dense(problem)[train], problem.y[train].to_numpy(), 5), atol=1e-8)
+    np.testing.assert_allclose(
+        found[train], direct_tree(dense(problem)[train], problem.y[train].to_numpy(), 5), atol=1e-8
+    )
 
 
 @pytest.mark.parametrize("spec", [DeepTree(), DeepTree(seed=1)])
@@ -137,7 +144,9 @@ def test_pipelined_trees_take_true_gradient_steps(rows, table, problem):
     model = fit_boosting(table, Boosting(20, 3, 0.3))
     assert [len(tree) for tree in model.trees] == [3] * 20
     for n_trees in (2, 17, 20):
-        before, after = (predictions(replace(model, trees=model.trees[:n]).predict(rows))[train] for n in (n_trees - 1, n_trees))
+        before, after = (
+            predictions(replace(model, trees=model.trees[:n]).predict(rows))[train] for n in (n_trees - 1, n_trees)
+        )
         leaf_residuals = (problem.y[train] - before).groupby(after - before).transform("mean")
         np.testing.assert_allclose(after - before, 0.3 * leaf_residuals, atol=1e-7)
     assert np.mean((predictions(model.predict(rows)) - problem.y)[~train] ** 2) < 0.15 * problem.y.var()

@@ -12,7 +12,24 @@ from signalmill.sources.services import fetch_once, http_get, live_service
 from signalmill.workspace import shared_dir
 from tests.support import at, rows_of
 
-AWKWARD = ["a\r\nb", "\r", "x\n", " a ", "\\", '"', 'a\\"b', '""', "#x", "﻿a", " ", "\t", "a,b", "null", "夜🌧", None]
+AWKWARD = [
+    "a\r\nb",
+    "\r",
+    "x\n",
+    " a ",
+    "\\",
+    '"',
+    'a\\"b',
+    '""',
+    "#x",
+    "\ufeffa",
+    " ",
+    "\t",
+    "a,b",
+    "null",
+    "夜🌧",
+    None,
+]
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -68,7 +85,8 @@ def test_hidden_markup_does_not_count(spark):
     html = """<!-- <table><tr><td>no --><script>"<table>"</script><a title="<table> a > b">x</a>
         <TABLE><TR><TH>A &amp;amp; <b>B</b><br/>C&nbsp; <!-- <td> --><TD title='<td>'> 1 < 2 <script>no</script>
         <tr></tr><tr><td></table><td>outside</td>"""
-    assert cells_of(spark, html) == (1, [(0, 0, 0, True, "A &amp; B C"), (0, 0, 1, False, "1 < 2"), (0, 2, 0, False, "")])
+    cells = [(0, 0, 0, True, "A &amp; B C"), (0, 0, 1, False, "1 < 2"), (0, 2, 0, False, "")]
+    assert cells_of(spark, html) == (1, cells)
 
 
 def test_a_row_belongs_to_its_innermost_table(spark):
@@ -79,4 +97,5 @@ def test_a_row_belongs_to_its_innermost_table(spark):
 
 
 def test_pages_without_tables(spark):
-    assert cells_of(spark, None) == cells_of(spark, "<p>Busy<!-- <table>") == cells_of(spark, "<a " * 100_000) == (0, [])
+    for html in (None, "<p>Busy<!-- <table>", "<a " * 100_000):
+        assert cells_of(spark, html) == (0, [])

@@ -102,13 +102,17 @@ def test_a_replayed_batch_is_not_posted_again(spark, tables, out_dir, tmp_path):
     for _ in range(2):
         outbox = stream_play_outbox(spark, tables.path, out_dir, poster=live_poster(send))
         lose_last_commits(out_dir)
-    assert rows_of(outbox, "type", "status", "error") == [("penalty", "refused", "duplicate"), ("touchdown", "posted", None)]
+    assert rows_of(outbox, "type", "status", "error") == [
+        ("penalty", "refused", "duplicate"),
+        ("touchdown", "posted", None),
+    ]
     assert Path(sent).read_text() == "score\n"
 
 
 def test_notices_come_back_unchanged_and_once(spark, out_dir):
     outputs = Outputs(spark, out_dir)
-    topic, notices = FolderTopic(outputs.path("topic"), "asset_notices"), [("NA", None), ("NA", None), ('É "1"', "5°\n\\")]
+    topic = FolderTopic(outputs.path("topic"), "asset_notices")
+    notices = [("NA", None), ("NA", None), ('É "1"', "5°\n\\")]
     for batch in (notices[:1], notices[1:]):
         topic.publish(spark.createDataFrame(batch, "asset_name string, detailed_forecast string"))
         receive_notices(topic, outputs)
@@ -120,7 +124,9 @@ def test_a_batch_table_hides_unfinished_batches_and_folds_changes(spark, out_dir
     def batch(amount):
         return spark.range(2).withColumn("amount", F.lit(amount).cast("bigint"))
 
-    table = BatchTable(spark, out_dir, batch(0).schema, lambda rows: rows.groupBy("id").agg(F.sum("amount").alias("amount")))
+    table = BatchTable(
+        spark, out_dir, batch(0).schema, lambda rows: rows.groupBy("id").agg(F.sum("amount").alias("amount"))
+    )
     assert rows_of(table.read()) == []
     batch(1000).write.parquet(f"{out_dir}/{1:012d}-changes")
     for batch_id in (0, 0, 1, 2, 2, 3, 4):

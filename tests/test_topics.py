@@ -61,9 +61,13 @@ def test_searches_match_whole_words(spark, as_phrase, expected):
 
 def test_only_timelines_and_lists_are_capped(spark, tables):
     posts = [(number, "WIRE", "storm", "en", None, at(number // 2)) for number in range(5040)]
-    tables.add("posts", posts + posts[-50:]).add("watchlist", [("Wire", "agency"), ("mute", "agency"), ("storm", "topic")])
+    tables.add("posts", posts + posts[-50:]).add(
+        "watchlist", [("Wire", "agency"), ("mute", "agency"), ("storm", "topic")]
+    )
     assert rows_of(posting_frequency(spark, tables.path)) == [("mute", 0, 0, 0), ("wire", 5040, 720, 30)]
-    assert rows_of(agency_timelines(spark, tables.path), "position", "post_id") == [(n, 5040 - n) for n in range(1, 5001)]
+    assert rows_of(agency_timelines(spark, tables.path), "position", "post_id") == [
+        (n, 5040 - n) for n in range(1, 5001)
+    ]
     assert rows_of(topic_post_lists(spark, tables.path), "search", "tweet_count", "post_ids") == [
         ("storm from:mute", 0, ""),
         ("storm from:wire", 1000, ",".join(map(str, range(5039, 4039, -1)))),
