@@ -75,25 +75,34 @@ class BoostedTrees:
         return rows.withColumn("predicted", scorer(F.struct(*self.binning.design.features)))
 
 
+def _grow(table: BinnedTable, trees: list[Tree], spec: Boosting, n_complete: int) -> None:
+    """Deepen ``trees`` pass by pass until the first ``n_complete`` of them are complete."""
+    while len(trees[n_complete - 1]) < spec.depth:
+        # A tree may add a level once its predecessor is a level ahead of it or, without pipelining, complete.
+        growing = [
+            tree
+            for ahead, tree in zip([spec.depth, *map(len, trees)], trees)
+            if len(tree) < ahead and (spec.pipelined or ahead == spec.depth)
+        ]
+        involved = trees[: sum(len(tree) == spec.depth for tree in trees) + len(growing)]
+        splits = table.find_splits(partial(_place_in_growing, involved, spec), n_nodes=2**spec.depth - 1)
+        for tree in growing:
+            level = slice(2 ** len(tree) - 1, 2 ** (len(tree) + 1) - 1)
+            tree.append(Splits(*(field[level] for field in splits)))
+
+
 def fit_boosting(table: BinnedTable, spec: Boosting) -> BoostedTrees:
     """Boost from the mean label, using every training row in every pass."""
     root = table.find_splits(partial(_place_in_growing, [[]], spec), n_nodes=1)
     start = round(int(root.left_total[0] + root.right_total[0]) / table.n_rows)
-    table = table.relabelled(partial(_residual, [], spec.learning_rate, start))
-    finished: list[Tree] = []
-    recent: list[Tree] = []
-    while True:
-        growing = [tree for tree in recent if len(tree) < spec.depth]
-        if len(finished) + len(recent) < spec.n_trees and (spec.pipelined or not growing):
-            recent.append([])
-            growing.append(recent[-1])
-        if not growing:
-            return BoostedTrees(table.binning, start, spec.learning_rate, finished + recent)
-        if len(recent) - len(growing) >= TREES_PER_CHECKPOINT:
-            complete, recent = recent[: -len(growing)], growing
-            table = table.relabelled(partial(_residual, complete, spec.learning_rate, 0))
-            finished += complete
-        splits = table.find_splits(partial(_place_in_growing, recent, spec), n_nodes=2**spec.depth - 1)
-        for tree in growing:
-            level = slice(2 ** len(tree) - 1, 2 ** (len(tree) + 1) - 1)
-            tree.append(Splits(*(field[level] for field in splits)))
+    trees: list[Tree] = [[] for _ in range(spec.n_trees)]
+    for first in range(0, spec.n_trees, TREES_PER_CHECKPOINT):
+        finished = trees[max(first - TREES_PER_CHECKPOINT, 0) : first]
+        table = table.relabelled(partial(_residual, finished, spec.learning_rate, 0 if first else start))
+        # Passes read the executors' caches; the stored blocks are what a lost executor's share is rebuilt from.
+        table.blocks.persist()
+        try:
+            _grow(table, trees[first:], spec, min(TREES_PER_CHECKPOINT, spec.n_trees - first))
+        finally:
+            table.blocks.unpersist()
+    return BoostedTrees(table.binning, start, spec.learning_rate, trees)

@@ -13,6 +13,7 @@ SMALL_INPUT_BYTES_PER_CORE = 16 * 2**20
 MAX_SMALL_INPUT_BYTES = 256 * 2**20
 MAX_BROADCAST_BYTES = 32 * 2**20
 TASKS_PER_CORE = 4
+MAX_TASKS = 200_000
 
 
 def cores(df: DataFrame) -> int:
@@ -41,7 +42,7 @@ def spread_evenly(df: DataFrame, keys: Sequence[str], max_rows_per_task: int) ->
     """Give every task the same few rows, for rows that each take seconds. ``keys`` identify a row."""
     stored = materialize(df)
     tasks = max(TASKS_PER_CORE * cores(df), math.ceil(stored.count() / max_rows_per_task))
-    return stored.repartitionByRange(tasks, *keys)
+    return stored.repartitionByRange(min(tasks, MAX_TASKS), *keys)
 
 
 def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

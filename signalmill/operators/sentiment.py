@@ -3,7 +3,7 @@
 Texts are exploded into tokens, joined to the lexicon and summed up again, all in generated JVM code.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A run without ASCII white space, less the ASCII punctuation at its ends.
@@ -45,29 +45,28 @@ def _valence(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     return tokens.withColumn("_value", F.expr(f"_value * {contrast}"))
 
 
-def _emphasized(total: str, text: str) -> str:
-    def count(mark: str) -> str:
-        return f"(octet_length({text}) - octet_length(replace({text}, '{mark}')))"
+def _emphasis(text: str) -> Column:
+    """How much a text's exclamation and question marks add to the magnitude of its sum."""
+    exclamations, questions = (f"(octet_length({text}) - octet_length(replace({text}, '{mark}')))" for mark in "!?")
+    return F.expr(f"""least({exclamations}, {MAX_EXCLAMATIONS}) * {EXCLAMATION_BOOST}D + CASE
+        WHEN {questions} < 2 THEN 0 WHEN {questions} < 4 THEN {questions} * {QUESTION_BOOST}D
+        ELSE {MANY_QUESTIONS_BOOST}D END""")
 
-    emphasis = f"""least({count("!")}, {MAX_EXCLAMATIONS}) * {EXCLAMATION_BOOST}D + CASE
-        WHEN {count("?")} < 2 THEN 0 WHEN {count("?")} < 4 THEN {count("?")} * {QUESTION_BOOST}D
-        ELSE {MANY_QUESTIONS_BOOST}D END"""
-    return f"if(abs({total}) >= {NEUTRAL_BELOW}, {total} + sign({total}) * ({emphasis}), 0)"
 
+def score_sentiment(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``sentiment_score`` from -1 to 1. Copies count once; rows without a text drop out.
 
-def with_sentiment(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
-    """The distinct rows of ``df`` that have a ``text``, with its ``sentiment_score`` from -1 to 1.
-
-    ``lexicon`` has one row per lower-case ``token``. Its ``kind`` is ``word``, which has a ``valence``, or one of
-    the modifiers ``booster``, ``dampener`` and ``negator``.
+    The other columns must tell different texts apart. ``lexicon`` has one row per lower-case ``token``, whose
+    ``kind`` is ``word``, with a ``valence``, or one of the modifiers ``booster``, ``dampener`` and ``negator``.
     """
+    keys = df.drop(text).columns
     texts = (
         df.dropna(subset=[text])
         .distinct()
         .withColumn("_written", F.regexp_extract_all(text, F.lit(TOKEN), 0))
         .withColumn("_tokens", F.expr("split(lower(array_join(_written, ' ')), ' ')"))
         .withColumn("_contrast_at", F.array_position("_tokens", CONTRAST_WORD) - 1)
-        .withColumn("_mixed_case", F.col(text).rlike(r"\p{Ll}"))
+        .withColumns({"_mixed_case": F.col(text).rlike(r"\p{Ll}"), "_emphasis": _emphasis(text)})
     )
     words = lexicon.where("kind = 'word' AND valence != 0").selectExpr("token AS _token", "valence AS _value")
     context = {f"_earlier_{distance}": F.expr(f"get(_tokens, _at - {distance})") for distance in MODIFIER_REACH}
@@ -78,7 +77,7 @@ def with_sentiment(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
         .join(words, "_token", "left")
         .where("_value IS NOT NULL OR _at = 0")
     )
-    totals = _valence(tokens, lexicon).groupBy(*df.columns).agg(F.sum("_value").alias("_total"))
-    emphasized = totals.withColumn("_total", F.expr(_emphasized("_total", text)))
+    totals = _valence(tokens, lexicon).groupBy(*keys, "_emphasis").agg(F.sum("_value").alias("_total"))
+    emphasized = f"if(abs(_total) >= {NEUTRAL_BELOW}, _total + sign(_total) * _emphasis, 0)"
     score = F.expr(f"round(_total / sqrt(_total * _total + {NORMALIZER}), 4)")
-    return emphasized.select(*df.columns, score.alias("sentiment_score"))
+    return totals.withColumn("_total", F.expr(emphasized)).select(*keys, score.alias("sentiment_score"))

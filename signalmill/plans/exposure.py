@@ -22,7 +22,14 @@ from signalmill.plans.alerts import (
     store_severe,
     watched_feeds,
 )
-from signalmill.plans.features import FEATURE_KEY, counties_met, power_plants, shape_as_wkt, with_centroid
+from signalmill.plans.features import (
+    FEATURE_KEY,
+    counties_met,
+    distinct_features,
+    power_plants,
+    shape_as_wkt,
+    with_centroid,
+)
 from signalmill.plans.weather import CONDITIONS, answers, look_up_forecasts
 from signalmill.session import side_by_side
 from signalmill.sources.outputs import Outputs
@@ -59,7 +66,7 @@ def exposed_plants(plants: DataFrame, plant_counties: DataFrame, county_alerts:
     """The plants that meet an alerted county, each with its first alert and that alert's county."""
     alerted = plant_counties.join(county_alerts.select("county_id", *ALERT_KEY), "county_id")
     first = keep_first(alerted, FEATURE_KEY, [*ALERT_KEY, "county_id"]).drop(*ALERT_KEY)
-    exposed = plants.join(first, FEATURE_KEY).join(county_alerts, "county_id")
+    exposed = distinct_features(plants).join(first, FEATURE_KEY).join(county_alerts, "county_id")
     return exposed.fillna(MISSING, PLANT_LABELS + ALERT_LABELS)
 
 
@@ -77,7 +84,7 @@ def affected_power_plants(spark: SparkSession, data_dir: str, out_dir: str | Non
     """The power plants that meet any county under a severe alert. Writes ``affected_plants`` with shapes."""
     feeds, counties, plants = _inputs(spark, data_dir)
     plant_counties = counties_met(plants, counties_named(severe_alerts(feeds), counties))
-    affected = materialize(shape_as_wkt(plants.join(plant_counties, FEATURE_KEY, "left_semi")))
+    affected = materialize(shape_as_wkt(distinct_features(plants).join(plant_counties, FEATURE_KEY, "left_semi")))
     Outputs(spark, out_dir).write_csv("affected_plants", affected)
     return affected.drop("wkt")
 
@@ -102,7 +109,7 @@ def operator_exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, counties, plants = _inputs(spark, data_dir)
     fleet = ["operator", "plant_source"]
     # Every plant gives a row without a county, and an exposed plant a second row with one.
-    owned = plants.select(*fleet).fillna(MISSING)
+    owned = distinct_features(plants).select(*fleet).fillna(MISSING)
     exposed = plant_exposure(severe_alerts(feeds), counties, plants).select(*fleet, "county_id")
     counts = (
         "count_if(county_id IS NULL) AS n_plants",
@@ -142,7 +149,6 @@ def assets_at_risk(
     service = service or recorded_service(answers(read_table(spark, data_dir, "weather_replies")))
     feeds, counties, plants = _inputs(spark, data_dir)
     with side_by_side(spark) as submit:
-        stored_plants = submit(materialize, plants)
         feeds = store_severe(feeds)
         alerts = severe_alerts(feeds)
         codes = distinct_alert_codes(alerts)
@@ -153,9 +159,8 @@ def assets_at_risk(
         submit(outputs.write_csv, "alert_counties", alert_county_rows(codes, counties))
         submit(lambda: outputs.write_csv("affected_counties", county_report(named)))
 
-        plants = stored_plants.result()
         plant_counties = materialize(counties_met(plants, named))
-        affected = plants.join(plant_counties, FEATURE_KEY, "left_semi")
+        affected = distinct_features(plants).join(plant_counties, FEATURE_KEY, "left_semi")
         submit(outputs.write_csv, "affected_plants", shape_as_wkt(affected))
 
         exposed = materialize(exposed_plants(plants, plant_counties, urgent.result()))

@@ -33,14 +33,15 @@ def distinct_features(features: DataFrame) -> DataFrame:
 
 
 def tagged_features(features: DataFrame, required: Mapping[str, str], columns: Mapping[str, str]) -> DataFrame:
-    """The distinct features that carry all ``required`` tags, with their shape and some tags as columns."""
+    """The features that carry all ``required`` tags, with their shape and some tags as columns. Copies stay."""
     for tag, value in required.items():
         features = features.where(F.try_element_at("tags", F.lit(tag)) == value)
     tags = (F.try_element_at("tags", F.lit(tag)).alias(column) for column, tag in columns.items())
-    return distinct_features(features.select(*FEATURE_KEY, *tags, "shape"))
+    return features.select(*FEATURE_KEY, *tags, "shape")
 
 
 def power_plants(features: DataFrame) -> DataFrame:
+    """All rows of power plants. Copies stay, because a spatial join drops them without shuffling any shape."""
     return tagged_features(features, POWER_PLANT, PLANT_TAGS)
 
 
@@ -58,7 +59,7 @@ def shape_as_wkt(df: DataFrame) -> DataFrame:
 def counties_met(features: DataFrame, counties: DataFrame) -> DataFrame:
     """The key of every feature with the ``county_id`` of every county that it meets."""
     boundaries = spread(counties.select("county_id", "shape"), "county_id")
-    return intersects_join(features.select(*FEATURE_KEY, "shape"), boundaries)
+    return intersects_join(spread(features.select(*FEATURE_KEY, "shape"), *FEATURE_KEY), boundaries)
 
 
 def feature_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def feature_county_intersections(spark: SparkSession, data_dir: str) -> DataFram
 def feature_wkt_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export all map features as CSV with their shapes as well-known text, and return the export."""
     features = tagged_features(read_table(spark, data_dir, "map_features"), {}, {"name": "name"})
-    export = features.selectExpr(
+    export = distinct_features(features).selectExpr(
         *FEATURE_KEY,
         "name",
         f"{geometry.wkt_type('shape')} AS wkt_type",

@@ -7,9 +7,10 @@ from signalmill.operators.partitioning import broadcast_if_small, spread
 from signalmill.operators.ranking import top_per_key
 from signalmill.operators.reports import report_grid
 from signalmill.operators.search import match_searches
-from signalmill.operators.sentiment import with_sentiment
+from signalmill.operators.sentiment import score_sentiment
 from signalmill.plans.posts import agency_posts, newest_first
 from signalmill.plans.watchlist import watched
+from signalmill.session import side_by_side
 from signalmill.sources.outputs import Outputs
 from signalmill.sources.tables import read_table, read_tables
 from signalmill.workspace import materialize
@@ -33,34 +34,40 @@ def _all_pairs(watchlist: DataFrame) -> DataFrame:
     return report_grid(watched(watchlist, "agency"), watched(watchlist, "topic"))
 
 
+def topic_content(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Every match with the number of matches of its agency and topic. A pair without any gets one empty row."""
+    matches = topic_matches(posts, watchlist).selectExpr(*PAIR, "post_id", "full_text AS tweet_content")
+    matches = materialize(matches.distinct())
+    cells = matches.select(*PAIR, "post_id").unionByName(_all_pairs(watchlist), allowMissingColumns=True)
+    counts = materialize(cells.groupBy(*PAIR).agg(F.count("post_id").alias("tweet_count")))
+    return (
+        matches.join(broadcast_if_small(counts), PAIR)
+        .unionByName(counts.where("tweet_count = 0"), allowMissingColumns=True)
+        .select(*PAIR, "post_id", "tweet_count", "tweet_content")
+    )
+
+
+def score_content(content: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The rows of ``topic_content`` that have a post, stored with its ``sentiment_score``."""
+    return materialize(score_sentiment(content.withColumn("text", F.col("tweet_content")), "text", lexicon))
+
+
 def _scored_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     posts, watchlist, lexicon = read_tables(spark, data_dir, "posts", "watchlist", "lexicon")
     matches = topic_matches(posts, watchlist).select(*PAIR, "post_id", "full_text")
-    return with_sentiment(matches, "full_text", lexicon).drop("full_text")
+    return score_sentiment(matches, "full_text", lexicon)
 
 
 def post_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of every post that has a text, from -1 to 1."""
     posts, lexicon = read_tables(spark, data_dir, "posts", "lexicon")
     texts = spread(posts.select("post_id", "full_text"), "post_id")
-    return with_sentiment(texts, "full_text", lexicon).drop("full_text")
+    return score_sentiment(texts, "full_text", lexicon)
 
 
 def topic_content_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export every agency's posts on every topic with their count as ``content``, and return the export.
-
-    An agency that never mentions a topic gets one row without a post.
-    """
-    posts, watchlist = read_tables(spark, data_dir, "posts", "watchlist")
-    matches = topic_matches(posts, watchlist).selectExpr(*PAIR, "post_id", "full_text AS tweet_content")
-    matches = materialize(matches.distinct())
-    cells = matches.select(*PAIR, "post_id").unionByName(_all_pairs(watchlist), allowMissingColumns=True)
-    counts = materialize(cells.groupBy(*PAIR).agg(F.count("post_id").alias("tweet_count")))
-    content = (
-        matches.join(broadcast_if_small(counts), PAIR)
-        .unionByName(counts.where("tweet_count = 0"), allowMissingColumns=True)
-        .select(*PAIR, "post_id", "tweet_count", "tweet_content")
-    )
+    """Export every agency's posts on every topic with their count as ``content``, and return the export."""
+    content = topic_content(*read_tables(spark, data_dir, "posts", "watchlist"))
     # CSV reads an empty term back as null.
     return Outputs(spark, out_dir).through_csv("content", content).fillna("", PAIR)
 
@@ -68,8 +75,7 @@ def topic_content_export(spark: SparkSession, data_dir: str, out_dir: str | None
 def scored_topic_content(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the exported ``content``, drop the rows without a post, and score the others into ``scored_content``."""
     outputs = Outputs(spark, out_dir)
-    content = topic_content_export(spark, data_dir, outputs.root)
-    scored = materialize(with_sentiment(content, "tweet_content", read_table(spark, data_dir, "lexicon")))
+    scored = score_content(topic_content_export(spark, data_dir, outputs.root), read_table(spark, data_dir, "lexicon"))
     outputs.write_csv("scored_content", scored)
     return scored
 
@@ -79,11 +85,15 @@ def topic_sentiment_report(spark: SparkSession, data_dir: str, out_dir: str | No
 
     Writes the posts behind the figures as ``content`` and ``scored_content``.
     """
-    return (
-        scored_topic_content(spark, data_dir, out_dir)
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("tweet_count"), F.avg("sentiment_score").alias("mean_sentiment"))
-    )
+    outputs = Outputs(spark, out_dir)
+    posts, watchlist, lexicon = read_tables(spark, data_dir, "posts", "watchlist", "lexicon")
+    content = topic_content(posts, watchlist)
+    with side_by_side(spark) as submit:
+        submit(outputs.write_csv, "content", content)
+        scored = score_content(content, lexicon)
+        outputs.write_csv("scored_content", scored)
+    mean = F.avg("sentiment_score").alias("mean_sentiment")
+    return scored.groupBy(*PAIR).agg(F.count("*").alias("tweet_count"), mean)
 
 
 def topic_post_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,14 +128,15 @@ def plant_forecast_lookup(spark: SparkSession, data_dir: str, service: Service |
     Without a ``service``, the stored replies answer.
     """
     service = service or recorded_service(answers(read_table(spark, data_dir, "weather_replies")))
-    lookups, _ = look_up_forecasts(power_plants(read_table(spark, data_dir, "map_features")), service)
+    plants = distinct_features(power_plants(read_table(spark, data_dir, "map_features")))
+    lookups, _ = look_up_forecasts(plants, service)
     return lookups
 
 
 def nearest_forecast_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every power plant with the stored forecast cells nearest to its shape, however far, ties included."""
     features, replies = read_tables(spark, data_dir, "map_features", "weather_replies")
-    plants = power_plants(features).select(*FEATURE_KEY, "shape")
+    plants = distinct_features(power_plants(features)).select(*FEATURE_KEY, "shape")
     cells = stored_forecasts(replies).select("forecast_url", "short_forecast", "temperature", "shape")
     nearest = nearest_join(plants, cells)
     return nearest.select(*FEATURE_KEY, "forecast_url", "distance", "short_forecast", "temperature")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalmill.sources import files
 from signalmill.sources.csv_files import read_csv, write_csv
 from signalmill.workspace import fresh_dir
 
@@ -11,7 +12,8 @@ from signalmill.workspace import fresh_dir
 class Outputs:
     """Named results under ``out_dir``, by default a new folder below ``spark.checkpoint.dir``.
 
-    Writing a name again replaces that result and touches nothing else in the folder.
+    Writing a name again replaces that result. Anything that is in the way but was not written as a result is
+    left alone, and fails the job.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
@@ -21,15 +23,24 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _claim(self, name: str) -> str:
+        """Record ``name`` as a result before it is first written, and return its path."""
+        claim = f"{self.root}/_results/{name}"
+        if not files.exists(self.spark, claim):
+            if files.exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} exists and is not an earlier result")
+            files.make_marker(self.spark, claim)
+        return self.path(name)
+
     def write_csv(self, name: str, df: DataFrame) -> None:
-        write_csv(df, self.path(name), mode="overwrite")
+        write_csv(df, self._claim(name), mode="overwrite")
 
     def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         if partition_by:
             # Few files per folder, yet a large folder is still written by many tasks.
             df = df.hint("rebalance", *partition_by)
         writer = df.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-        writer.parquet(self.path(name), mode="overwrite")
+        writer.parquet(self._claim(name), mode="overwrite")
 
     def through_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as CSV and return what a reader of the files gets."""

@@ -49,7 +49,8 @@ def publish_warnings(feeds: DataFrame, counties: DataFrame, plants: DataFrame, t
     so however many polls repeat it, it meets the county's plants just once.
     """
     boundaries = coded_counties(spread(counties, "county_id")).select("geocode", "shape")
-    located = materialize(intersects_join(plants.selectExpr(*FEATURE_KEY, "name AS asset_name", "shape"), boundaries))
+    assets = spread(plants.selectExpr(*FEATURE_KEY, "name AS asset_name", "shape"), *FEATURE_KEY)
+    located = materialize(intersects_join(assets, boundaries))
     urgent = alert_codes(severe_alerts(feeds).where(F.col("urgency") == IMMEDIATE))
     events = urgent.select("geocode", "event").dropDuplicates()
     warnings = salted_join(events, located, "geocode").select(*FEATURE_KEY, "event", "asset_name").fillna(MISSING)

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalmill.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,14 +16,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
-                raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-            folder = tempfile.mkdtemp(prefix="signalmill-")
-        context.setCheckpointDir(folder)
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    in_use = context.getCheckpointDir() or ""
+    if named and not in_use.startswith(f"{files.qualified(spark, named)}/"):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="signalmill-"))
     return context.getCheckpointDir()
 
 

@@ -9,7 +9,7 @@ from signalmill.sources.csv_files import read_csv
 from signalmill.sources.html_tables import with_table_cells
 from signalmill.sources.outputs import Outputs
 from signalmill.sources.services import fetch_once, http_get, live_service
-from signalmill.workspace import shared_dir
+from signalmill.workspace import CHECKPOINT_SETTING, shared_dir
 from tests.support import at, rows_of
 
 AWKWARD = [
@@ -48,6 +48,27 @@ def test_a_rewrite_replaces_only_its_own_result(spark, out_dir):
     assert rows_of(read_csv(spark, outputs.path("kept"))) == [(0,), (1,)]
 
 
+def test_a_foreign_folder_is_never_overwritten(spark, tmp_path):
+    precious = tmp_path / "forecasts" / "mine.txt"
+    precious.parent.mkdir()
+    precious.write_text("keep")
+    with pytest.raises(FileExistsError):
+        Outputs(spark, str(tmp_path)).write_csv("forecasts", spark.range(1))
+    assert precious.read_text() == "keep"
+
+
+def test_intermediate_results_go_where_the_session_says(spark, tmp_path):
+    before = spark.conf.get(CHECKPOINT_SETTING, None) or shared_dir(spark)
+    session = SimpleNamespace(
+        sparkContext=spark.sparkContext, _jvm=spark._jvm, _jsc=spark._jsc, conf={CHECKPOINT_SETTING: str(tmp_path)}
+    )
+    try:
+        assert shared_dir(session).startswith(f"file:{tmp_path}/")
+        assert shared_dir(session) == shared_dir(session)
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

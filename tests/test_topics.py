@@ -5,7 +5,7 @@ import math
 import pytest
 
 from signalmill.operators.search import match_searches
-from signalmill.operators.sentiment import with_sentiment
+from signalmill.operators.sentiment import score_sentiment
 from signalmill.plans.posts import agency_timelines, posting_frequency
 from signalmill.plans.topics import scored_topic_content, topic_post_lists, topic_sentiment_quantiles_approx
 from signalmill.sources.tables import SCHEMAS
@@ -43,11 +43,11 @@ def test_sentiment_rules(spark):
         "good\xa0day plain odd!": 0,
         "?!": 0,
         "": 0,
-        "filler " * 50_000 + "bad": -2,
+        "good bad " * 100_000 + "bad": -2,
     }
-    posts = spark.createDataFrame([(text,) for text in [*sums, "good", None]], "text string")
-    scored = rows_of(with_sentiment(posts, "text", spark.createDataFrame(LEXICON, SCHEMAS["lexicon"])))
-    assert scored == sorted((text, round(total / math.sqrt(total**2 + 15), 4)) for text, total in sums.items())
+    posts = spark.createDataFrame([*enumerate([*sums, None]), (0, "good")], "id int, text string")
+    scored = rows_of(score_sentiment(posts, "text", spark.createDataFrame(LEXICON, SCHEMAS["lexicon"])))
+    assert scored == list(enumerate(round(total / math.sqrt(total**2 + 15), 4) for total in sums.values()))
 
 
 @pytest.mark.parametrize(("as_phrase", "expected"), [(False, [0, 1]), (True, [0])])
