@@ -19,8 +19,9 @@ from signalmill.models.binned_table import BinnedTable
 from signalmill.models.splits import Splits, best_splits, merge_tallies, tally_column
 from signalmill.operators.partitioning import cores
 
+# A task takes its core's share of the rows, within these limits, and never more than a quarter of them.
+MIN_TASK_ROWS = 5_000
 MAX_TASK_ROWS = 500_000
-# However small the table, no task gets more than this share of it.
 MAX_TASK_SHARE = 0.25
 
 # A node's *path* is 1 for the root, and ``2 p`` and ``2 p + 1`` for the children of ``p``.
@@ -101,7 +102,8 @@ def predict_by_deep_tree(
     ``task_rows``, the largest number of training rows that a task takes on.
     """
     binning, design = table.binning, table.binning.design
-    task_rows = task_rows or min(MAX_TASK_ROWS, math.ceil(table.n_rows * MAX_TASK_SHARE))
+    per_core = max(table.n_rows // cores(rows), MIN_TASK_ROWS)
+    task_rows = task_rows or min(per_core, MAX_TASK_ROWS, math.ceil(table.n_rows * MAX_TASK_SHARE))
     levels = _grow_top(table, spec, task_rows)
     carried = rows.drop(design.label, *design.features)
     carried_names = carried.columns
@@ -118,7 +120,7 @@ def predict_by_deep_tree(
             mean = _grow_rest(spec, len(design.numeric), node["_path"][0].as_py(), binning.codes(node), label)
         return node.select(carried_names).append_column("predicted", pa.array(mean * binning.label_unit))
 
-    tasks = max(cores(rows), math.ceil(table.n_rows / task_rows))
+    tasks = max(cores(rows), 2 * math.ceil(table.n_rows / task_rows))
     located = rows.mapInArrow(locate, rows.selectExpr("*", "0L AS _path", "0D AS _mean").schema)
     # A large leaf, such as many copies of one row, has its mean already and is dealt out like any hot key.
     salted = located.withColumn("_salt", F.expr(f"if(isnan(_mean), 0, pmod(xxhash64({design.key}), {tasks}))"))

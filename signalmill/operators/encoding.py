@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.operators.partitioning import broadcast_if_small
+from signalmill.operators.joins import lookup_join
 from signalmill.operators.ranking import number_rows
 
 
@@ -24,7 +24,7 @@ def flag_vocabulary(rows: DataFrame, columns: Sequence[str], first_index: int =
 def join_levels(rows: DataFrame, column: str, table: DataFrame, value: str, name: str) -> DataFrame:
     """Add as ``name`` the ``value`` that a table keyed by ``source_column`` and ``level`` has for ``column``."""
     levels = table.where(F.col("source_column") == column).selectExpr("level AS _level", f"{value} AS {name}")
-    return rows.join(broadcast_if_small(levels), F.col(column).cast("string") == F.col("_level"), "left").drop("_level")
+    return lookup_join(rows.withColumn("_level", F.col(column).cast("string")), levels, "_level").drop("_level")
 
 
 def encode_flags(rows: DataFrame, columns: Sequence[str], vocabulary: DataFrame) -> DataFrame:

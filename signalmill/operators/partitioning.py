@@ -4,14 +4,12 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from signalmill.sources.files import estimated_bytes
 from signalmill.workspace import materialize
 
 SMALL_INPUT_BYTES_PER_CORE = 16 * 2**20
 MAX_SMALL_INPUT_BYTES = 256 * 2**20
-MAX_BROADCAST_BYTES = 32 * 2**20
 TASKS_PER_CORE = 4
 MAX_TASKS = 200_000
 
@@ -43,26 +41,3 @@ def spread_evenly(df: DataFrame, keys: Sequence[str], max_rows_per_task: int) ->
     stored = materialize(df)
     tasks = max(TASKS_PER_CORE * cores(df), math.ceil(stored.count() / max_rows_per_task))
     return stored.repartitionByRange(min(tasks, MAX_TASKS), *keys)
-
-
-def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a stored table, and mark it for broadcast only if it is small.
-
-    The optimizer takes a summary of a large table for large, and would shuffle the table to join the summary
-    back. If the summary really is large, that shuffle join is what happens, with hot keys split adaptively.
-    """
-    if estimated_bytes(stored) <= max_bytes:
-        return stored
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored
-
-
-def salted_join(few: DataFrame, many: DataFrame, key: str) -> DataFrame:
-    """An inner join that deals the rows of ``many`` out to all tasks, however hot a key is, and repeats ``few``.
-
-    For stateful streams, whose joins Spark does not split adaptively.
-    """
-    salts = shuffle_width(many)
-    repeated = few.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-    dealt = many.withColumn("_salt", F.pmod(F.hash(*many.columns), F.lit(salts)))
-    return repeated.join(dealt, [key, "_salt"]).drop("_salt")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmill.functions.times import epoch_hour
-from signalmill.operators.partitioning import broadcast_if_small
+from signalmill.operators.joins import lookup_join
 from signalmill.workspace import materialize
 
 LAGS = 24
@@ -82,10 +82,10 @@ def clip(value: Column) -> Column:
     return F.when(value < F.col("lo"), F.col("lo")).when(value > F.col("hi"), F.col("hi")).otherwise(value)
 
 
-def with_shared_range(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_shared_range(readings: DataFrame, key: str) -> DataFrame:
     """Add ``lo`` and ``hi`` over groups of any size: they are aggregated and joined back, never gathered."""
-    ranges = readings.groupBy(*keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    return readings.join(broadcast_if_small(materialize(ranges)), list(keys))
+    ranges = readings.groupBy(key).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    return lookup_join(readings, materialize(ranges), key)
 
 
 def with_training_range(split: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.operators.partitioning import broadcast_if_small
+from signalmill.operators.joins import broadcast_if_small
 from signalmill.operators.ranking import keep_first
 from signalmill.operators.spatial import nearest_join
 from signalmill.plans.alerts import (

@@ -184,7 +184,7 @@ def sliding_sequences(spark: SparkSession, data_dir: str, days: DateRange = REPO
 
 def minmax_scale_global(spark: SparkSession, data_dir: str, days: DateRange = REPORT_MONTH) -> DataFrame:
     """Scale each metric to 0 to 1, with one range for all respondents."""
-    ranged = with_shared_range(materialize(load_readings(spark, data_dir, days)), ["type_name"])
+    ranged = with_shared_range(materialize(load_readings(spark, data_dir, days)), "type_name")
     return ranged.select(*SERIES, "period", "value", "lo", "hi", scale(F.col("value")).alias("scaled"))
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.operators.partitioning import broadcast_if_small, spread
+from signalmill.operators.joins import broadcast_if_small
+from signalmill.operators.partitioning import spread
 from signalmill.operators.ranking import top_per_key
 from signalmill.operators.reports import report_grid
 from signalmill.operators.search import match_searches

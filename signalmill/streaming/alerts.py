@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.operators.partitioning import salted_join, spread
+from signalmill.operators.joins import salted_join
+from signalmill.operators.partitioning import spread
 from signalmill.operators.ranking import keep_first
 from signalmill.operators.spatial import intersects_join
 from signalmill.plans.alerts import IMMEDIATE, alert_codes, all_alerts, coded_counties, severe_alerts, watched_feeds
@@ -53,7 +54,7 @@ def publish_warnings(feeds: DataFrame, counties: DataFrame, plants: DataFrame, t
     located = materialize(intersects_join(assets, boundaries))
     urgent = alert_codes(severe_alerts(feeds).where(F.col("urgency") == IMMEDIATE))
     events = urgent.select("geocode", "event").dropDuplicates()
-    warnings = salted_join(events, located, "geocode").select(*FEATURE_KEY, "event", "asset_name").fillna(MISSING)
+    warnings = salted_join(located, events, "geocode").select(*FEATURE_KEY, "event", "asset_name").fillna(MISSING)
     run_stream(topic.publisher(warnings.dropDuplicates([*FEATURE_KEY, "event"])), outputs, "publisher")
 
 

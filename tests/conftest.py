@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from signalmill.operators import joins, partitioning
 from signalmill.session import build_session
 from tests.support import TableFolder
 
@@ -44,8 +45,10 @@ def out_dir(tmp_path) -> str:
 
 
 @pytest.fixture
-def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Make small tables behave like large ones: shuffles stay wide and nothing is broadcast unasked."""
+def many_partitions(spark: SparkSession, monkeypatch) -> Iterator[None]:
+    """Make small tables behave like large ones: shuffles stay wide and no table counts as small."""
+    monkeypatch.setattr(partitioning, "MAX_SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for key, value in settings.items():
         spark.conf.set(key, value)

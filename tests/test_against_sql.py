@@ -8,12 +8,19 @@ from signalmill.catalog import jobs
 from tests.support import assert_same_table, run_sql, statements
 
 
-@pytest.mark.parametrize("name", statements())
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_equals_its_statement(spark, data_root, folder, name):
-    data_dir = f"{data_root}/{folder}"
-    if folder == "odd" and not Path(data_dir).exists():
-        pytest.skip("this data set has no copy with odd rows")
+def check(spark, data_dir, name):
     expected = run_sql(data_dir, statements()[name])
     assert len(expected) > 0
     assert_same_table(jobs()[name](spark, data_dir).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", statements())
+def test_on_the_sample_tables(spark, sample_dir, name):
+    check(spark, sample_dir, name)
+
+
+@pytest.mark.parametrize("name", statements())
+def test_on_odd_rows_with_the_plans_for_large_tables(spark, data_root, many_partitions, name):
+    if not Path(data_root, "odd").exists():
+        pytest.skip("this data set has no copy with odd rows")
+    check(spark, f"{data_root}/odd", name)

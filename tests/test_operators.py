@@ -3,8 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from signalmill.operators import joins
 from signalmill.operators.metrics import error_metrics
-from signalmill.operators.partitioning import broadcast_if_small, salted_join
 from signalmill.operators.python_rows import flat_map_rows
 from signalmill.operators.ranking import first_rows, keep_first, number_rows, top_per_key
 from signalmill.operators.reports import approximate_cardinalities, column_profile, report_grid
@@ -66,19 +66,19 @@ def test_report_grid_refuses_an_unbounded_axis(spark):
         report_grid(spark.range(2).toDF("a"), spark.range(100_001).toDF("b")).count()
 
 
-def test_only_a_small_table_is_marked_for_broadcast(spark, capsys):
-    summary = spark.range(100_000).selectExpr("id % 100 AS key").distinct()
-    broadcast_if_small(summary, max_bytes=10_000).explain(extended=True)
-    assert "broadcast" in capsys.readouterr().out
-    broadcast_if_small(summary, max_bytes=100).explain(extended=True)
-    assert "broadcast" not in capsys.readouterr().out
+@pytest.mark.parametrize(("limit", "expected"), [(10_000, True), (100, False)])
+def test_only_a_small_table_is_marked_for_broadcast(spark, capsys, monkeypatch, limit, expected):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    joins.broadcast_if_small(spark.range(100_000).selectExpr("id % 100 AS key").distinct()).explain(extended=True)
+    assert ("broadcast" in capsys.readouterr().out) == expected
 
 
-def test_a_salted_join_spreads_a_hot_key(spark, many_partitions):
-    few, many = spark.range(3).selectExpr("id AS key"), spark.range(4000).selectExpr("0L AS key", "id")
-    joined = salted_join(few, many, "key")
-    assert rows_of(joined) == rows_of(many)
-    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
+def test_a_lookup_in_a_large_table_spreads_hot_and_null_keys(spark, many_partitions):
+    rows = spark.range(6000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    table = spark.range(5000).selectExpr("id AS key", "-id AS value")
+    joined = joins.lookup_join(rows, table, "key")
+    assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
+    assert max(size for *_, size in joined.groupBy(F.spark_partition_id(), "key").count().collect()) < 1000
 
 
 def test_flat_map_rows_repeats_the_other_columns(spark):
