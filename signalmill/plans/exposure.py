@@ -164,11 +164,11 @@ def assets_at_risk(
         submit(outputs.write_csv, "affected_plants", shape_as_wkt(affected))
 
         exposed = materialize(exposed_plants(plants, plant_counties, urgent.result()))
-        lookups, forecasts = look_up_forecasts(exposed, service)
-        submit(outputs.write_csv, "failed_lookups", lookups.where("outcome != 'ok'").drop(*CONDITIONS))
-        submit(outputs.write_csv, "forecasts", shape_as_wkt(forecasts))
+        lookup = look_up_forecasts(exposed, service)
+        submit(lambda: outputs.write_csv("failed_lookups", lookup.outcomes().where("outcome != 'ok'")))
+        submit(outputs.write_csv, "forecasts", shape_as_wkt(lookup.forecasts))
 
-        nearest = nearest_join(exposed.select(*FEATURE_KEY, "shape"), forecasts.drop("reply_id"))
+        nearest = nearest_join(exposed.select(*FEATURE_KEY, "shape"), lookup.forecasts.drop("reply_id"))
         at_risk = exposed.join(materialize(nearest), FEATURE_KEY)
         columns = [*FEATURE_KEY, "forecast_url", *PLANT_LABELS, "county_id", *ALERT_KEY, "event", "headline"]
         columns += [*CONDITIONS, "distance"]

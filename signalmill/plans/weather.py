@@ -4,12 +4,15 @@ The service answers in two steps. A point's URL gives the URL of its forecast, a
 a small cell around the point.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions import geometry
 from signalmill.functions.text import drop_suffix
 from signalmill.operators.columns import with_json
+from signalmill.operators.joins import lookup_join
 from signalmill.operators.partitioning import spread
 from signalmill.operators.spatial import near_join, nearest_join
 from signalmill.plans.features import FEATURE_KEY, distinct_features, power_plants, with_centroid
@@ -77,35 +80,46 @@ def stored_forecasts(replies: DataFrame) -> DataFrame:
     return read_forecasts(latest_replies(answers(replies)))
 
 
-def look_up_forecasts(features: DataFrame, service: Service) -> tuple[DataFrame, DataFrame]:
-    """Ask for the forecast at every feature's centroid, once per distinct URL.
+@dataclass(frozen=True)
+class ForecastLookup:
+    """Each feature's ``point_url``, the ``forecast_url`` that each point links to, and the forecasts found there."""
+
+    points: DataFrame
+    links: DataFrame
+    forecasts: DataFrame
+
+    def outcomes(self) -> DataFrame:
+        """How far each feature's lookup got, and the conditions if it succeeded."""
+        conditions = self.forecasts.selectExpr("forecast_url", "true AS found", "short_forecast", "temperature")
+        resolved = materialize(self.links.join(conditions, "forecast_url", "left"))
+        return lookup_join(self.points, resolved, "point_url").selectExpr(
+            *FEATURE_KEY,
+            "point_url",
+            "forecast_url",
+            "CASE WHEN found THEN 'ok' WHEN forecast_url IS NULL THEN 'no_point' ELSE 'no_forecast' END AS outcome",
+            "short_forecast",
+            "temperature",
+        )
+
+
+def look_up_forecasts(features: DataFrame, service: Service) -> ForecastLookup:
+    """Ask for the forecast at every feature's centroid, once per distinct URL."""
+
+    def ask(requests: DataFrame, url: str) -> DataFrame:
+        return fetch_once(requests, url, service).where(F.col("status") == HTTP_OK)
 
-    Returns how each feature's lookup went, and the distinct forecasts that were found.
-    """
     centred = with_centroid(features.select(*FEATURE_KEY, "shape")).where("centroid_x IS NOT NULL")
     y, x = (f"try_cast(centroid_{axis} AS decimal(38, 2))" for axis in "yx")
     points = materialize(centred.selectExpr(*FEATURE_KEY, f"'{POINTS_URL}' || {y} || ',' || {x} AS point_url"))
     # Saying what each step's URLs look like lets a recorded service skip the other step's replies.
-    point_replies = fetch_once(points.where(F.col("point_url").startswith(POINTS_URL)), "point_url", service)
-    links = with_json(point_replies, "reply", "body", POINT_SCHEMA)
-    links = links.where(F.col("status") == HTTP_OK).selectExpr(
-        "url AS point_url", "reply.properties.forecast AS forecast_url"
-    )
-    followed = links.where(F.col("forecast_url").contains(FORECAST_URL_MARK))
-    forecast_replies = fetch_once(followed, "forecast_url", service).where(F.col("status") == HTTP_OK)
-    forecasts = read_forecasts(forecast_replies)
-    # Joining the two small steps first keeps features without a link from piling up on a null key.
-    resolved = links.dropna().join(forecasts, "forecast_url", "left")
-    lookups = points.join(resolved, "point_url", "left").selectExpr(
-        *FEATURE_KEY,
-        "point_url",
-        "forecast_url",
-        """CASE WHEN forecast_url IS NULL THEN 'no_point' WHEN reply_id IS NULL THEN 'no_forecast'
-            ELSE 'ok' END AS outcome""",
-        "short_forecast",
-        "temperature",
+    point_replies = ask(points.where(F.col("point_url").startswith(POINTS_URL)), "point_url")
+    links = (
+        with_json(point_replies, "reply", "body", POINT_SCHEMA)
+        .selectExpr("url AS point_url", "reply.properties.forecast AS forecast_url")
+        .dropna()
     )
-    return lookups, forecasts
+    forecast_replies = ask(links.where(F.col("forecast_url").contains(FORECAST_URL_MARK)), "forecast_url")
+    return ForecastLookup(points, links, read_forecasts(forecast_replies))
 
 
 def forecast_reply_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -129,8 +143,7 @@ def plant_forecast_lookup(spark: SparkSession, data_dir: str, service: Service |
     """
     service = service or recorded_service(answers(read_table(spark, data_dir, "weather_replies")))
     plants = distinct_features(power_plants(read_table(spark, data_dir, "map_features")))
-    lookups, _ = look_up_forecasts(plants, service)
-    return lookups
+    return look_up_forecasts(plants, service).outcomes()
 
 
 def nearest_forecast_join(spark: SparkSession, data_dir: str) -> DataFrame:

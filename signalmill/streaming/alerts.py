@@ -14,6 +14,7 @@ from signalmill.plans.messages import MESSAGE_SCHEMAS, NOTICE_TOPIC
 from signalmill.sources.outputs import Outputs
 from signalmill.sources.tables import read_tables, stream_table
 from signalmill.sources.topics import FolderTopic, Topic, decode
+from signalmill.streaming.dedupe import drop_copies
 from signalmill.streaming.sinks import BatchTable, append_stream, run_stream
 from signalmill.workspace import materialize
 
@@ -53,7 +54,7 @@ def publish_warnings(feeds: DataFrame, counties: DataFrame, plants: DataFrame, t
     assets = spread(plants.selectExpr(*FEATURE_KEY, "name AS asset_name", "shape"), *FEATURE_KEY)
     located = materialize(intersects_join(assets, boundaries))
     urgent = alert_codes(severe_alerts(feeds).where(F.col("urgency") == IMMEDIATE))
-    events = urgent.select("geocode", "event").dropDuplicates()
+    events = drop_copies(urgent.select("geocode", "event"), ["geocode", "event"])
     warnings = salted_join(located, events, "geocode").select(*FEATURE_KEY, "event", "asset_name").fillna(MISSING)
     run_stream(topic.publisher(warnings.dropDuplicates([*FEATURE_KEY, "event"])), outputs, "publisher")
 

@@ -9,6 +9,7 @@ from signalmill.plans.messages import MESSAGE_SCHEMAS, NOTICE_TOPIC, PLAY_TOPIC
 from signalmill.plans.plays import PLAY_TYPES
 from signalmill.sources.outputs import Outputs
 from signalmill.sources.topics import MESSAGE_KEY, FolderTopic, Start, Topic, decode
+from signalmill.streaming.dedupe import drop_copies
 from signalmill.streaming.outbox import Poster, dry_run_poster, post_stream
 from signalmill.streaming.sinks import append_stream
 
@@ -18,20 +19,16 @@ def logged_topic(data_dir: str, name: str) -> Topic:
     return FolderTopic(f"{data_dir}/broker_log.parquet", name)
 
 
-def without_redeliveries(messages: DataFrame) -> DataFrame:
-    """Let each position through once. A redelivery may come at any time, so no watermark expires this state."""
-    return messages.dropDuplicates(MESSAGE_KEY)
-
-
 def deliver(topic: Topic, schema: str, outputs: Outputs, start: Start = "earliest") -> DataFrame:
     """Consume a topic into the table ``delivered``, and return the fields of all messages that decoded so far.
 
     The others keep their payload and are set aside in the table's ``decoded=false`` partition.
     """
     messages = topic.subscribe(outputs.spark, outputs.path("subscription"), start)
-    decoded = decode(without_redeliveries(messages), schema).withColumn("payload", F.expr("if(decoded, NULL, payload)"))
-    delivered = append_stream(decoded, outputs, "delivered", "decoded")
-    return delivered.where("decoded").select("shard", "msg_offset", *decoded.drop(*messages.columns, "decoded").columns)
+    decoded = decode(drop_copies(messages, MESSAGE_KEY), schema)
+    fields = decoded.drop(*messages.columns, "decoded").columns
+    kept = decoded.withColumn("payload", F.expr("if(decoded, NULL, payload)"))
+    return append_stream(kept, outputs, "delivered", "decoded").where("decoded").select("shard", "msg_offset", *fields)
 
 
 def postable(plays: DataFrame, types: Collection[str] = tuple(PLAY_TYPES.values())) -> DataFrame:
@@ -42,7 +39,7 @@ def postable(plays: DataFrame, types: Collection[str] = tuple(PLAY_TYPES.values(
 
 def store_messages(messages: DataFrame, outputs: Outputs, run_no: int) -> DataFrame:
     """Append a stream's new messages to the table ``messages``, marked with the run that took them."""
-    checked = decode(without_redeliveries(messages), "type string").drop("type")
+    checked = decode(drop_copies(messages, MESSAGE_KEY), "type string").drop("type")
     return append_stream(checked.withColumn("run_no", F.lit(run_no)), outputs, "messages")
 
 
@@ -82,5 +79,5 @@ def stream_play_outbox(
     """Consume the play topic, post its touchdowns and penalties, and return the outbox of all attempts."""
     outputs = Outputs(spark, out_dir)
     messages = (topic or logged_topic(data_dir, PLAY_TOPIC)).subscribe(spark, outputs.path("subscription"))
-    plays = postable(decode(without_redeliveries(messages), MESSAGE_SCHEMAS[PLAY_TOPIC]))
+    plays = postable(decode(drop_copies(messages, MESSAGE_KEY), MESSAGE_SCHEMAS[PLAY_TOPIC]))
     return post_stream(plays.select("shard", "msg_offset", "type", "tweet"), outputs, poster)

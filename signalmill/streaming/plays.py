@@ -11,6 +11,7 @@ from signalmill.sources.outputs import Outputs
 from signalmill.sources.tables import read_table, stream_table
 from signalmill.sources.topics import FolderTopic, Topic, decode
 from signalmill.streaming.consumers import postable
+from signalmill.streaming.dedupe import drop_copies
 from signalmill.streaming.outbox import Poster, dry_run_poster, post_stream
 from signalmill.streaming.sinks import run_stream
 
@@ -62,7 +63,7 @@ def play_alerts(
     # Repeats are dropped here, where those of overlapping snapshots and those of the broker look the same.
     messages = topic.subscribe(spark, outputs.path("subscription"))
     plays = postable(decode(messages, f"{MESSAGE_SCHEMAS[PLAY_TOPIC]}, gamecode bigint"))
-    posts = plays.select("gamecode", "tweet", "type").dropDuplicates(["gamecode", "tweet"])
+    posts = drop_copies(plays.select("gamecode", "tweet", "type"), ["gamecode", "tweet"])
     return post_stream(posts, outputs, poster).drop("error")
 
 

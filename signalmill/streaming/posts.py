@@ -1,7 +1,7 @@
 """Posting rates and topic sentiment as posts arrive.
 
-The streams remember only which posts they have seen, without a watermark, because a copy or a late post may come
-at any time. Each batch's new posts are summed up and added to the stored totals.
+The streams remember only which posts they have seen. Each batch's new posts are summed up and added to the stored
+totals, so a late post still reaches its own hour or day.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +15,7 @@ from signalmill.plans.posts import agency_posts, without_replies
 from signalmill.plans.topics import PAIR, topic_matches
 from signalmill.sources.outputs import Outputs
 from signalmill.sources.tables import read_table, read_tables, stream_table
+from signalmill.streaming.dedupe import drop_copies
 from signalmill.streaming.sinks import BatchTable, run_stream
 
 # Scores have four decimals. As whole ten-thousandths they add up exactly, however they are batched.
@@ -44,7 +45,7 @@ def stream_posting_rate(spark: SparkSession, data_dir: str, out_dir: str | None
     def amounts(batch: DataFrame) -> DataFrame:
         return batch.selectExpr(*keys, "1L AS tweets_h")
 
-    return _keep_totals(dated.dropDuplicates(["post_id"]), amounts, keys, Outputs(spark, out_dir), "hourly_posts")
+    return _keep_totals(drop_copies(dated, ["post_id"]), amounts, keys, Outputs(spark, out_dir), "hourly_posts")
 
 
 def stream_topic_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,6 +59,6 @@ def stream_topic_sentiment(spark: SparkSession, data_dir: str, out_dir: str | No
         units = f"bigint(round(sentiment_score * {SCORE_UNITS})) AS score_units"
         return score_sentiment(batch, "full_text", lexicon).selectExpr(*keys, "1L AS tweet_count", units)
 
-    new_matches = dated.dropDuplicates(["post_id", "topic"])
+    new_matches = drop_copies(dated, ["post_id", "topic"])
     totals = _keep_totals(new_matches, amounts, keys, Outputs(spark, out_dir), "daily_sentiment")
     return totals.selectExpr(*keys, "tweet_count", f"score_units / tweet_count / {SCORE_UNITS} AS mean_sentiment")
