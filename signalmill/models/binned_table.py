@@ -136,18 +136,20 @@ class BinnedTable:
 
         return replace(self, blocks=materialize(self.blocks.mapInArrow(relabel, self.blocks.schema)))
 
-    def find_splits(self, place: Placement, n_nodes: int, node_seeds: np.ndarray | None = None) -> Splits:
-        """One pass over all rows that finds the best split of each of the nodes that ``place`` puts them in."""
+    def find_splits(
+        self, place: Placement, n_nodes: int, node_seeds: np.ndarray | None = None, n_best: int = 1
+    ) -> Splits:
+        """One pass over all rows that finds the ``best_splits`` of the nodes that ``place`` puts them in."""
         n_numeric = len(self.binning.design.numeric)
         if n_nodes * self.max_cells_per_node > MAX_GATHERED_CELLS:
-            return _choose_on_executors(self.blocks, place, n_nodes, n_numeric, node_seeds)
+            return _choose_on_executors(self.blocks, place, n_nodes, n_numeric, node_seeds, n_best)
 
         def packed_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (pa.record_batch({"tally": [tally.tobytes()]}) for tally in _block_tallies(batches, place))
 
         gathered = self.blocks.mapInArrow(packed_tallies, "tally binary").collect()
         tally = merge_tallies([np.frombuffer(row.tally, np.int64).reshape(3, -1) for row in gathered])
-        return best_splits(tally, n_nodes, n_numeric, node_seeds)
+        return best_splits(tally, n_nodes, n_numeric, node_seeds, n_best)
 
 
 def _block_tallies(batches: Iterator[pa.RecordBatch], place: Placement) -> Iterator[np.ndarray]:
@@ -163,7 +165,7 @@ def _block_tallies(batches: Iterator[pa.RecordBatch], place: Placement) -> Itera
 
 
 def _choose_on_executors(
-    blocks: DataFrame, place: Placement, n_nodes: int, n_numeric: int, node_seeds: np.ndarray | None
+    blocks: DataFrame, place: Placement, n_nodes: int, n_numeric: int, node_seeds: np.ndarray | None, n_best: int
 ) -> Splits:
     """Add the tallies up by shuffle and choose each node's split in a task, so that only the splits come back."""
     lines = ["key", "count", "total"]
@@ -175,8 +177,8 @@ def _choose_on_executors(
         node = group[0].as_py()
         tally = merge_tallies([np.array([cells[line].to_numpy() for line in lines])])
         tally[0] -= node << NODE_SHIFT
-        splits = best_splits(tally, 1, n_numeric, None if node_seeds is None else node_seeds[[node]])
-        return pa.table({"node": [node], **splits._asdict()})
+        splits = best_splits(tally, 1, n_numeric, None if node_seeds is None else node_seeds[[node]], n_best)
+        return pa.table({"slot": node * n_best + np.arange(n_best), **splits._asdict()})
 
     cells = blocks.mapInArrow(cell_rows, "key bigint, count bigint, total bigint").groupBy("key")
     cells = cells.agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
@@ -186,9 +188,9 @@ def _choose_on_executors(
     lowest, highest = (F.min_by(F.struct("key", "total"), F.expr(f"struct({sign}total, key)")) for sign in "+-")
     contenders = cells.groupBy(rivals, "count").agg(F.array_distinct(F.array(lowest, highest)).alias("cells"))
     by_node = contenders.select("count", F.inline("cells")).groupBy(F.shiftright("key", NODE_SHIFT))
-    found = by_node.applyInArrow(choose, ", ".join(f"{name} bigint" for name in ("node", *Splits._fields))).toArrow()
+    found = by_node.applyInArrow(choose, ", ".join(f"{name} bigint" for name in ("slot", *Splits._fields))).toArrow()
 
-    splits = unsplit(*np.zeros((2, n_nodes), dtype=np.int64))
+    splits = unsplit(*np.zeros((2, n_nodes * n_best), dtype=np.int64))
     for name, field in splits._asdict().items():
-        field[found["node"].to_numpy()] = found[name].to_numpy()
+        field[found["slot"].to_numpy()] = found[name].to_numpy()
     return splits

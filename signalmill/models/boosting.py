@@ -6,6 +6,7 @@ upper splits then see its predecessors a few levels short of complete, but its l
 see them whole, so every tree is still a true gradient step.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -75,6 +76,22 @@ class BoostedTrees:
         return rows.withColumn("predicted", scorer(F.struct(*self.binning.design.features)))
 
 
+def _add_level(growing: list[Tree], offers: Splits, rate: float) -> None:
+    """Give each tree, oldest first, its next level from the few best splits on offer for every node.
+
+    The trees saw much the same residuals and would all take the same split. But a tree that takes it removes
+    ``rate`` of the residual behind it, so to the trees after it the split is worth that much less.
+    """
+    n_best, taken = len(growing), Counter()
+    features = list(zip(offers.column.tolist(), offers.low.tolist()))
+    for tree in growing:
+        nodes = np.arange(2 ** len(tree) - 1, 2 ** (len(tree) + 1) - 1)
+        worth = offers.gain * (1 - rate) ** (2 * np.array([taken[feature] for feature in features]))
+        picks = nodes * n_best + worth.reshape(-1, n_best)[nodes].argmax(axis=1)
+        tree.append(offers.take(picks))
+        taken.update({features[pick] for pick in picks[tree[-1].helps]})
+
+
 def _grow(table: BinnedTable, trees: list[Tree], spec: Boosting, n_complete: int) -> None:
     """Deepen ``trees`` pass by pass until the first ``n_complete`` of them are complete."""
     while len(trees[n_complete - 1]) < spec.depth:
@@ -85,10 +102,8 @@ def _grow(table: BinnedTable, trees: list[Tree], spec: Boosting, n_complete: int
             if len(tree) < ahead and (spec.pipelined or ahead == spec.depth)
         ]
         involved = trees[: sum(len(tree) == spec.depth for tree in trees) + len(growing)]
-        splits = table.find_splits(partial(_place_in_growing, involved, spec), n_nodes=2**spec.depth - 1)
-        for tree in growing:
-            level = slice(2 ** len(tree) - 1, 2 ** (len(tree) + 1) - 1)
-            tree.append(Splits(*(field[level] for field in splits)))
+        offers = table.find_splits(partial(_place_in_growing, involved, spec), 2**spec.depth - 1, n_best=len(growing))
+        _add_level(growing, offers, spec.learning_rate)
 
 
 def fit_boosting(table: BinnedTable, spec: Boosting) -> BoostedTrees:

@@ -40,6 +40,15 @@ class Splits(NamedTuple):
     def child_means(self) -> np.ndarray:
         return np.column_stack([self.left_total, self.right_total]) / np.maximum(self.child_counts, 1)
 
+    @property
+    def gain(self) -> np.ndarray:
+        """The drop in squared error, times the node's number of rows."""
+        gap = self.left_total / np.maximum(self.left_count, 1) - self.right_total / np.maximum(self.right_count, 1)
+        return gap * gap * self.left_count * self.right_count
+
+    def take(self, nodes: np.ndarray) -> "Splits":
+        return Splits(*(field[nodes] for field in self))
+
     def undone(self) -> "Splits":
         """The same nodes, with all rows going left."""
         return unsplit(self.left_count + self.right_count, self.left_total + self.right_total)
@@ -96,39 +105,46 @@ def _scramble(number: np.ndarray) -> np.ndarray:
     return number ^ number >> 31
 
 
-def best_splits(tally: np.ndarray, n_nodes: int, n_numeric: int, node_seeds: np.ndarray | None = None) -> Splits:
-    """The split that most reduces each node's squared error, from a merged tally. The lowest key wins a tie.
-
-    With ``node_seeds``, a numeric column offers one random threshold per node instead of all.
-    """
+def _candidates(tally: np.ndarray, whole: Splits, n_numeric: int, node_seeds: np.ndarray | None) -> tuple:
+    """The split that each cell of a merged tally stands for, and its gain; zero if the cell is no candidate."""
     key, count, total = tally
     node, column, code = key >> NODE_SHIFT, key >> COLUMN_SHIFT & COLUMN_MASK, key & CODE_MASK
-    first = _run_starts(key >> COLUMN_SHIFT)
-    length = np.diff(first, append=len(key))
-    first, last, numeric = np.repeat(first, length), np.repeat(first + length - 1, length), column < n_numeric
+    starts = _run_starts(key >> COLUMN_SHIFT)
+    lengths = np.diff(starts, append=len(key))
+    first, last, numeric = np.repeat(starts, lengths), np.repeat(starts + lengths - 1, lengths), column < n_numeric
 
-    def sides(amount: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def sides(amount: np.ndarray, node_amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         running = np.cumsum(amount)
         left = np.where(numeric, running - (running - amount)[first], amount)
-        whole = np.bincount(node[column == 0], amount[column == 0], n_nodes).astype(np.int64)
-        return whole, left, whole[node] - left
+        return left, node_amount[node] - left
 
-    (node_count, left_count, right_count), (node_total, left_total, right_total) = sides(count), sides(total)
-    mean_gap = left_total / left_count - right_total / np.maximum(right_count, 1)
-    gain = mean_gap**2 * left_count * right_count
     next_code = np.roll(code, -1)
     threshold = (code + next_code - 1) // 2
     if node_seeds is not None:
         draw = _scramble(_scramble(node_seeds.astype(np.uint64))[node] + column.astype(np.uint64)) >> 1
         threshold = code[first] + draw.astype(np.int64) % np.maximum(code[last] - code[first], 1)
-        gain[numeric & ((threshold < code) | (threshold >= next_code))] = 0
-
-    top = np.zeros(n_nodes)
-    np.maximum.at(top, node, gain)
-    best = np.flatnonzero((gain == top[node]) & (gain > 0))
-    best = best[_run_starts(node[best])]
     low, high = np.where(numeric, 0, code), np.where(numeric, threshold, code)
-    chosen = unsplit(node_count, node_total)
-    for field, candidates in zip(chosen, (column, low, high, left_count, right_count, left_total, right_total)):
-        field[node[best]] = candidates[best]
+    splits = Splits(column, low, high, *sides(count, whole.left_count), *sides(total, whole.left_total))
+    gain = splits.gain * (~numeric | ((code <= threshold) & (threshold < next_code)))
+    # A numeric column competes with its best threshold only.
+    return splits, gain * (~numeric | (gain == np.repeat(np.maximum.reduceat(gain, starts), lengths)))
+
+
+def best_splits(
+    tally: np.ndarray, n_nodes: int, n_numeric: int, node_seeds: np.ndarray | None = None, n_best: int = 1
+) -> Splits:
+    """Node by node, the ``n_best`` splits that most reduce the squared error. The lowest key wins a tie.
+
+    ``tally`` is merged. With ``node_seeds``, a numeric column offers one random threshold per node instead of all.
+    """
+    node, counted = tally[0] >> NODE_SHIFT, tally[0] >> COLUMN_SHIFT & COLUMN_MASK == 0
+    whole = unsplit(*(np.bincount(node[counted], line, n_nodes).astype(np.int64) for line in tally[1:, counted]))
+    candidates, gain = _candidates(tally, whole, n_numeric, node_seeds)
+    helpful = np.flatnonzero(gain)
+    ranked = helpful[np.lexsort((-gain[helpful], node[helpful]))]
+    rank = np.arange(len(ranked)) - np.searchsorted(node[ranked], node[ranked])
+    best, rank = ranked[rank < n_best], rank[rank < n_best]
+    chosen = whole.take(np.repeat(np.arange(n_nodes), n_best))
+    for field, winners in zip(chosen, candidates.take(best)):
+        field[node[best] * n_best + rank] = winners
     return chosen
