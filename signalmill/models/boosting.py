@@ -76,20 +76,29 @@ class BoostedTrees:
         return rows.withColumn("predicted", scorer(F.struct(*self.binning.design.features)))
 
 
+def _features(splits: Splits) -> list[tuple[int, int]]:
+    """The numeric column or the flag that each split tests."""
+    return list(zip(splits.column.tolist(), splits.low.tolist()))
+
+
+def _features_used(levels: Tree) -> set[tuple[int, int]]:
+    return {feature for level in levels for feature in _features(level.take(level.helps))}
+
+
 def _add_level(growing: list[Tree], offers: Splits, rate: float) -> None:
     """Give each tree, oldest first, its next level from the few best splits on offer for every node.
 
-    The trees saw much the same residuals and would all take the same split. But a tree that takes it removes
-    ``rate`` of the residual behind it, so to the trees after it the split is worth that much less.
+    The trees saw much the same residuals and would all take the same split. But each tree that splits on a feature
+    removes ``rate`` of the residual behind it. So an offer is discounted for every such split that the tree's own
+    residuals do not show: those that older trees have just taken, and all those of younger trees.
     """
-    n_best, taken = len(growing), Counter()
-    features = list(zip(offers.column.tolist(), offers.low.tolist()))
-    for tree in growing:
+    n_best, offered = len(growing), _features(offers)
+    for age, tree in enumerate(growing):
+        unseen = [older[-1:] for older in growing[:age]] + growing[age + 1 :]
+        taken = Counter(feature for levels in unseen for feature in _features_used(levels))
+        worth = offers.gain * (1 - rate) ** (2 * np.array([taken[feature] for feature in offered]))
         nodes = np.arange(2 ** len(tree) - 1, 2 ** (len(tree) + 1) - 1)
-        worth = offers.gain * (1 - rate) ** (2 * np.array([taken[feature] for feature in features]))
-        picks = nodes * n_best + worth.reshape(-1, n_best)[nodes].argmax(axis=1)
-        tree.append(offers.take(picks))
-        taken.update({features[pick] for pick in picks[tree[-1].helps]})
+        tree.append(offers.take(nodes * n_best + worth.reshape(-1, n_best)[nodes].argmax(axis=1)))
 
 
 def _grow(table: BinnedTable, trees: list[Tree], spec: Boosting, n_complete: int) -> None:
