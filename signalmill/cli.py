@@ -40,7 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if options.command == "list":
         for name, job in known.items():
-            print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
+            summary = inspect.getdoc(job).splitlines()[0].replace("``", "")
+            print(f"{name:34}{summary}")
         return
 
     if options.job not in known:

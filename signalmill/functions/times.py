@@ -11,6 +11,7 @@ SECONDS_PER_HOUR = 3600
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
 HOURS_PER_WEEK = 168
+HOURS_PER_YEAR = 8766
 
 ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 ISO_HOUR = r"\A\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3])\z"

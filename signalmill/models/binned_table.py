@@ -95,7 +95,7 @@ class BinnedTable:
     """The training rows as stored ``blocks`` of codes, one per task.
 
     Blocks are ranges of the wide column and the key. A frequent value thus spans many blocks, while any value
-    between a block's first and last lies wholly inside it and can be judged there.
+    between a block's first and last lies wholly inside it and can be ruled out there.
     """
 
     binning: Binning

@@ -1,7 +1,7 @@
 """DuckDB statements of the electricity preparation jobs, for November 2024."""
 
 READINGS = r"""
-judged AS (
+checked AS (
     SELECT *, if(regexp_full_match(period, '\d{4}-\d\d-\d\dT\d\d'), try_strptime(period, '%Y-%m-%dT%H'), NULL) AS hour,
            CASE WHEN respondent IS NULL OR type_name IS NULL THEN 'missing_key'
                 WHEN hour IS NULL THEN 'bad_period'
@@ -10,10 +10,10 @@ judged AS (
     FROM hourly_series),
 winners AS (
     SELECT respondent, type_name, hour AS period, try_cast(value AS DOUBLE) AS value, fetched_at
-    FROM judged WHERE fault IS NULL
+    FROM checked WHERE fault IS NULL
     QUALIFY row_number() OVER (
         PARTITION BY respondent, type_name, hour
-        ORDER BY fetched_at DESC, try_cast(judged.value AS DOUBLE) DESC) = 1),
+        ORDER BY fetched_at DESC, try_cast(checked.value AS DOUBLE) DESC) = 1),
 readings AS (SELECT * EXCLUDE (fetched_at) FROM winners)"""
 
 SPLIT_READINGS = f"""{READINGS},
@@ -27,7 +27,7 @@ HOURLY_SERIES_INGEST = f"WITH {READINGS} SELECT * FROM readings"
 HOURLY_SERIES_VALIDATION = f"""
 WITH {READINGS}
 SELECT type_name, coalesce(fault, if(copy = 1, 'kept', 'superseded')) AS verdict, count(*) AS n_rows
-FROM (SELECT *, row_number() OVER (PARTITION BY respondent, type_name, period, fault) AS copy FROM judged)
+FROM (SELECT *, row_number() OVER (PARTITION BY respondent, type_name, period, fault) AS copy FROM checked)
 GROUP BY ALL"""
 
 HOURLY_SERIES_SORTED_EXPORT = f"""

@@ -16,14 +16,14 @@ def _unless_nan(column: str) -> str:
 
 
 USABLE = f"""
-judged AS (
+checked AS (
     SELECT *, [{_SOUNDS}] AS sounds, ('0x' || md5('1:' || track_id)[:8])::BIGINT AS draw,
            (genre IN ('Comedy', 'World', $$Children's Music$$, $$'Children's Music'$$)) IS TRUE AS excluded,
            (genre IS NULL)::INT + (artist_name IS NULL)::INT
                + len([1 FOR number IN [popularity, {_SOUNDS}] IF isfinite(number) IS NOT TRUE])::INT AS n_missing
     FROM tracks),
 usable AS (
-    SELECT *, if(draw < 0.3 * 2 ^ 32, 'test', 'train') AS split FROM judged WHERE NOT excluded AND n_missing = 0)"""
+    SELECT *, if(draw < 0.3 * 2 ^ 32, 'test', 'train') AS split FROM checked WHERE NOT excluded AND n_missing = 0)"""
 
 _VOCABULARY = f"""{USABLE},
 entries AS (
@@ -47,7 +47,7 @@ WITH {USABLE}
 SELECT track_id, genre,
        CASE WHEN excluded THEN 'excluded_genre' WHEN n_missing > 0 THEN 'incomplete' ELSE 'kept' END AS verdict,
        n_missing
-FROM judged"""
+FROM checked"""
 
 TRACK_COLUMN_PROFILE = " UNION ALL ".join(
     f"""
@@ -59,12 +59,12 @@ TRACK_COLUMN_PROFILE = " UNION ALL ".join(
     for position, (name, data_type) in enumerate(_COLUMN_TYPES.items())
 )
 
-GENRE_COUNTS = f"WITH {USABLE} SELECT genre, count(*) AS n_tracks, excluded FROM judged GROUP BY ALL"
+GENRE_COUNTS = f"WITH {USABLE} SELECT genre, count(*) AS n_tracks, excluded FROM checked GROUP BY ALL"
 
 SOUNDTRACK_SAMPLE = f"""
 WITH {USABLE}
 SELECT track_id, (row_number() OVER (ORDER BY draw, track_id))::INT AS draw_no, genre, track_name
-FROM judged WHERE genre = 'Soundtrack' QUALIFY draw_no <= 10"""
+FROM checked WHERE genre = 'Soundtrack' QUALIFY draw_no <= 10"""
 
 TRAIN_TEST_SPLIT = f"WITH {USABLE} SELECT track_id, split, popularity FROM usable"
 

@@ -85,6 +85,12 @@ class FolderTopic:
         return spark.read.schema("file_path string").parquet(backlog)
 
 
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    return records.selectExpr(
+        "offset AS msg_offset", "topic", "bigint(partition) AS shard", "timestamp AS sent_at", "value AS payload"
+    )
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector, which publishes at least once."""
@@ -104,6 +110,4 @@ class KafkaTopic:
 
     def subscribe(self, spark: SparkSession, state_dir: str, start: Start = "earliest") -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self._options(subscribe=self.name, startingOffsets=start))
-        return reader.load().selectExpr(
-            "offset AS msg_offset", "topic", "bigint(partition) AS shard", "timestamp AS sent_at", "value AS payload"
-        )
+        return from_kafka_records(reader.load())

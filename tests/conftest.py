@@ -17,7 +17,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from signalmill.operators import joins
@@ -36,6 +37,16 @@ def test_rows_are_numbered_across_partitions_by_code_point(spark, many_partition
     assert rows_of(first_rows(rows, ["word"], 2, "place")) == [(words[0], 1), (words[1], 2)]
 
 
+def test_numbering_survives_tasks_that_die_halfway(spark, many_partitions):
+    def die_once(number):
+        if number % 500 == 499 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure")
+        return [(number,)]
+
+    rows = flat_map_rows(spark.range(0, 2000, 1, 4), die_once, ["id"], "id bigint", rows_per_batch=50)
+    assert rows_of(number_rows(rows, ["id"], "number", start=0)) == [(number, number) for number in range(2000)]
+
+
 def test_error_metrics(spark):
     rows = [("a", 1.0, 1.0), ("a", 2.0, 2.0), ("a", 3.0, 5.0), ("b", 0.1, 1.1), ("b", 0.1, 1.1), ("b", 0.1, 1.1)]
     varied, constant = rows_of(

@@ -1,14 +1,19 @@
+from io import BytesIO
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.error import HTTPError
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.types import StructType
 
 from signalmill.sources.csv_files import read_csv
 from signalmill.sources.html_tables import with_table_cells
 from signalmill.sources.outputs import Outputs
 from signalmill.sources.services import fetch_once, http_get, live_service
+from signalmill.sources.tables import SCHEMAS
+from signalmill.sources.topics import decode, from_kafka_records
 from signalmill.workspace import CHECKPOINT_SETTING, shared_dir
 from tests.support import at, rows_of
 
@@ -97,6 +102,21 @@ def test_only_web_addresses_are_followed(tmp_path):
         http_get(tmp_path.as_uri())
 
 
+def test_an_error_page_is_a_reply_too(monkeypatch):
+    def refuse(url, timeout):
+        raise HTTPError(url, 503, "Busy", {}, BytesIO("später".encode()))
+
+    monkeypatch.setattr("signalmill.sources.services.urlopen", refuse)
+    assert http_get("https://wx.example/alerts") == (503, "später")
+
+
+def test_kafka_records_become_ordinary_messages(spark):
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    messages = from_kafka_records(spark.createDataFrame([(None, b'{"a": 1}', "t", 2, 7, at(0))], schema))
+    assert messages.schema == StructType.fromDDL(SCHEMAS["broker_log"])
+    assert rows_of(decode(messages, "a int"), "shard", "msg_offset", "a") == [(2, 7, 1)]
+
+
 def cells_of(spark, html, **only):
     [page] = with_table_cells(spark.createDataFrame([(html,)], "html string").coalesce(1), **only).collect()
     return page.n_tables, sorted(map(tuple, page.cells))
