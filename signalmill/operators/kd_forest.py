@@ -21,16 +21,27 @@ class Places(NamedTuple):
         return Places(*(column[rows] for column in self))
 
 
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+
+
 def box_gap(lo_a: np.ndarray, hi_a: np.ndarray, lo_b: np.ndarray, hi_b: np.ndarray) -> np.ndarray:
     """The distance between boxes, pair by pair."""
-    return np.sqrt(np.square(np.maximum(np.maximum(lo_a - hi_b, lo_b - hi_a), 0)).sum(axis=1))
+    return lengths(np.maximum(np.maximum(lo_a - hi_b, lo_b - hi_a), 0))
+
+
+def _cut_near_middle(values: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Where to cut each sorted run of ``values``. Equal values stay together unless the run has no others."""
+    median = np.repeat(values[first + size // 2], size)
+    below, above = np.add.reduceat(values < median, first), np.add.reduceat(values > median, first)
+    return np.select([below + above == 0, below >= above], [size // 2, below], size - above)
 
 
 class KdForest:
     """One tree per value of ``tree`` (0, 1, ...), whose root is the node of that number.
 
-    A node is halved along its widest axis until it holds at most ``leaf_size`` rows. ``child`` names the first
-    of its two consecutive children, or is -1 for a leaf.
+    A node is cut across its widest axis until it holds at most ``leaf_size`` rows. ``child`` names the first of its
+    two consecutive children, or is -1 for a leaf. A node's rows are ``size`` entries of ``order`` from ``start``.
     """
 
     def __init__(self, places: Places, tree: np.ndarray, leaf_size: int):
@@ -38,30 +49,36 @@ class KdForest:
         self.size = np.bincount(tree)
         self.start = np.cumsum(self.size) - self.size
         self.levels: list[np.ndarray] = []
-        splits = []
-        nodes = np.flatnonzero(self.size > leaf_size)
-        while len(nodes):
-            owner, rows = self.members(nodes)
-            start, size = self.start[nodes], self.size[nodes]
-            first, half, points = np.cumsum(size) - size, size // 2, places.point[rows]
-            axis = (np.maximum.reduceat(points, first) - np.minimum.reduceat(points, first)).argmax(axis=1)
-            rows = rows[np.lexsort((places.tie[rows], places.point[rows, axis[owner]], owner))]
-            self.order[np.arange(len(rows)) + (start - first)[owner]] = rows
-            median, child = rows[first + half], len(self.size) + 2 * np.arange(len(nodes))
-            splits.append((child, axis, places.point[median, axis], places.tie[median]))
+        cuts, newest = [], 0
+        while len(nodes := newest + np.flatnonzero(self.size[newest:] > leaf_size)):
+            newest = len(self.size)
             self.levels.append(nodes)
-            self.start = np.append(self.start, np.column_stack([start, start + half]))
-            self.size = np.append(self.size, np.column_stack([half, size - half]))
-            nodes = child[0] + np.flatnonzero(self.size[child[0] :] > leaf_size)
+            cuts.append((newest + 2 * np.arange(len(nodes)), *self._add_children(nodes, places)))
 
         self.n_nodes = len(self.size)
         self.child, self.axis = np.full((2, self.n_nodes), -1)
         self.cut, self.cut_tie = np.zeros((2, self.n_nodes))
-        for nodes, split in zip(self.levels, splits):
-            self.child[nodes], self.axis[nodes], self.cut[nodes], self.cut_tie[nodes] = split
+        for nodes, cut in zip(self.levels, cuts):
+            self.child[nodes], self.axis[nodes], self.cut[nodes], self.cut_tie[nodes] = cut
         self.lo = np.full((self.n_nodes, places.point.shape[1]), np.inf)
         self.hi = -self.lo
 
+    def _add_children(self, nodes: np.ndarray, places: Places) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cut ``nodes`` in two, and return each one's axis and the value and tie at which its second child starts."""
+        owner, rows = self.members(nodes)
+        start, size = self.start[nodes], self.size[nodes]
+        first, points = np.cumsum(size) - size, places.point[rows]
+        axis = (np.maximum.reduceat(points, first) - np.minimum.reduceat(points, first)).argmax(axis=1)
+        rows = rows[np.lexsort((places.tie[rows], places.point[rows, axis[owner]], owner))]
+        self.order[np.arange(len(rows)) + (start - first)[owner]] = rows
+
+        values = places.point[rows, axis[owner]]
+        half = _cut_near_middle(values, first, size)
+        self.start = np.append(self.start, np.column_stack([start, start + half]))
+        self.size = np.append(self.size, np.column_stack([half, size - half]))
+        at = first + half
+        return axis, values[at], np.where(values[at - 1] == values[at], places.tie[rows[at]], -np.inf)
+
     def members(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows under ``nodes``, each with the index into ``nodes`` that it belongs to."""
         size = self.size[nodes]
@@ -98,7 +115,7 @@ class KdForest:
         found = [(rows[:0], nodes[:0])]
         while len(rows):
             lo, hi, point = self.lo[nodes], self.hi[nodes], places.point[rows]
-            far_corner = np.sqrt(np.square(np.maximum(point - lo, hi - point)).sum(axis=1))
+            far_corner = lengths(np.maximum(point - lo, hi - point))
             np.minimum.at(reach, rows, np.where(self.size[nodes] >= k, far_corner + slack, np.inf))
             near = box_gap(places.lo[rows], places.hi[rows], lo, hi) <= reach[rows]
             leaf = self.child[nodes] < 0

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from signalmill.operators.kd_forest import KdForest, Places, box_gap
+from signalmill.operators.kd_forest import KdForest, Places, box_gap, lengths
 from signalmill.operators.partitioning import cores
 from signalmill.workspace import materialize
 
@@ -33,6 +33,7 @@ SAMPLES_PER_CELL = 32
 # How many pairs of a query and an item a task may look at in one go, should pruning fail entirely.
 PAIRS_PER_STEP = 10_000_000
 MIN_QUERIES_PER_STEP = 64
+LEAF_SIZE_PER_NEIGHBOUR = 8
 
 # Given the places of some queries and items: a function from their row numbers to true distances.
 Ruler = Callable[[pa.StructArray, pa.StructArray], Callable[[np.ndarray, np.ndarray], np.ndarray]]
@@ -188,21 +189,22 @@ def _nearest_in_cell(
     queries, items = _places(place, search.dimensions), _places(item_place, search.dimensions)
     scopes = item_place.field("scope").unique()
     tree, item_tree = _scope_numbers(place, scopes), _scope_numbers(item_place, scopes)
-    forest = KdForest(items, item_tree, leaf_size=max(2 * search.k, 8))
+    forest = KdForest(items, item_tree, leaf_size=LEAF_SIZE_PER_NEIGHBOUR * search.k)
     leaves = np.flatnonzero(forest.child < 0)
     owner, members = forest.members(leaves)
     forest.enclose(leaves[owner], items.lo[members], items.hi[members])
     true_distance = search.ruler(place, item_place) if search.ruler else None
 
     def tighten(rows: np.ndarray, distance: np.ndarray) -> None:
-        ranked = np.lexsort((distance, rows))
-        kth = ranked[np.arange(len(rows)) - np.searchsorted(rows[ranked], rows[ranked]) == search.k - 1]
+        closer = np.flatnonzero(distance < bound[rows])
+        ranked = closer[np.lexsort((distance[closer], rows[closer]))]
+        kth = ranked[np.arange(len(ranked)) - np.searchsorted(rows[ranked], rows[ranked]) == search.k - 1]
         bound[rows[kth]] = np.minimum(bound[rows[kth]], distance[kth])
 
     def visit(rows: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         owner, found = forest.members(leaves)
         rows = rows[owner]
-        distance = np.sqrt(np.square(queries.point[rows] - items.point[found]).sum(axis=1))
+        distance = lengths(queries.point.take(rows, axis=0) - items.point.take(found, axis=0))
         tighten(rows, distance)
         if true_distance:
             gap = box_gap(queries.lo[rows], queries.hi[rows], items.lo[found], items.hi[found])
@@ -221,5 +223,6 @@ def _nearest_in_cell(
         rows, leaves = forest.leaves_within(asked, roots, search.reach(bound[step]), search.k, search.slack)
         elsewhere = visit(step[rows[leaves != home[rows]]], leaves[leaves != home[rows]])
         rows, found, distance = map(np.concatenate, zip(at_home, elsewhere))
+        tighten(rows, distance)
         near = distance <= bound[rows] + search.slack
         yield rows[near], found[near], distance[near]
