@@ -34,8 +34,10 @@ from signalmill.workspace import materialize
 BINS = 64
 # Values are counted on a grid of this many significant bits before they are cut into bins.
 GRID_BITS = 12
-# Sums of whole numbers below this are exact even as doubles, with room for residuals to exceed the labels.
-EXACT_SUM_LIMIT = 2**51
+# The bits that a sum of labels may fill, leaving room for residuals to exceed the labels, and those of a task's rows.
+DOUBLE_SUM_BITS = 51
+INTEGER_SUM_BITS = 61
+TASK_ROW_BITS = 21
 MIN_BLOCK_ROWS = 8_000
 MAX_BLOCK_ROWS = 500_000
 # Tallies that cannot exceed this many cells in all are added up without a shuffle.
@@ -79,6 +81,12 @@ def _bin_edges(train: DataFrame, columns: tuple[str, ...]) -> list[np.ndarray]:
     return [np.sort(ends["edge"].to_numpy()[ends["column"].to_numpy() == index]) for index in range(len(columns))]
 
 
+def _label_bits(n_rows: int) -> int:
+    """How finely labels can be counted while a task's sums stay exact as doubles, and the table's as integers."""
+    row_bits = n_rows.bit_length()
+    return min(DOUBLE_SUM_BITS - min(row_bits, TASK_ROW_BITS), INTEGER_SUM_BITS - row_bits)
+
+
 def _pack(codes: np.ndarray, label: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"codes": [codes.tobytes()], "label": [label.tobytes()]})
 
@@ -101,7 +109,8 @@ class BinnedTable:
     binning: Binning
     blocks: DataFrame
     n_rows: int
-    max_cells_per_node: int
+    n_blocks: int
+    n_narrow_flags: int
 
     @classmethod
     def build(cls, rows: DataFrame, design: Design) -> Self | None:
@@ -113,7 +122,7 @@ class BinnedTable:
             n_rows, largest, *widths = train.agg(F.count("*"), F.max(F.abs(design.label)), *narrow_widths).first()
         if not n_rows:
             return None
-        label_unit = 2.0 ** math.ceil(math.log2(n_rows * (largest or 1) / EXACT_SUM_LIMIT))
+        label_unit = 2.0 ** (math.ceil(math.log2(largest or 1)) - _label_bits(n_rows))
         binning = Binning(design, edges.result(), label_unit)
 
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,10 +132,14 @@ class BinnedTable:
 
         n_blocks = max(2, min(cores(rows), math.ceil(n_rows / MIN_BLOCK_ROWS)), math.ceil(n_rows / MAX_BLOCK_ROWS))
         blocks = train.repartitionByRange(n_blocks, design.wide, design.key).mapInArrow(pack_partition, BLOCK_SCHEMA)
-        # A block has at most sqrt(2 * rows) different flag counts, and keeps two flags of each and its two ends.
-        wide_cells = 2 * math.isqrt(2 * n_rows // n_blocks + 1) + 4
-        max_cells = n_blocks * (len(design.numeric) * BINS + sum(widths) + wide_cells)
-        return cls(binning, materialize(blocks), n_rows, max_cells)
+        return cls(binning, materialize(blocks), n_rows, n_blocks, sum(widths))
+
+    def _max_cells(self, n_nodes: int, n_best: int) -> int:
+        """A bound on the size of all tallies of a pass, in which a row is in at most ``n_best`` nodes."""
+        # Flags of ``r`` rows in all have at most sqrt(2 r) different counts.
+        flag_counts = math.sqrt(2 * n_best * self.n_rows / (self.n_blocks * n_nodes))
+        wide_flags = 2 * n_best * math.ceil(flag_counts) + 2
+        return self.n_blocks * n_nodes * (len(self.binning.edges) * BINS + self.n_narrow_flags + wide_flags)
 
     def relabelled(self, new_label: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Self:
         """The same rows, stored anew with the labels that ``new_label`` makes of codes and labels."""
@@ -141,25 +154,26 @@ class BinnedTable:
     ) -> Splits:
         """One pass over all rows that finds the ``best_splits`` of the nodes that ``place`` puts them in."""
         n_numeric = len(self.binning.design.numeric)
-        if n_nodes * self.max_cells_per_node > MAX_GATHERED_CELLS:
+        if self._max_cells(n_nodes, n_best) > MAX_GATHERED_CELLS:
             return _choose_on_executors(self.blocks, place, n_nodes, n_numeric, node_seeds, n_best)
 
         def packed_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch({"tally": [tally.tobytes()]}) for tally in _block_tallies(batches, place))
+            for tally in _block_tallies(batches, place, n_best):
+                yield pa.record_batch({"tally": [tally.tobytes()]})
 
         gathered = self.blocks.mapInArrow(packed_tallies, "tally binary").collect()
         tally = merge_tallies([np.frombuffer(row.tally, np.int64).reshape(3, -1) for row in gathered])
         return best_splits(tally, n_nodes, n_numeric, node_seeds, n_best)
 
 
-def _block_tallies(batches: Iterator[pa.RecordBatch], place: Placement) -> Iterator[np.ndarray]:
+def _block_tallies(batches: Iterator[pa.RecordBatch], place: Placement, n_best: int) -> Iterator[np.ndarray]:
     for block_codes, block_label in _unpack(batches):
         ends, tallies = (block_codes[-1].min(), block_codes[-1].max()), []
         for codes, node, label in place(block_codes, block_label):
             if len(node):
                 *others, wide = (tally_column(code, column, node, label) for column, code in enumerate(codes))
                 shared = np.isin(wide[0] & CODE_MASK, ends)
-                tallies += [*others, wide[:, shared], drop_outdone_flags(wide[:, ~shared])]
+                tallies += [*others, wide[:, shared], drop_outdone_flags(wide[:, ~shared], n_best)]
         if tallies:
             yield np.hstack(tallies)
 
@@ -171,7 +185,7 @@ def _choose_on_executors(
     lines = ["key", "count", "total"]
 
     def cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(tally), lines) for tally in _block_tallies(batches, place))
+        return (pa.record_batch(list(tally), lines) for tally in _block_tallies(batches, place, n_best))
 
     def choose(group: tuple, cells: pa.Table) -> pa.Table:
         node = group[0].as_py()
@@ -185,9 +199,12 @@ def _choose_on_executors(
     # Flags that are outdone by an equally frequent one go once more, now across blocks. Bins stay as they are.
     column_key = f"shiftright(key, {COLUMN_SHIFT})"
     rivals = F.expr(f"if(({column_key} & {COLUMN_MASK}) < {n_numeric}, key, key | {CODE_MASK})")
-    lowest, highest = (F.min_by(F.struct("key", "total"), F.expr(f"struct({sign}total, key)")) for sign in "+-")
-    contenders = cells.groupBy(rivals, "count").agg(F.array_distinct(F.array(lowest, highest)).alias("cells"))
-    by_node = contenders.select("count", F.inline("cells")).groupBy(F.shiftright("key", NODE_SHIFT))
+    from_either_end = (
+        F.row_number().over(Window.partitionBy("rivals", "count").orderBy(direction("total"), "key"))
+        for direction in (F.asc, F.desc)
+    )
+    ranked = cells.withColumn("rivals", rivals).withColumn("place", F.least(*from_either_end))
+    by_node = ranked.where(F.col("place") <= n_best).select(*lines).groupBy(F.shiftright("key", NODE_SHIFT))
     found = by_node.applyInArrow(choose, ", ".join(f"{name} bigint" for name in ("slot", *Splits._fields))).toArrow()
 
     splits = unsplit(*np.zeros((2, n_nodes * n_best), dtype=np.int64))

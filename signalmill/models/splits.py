@@ -63,8 +63,12 @@ def unsplit(count: np.ndarray, total: np.ndarray) -> Splits:
     return Splits(*np.stack([zero, zero, zero + CODE_MASK, count, zero, total, zero]))
 
 
-def _run_starts(*sorted_keys: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.any([np.diff(key, prepend=-1) for key in sorted_keys], axis=0))
+def _run_starts(sorted_keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(sorted_keys, prepend=-1))
+
+
+def _places_in_runs(sorted_keys: np.ndarray) -> np.ndarray:
+    return np.arange(len(sorted_keys)) - np.searchsorted(sorted_keys, sorted_keys)
 
 
 def tally_column(code: np.ndarray, column: int, node: np.ndarray, label: np.ndarray) -> np.ndarray:
@@ -80,13 +84,13 @@ def tally_column(code: np.ndarray, column: int, node: np.ndarray, label: np.ndar
     return np.stack([key, count[filled], total[filled].astype(np.int64)])
 
 
-def drop_outdone_flags(tally: np.ndarray) -> np.ndarray:
-    """Of a node's equally frequent flags, only the one with the least or the greatest total can be its best."""
+def drop_outdone_flags(tally: np.ndarray, n_best: int) -> np.ndarray:
+    """Of a node's equally frequent flags, only those with the least or the greatest totals can be among its best."""
     key, count, total = tally
-    kept = np.zeros(len(key), dtype=bool)
+    rivals, kept = key >> NODE_SHIFT << NODE_SHIFT | count, np.zeros(len(key), dtype=bool)
     for direction in (1, -1):
-        order = np.lexsort((direction * total, count, key >> NODE_SHIFT))
-        kept[order[_run_starts(key[order] >> NODE_SHIFT, count[order])]] = True
+        order = np.lexsort((direction * total, rivals))
+        kept[order[_places_in_runs(rivals[order]) < n_best]] = True
     return tally[:, kept]
 
 
@@ -138,11 +142,13 @@ def best_splits(
     ``tally`` is merged. With ``node_seeds``, a numeric column offers one random threshold per node instead of all.
     """
     node, counted = tally[0] >> NODE_SHIFT, tally[0] >> COLUMN_SHIFT & COLUMN_MASK == 0
-    whole = unsplit(*(np.bincount(node[counted], line, n_nodes).astype(np.int64) for line in tally[1:, counted]))
+    node_sums = np.zeros((n_nodes, 2), dtype=np.int64)
+    np.add.at(node_sums, node[counted], tally[1:, counted].T)
+    whole = unsplit(*node_sums.T)
     candidates, gain = _candidates(tally, whole, n_numeric, node_seeds)
     helpful = np.flatnonzero(gain)
     ranked = helpful[np.lexsort((-gain[helpful], node[helpful]))]
-    rank = np.arange(len(ranked)) - np.searchsorted(node[ranked], node[ranked])
+    rank = _places_in_runs(node[ranked])
     best, rank = ranked[rank < n_best], rank[rank < n_best]
     chosen = whole.take(np.repeat(np.arange(n_nodes), n_best))
     for field, winners in zip(chosen, candidates.take(best)):

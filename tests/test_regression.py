@@ -120,10 +120,10 @@ def test_tree_equals_exhaustive_search(rows, table, problem):
 
 
 @pytest.mark.parametrize("spec", [DeepTree(), DeepTree(seed=1)])
-def test_a_deep_tree_does_not_depend_on_where_it_is_grown(rows, table, problem, spec):
+def test_a_deep_tree_does_not_depend_on_where_it_is_grown(rows, table, problem, monkeypatch, spec):
     in_tasks = predictions(predict_by_deep_tree(table, rows, spec, task_rows=1000))
-    shuffling = replace(table, max_cells_per_node=10**9)
-    np.testing.assert_array_equal(predictions(predict_by_deep_tree(shuffling, rows, spec, task_rows=25)), in_tasks)
+    monkeypatch.setattr("signalmill.models.binned_table.MAX_GATHERED_CELLS", 0)
+    np.testing.assert_array_equal(predictions(predict_by_deep_tree(table, rows, spec, task_rows=25)), in_tasks)
     leaf_means = problem.known.groupby(in_tasks).transform("mean")
     np.testing.assert_allclose(in_tasks, leaf_means, atol=1e-8)
     assert np.nanmean((problem.known - in_tasks) ** 2) < 0.05 * problem.known.var()
@@ -152,6 +152,21 @@ def test_pipelined_trees_take_true_gradient_steps(rows, table, problem):
     assert np.mean((predictions(model.predict(rows)) - problem.y)[~train] ** 2) < 0.15 * problem.y.var()
 
 
+def test_boosting_does_not_depend_on_how_rows_are_dealt_out(rows, monkeypatch):
+    # With an artist for every two rows, many equally frequent flags compete for each node.
+    rare = rows.withColumn("artist", F.expr("10 + id div 2"))
+
+    def fit(table):
+        return predictions(fit_boosting(table, Boosting(8, 4, 0.5)).predict(rare))
+
+    in_two_blocks = fit(BinnedTable.build(rare, DESIGN))
+    monkeypatch.setattr("signalmill.models.binned_table.MAX_BLOCK_ROWS", 40)
+    many_blocks = BinnedTable.build(rare, DESIGN)
+    np.testing.assert_array_equal(fit(many_blocks), in_two_blocks)
+    monkeypatch.setattr("signalmill.models.binned_table.MAX_GATHERED_CELLS", 0)
+    np.testing.assert_array_equal(fit(many_blocks), in_two_blocks)
+
+
 @pytest.mark.parametrize("rows_per_task", [30, 100_000])
 def test_neighbours_equal_brute_force(rows, problem, rows_per_task):
     x, train = dense(problem), np.flatnonzero(problem.known.notna())
