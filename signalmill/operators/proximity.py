@@ -27,6 +27,8 @@ from signalmill.workspace import materialize
 
 ROWS_PER_TASK = 100_000
 MIN_ROWS_PER_TASK = 64
+# The cells depend on the items alone, not on the cluster, so that an approximate search always finds the same.
+MIN_CELLS = 8
 # These two bound the sample and every per-cell summary, whatever the size of the input.
 MAX_CELLS = 50_000
 SAMPLES_PER_CELL = 32
@@ -59,8 +61,8 @@ class Search:
         """How far to look when ``k`` items have been found within ``bound``."""
         return (bound - self.margin) / self.stretch + self.slack
 
-    def task_size(self, n_rows: int, n_cores: int) -> int:
-        return min(self.rows_per_task, max(math.ceil(n_rows / n_cores), MIN_ROWS_PER_TASK))
+    def task_size(self, n_rows: int, min_tasks: int) -> int:
+        return min(self.rows_per_task, max(math.ceil(n_rows / min_tasks), MIN_ROWS_PER_TASK))
 
 
 def nearest_candidates(queries: DataFrame, items: DataFrame, search: Search) -> DataFrame:
@@ -106,7 +108,7 @@ class _Cells:
     def __init__(self, items: DataFrame, search: Search):
         n_items = items.count()
         self.search = search
-        self.count = min(math.ceil(n_items / search.task_size(n_items, cores(items))), MAX_CELLS) or 1
+        self.count = min(math.ceil(n_items / search.task_size(n_items, MIN_CELLS)), MAX_CELLS) or 1
         stride = math.ceil(n_items / (self.count * SAMPLES_PER_CELL)) or 1
         sampled = items.where(f"pmod(hash(place.tie, place.scope), {stride}) = 0")
         sample = sampled.select("place.scope", "place.point", "place.tie").toArrow().to_struct_array().combine_chunks()

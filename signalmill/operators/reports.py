@@ -55,11 +55,11 @@ def approximate_cardinalities(df: DataFrame, names: Sequence[str], sketch_bits:
 
     def summary(name: str) -> Column:
         # The sketch skips empty strings, but not their hash.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), sketch_bits)
+        sketch = F.theta_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), sketch_bits)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("n_present"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+            F.theta_sketch_estimate(sketch).alias("approx_distinct"),
         )
 
     return df.agg(F.array(*map(summary, names)).alias("columns")).select(F.inline("columns"))

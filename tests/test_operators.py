@@ -69,6 +69,8 @@ def test_cardinality_estimates(spark):
     blank, many, none = rows_of(approximate_cardinalities(rows, rows.columns))
     assert (blank, none) == (("blank", 300_000, 1), ("none", 0, 0))
     assert many[2] == pytest.approx(90_000, rel=0.03)
+    for reordered in (rows.distinct().coalesce(1), rows.repartition(5, "many")):
+        assert rows_of(approximate_cardinalities(reordered, ["many"]), "approx_distinct") == [many[2:]]
 
 
 def test_report_grid_refuses_an_unbounded_axis(spark):
