@@ -1,11 +1,24 @@
 """Adding columns that are costly to compute."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.session import apply_defaults
 
 
+def scratch_name() -> str:
+    """A name for a passing column that no input has."""
+    return f"_{uuid.uuid4().int}"
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once, however often and in whatever loop ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but ``value`` is evaluated exactly once per row.
 
@@ -15,6 +28,14 @@ def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def with_fields(df: DataFrame, struct: Column) -> DataFrame:
+    """Evaluate ``struct`` once per row and add its fields as columns, replacing any of the same name."""
+    apply_defaults(df.sparkSession)
+    name = scratch_name()
+    held = with_costly_column(df, name, struct)
+    return held.withColumns({field: F.col(name)[field] for field in held.schema[name].dataType.names}).drop(name)
+
+
 def with_json(df: DataFrame, name: str, text: Column | str, schema: str) -> DataFrame:
     """Add ``text`` read with ``schema``, or null unless the text is exactly one complete JSON object.
 

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SESSION_DEFAULTS = {
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep the batches that cross into Python small, however long the rows are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # A repeated key is valid JSON; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM's own case mapping spares every executor the seconds that loading the ICU tables takes.
