@@ -25,16 +25,17 @@ def slices(texts: pa.Array, max_bytes: int, bytes_per_row: int = 0) -> Iterator[
         yield texts[first:end]
 
 
-def map_texts(text: Column, prepare: Callable[[], Callable[[pa.Array], object]], returns: str) -> Column:
+def map_texts(text: Column | str, prepare: Callable[[], Callable[[pa.Array], object]], returns: str) -> Column:
     """Apply a function to slices of a text column, in which null has become the empty text.
 
     ``prepare`` runs once per task and returns the function. That gives one value of the DDL type ``returns`` per
-    text, or for a struct a tuple of columns.
+    text, or for a struct a matrix or a tuple of columns.
     """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def as_array(values) -> pa.Array:
+        values = tuple(values.T) if getattr(values, "ndim", 1) == 2 else values
         if not isinstance(values, tuple):
             return pa.array(values, arrow_type)
         columns = [pa.array(column, field.type) for column, field in zip(values, arrow_type, strict=True)]
@@ -46,8 +47,7 @@ def map_texts(text: Column, prepare: Callable[[], Callable[[pa.Array], object]],
             function = function or prepare()
             yield pa.concat_arrays([as_array([]), *(as_array(function(part)) for part in slices(texts, SLICE_BYTES))])
 
-    # Otherwise the optimizer copies the call into every filter on its result.
-    return F.arrow_udf(over_texts, spark_type).asNondeterministic()(F.coalesce(text, F.lit("")))
+    return F.arrow_udf(over_texts, spark_type)(F.coalesce(text, F.lit("")))
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
