@@ -1,5 +1,6 @@
-"""Repeatable random draws that depend on a row's key alone, and that any SQL engine can reproduce."""
+"""Repeatable random draws that depend on a row's key alone."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,7 +8,7 @@ DRAW_RANGE = 2**32
 
 
 def draw(key: Column | str, seed: int) -> Column:
-    """A number below ``DRAW_RANGE``: the first eight hex digits of the MD5 of ``<seed>:<key>``."""
+    """A number below ``DRAW_RANGE``: the first eight hex digits of the MD5 of ``<seed>:<key>``, as any SQL can say."""
     digest = F.md5(F.concat_ws(":", F.lit(seed), key))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
 
@@ -15,3 +16,14 @@ def draw(key: Column | str, seed: int) -> Column:
 def split_side(key: Column | str, test_share: float, seed: int) -> Column:
     """``test`` for about ``test_share`` of all keys and ``train`` for the others."""
     return F.when(draw(key, seed) < test_share * DRAW_RANGE, "test").otherwise("train")
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Hash unsigned 64-bit numbers with SplitMix64."""
+    values = values + np.uint64(0x9E3779B97F4A7C15)
+    values ^= values >> np.uint64(30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values

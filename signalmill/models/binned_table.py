@@ -5,9 +5,9 @@ with the square of the table. Here a categorical column stays one number per row
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from signalmill.models.splits import (
     COLUMN_MASK,
     COLUMN_SHIFT,
     NODE_SHIFT,
+    SQUARED_ERROR,
+    Objective,
     Splits,
     best_splits,
     drop_outdone_flags,
@@ -43,10 +45,19 @@ MAX_BLOCK_ROWS = 500_000
 # Tallies that cannot exceed this many cells in all are added up without a shuffle.
 MAX_GATHERED_CELLS = 2_000_000
 
-BLOCK_SCHEMA = "codes binary, label binary"
 
-# Given a block's codes and labels: one or more choices of its rows, with their node numbers and labels.
-Placement = Callable[[np.ndarray, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]]
+class Block(NamedTuple):
+    """Some rows: a line of ``codes`` per feature, their labels, and a line of raw ``values`` per numeric feature."""
+
+    codes: np.ndarray
+    label: np.ndarray
+    values: np.ndarray
+
+
+BLOCK_SCHEMA = "codes binary, label binary, values binary"
+
+# Given a block: the codes, node numbers and labels of those of its rows that are in an open node.
+Placement = Callable[[Block], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -61,8 +72,11 @@ class Binning:
         bins = [np.searchsorted(ends, table[name].to_numpy()) for name, ends in zip(self.design.numeric, self.edges)]
         return np.array([*bins, *(table[name].to_numpy() for name in self.design.categorical)], dtype=np.uint32)
 
-    def labels(self, values: np.ndarray) -> np.ndarray:
-        return np.rint(values / self.label_unit)
+    def block(self, table: pa.Table | pa.RecordBatch) -> Block:
+        """A missing label becomes NaN."""
+        label = np.rint(table[self.design.label].to_numpy(zero_copy_only=False) / self.label_unit)
+        values = np.array([table[name].to_numpy() for name in self.design.numeric], float)
+        return Block(self.codes(table), label, values.reshape(len(self.edges), len(label)))
 
 
 def _bin_edges(train: DataFrame, columns: tuple[str, ...]) -> list[np.ndarray]:
@@ -87,15 +101,15 @@ def _label_bits(n_rows: int) -> int:
     return min(DOUBLE_SUM_BITS - min(row_bits, TASK_ROW_BITS), INTEGER_SUM_BITS - row_bits)
 
 
-def _pack(codes: np.ndarray, label: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"codes": [codes.tobytes()], "label": [label.tobytes()]})
+def _pack(block: Block) -> pa.RecordBatch:
+    return pa.record_batch({name: [field.tobytes()] for name, field in block._asdict().items()})
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
-        for codes, label in zip(batch["codes"], batch["label"]):
-            label = np.frombuffer(label.as_buffer())
-            yield np.frombuffer(codes.as_buffer(), np.uint32).reshape(-1, len(label)), label
+        for cells in zip(*batch.columns):
+            codes, label, values = map(np.frombuffer, (cell.as_buffer() for cell in cells), (np.uint32, float, float))
+            yield Block(codes.reshape(-1, len(label)), label, values.reshape(-1, len(label)))
 
 
 @dataclass(frozen=True)
@@ -127,72 +141,66 @@ class BinnedTable:
 
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batches := list(batches):
-                table = pa.Table.from_batches(batches)
-                yield _pack(binning.codes(table), binning.labels(table[design.label].to_numpy()))
+                yield _pack(binning.block(pa.Table.from_batches(batches)))
 
         n_blocks = max(2, min(cores(rows), math.ceil(n_rows / MIN_BLOCK_ROWS)), math.ceil(n_rows / MAX_BLOCK_ROWS))
         blocks = train.repartitionByRange(n_blocks, design.wide, design.key).mapInArrow(pack_partition, BLOCK_SCHEMA)
         return cls(binning, materialize(blocks), n_rows, n_blocks, sum(widths))
 
-    def _max_cells(self, n_nodes: int, n_best: int) -> int:
-        """A bound on the size of all tallies of a pass, in which a row is in at most ``n_best`` nodes."""
+    def _max_cells(self, n_nodes: int, n_bins: int) -> int:
+        """A bound on the size of all tallies of a pass."""
         # Flags of ``r`` rows in all have at most sqrt(2 r) different counts.
-        flag_counts = math.sqrt(2 * n_best * self.n_rows / (self.n_blocks * n_nodes))
-        wide_flags = 2 * n_best * math.ceil(flag_counts) + 2
-        return self.n_blocks * n_nodes * (len(self.binning.edges) * BINS + self.n_narrow_flags + wide_flags)
+        wide_flags = 2 * math.ceil(math.sqrt(2 * self.n_rows / (self.n_blocks * n_nodes))) + 2
+        return self.n_blocks * n_nodes * (len(self.binning.edges) * n_bins + self.n_narrow_flags + wide_flags)
 
-    def relabelled(self, new_label: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Self:
-        """The same rows, stored anew with the labels that ``new_label`` makes of codes and labels."""
+    def relabelled(self, new_label: Callable[[Block], np.ndarray]) -> Self:
+        """The same codes, stored anew with the labels that ``new_label`` gives and without the raw values."""
 
         def relabel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_pack(codes, new_label(codes, label)) for codes, label in _unpack(batches))
+            return (_pack(Block(block.codes, new_label(block), block.values[:0])) for block in unpack(batches))
 
         return replace(self, blocks=materialize(self.blocks.mapInArrow(relabel, self.blocks.schema)))
 
     def find_splits(
-        self, place: Placement, n_nodes: int, node_seeds: np.ndarray | None = None, n_best: int = 1
+        self, place: Placement, n_nodes: int, n_bins: int = BINS, objective: Objective = SQUARED_ERROR
     ) -> Splits:
         """One pass over all rows that finds the ``best_splits`` of the nodes that ``place`` puts them in."""
         n_numeric = len(self.binning.design.numeric)
-        if self._max_cells(n_nodes, n_best) > MAX_GATHERED_CELLS:
-            return _choose_on_executors(self.blocks, place, n_nodes, n_numeric, node_seeds, n_best)
+        if self._max_cells(n_nodes, n_bins) > MAX_GATHERED_CELLS:
+            return _choose_on_executors(self.blocks, place, n_nodes, n_numeric, objective)
 
         def packed_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tally in _block_tallies(batches, place, n_best):
+            for tally in _block_tallies(batches, place):
                 yield pa.record_batch({"tally": [tally.tobytes()]})
 
         gathered = self.blocks.mapInArrow(packed_tallies, "tally binary").collect()
         tally = merge_tallies([np.frombuffer(row.tally, np.int64).reshape(3, -1) for row in gathered])
-        return best_splits(tally, n_nodes, n_numeric, node_seeds, n_best)
+        return best_splits(tally, n_nodes, n_numeric, objective)
 
 
-def _block_tallies(batches: Iterator[pa.RecordBatch], place: Placement, n_best: int) -> Iterator[np.ndarray]:
-    for block_codes, block_label in _unpack(batches):
-        ends, tallies = (block_codes[-1].min(), block_codes[-1].max()), []
-        for codes, node, label in place(block_codes, block_label):
-            if len(node):
-                *others, wide = (tally_column(code, column, node, label) for column, code in enumerate(codes))
-                shared = np.isin(wide[0] & CODE_MASK, ends)
-                tallies += [*others, wide[:, shared], drop_outdone_flags(wide[:, ~shared], n_best)]
-        if tallies:
-            yield np.hstack(tallies)
+def _block_tallies(batches: Iterator[pa.RecordBatch], place: Placement) -> Iterator[np.ndarray]:
+    for block in unpack(batches):
+        codes, node, label = place(block)
+        if len(node):
+            *others, wide = (tally_column(code, column, node, label) for column, code in enumerate(codes))
+            shared = np.isin(wide[0] & CODE_MASK, (block.codes[-1].min(), block.codes[-1].max()))
+            yield np.hstack([*others, wide[:, shared], drop_outdone_flags(wide[:, ~shared])])
 
 
 def _choose_on_executors(
-    blocks: DataFrame, place: Placement, n_nodes: int, n_numeric: int, node_seeds: np.ndarray | None, n_best: int
+    blocks: DataFrame, place: Placement, n_nodes: int, n_numeric: int, objective: Objective
 ) -> Splits:
     """Add the tallies up by shuffle and choose each node's split in a task, so that only the splits come back."""
     lines = ["key", "count", "total"]
 
     def cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(tally), lines) for tally in _block_tallies(batches, place, n_best))
+        return (pa.record_batch(list(tally), lines) for tally in _block_tallies(batches, place))
 
     def choose(group: tuple, cells: pa.Table) -> pa.Table:
         node = group[0].as_py()
         tally = merge_tallies([np.array([cells[line].to_numpy() for line in lines])])
         tally[0] -= node << NODE_SHIFT
-        splits = best_splits(tally, 1, n_numeric, None if node_seeds is None else node_seeds[[node]], n_best)
-        return pa.table({"slot": node * n_best + np.arange(n_best), **splits._asdict()})
+        return pa.table({"slot": [node], **best_splits(tally, 1, n_numeric, objective)._asdict()})
 
     cells = blocks.mapInArrow(cell_rows, "key bigint, count bigint, total bigint").groupBy("key")
     cells = cells.agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
@@ -204,10 +212,10 @@ def _choose_on_executors(
         for direction in (F.asc, F.desc)
     )
     ranked = cells.withColumn("rivals", rivals).withColumn("place", F.least(*from_either_end))
-    by_node = ranked.where(F.col("place") <= n_best).select(*lines).groupBy(F.shiftright("key", NODE_SHIFT))
+    by_node = ranked.where("place = 1").select(*lines).groupBy(F.shiftright("key", NODE_SHIFT))
     found = by_node.applyInArrow(choose, ", ".join(f"{name} bigint" for name in ("slot", *Splits._fields))).toArrow()
 
-    splits = unsplit(*np.zeros((2, n_nodes * n_best), dtype=np.int64))
+    splits = unsplit(*np.zeros((2, n_nodes), dtype=np.int64))
     for name, field in splits._asdict().items():
         field[found["slot"].to_numpy()] = found[name].to_numpy()
     return splits

@@ -1,13 +1,8 @@
 """Gradient-boosted regression trees with squared loss (Friedman, 2001).
 
-One level of one tree takes one pass over the data, so 100 trees of depth 6 would take 600. Instead the trees
-grow like a pipeline: each pass starts a tree and deepens all unfinished ones, which makes 105 passes. A tree's
-upper splits then see its predecessors a few levels short of complete, but its last splits and its leaf values
-see them whole, so every tree is still a true gradient step.
+Each tree is fitted to the residuals of all trees before it, in one pass over the training rows per level.
 """
 
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,11 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.models.binned_table import BinnedTable, Binning
-from signalmill.models.splits import Splits
+from signalmill.models.binned_table import BinnedTable, Binning, Block
+from signalmill.models.splits import Objective, Splits
+from signalmill.sources.tables import key_table
 
 # Finished trees are subtracted from the stored labels this many at a time, so a pass never replays many.
-TREES_PER_CHECKPOINT = 16
+TREES_PER_CHECKPOINT = 5
+
+NODE_SCHEMA = """tree_no int, node_no int, feature_index bigint, threshold double, n_rows bigint, gain double,
+    leaf_value double"""
 
 # A tree is its splits level by level. Node ``i`` of a level has the children ``2 i`` and ``2 i + 1``.
 Tree = list[Splits]
@@ -28,40 +27,44 @@ Tree = list[Splits]
 
 @dataclass(frozen=True)
 class Boosting:
-    """``pipelined=False`` finishes each tree before the next one starts, at ``depth`` times the passes."""
+    """``leaf_penalty`` is an L2 penalty on leaf values (Chen and Guestrin, 2016). A split must exceed ``min_gain``."""
 
     n_trees: int
     depth: int
     learning_rate: float
-    pipelined: bool = True
+    leaf_penalty: float = 0.0
+    min_gain: float = 0.0
+
+    def steps(self, level: Splits) -> np.ndarray:
+        """What each child of the level adds to a prediction if it is a leaf, in whole label units."""
+        return np.rint(self.learning_rate * level.child_means(self.leaf_penalty)).ravel()
 
 
-def _descend(tree: Tree, codes: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray | int]:
-    """Each row's node below the tree's last level, and the step that the tree takes there."""
-    rows, node = np.arange(codes.shape[1]), np.zeros(codes.shape[1], dtype=np.int64)
+def _descend(tree: Tree, codes: np.ndarray) -> np.ndarray:
+    """Each row's node below the tree's last level."""
+    node = np.zeros(codes.shape[1], dtype=np.int64)
     for level in tree:
-        node = 2 * node + level.goes_right(codes, rows, node)
-    return node, np.rint(rate * tree[-1].child_means).ravel()[node] if tree else 0
+        node = 2 * node + level.goes_right(codes, node)
+    return node
+
 
+def _total_step(trees: list[Tree], spec: Boosting, codes: np.ndarray) -> np.ndarray:
+    return sum(spec.steps(tree[-1])[_descend(tree, codes)] for tree in trees)
 
-def _residual(trees: list[Tree], rate: float, offset: float, codes: np.ndarray, label: np.ndarray) -> np.ndarray:
-    return label - offset - sum(_descend(tree, codes, rate)[1] for tree in trees)
 
+def _residual(trees: list[Tree], spec: Boosting, offset: float, block: Block) -> np.ndarray:
+    return block.label - offset - _total_step(trees, spec, block.codes)
 
-def _place_in_growing(trees: list[Tree], spec: Boosting, codes: np.ndarray, residual: np.ndarray) -> Iterator[tuple]:
-    """Growing trees are all at different levels, so one heap numbering holds the open nodes of them all."""
-    for tree in trees:
-        node, step = _descend(tree, codes, spec.learning_rate)
-        if len(tree) < spec.depth:
-            yield codes, node + 2 ** len(tree) - 1, residual
-        residual = residual - step
+
+def _place(finished: list[Tree], growing: Tree, spec: Boosting, block: Block) -> tuple:
+    return block.codes, _descend(growing, block.codes), _residual(finished, spec, 0, block)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
     binning: Binning
+    spec: Boosting
     start: float
-    learning_rate: float
     trees: list[Tree]
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -69,64 +72,76 @@ class BoostedTrees:
 
         def score(features: pa.StructArray) -> pa.Array:
             codes = self.binning.codes(pa.RecordBatch.from_struct_array(features))
-            steps = sum(_descend(tree, codes, self.learning_rate)[1] for tree in self.trees)
-            return pa.array((self.start + steps) * self.binning.label_unit)
+            return pa.array((self.start + _total_step(self.trees, self.spec, codes)) * self.binning.label_unit)
 
         scorer = F.arrow_udf(lambda features: score(features), "double")
         return rows.withColumn("predicted", scorer(F.struct(*self.binning.design.features)))
 
+    def _nodes(self, tree: Tree, depth: int = 0, place: int = 0, number: int = 1) -> list[tuple]:
+        unit, edges = self.binning.label_unit, self.binning.edges
+        if depth == len(tree) or not tree[depth].helps[place]:
+            # Below a node that is not split, all rows keep going left.
+            leaf = place << len(tree) - depth
+            size, step = tree[-1].child_counts.ravel()[leaf], self.spec.steps(tree[-1])[leaf]
+            return [(number, None, None, size, None, step * unit)]
+        split = tree[depth].take(place)
+        is_flag = int(split.column >= len(edges))
+        test = (split.low, 0.5) if is_flag else (split.column, np.nextafter(edges[split.column][split.high], np.inf))
+        return [
+            (number, *test, split.left_count + split.right_count, split.gain(self.spec.leaf_penalty) * unit**2, None),
+            *self._nodes(tree, depth + 1, 2 * place + is_flag, 2 * number),
+            *self._nodes(tree, depth + 1, 2 * place + 1 - is_flag, 2 * number + 1),
+        ]
 
-def _features(splits: Splits) -> list[tuple[int, int]]:
-    """The numeric column or the flag that each split tests."""
-    return list(zip(splits.column.tolist(), splits.low.tolist()))
-
-
-def _features_used(levels: Tree) -> set[tuple[int, int]]:
-    return {feature for level in levels for feature in _features(level.take(level.helps))}
-
-
-def _add_level(growing: list[Tree], offers: Splits, rate: float) -> None:
-    """Give each tree, oldest first, its next level from the few best splits on offer for every node.
+    def as_table(self, vocabulary: DataFrame) -> DataFrame:
+        """One row per node, naming its feature by ``source_column`` and, for a flag of ``vocabulary``, ``level``.
 
-    The trees saw much the same residuals and would all take the same split. But each tree that splits on a feature
-    removes ``rate`` of the residual behind it. So an offer is discounted for every such split that the tree's own
-    residuals do not show: those that older trees have just taken, and all those of younger trees.
-    """
-    n_best, offered = len(growing), _features(offers)
-    for age, tree in enumerate(growing):
-        unseen = [older[-1:] for older in growing[:age]] + growing[age + 1 :]
-        taken = Counter(feature for levels in unseen for feature in _features_used(levels))
-        worth = offers.gain * (1 - rate) ** (2 * np.array([taken[feature] for feature in offered]))
-        nodes = np.arange(2 ** len(tree) - 1, 2 ** (len(tree) + 1) - 1)
-        tree.append(offers.take(nodes * n_best + worth.reshape(-1, n_best)[nodes].argmax(axis=1)))
-
-
-def _grow(table: BinnedTable, trees: list[Tree], spec: Boosting, n_complete: int) -> None:
-    """Deepen ``trees`` pass by pass until the first ``n_complete`` of them are complete."""
-    while len(trees[n_complete - 1]) < spec.depth:
-        # A tree may add a level once its predecessor is a level ahead of it or, without pipelining, complete.
-        growing = [
-            tree
-            for ahead, tree in zip([spec.depth, *map(len, trees)], trees)
-            if len(tree) < ahead and (spec.pipelined or ahead == spec.depth)
-        ]
-        involved = trees[: sum(len(tree) == spec.depth for tree in trees) + len(growing)]
-        offers = table.find_splits(partial(_place_in_growing, involved, spec), 2**spec.depth - 1, n_best=len(growing))
-        _add_level(growing, offers, spec.learning_rate)
+        Node ``k`` sends rows whose feature is below ``threshold`` to ``2 k`` and the others to ``2 k + 1``. A
+        prediction is the sum of one ``leaf_value`` per tree; tree 0 is a single leaf, the mean label.
+        """
+        rows = [(tree_no, *node) for tree_no, tree in enumerate(self.trees, 1) for node in self._nodes(tree)]
+        mean = (0, 1, None, None, self.trees[0][0].child_counts.sum(), None, self.start * self.binning.label_unit)
+        nodes = key_table(vocabulary.sparkSession, [mean, *rows], NODE_SCHEMA)
+        named = nodes.join(vocabulary.select("feature_index", "source_column", "level"), "feature_index", "left")
+        numeric = F.get(F.lit(list(self.binning.design.numeric)), F.col("feature_index").try_cast("int"))
+        return named.withColumn("source_column", F.coalesce("source_column", numeric)).drop("feature_index")
 
 
 def fit_boosting(table: BinnedTable, spec: Boosting) -> BoostedTrees:
     """Boost from the mean label, using every training row in every pass."""
-    root = table.find_splits(partial(_place_in_growing, [[]], spec), n_nodes=1)
+    root = table.find_splits(partial(_place, [], [], spec), n_nodes=1)
     start = round(int(root.left_total[0] + root.right_total[0]) / table.n_rows)
-    trees: list[Tree] = [[] for _ in range(spec.n_trees)]
+    objective = Objective(spec.leaf_penalty, spec.min_gain / table.binning.label_unit**2)
+    trees: list[Tree] = []
     for first in range(0, spec.n_trees, TREES_PER_CHECKPOINT):
-        finished = trees[max(first - TREES_PER_CHECKPOINT, 0) : first]
-        table = table.relabelled(partial(_residual, finished, spec.learning_rate, 0 if first else start))
+        table = table.relabelled(partial(_residual, trees[-TREES_PER_CHECKPOINT:], spec, 0 if first else start))
         # Passes read the executors' caches; the stored blocks are what a lost executor's share is rebuilt from.
         table.blocks.persist()
         try:
-            _grow(table, trees[first:], spec, min(TREES_PER_CHECKPOINT, spec.n_trees - first))
+            while len(trees) < min(first + TREES_PER_CHECKPOINT, spec.n_trees):
+                tree: Tree = []
+                place = partial(_place, trees[first:], tree, spec)
+                for depth in range(spec.depth):
+                    tree.append(table.find_splits(place, 2**depth, objective=objective))
+                trees.append(tree)
         finally:
             table.blocks.unpersist()
-    return BoostedTrees(table.binning, start, spec.learning_rate, trees)
+    return BoostedTrees(table.binning, spec, start, trees)
+
+
+def predict_from_nodes(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``predicted`` to rows with raw features, from a stored ``BoostedTrees.as_table``.
+
+    Each tree becomes one nested condition, so scoring runs in the JVM and needs no vocabulary.
+    """
+    found = {(node.tree_no, node.node_no): node for node in nodes.collect()}
+
+    def value(tree_no: int, node_no: int) -> str:
+        node = found[tree_no, node_no]
+        if node.leaf_value is not None:
+            return f"{node.leaf_value}D"
+        below = f"< {node.threshold}D" if node.level is None else f"!= string(X'{node.level.encode().hex()}')"
+        return f"if(`{node.source_column}` {below}, {value(tree_no, 2 * node_no)}, {value(tree_no, 2 * node_no + 1)})"
+
+    trees = ", ".join(value(*root) for root in sorted(found) if root[1] == 1)
+    return rows.withColumn("predicted", F.expr(f"aggregate(array({trees}), 0D, (total, step) -> total + step)"))

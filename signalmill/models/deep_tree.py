@@ -3,34 +3,61 @@
 A deep tree has about as many nodes as there are rows, so it is never held in one place. As in Panda et al.,
 "PLANET" (2009), large nodes are split by passes over the whole table. Rows are then shuffled by node, and each
 node that is small enough is grown to the bottom, and applied, inside a task.
+
+Every node lays its thresholds between its own least and greatest raw values, so they get finer with depth.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.models.binned_table import BinnedTable
+from signalmill.functions.hashing import scramble
+from signalmill.models.binned_table import BinnedTable, Block, unpack
 from signalmill.models.splits import Splits, best_splits, merge_tallies, tally_column
 from signalmill.operators.partitioning import cores
 
+NODE_BINS = 1024
 # A task takes its core's share of the rows, within these limits, and never more than a quarter of them.
 MIN_TASK_ROWS = 5_000
 MAX_TASK_ROWS = 500_000
 MAX_TASK_SHARE = 0.25
 
-# A node's *path* is 1 for the root, and ``2 p`` and ``2 p + 1`` for the children of ``p``.
-Level = tuple[np.ndarray, Splits]
+
+class Nodes(NamedTuple):
+    """Nodes by sorted *path*, with the range of each numeric column (one line each) among their training rows.
+
+    The root's path is 1, and the children of ``p`` are ``2 p`` and ``2 p + 1``.
+    """
+
+    paths: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    @classmethod
+    def around(cls, paths: np.ndarray, node: np.ndarray, values: np.ndarray) -> "Nodes":
+        lows, highs = (np.full((len(values), len(paths)), end) for end in (np.inf, -np.inf))
+        for low, high, line in zip(lows, highs, values):
+            np.minimum.at(low, node, line)
+            np.maximum.at(high, node, line)
+        return cls(paths, lows, highs)
+
+
+Level = tuple[Nodes, Splits]
 
 
 @dataclass(frozen=True)
 class DeepTree:
-    """With a ``seed``, each node tries one random threshold per feature instead of all. ``max_depth`` is at most 60."""
+    """A node tries ``NODE_BINS`` even thresholds per feature or, with a ``seed``, a single random one.
+
+    ``max_depth`` is at most 60.
+    """
 
     max_depth: int = 30
     seed: int | None = None
@@ -38,8 +65,17 @@ class DeepTree:
     def may_split(self, paths: np.ndarray) -> np.ndarray:
         return paths < 2**self.max_depth
 
-    def node_seeds(self, paths: np.ndarray) -> np.ndarray | None:
-        return None if self.seed is None else paths ^ np.random.default_rng(self.seed).integers(2**62)
+    def codes(self, nodes: Nodes, block: Block, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The codes of some rows, with each numeric column binned by the thresholds of the row's node."""
+        half_spans = np.maximum(nodes.highs / 2 - nodes.lows / 2, np.finfo(float).tiny)[:, node]
+        share = np.clip(block.values[:, rows] / 2 - nodes.lows[:, node] / 2, 0, half_spans) / half_spans
+        if self.seed is None:
+            bins = np.minimum(share * NODE_BINS, NODE_BINS - 1)
+        else:
+            column_seeds = np.random.default_rng(self.seed).integers(2**64, size=(len(share), 1), dtype=np.uint64)
+            draws = scramble(column_seeds ^ nodes.paths.astype(np.uint64)) >> np.uint64(11)
+            bins = share > (draws / 2**53)[:, node]
+        return np.vstack([bins.astype(np.uint32), block.codes[len(share) :, rows]])
 
 
 def _find(path: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,50 +85,81 @@ def _find(path: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, node[rows]
 
 
-def _descend(levels: list[Level], codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _descend(spec: DeepTree, levels: list[Level], block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Each row's path below the given levels, and its mean label if that is a node which cannot be split."""
-    path, mean = np.ones(codes.shape[1], dtype=np.int64), np.full(codes.shape[1], np.nan)
-    for paths, splits in levels:
-        rows, node = _find(path, paths)
-        path[rows] = np.where(splits.helps[node], 2 * path[rows] + splits.goes_right(codes, rows, node), path[rows])
-        mean[rows] = np.where(splits.helps, np.nan, splits.child_means[:, 0])[node]
+    path, mean = np.ones(len(block.label), dtype=np.int64), np.full(len(block.label), np.nan)
+    for nodes, splits in levels:
+        rows, node = _find(path, nodes.paths)
+        side = splits.goes_right(spec.codes(nodes, block, rows, node), node)
+        path[rows] = np.where(splits.helps[node], 2 * path[rows] + side, path[rows])
+        mean[rows] = np.where(splits.helps, np.nan, splits.child_means()[:, 0])[node]
     return path, mean
 
 
-def _place_in_open(levels: list[Level], paths: np.ndarray, codes: np.ndarray, label: np.ndarray) -> list[tuple]:
-    rows, node = _find(_descend(levels, codes)[0], paths)
-    return [(codes[:, rows], node, label[rows])]
+def _measure(table: BinnedTable, spec: DeepTree, levels: list[Level], paths: np.ndarray) -> Nodes:
+    """One pass that finds the ranges of the open nodes."""
+
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in unpack(batches):
+            rows, node = _find(_descend(spec, levels, block)[0], paths)
+            _, lows, highs = Nodes.around(paths, node, block.values[:, rows])
+            yield pa.record_batch({"cell": np.arange(lows.size), "low": lows.ravel(), "high": highs.ravel()})
+
+    cells = table.blocks.mapInArrow(ranges, "cell bigint, low double, high double").where("low <= high")
+    cells = cells.groupBy("cell").agg(F.min("low").alias("low"), F.max("high").alias("high")).toArrow().sort_by("cell")
+    return Nodes(paths, *(cells[end].to_numpy().reshape(-1, len(paths)) for end in ("low", "high")))
+
+
+def _place_in_open(spec: DeepTree, levels: list[Level], nodes: Nodes, block: Block) -> tuple:
+    rows, node = _find(_descend(spec, levels, block)[0], nodes.paths)
+    return spec.codes(nodes, block, rows, node), node, block.label[rows]
 
 
 def _grow_top(table: BinnedTable, spec: DeepTree, task_rows: int) -> list[Level]:
     """Split until every node has at most ``task_rows`` training rows or is a leaf."""
     levels, paths = [], np.ones(1, dtype=np.int64)
     while len(paths):
-        splits = table.find_splits(partial(_place_in_open, levels, paths), len(paths), spec.node_seeds(paths))
+        nodes = _measure(table, spec, levels, paths)
+        splits = table.find_splits(partial(_place_in_open, spec, levels, nodes), len(paths), NODE_BINS)
         if not spec.may_split(paths).all():
             splits = splits.undone()
-        levels.append((paths, splits))
+        levels.append((nodes, splits))
         paths = (2 * paths[:, None] + [0, 1])[splits.helps[:, None] & (splits.child_counts > task_rows)]
     return levels
 
 
-def _grow_rest(spec: DeepTree, n_numeric: int, root: int, codes: np.ndarray, label: np.ndarray) -> np.ndarray:
+def _grow_rest(spec: DeepTree, root: int, block: Block) -> np.ndarray:
     """Grow the subtree at ``root`` from the rows whose label is not NaN, and return every row's leaf mean."""
-    mean = np.full(len(label), np.nanmean(label))
-    rows, path = np.arange(len(label)), np.full(len(label), root)
+    mean = np.full(len(block.label), np.nanmean(block.label))
+    rows, path = np.arange(len(mean)), np.full(len(mean), root)
     while len(rows) and spec.may_split(path[0]):
         paths, node = np.unique(path, return_inverse=True)
-        known = ~np.isnan(label[rows])
+        known = ~np.isnan(block.label[rows])
         train, train_node = rows[known], node[known]
-        tallies = [tally_column(code[train], column, train_node, label[train]) for column, code in enumerate(codes)]
-        splits = best_splits(merge_tallies(tallies), len(paths), n_numeric, spec.node_seeds(paths))
-        side = splits.goes_right(codes, rows, node).astype(np.int64)
-        mean[rows] = splits.child_means[node, side]
+        codes = spec.codes(Nodes.around(paths, train_node, block.values[:, train]), block, rows, node)
+        tallies = [tally_column(code[known], line, train_node, block.label[train]) for line, code in enumerate(codes)]
+        splits = best_splits(merge_tallies(tallies), len(paths), len(block.values))
+        side = splits.goes_right(codes, node).astype(np.int64)
+        mean[rows] = splits.child_means()[node, side]
         still_open = splits.helps[node] & (splits.child_counts[node, side] > 1)
         rows, path = rows[still_open], (2 * path + side)[still_open]
     return mean
 
 
+def _deal_nodes(located: DataFrame, key: str, label: str) -> DataFrame:
+    """Add ``_share``, which divides a node's rows among as many tasks as they need.
+
+    Each share of a node that is still to be grown gets a ``_copy`` of its training rows. A large leaf, such as many
+    copies of one row, has its mean already.
+    """
+    is_dealt = F.isnull(label) | ~F.isnan("_mean")
+    # One row per node below the top of the tree, of which there are far fewer than tasks.
+    shares = located.groupBy("_path").agg(F.ceil((F.count_if(is_dealt) + 1) / MAX_TASK_ROWS).alias("_shares"))
+    own, every = F.array(F.pmod(F.xxhash64(key), "_shares")), F.sequence(F.lit(0), F.col("_shares") - 1)
+    copies = F.posexplode(F.when(is_dealt, own).otherwise(every)).alias("_copy", "_share")
+    return located.join(F.broadcast(shares), "_path").select("*", copies)
+
+
 def predict_by_deep_tree(
     table: BinnedTable, rows: DataFrame, spec: DeepTree, task_rows: int | None = None
 ) -> DataFrame:
@@ -110,19 +177,17 @@ def predict_by_deep_tree(
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            path, mean = _descend(levels, binning.codes(batch))
+            path, mean = _descend(spec, levels, binning.block(batch))
             yield batch.append_column("_path", pa.array(path)).append_column("_mean", pa.array(mean))
 
     def finish(node: pa.Table) -> pa.Table:
         mean = node["_mean"].to_numpy()
         if np.isnan(mean[0]):
-            label = binning.labels(node[design.label].to_numpy())
-            mean = _grow_rest(spec, len(design.numeric), node["_path"][0].as_py(), binning.codes(node), label)
-        return node.select(carried_names).append_column("predicted", pa.array(mean * binning.label_unit))
+            mean = _grow_rest(spec, node["_path"][0].as_py(), binning.block(node))
+        predictions = node.select(carried_names).append_column("predicted", pa.array(mean * binning.label_unit))
+        return predictions.filter(node["_copy"].to_numpy() == 0)
 
     tasks = max(cores(rows), 2 * math.ceil(table.n_rows / task_rows))
     located = rows.mapInArrow(locate, rows.selectExpr("*", "0L AS _path", "0D AS _mean").schema)
-    # A large leaf, such as many copies of one row, has its mean already and is dealt out like any hot key.
-    salted = located.withColumn("_salt", F.expr(f"if(isnan(_mean), 0, pmod(xxhash64({design.key}), {tasks}))"))
-    by_node = salted.repartition(tasks, "_path", "_salt").groupBy("_path", "_salt")
-    return by_node.applyInArrow(finish, carried.selectExpr("*", "0D AS predicted").schema)
+    dealt = _deal_nodes(located, design.key, design.label).repartition(tasks, "_path", "_share")
+    return dealt.groupBy("_path", "_share").applyInArrow(finish, carried.selectExpr("*", "0D AS predicted").schema)

@@ -1,31 +1,43 @@
 """Least squares, ridge, lasso and elastic net, solved exactly from sums that Spark computes.
 
-An iterative solver needs a pass over the data per step, and converges slowly on unscaled features beside
-thousands of flags. Here the rows are reduced once, to their ``Moments``. A row has just one wide flag, so given
-the few dense weights, each wide weight follows from its level's sums alone and never leaves the cluster.
+The rows are reduced once, to their ``Moments``. A row has just one wide flag, so given the shared weights, each wide
+weight follows from its level's sums alone and never leaves the cluster. The shared weights, one per numeric column
+and narrow value, are found in passes over those sums. A fit that does not converge raises ``NotConverged``.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.models.design import Design
-from signalmill.models.moments import Moments
+from signalmill.models.moments import CONSTANT, LABEL, LevelSums, Moments, add_up, shrink
 from signalmill.operators.encoding import join_levels
 from signalmill.session import side_by_side
 from signalmill.sources.tables import key_table
+from signalmill.workspace import materialize
 
 WEIGHT_SCHEMA = "source_column string, level string, weight double"
 
 # Directions with less than this share of a column's variance are left undetermined.
 RANK_TOLERANCE = 1e-11
-CONVERGED = 1e-12
+CONVERGED = 1e-11
 MAX_SWEEPS = 100_000
+MAX_PASSES = 2_000
+# These two only save passes: the columns whose joint effect is solved for at once, and the share of all rows from
+# which a wide level is worth gathering for an L1 fit.
+LEADING_COLUMNS = 256
+FREQUENT_SHARE = 0.001
+
+
+class NotConverged(ArithmeticError):
+    """A fit ran out of steps before its weights had settled."""
 
 
 @dataclass(frozen=True)
@@ -84,67 +96,101 @@ class LinearModel:
         return cls(slopes.pop(None), dict(sorted(slopes.items())), table.where("level IS NOT NULL"))
 
 
-def _solve_smooth(gram: np.ndarray, absorbed: np.ndarray, l2: float) -> np.ndarray:
-    """The dense weights without an L1 penalty, from the normal equations with the wide weights eliminated."""
-    reduced = gram - absorbed + l2 * np.diag(np.arange(len(gram)) > 0)
-    size = np.sqrt(gram.diagonal()[:-1] + l2)
-    size[size == 0] = 1
-    values, vectors = np.linalg.eigh(reduced[:-1, :-1] / np.outer(size, size))
-    kept = values > RANK_TOLERANCE
-    return vectors[:, kept] @ (vectors[:, kept].T @ (reduced[:-1, -1] / size) / values[kept]) / size
-
-
-def _solve_sparse(gram: np.ndarray, sums: np.ndarray, l1: float, l2: float) -> np.ndarray:
-    """The dense weights under an L1 penalty, by coordinate descent. ``sums`` has a row per contending level."""
+def _preconditioner(moments: Moments, l2: float) -> tuple[Callable[[np.ndarray], np.ndarray], np.ndarray]:
+    """An approximate inverse of the normal equations with the wide weights eliminated, and their right-hand side.
 
-    def shrink(pull: np.ndarray) -> np.ndarray:
-        return np.sign(pull) * np.maximum(np.abs(pull) - l1, 0)
-
-    # With -1 for the label, a row of sums times the weights is minus its summed residual.
-    weights, wide = np.append(np.zeros(len(gram) - 1), -1), np.zeros(len(sums))
+    It is exact among the leading columns and takes each of the others by itself.
+    """
+    width, lead = moments.width, min(moments.width, max(LEADING_COLUMNS, len(moments.dense)))
+
+    def absorbed(batch: pa.RecordBatch) -> np.ndarray:
+        sums = LevelSums.of(batch["sums"])
+        scaled, leading = sums.amounts / np.sqrt(sums.counts + l2)[sums.rows], sums.columns < lead
+        matrix = np.bincount((sums.rows * lead + sums.columns)[leading], scaled[leading], len(batch) * lead)
+        matrix = matrix.reshape(-1, lead)
+        with_label = np.bincount(sums.columns, scaled * matrix[sums.rows, LABEL], width)
+        return np.concatenate([with_label, np.bincount(sums.columns, scaled**2, width), (matrix.T @ matrix).ravel()])
+
+    parts = add_up(moments.levels.select("sums"), absorbed, 2 * width + lead**2)
+    with_label, with_itself, among_leading = np.split(parts, [width, 2 * width])
+    penalties = l2 * (np.arange(width) > CONSTANT)
+    squares = moments.squares() + penalties
+    block = np.array([moments.products(np.eye(1, width, column)[0])[:lead] for column in range(lead)])
+    block = (block + np.diag(penalties[:lead]) - among_leading.reshape(lead, lead))[CONSTANT:, CONSTANT:]
+    size = np.sqrt(np.where(squares > 0, squares, 1))[CONSTANT:lead]
+    values, vectors = np.linalg.eigh(block / np.outer(size, size))
+    root = vectors[:, values > RANK_TOLERANCE] / np.sqrt(values[values > RANK_TOLERANCE]) / size[:, None]
+    curvature = np.where(squares - with_itself > RANK_TOLERANCE * squares, squares - with_itself, np.inf)
+
+    def invert(pull: np.ndarray) -> np.ndarray:
+        return np.concatenate([[0.0], root @ (root.T @ pull[CONSTANT:lead]), pull[lead:] / curvature[lead:]])
+
+    return invert, moments.products(np.eye(1, width, LABEL)[0]) - with_label
+
+
+def _solve_smooth(moments: Moments, l2: float) -> np.ndarray:
+    """The shared weights without an L1 penalty, by conjugate gradients. Few narrow values need a single step."""
+    invert, pull = _preconditioner(moments, l2)
+    weights, penalties = -np.eye(1, moments.width, LABEL)[0], l2 * (np.arange(moments.width) > CONSTANT)
+    direction = invert(pull)
+    for _ in range(MAX_PASSES):
+        remaining = pull @ invert(pull)
+        if remaining <= CONVERGED**2 * moments.dense[LABEL, LABEL]:
+            if not l2:
+                # The intercept is free here. Residuals that sum to zero give unseen levels the average effect.
+                weights[CONSTANT] -= moments.products(weights)[CONSTANT] / moments.n_rows
+            return weights
+        bent = moments.products(direction) + penalties * direction + moments.explained(direction, 0.0, l2)
+        step = remaining / (direction @ bent)
+        weights, pull = weights + step * direction, pull - step * bent
+        direction = invert(pull) + pull @ invert(pull) / remaining * direction
+    raise NotConverged(f"conjugate gradients did not converge in {MAX_PASSES} passes")
+
+
+def _descend(moments: Moments, start: np.ndarray, frequent: LevelSums, rare: np.ndarray, l1: float, l2: float):
+    """Coordinate descent on the shared weights and the frequent levels, with what the rare ones explain held fixed."""
+    weights, squares = start.copy(), moments.squares()
+    # The flags of one column never share a row, so they move together.
+    moved = [*np.flatnonzero(moments.dense.diagonal()[CONSTANT + 1 :]) + CONSTANT + 1, *moments.group_columns.T]
     for _ in range(MAX_SWEEPS):
-        before, wide = weights.copy(), shrink(-sums @ weights) / (sums[:, 0] + l2)
-        explained = wide @ sums
-        for column in np.flatnonzero(gram.diagonal()[:-1]):
-            pull = gram[column, column] * weights[column] - gram[column] @ weights - explained[column]
-            weights[column] = shrink(pull) / (gram[column, column] + l2) if column else pull / gram[0, 0]
-        if np.max((weights - before) ** 2 * gram.diagonal()) <= CONVERGED**2 * gram[-1, -1]:
-            break
-    return weights[:-1]
-
-
-def _dense_weights(moments: Moments, l1: float, l2: float) -> np.ndarray:
-    if l1:
-        # A level's summed residual is at most sqrt(count * the label's squares). Below l1, its weight stays zero.
-        label_squares = float(moments.gram[-1, -1])
-        contending = moments.level_sums(min_count=l1 * l1 / label_squares if label_squares else np.inf)
-        return _solve_sparse(moments.gram, contending, l1, l2)
-    weights = _solve_smooth(moments.gram, moments.absorbed(l2), l2)
-    if not l2:
-        # The intercept is free here. Residuals that sum to zero give unseen levels the average effect.
-        weights[0] -= moments.gram[0] @ np.append(weights, -1) / moments.n_rows
-    return weights
-
-
-def _wide_weights(moments: Moments, dense_weights: np.ndarray, l1: float, l2: float) -> DataFrame:
-    """Each wide level's weight: its summed residual, shrunk by the penalties."""
-    terms = (f"sums[{index}] * {-weight}D" for index, weight in enumerate([*dense_weights, -1.0]))
-    return moments.levels.withColumn("pull", F.expr(" + ".join(terms))).selectExpr(
-        f"'{moments.design.wide}' AS source_column",
-        "string(level) AS level",
-        f"signum(pull) * greatest(abs(pull) - {l1}D, 0) / (sums[0] + {l2}D) AS weight",
-    )
+        before, explained = weights.copy(), rare + frequent.explained(weights, l1, l2)
+        weights[CONSTANT] -= (moments.products(weights) + explained)[CONSTANT] / moments.n_rows
+        for columns in moved:
+            pull = (squares * weights - moments.products(weights) - explained)[columns]
+            weights[columns] = shrink(pull, l1) / (squares[columns] + l2)
+        if np.max((weights - before) ** 2 * squares) <= (CONVERGED / 10) ** 2 * squares[LABEL]:
+            return weights
+    raise NotConverged(f"coordinate descent did not converge in {MAX_SWEEPS} sweeps")
+
+
+def _solve_sparse(moments: Moments, l1: float, l2: float) -> np.ndarray:
+    """The shared weights under an L1 penalty, by block descent. One pass is enough if it zeroes all rare levels."""
+    many = FREQUENT_SHARE * moments.n_rows
+    frequent = LevelSums.of(moments.levels.where(F.col("count") >= many).toArrow()["sums"].combine_chunks())
+    weights, rare, squares = -np.eye(1, moments.width, LABEL)[0], np.zeros(moments.width), moments.squares()
+    for _ in range(MAX_PASSES):
+        weights = _descend(moments, weights, frequent, rare, l1, l2)
+        before, rare = rare, moments.explained(weights, l1, l2, below_count=many)
+        if np.all((rare - before) ** 2 <= CONVERGED**2 * squares * squares[LABEL]):
+            return weights
+    raise NotConverged(f"block descent did not converge in {MAX_PASSES} passes")
 
 
 def _fit(moments: Moments, penalty: Penalty) -> LinearModel:
     design, means = moments.design, moments.means
     l1, l2 = (strength * (moments.n_rows if penalty.per_row else 1) for strength in (penalty.l1, penalty.l2))
-    weights = _dense_weights(moments, l1, l2)
-    constant, *others = weights.tolist()
+    weights = _solve_sparse(moments, l1, l2) if l1 else _solve_smooth(moments, l2)
+    constant, *others = weights[CONSTANT:].tolist()
     slopes = dict(zip(design.numeric, others))
     intercept = means[design.label] + constant - sum(slope * means[name] for name, slope in slopes.items())
-    narrow = [(column, str(level), weight) for (column, level), weight in zip(moments.flags, others[len(slopes) :])]
-    wide = _wide_weights(moments, weights, l1, l2)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wide = LevelSums.of(batch["sums"]).weights(weights, l1, l2)
+            yield pa.record_batch({"source_column": [design.wide] * len(wide), "level": batch["level"], "weight": wide})
+
+    narrow = [(*flag, weight) for flag, weight in zip(moments.flags, others[len(slopes) :])]
+    wide = materialize(moments.levels.mapInArrow(weigh, WEIGHT_SCHEMA))
     return LinearModel(intercept, slopes, wide.unionByName(key_table(wide.sparkSession, narrow, WEIGHT_SCHEMA)))
 
 

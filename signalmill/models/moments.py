@@ -1,97 +1,151 @@
-"""The sums that a linear model needs of its training rows."""
+"""The sums that a linear model needs of its training rows.
+
+The *shared* columns are the label, a constant, the numeric columns and the narrow flags, in this order. With -1 as
+the label's weight, a row times the shared weights is minus its residual. Sums over flags are kept sparse, so nothing
+here grows faster than the number of values that occur together.
+"""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.models.design import Design
+from signalmill.operators.encoding import encode_flags
 from signalmill.session import side_by_side
+from signalmill.sources.tables import key_table
 from signalmill.workspace import materialize
 
-# Bounds on what is gathered in one place: the side of the Gram matrix, and the levels that an L1 fit looks at.
-# However many rows there are, no more than (label variance / l1 squared) levels can be of the second kind.
-MAX_NARROW_LEVELS = 2_000
-MAX_CONTENDING_LEVELS = 200_000
+LABEL, CONSTANT = 0, 1
 
 
-def _gather(rows: DataFrame, limit: int, what: str) -> pa.Table:
-    table = rows.limit(limit + 1).toArrow()
-    if len(table) > limit:
-        raise ValueError(f"more than {limit} {what}")
-    return table
+def add_up(rows: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray], length: int) -> np.ndarray:
+    """The sum of the vectors that ``summarize`` makes of all batches. Tasks sum their own, and Spark their sums."""
 
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(summarize, batches), np.zeros(length))
+        yield pa.record_batch({"cell": np.flatnonzero(total), "amount": total[total != 0]})
 
-def _as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(-1, width)
+    cells = rows.mapInArrow(partial_sum, "cell bigint, amount double")
+    cells = cells.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
+    return np.bincount(cells["cell"], cells["amount"], length).astype(float)
 
 
-def _outer_sum(rows: DataFrame, vector: Column, weight: Column, width: int) -> np.ndarray:
-    """The weighted sum of every row's ``vector`` times itself. Tasks sum their rows, and Spark their sums."""
+class LevelSums(NamedTuple):
+    """Some wide levels as a sparse matrix of their sums over the shared columns, and their numbers of rows."""
 
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
-        for batch in batches:
-            matrix = _as_matrix(batch["vector"], width)
-            total += (matrix.T * batch["weight"].to_numpy()) @ matrix
-        yield pa.record_batch({"cell": np.arange(total.size), "amount": total.ravel()})
-
-    cells = (
-        rows.select(vector.alias("vector"), weight.alias("weight"))
-        .mapInArrow(partial_sum, "cell bigint, amount double")
-        .groupBy("cell")
-        .agg(F.sum("amount").alias("amount"))
-        .toArrow()
-    )
-    return np.bincount(cells["cell"], cells["amount"], width * width).reshape(width, width)
+    rows: np.ndarray
+    columns: np.ndarray
+    amounts: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, sums: pa.ListArray) -> Self:
+        columns, amounts = (field.to_numpy() for field in sums.flatten().flatten())
+        return cls(sums.value_parent_indices().to_numpy(), columns, amounts, amounts[columns == CONSTANT])
+
+    def weights(self, shared: np.ndarray, l1: float, l2: float) -> np.ndarray:
+        """Each level's best weight beside the shared weights: its summed residual, shrunk by the penalties."""
+        pull = -np.bincount(self.rows, self.amounts * shared[self.columns], len(self.counts))
+        return shrink(pull, l1) / (self.counts + l2)
+
+    def explained(self, shared: np.ndarray, l1: float, l2: float) -> np.ndarray:
+        """The product of every shared column with what those weights add to the predictions."""
+        return np.bincount(self.columns, self.amounts * self.weights(shared, l1, l2)[self.rows], len(shared))
+
+
+def shrink(pull: np.ndarray, l1: float) -> np.ndarray:
+    return np.sign(pull) * np.maximum(np.abs(pull) - l1, 0)
 
 
 @dataclass(frozen=True)
 class Moments:
-    """Sums over the *dense* columns: a constant, the numeric columns, the narrow ``flags`` and the label.
+    """Sums in which the label and the numeric columns are taken less their ``means``.
 
-    The numeric columns and the label are taken less their ``means``. ``gram`` holds the sums of their products,
-    and the table ``levels`` their plain ``sums`` for every ``level`` of the wide column.
+    ``dense`` holds the products of the columns before the ``flags``. Each combination of narrow values has a row of
+    ``group_sums`` over those columns and of ``group_columns``, the places of its flags. The table ``levels`` has the
+    ``count`` and the sparse ``sums`` of every ``level`` of the wide column.
     """
 
     design: Design
     n_rows: int
     means: dict[str, float]
-    flags: list[tuple[str, object]]
-    gram: np.ndarray
+    flags: list[tuple[str, str]]
+    dense: np.ndarray
+    group_sums: np.ndarray
+    group_columns: np.ndarray
     levels: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, design: Design) -> Self | None:
         """None if there are no training rows."""
-        train, measured = design.training_rows(rows), [*design.numeric, design.label]
-        sums = (F.sum(name).alias(name) for name in measured)
-        by_narrow = train.groupBy(*design.narrow).agg(F.count("*").alias("_n"), *sums)
-        summary = _gather(by_narrow, MAX_NARROW_LEVELS, f"combinations of {design.narrow}").to_pydict()
-        if not (n_rows := sum(summary["_n"])):
+        train, measured = design.training_rows(rows), [design.label, *design.numeric]
+        train = train.withColumns({name: F.col(name).cast("string") for name in design.categorical})
+        n_rows, *averages = train.agg(F.count("*"), *map(F.avg, measured)).first()
+        if not n_rows:
             return None
-        means = {name: math.fsum(summary[name]) / n_rows for name in measured}
-        flags = [(column, level) for column in design.narrow for level in sorted(set(summary[column]))]
+        means = dict(zip(measured, averages))
+        label, *numeric = (F.col(name) - mean for name, mean in means.items())
+        dense = [label, F.lit(1.0), *numeric]
+        names = [f"_sum_{index}" for index in range(len(dense))]
+
+        def products(batch: pa.RecordBatch) -> np.ndarray:
+            matrix = np.array([column.to_numpy() for column in batch.columns])
+            return (matrix @ matrix.T).ravel()
 
-        *numeric, label = (F.col(name) - means[name] for name in measured)
-        dense = [F.lit(1.0), *numeric, *((F.col(column) == level).cast("double") for column, level in flags), label]
-        by_level = train.groupBy(F.col(design.wide).alias("level")).agg(F.array(*map(F.sum, dense)).alias("sums"))
         with side_by_side(rows.sparkSession) as submit:
-            levels = submit(materialize, by_level)
-            gram = _outer_sum(train, F.array(*dense), F.lit(1.0), len(dense))
-        return cls(design, n_rows, means, flags, gram, levels.result())
-
-    def absorbed(self, l2: float) -> np.ndarray:
-        """The part of ``gram`` that wide flags explain when their weights have the ridge penalty ``l2``."""
-        return _outer_sum(self.levels, F.col("sums"), 1 / (F.col("sums")[0] + l2), len(self.gram))
-
-    def level_sums(self, min_count: float) -> np.ndarray:
-        """The sums of the wide levels that have at least ``min_count`` rows."""
-        frequent = self.levels.where(F.col("sums")[0] >= min_count).select("sums")
-        gathered = _gather(frequent, MAX_CONTENDING_LEVELS, f"values of {self.design.wide} for so weak an L1 penalty")
-        return _as_matrix(gathered["sums"].combine_chunks(), len(self.gram))
+            gram = submit(add_up, train.select(*dense).toDF(*names), products, len(dense) ** 2)
+            cells = train.groupBy(*design.categorical).agg(*map(F.sum, dense)).toDF(*design.categorical, *names)
+            cells = materialize(cells)
+            groups = cells.groupBy(*design.narrow).agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+        group_sums = np.column_stack([groups[name].to_numpy() for name in names])
+        flags, places = _number_flags(groups.select(design.narrow), group_sums[:, CONSTANT])
+
+        numbered = [(*flag, len(dense) + place) for place, flag in enumerate(flags)]
+        vocabulary = key_table(rows.sparkSession, numbered, "source_column string, level string, feature_index int")
+        entries = [f"array({', '.join(f'struct({index}, sum({name}))' for index, name in enumerate(names))})"]
+        entries += [f"sort_array(collect_list(struct({name}, {names[CONSTANT]})))" for name in design.narrow]
+        sums = F.concat(*(F.expr(entry).cast("array<struct<place int, amount double>>") for entry in entries))
+        levels = encode_flags(cells, design.narrow, vocabulary).groupBy(F.col(design.wide).alias("level"))
+        levels = materialize(levels.agg(F.sum(names[CONSTANT]).alias("count"), sums.alias("sums")))
+        gram = gram.result().reshape(len(dense), -1)
+        return cls(design, n_rows, means, flags, gram, group_sums, len(dense) + places, levels)
+
+    @property
+    def width(self) -> int:
+        return len(self.dense) + len(self.flags)
+
+    def _by_flag(self, per_group: np.ndarray) -> np.ndarray:
+        spread = np.repeat(per_group, self.group_columns.shape[1])
+        return np.bincount(self.group_columns.ravel(), spread, self.width)[len(self.dense) :]
+
+    def squares(self) -> np.ndarray:
+        """The product of every shared column with itself."""
+        return np.concatenate([self.dense.diagonal(), self._by_flag(self.group_sums[:, CONSTANT])])
+
+    def products(self, shared: np.ndarray) -> np.ndarray:
+        """The product of every shared column with the sum of these columns under the weights ``shared``."""
+        slopes, effects = shared[: len(self.dense)], shared[self.group_columns].sum(axis=1)
+        of_flags = self._by_flag(self.group_sums @ slopes + self.group_sums[:, CONSTANT] * effects)
+        return np.concatenate([self.dense @ slopes + effects @ self.group_sums, of_flags])
+
+    def explained(self, shared: np.ndarray, l1: float, l2: float, below_count: float = math.inf) -> np.ndarray:
+        """One pass that adds up ``LevelSums.explained`` over the wide levels of fewer than ``below_count`` rows."""
+        levels = self.levels.where(F.col("count") < below_count).select("sums")
+        return add_up(levels, lambda batch: LevelSums.of(batch["sums"]).explained(shared, l1, l2), self.width)
+
+
+def _number_flags(groups: pa.Table, counts: np.ndarray) -> tuple[list[tuple[str, str]], np.ndarray]:
+    """The ``(column, value)`` flags, the most frequent first, and for each group the places of its own."""
+    flags, places = [], np.zeros((len(counts), groups.num_columns), int)
+    for index, name in enumerate(groups.column_names):
+        values, place = np.unique(groups[name].to_numpy(), return_inverse=True)
+        places[:, index] = len(flags) + place
+        flags += [(name, value) for value in values]
+    order = np.argsort(-np.bincount(places.ravel(), np.repeat(counts, groups.num_columns)), kind="stable")
+    return [flags[place] for place in order], np.argsort(order)[places]

@@ -16,6 +16,16 @@ CODE_MASK = 2**COLUMN_SHIFT - 1
 COLUMN_MASK = 2 ** (NODE_SHIFT - COLUMN_SHIFT) - 1
 
 
+class Objective(NamedTuple):
+    """An L2 penalty on leaf values, and the gain that a split must exceed."""
+
+    penalty: float = 0.0
+    min_gain: float = 0.0
+
+
+SQUARED_ERROR = Objective()
+
+
 class Splits(NamedTuple):
     """Per node, the rows that go left (``low <= code <= high`` in ``column``) and what each side then holds."""
 
@@ -36,15 +46,16 @@ class Splits(NamedTuple):
     def child_counts(self) -> np.ndarray:
         return np.column_stack([self.left_count, self.right_count])
 
-    @property
-    def child_means(self) -> np.ndarray:
-        return np.column_stack([self.left_total, self.right_total]) / np.maximum(self.child_counts, 1)
+    def child_means(self, penalty: float = 0.0) -> np.ndarray:
+        """The children's mean labels, as if each had ``penalty`` more rows with a label of 0."""
+        return np.column_stack([self.left_total, self.right_total]) / np.maximum(self.child_counts + penalty, 1)
 
-    @property
-    def gain(self) -> np.ndarray:
-        """The drop in squared error, times the node's number of rows."""
-        gap = self.left_total / np.maximum(self.left_count, 1) - self.right_total / np.maximum(self.right_count, 1)
-        return gap * gap * self.left_count * self.right_count
+    def gain(self, penalty: float = 0.0) -> np.ndarray:
+        """The children's summed ``total ** 2 / (count + penalty)`` less the node's, in a form that cannot cancel."""
+        left, right = self.left_count + penalty, self.right_count + penalty
+        gap = self.left_total / np.maximum(left, 1) - self.right_total / np.maximum(right, 1)
+        extra_leaf = penalty * np.square(self.left_total + self.right_total, dtype=float) / (left + right - penalty)
+        return self.helps * (gap * gap * (left * right) - extra_leaf) / (left + right)
 
     def take(self, nodes: np.ndarray) -> "Splits":
         return Splits(*(field[nodes] for field in self))
@@ -53,8 +64,8 @@ class Splits(NamedTuple):
         """The same nodes, with all rows going left."""
         return unsplit(self.left_count + self.right_count, self.left_total + self.right_total)
 
-    def goes_right(self, codes: np.ndarray, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
-        code = codes[self.column[node], rows]
+    def goes_right(self, codes: np.ndarray, node: np.ndarray) -> np.ndarray:
+        code = codes[self.column[node], np.arange(len(node))]
         return (code < self.low[node]) | (code > self.high[node])
 
 
@@ -67,10 +78,6 @@ def _run_starts(sorted_keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(sorted_keys, prepend=-1))
 
 
-def _places_in_runs(sorted_keys: np.ndarray) -> np.ndarray:
-    return np.arange(len(sorted_keys)) - np.searchsorted(sorted_keys, sorted_keys)
-
-
 def tally_column(code: np.ndarray, column: int, node: np.ndarray, label: np.ndarray) -> np.ndarray:
     lowest = int(code.min())
     width = int(code.max()) - lowest + 1
@@ -84,13 +91,13 @@ def tally_column(code: np.ndarray, column: int, node: np.ndarray, label: np.ndar
     return np.stack([key, count[filled], total[filled].astype(np.int64)])
 
 
-def drop_outdone_flags(tally: np.ndarray, n_best: int) -> np.ndarray:
-    """Of a node's equally frequent flags, only those with the least or the greatest totals can be among its best."""
+def drop_outdone_flags(tally: np.ndarray) -> np.ndarray:
+    """Of a node's equally frequent flags, only those with the least or the greatest total can be its best."""
     key, count, total = tally
     rivals, kept = key >> NODE_SHIFT << NODE_SHIFT | count, np.zeros(len(key), dtype=bool)
     for direction in (1, -1):
         order = np.lexsort((direction * total, rivals))
-        kept[order[_places_in_runs(rivals[order]) < n_best]] = True
+        kept[order[_run_starts(rivals[order])]] = True
     return tally[:, kept]
 
 
@@ -102,55 +109,33 @@ def merge_tallies(tallies: list[np.ndarray]) -> np.ndarray:
     return np.vstack([stacked[0, first], np.add.reduceat(stacked[1:], first, axis=1)])
 
 
-def _scramble(number: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finalizer (Steele, Lea and Flood, 2014)."""
-    number = (number ^ number >> 30) * 0xBF58476D1CE4E5B9
-    number = (number ^ number >> 27) * 0x94D049BB133111EB
-    return number ^ number >> 31
-
-
-def _candidates(tally: np.ndarray, whole: Splits, n_numeric: int, node_seeds: np.ndarray | None) -> tuple:
-    """The split that each cell of a merged tally stands for, and its gain; zero if the cell is no candidate."""
+def _candidates(tally: np.ndarray, whole: Splits, n_numeric: int) -> Splits:
+    """The split that each cell of a merged tally stands for. A threshold lies midway to the next bin in use."""
     key, count, total = tally
     node, column, code = key >> NODE_SHIFT, key >> COLUMN_SHIFT & COLUMN_MASK, key & CODE_MASK
     starts = _run_starts(key >> COLUMN_SHIFT)
-    lengths = np.diff(starts, append=len(key))
-    first, last, numeric = np.repeat(starts, lengths), np.repeat(starts + lengths - 1, lengths), column < n_numeric
+    first, numeric = np.repeat(starts, np.diff(starts, append=len(key))), column < n_numeric
 
     def sides(amount: np.ndarray, node_amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         running = np.cumsum(amount)
         left = np.where(numeric, running - (running - amount)[first], amount)
         return left, node_amount[node] - left
 
-    next_code = np.roll(code, -1)
-    threshold = (code + next_code - 1) // 2
-    if node_seeds is not None:
-        draw = _scramble(_scramble(node_seeds.astype(np.uint64))[node] + column.astype(np.uint64)) >> 1
-        threshold = code[first] + draw.astype(np.int64) % np.maximum(code[last] - code[first], 1)
-    low, high = np.where(numeric, 0, code), np.where(numeric, threshold, code)
-    splits = Splits(column, low, high, *sides(count, whole.left_count), *sides(total, whole.left_total))
-    gain = splits.gain * (~numeric | ((code <= threshold) & (threshold < next_code)))
-    # A numeric column competes with its best threshold only.
-    return splits, gain * (~numeric | (gain == np.repeat(np.maximum.reduceat(gain, starts), lengths)))
-
-
-def best_splits(
-    tally: np.ndarray, n_nodes: int, n_numeric: int, node_seeds: np.ndarray | None = None, n_best: int = 1
-) -> Splits:
-    """Node by node, the ``n_best`` splits that most reduce the squared error. The lowest key wins a tie.
-
-    ``tally`` is merged. With ``node_seeds``, a numeric column offers one random threshold per node instead of all.
-    """
+    low, high = np.where(numeric, 0, code), np.where(numeric, (code + np.roll(code, -1) - 1) // 2, code)
+    return Splits(column, low, high, *sides(count, whole.left_count), *sides(total, whole.left_total))
+
+
+def best_splits(tally: np.ndarray, n_nodes: int, n_numeric: int, objective: Objective = SQUARED_ERROR) -> Splits:
+    """Node by node, the split with the highest gain in a merged tally. The lowest key wins a tie."""
     node, counted = tally[0] >> NODE_SHIFT, tally[0] >> COLUMN_SHIFT & COLUMN_MASK == 0
     node_sums = np.zeros((n_nodes, 2), dtype=np.int64)
     np.add.at(node_sums, node[counted], tally[1:, counted].T)
-    whole = unsplit(*node_sums.T)
-    candidates, gain = _candidates(tally, whole, n_numeric, node_seeds)
-    helpful = np.flatnonzero(gain)
-    ranked = helpful[np.lexsort((-gain[helpful], node[helpful]))]
-    rank = _places_in_runs(node[ranked])
-    best, rank = ranked[rank < n_best], rank[rank < n_best]
-    chosen = whole.take(np.repeat(np.arange(n_nodes), n_best))
+    chosen = unsplit(*node_sums.T)
+    candidates = _candidates(tally, chosen, n_numeric)
+    gain, highest = candidates.gain(objective.penalty), np.zeros(n_nodes)
+    np.maximum.at(highest, node, gain)
+    best = np.flatnonzero((gain > objective.min_gain) & (gain == highest[node]))
+    best = best[_run_starts(node[best])]
     for field, winners in zip(chosen, candidates.take(best)):
-        field[node[best] * n_best + rank] = winners
+        field[node[best]] = winners
     return chosen

@@ -1,16 +1,20 @@
 """Predicting a track's popularity from its sound, genre and artist, with nine regressors."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from signalmill.functions.hashing import draw
 from signalmill.models.binned_table import BinnedTable
-from signalmill.models.boosting import Boosting, fit_boosting
+from signalmill.models.boosting import Boosting, fit_boosting, predict_from_nodes
 from signalmill.models.deep_tree import DeepTree, predict_by_deep_tree
 from signalmill.models.design import Design
 from signalmill.models.linear import LEAST_SQUARES, LinearModel, Penalty, elastic_net, fit_linear, lasso, ridge
 from signalmill.models.neighbours import nearest_neighbours, predict_by_neighbours
+from signalmill.operators.encoding import encode_flags
 from signalmill.operators.metrics import error_metrics
 from signalmill.operators.partitioning import spread
 from signalmill.operators.ranking import first_rows
@@ -21,12 +25,14 @@ from signalmill.plans.tracks import (
     SOUND_COLUMNS,
     described_tracks,
     encoded_tracks,
+    track_vocabulary,
     usable_tracks,
     with_split,
 )
 from signalmill.session import side_by_side
+from signalmill.sources.csv_files import read_by_header
 from signalmill.sources.outputs import Outputs
-from signalmill.sources.tables import read_table
+from signalmill.sources.tables import key_table, read_table
 from signalmill.workspace import materialize
 
 # Models learn from ``known_popularity``, which test tracks lack, so a test label cannot reach a prediction.
@@ -47,10 +53,23 @@ TREE_MODELS = {
 }
 NEIGHBOURS = 5
 
+STORED_BOOSTING = replace(TREE_MODELS["deep_boosting"], leaf_penalty=1.0, min_gain=1e-6)
+TREE_STORE = "boosted_trees"
+TREE_STORE_SCHEMA = """tree_no int, node_no int, threshold double, n_rows bigint, gain double, leaf_value double,
+    source_column string, level string"""
+RIDGE_PENALTIES = (0.1, 1.0, 10.0, 100.0, 1000.0)
+CATALOGUE_TYPES = {"track_id": "bigint"} | dict.fromkeys(CATEGORIES, "string")
+CATALOGUE_TYPES |= dict.fromkeys((LABEL, *SOUND_COLUMNS), "double")
+
+
+def _with_known_labels(tracks: DataFrame) -> DataFrame:
+    """Add ``split``, which is train, test or unrated, and the label that models may see."""
+    split = with_split(tracks).withColumn("split", F.expr(f"if({LABEL} IS NULL, 'unrated', split)"))
+    return split.withColumn(DESIGN.label, F.expr(f"if(split = 'train', {LABEL}, NULL)"))
+
 
 def _split_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    tracks = with_split(usable_tracks(read_table(spark, data_dir, "tracks")))
-    return tracks.withColumn(DESIGN.label, F.expr(f"if(split = 'train', {LABEL}, NULL)"))
+    return _with_known_labels(usable_tracks(read_table(spark, data_dir, "tracks")))
 
 
 def _no_predictions(tracks: DataFrame) -> DataFrame:
@@ -152,10 +171,10 @@ def unrated_track_scoring(spark: SparkSession, data_dir: str, out_dir: str | Non
     return scored.selectExpr("track_id", "artist_name_weight IS NOT NULL AS known_artist", "predicted")
 
 
-def popularity_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit all nine regressors on one encoding and one split, and rank them by R squared on the test tracks."""
-    encoded = materialize(encoded_tracks(_split_tracks(spark, data_dir)))
-    with side_by_side(spark) as submit:
+def _compare_models(tracks: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Fit all nine regressors on one encoding and one split. Returns their predictions and the leaderboard."""
+    encoded = materialize(encoded_tracks(tracks))
+    with side_by_side(tracks.sparkSession) as submit:
         linear = submit(_by_linear, encoded, *LINEAR_MODELS.values())
         fitting = {"knn": submit(_by_neighbours, encoded)}
         table = BinnedTable.build(encoded, DESIGN)
@@ -167,6 +186,91 @@ def popularity_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     scores = error_metrics(reduce(DataFrame.union, tested), ["model"], LABEL, "predicted")
     unexplained = scores.withColumn("unexplained", F.expr("coalesce(-r_squared, double('inf'))"))
-    return first_rows(unexplained, ["unexplained", "model"], len(predictions), "place").selectExpr(
+    return predictions, first_rows(unexplained, ["unexplained", "model"], len(predictions), "place").selectExpr(
         "model", f"{table.n_rows if table else 0}L AS n_train", "n AS n_test", "r_squared", "rmse", "mae", "place"
     )
+
+
+def popularity_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit all nine regressors on one encoding and one split, and rank them by R squared on the test tracks."""
+    return _compare_models(_split_tracks(spark, data_dir))[1]
+
+
+def score_catalogue_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Rank the nine regressors on a CSV of tracks, and let the best predict the test and the unrated tracks.
+
+    Columns are found by their header. Writes as CSV ``unreadable_records``, ``leaderboard`` and ``predictions``.
+    """
+    outputs = Outputs(spark, out_dir)
+    tracks, unreadable = read_by_header(spark, csv_path, CATALOGUE_TYPES, required=["track_id"])
+    outputs.write_csv("unreadable_records", unreadable)
+    predictions, leaderboard = _compare_models(_with_known_labels(described_tracks(tracks)))
+    best = outputs.through_csv("leaderboard", leaderboard).where("place = 1").first()
+    model, r_squared = (best.model, best.r_squared) if best else (None, None)
+    chosen = predictions[model] if best else predictions["linear"].limit(0)
+    winner = F.lit(model).cast("string").alias("model"), F.lit(r_squared).cast("double").alias("r_squared")
+    scored = chosen.where("split != 'train'").select("track_id", "split", LABEL, *winner, "predicted")
+    return outputs.through_csv("predictions", scored)
+
+
+def boosted_tree_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: Boosting = STORED_BOOSTING
+) -> DataFrame:
+    """Fit deep boosted trees with an L2 leaf penalty, store them as ``boosted_trees``, and return their nodes.
+
+    The store also holds the starting mean, as tree 0.
+    """
+    tracks = _split_tracks(spark, data_dir)
+    vocabulary = track_vocabulary(tracks)
+    table = BinnedTable.build(materialize(encode_flags(tracks, CATEGORIES, vocabulary)), DESIGN)
+    nodes = fit_boosting(table, spec).as_table(vocabulary) if table else key_table(spark, [], TREE_STORE_SCHEMA)
+    return Outputs(spark, out_dir).through_table(TREE_STORE, nodes).where("tree_no > 0").selectExpr(
+        "tree_no",
+        "node_no",
+        "source_column || coalesce('_' || level, '') AS feature_name",
+        "threshold",
+        "n_rows AS n_tracks",
+        "gain",
+        "leaf_value",
+    )
+
+
+def stored_tree_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict every described track's popularity from the trees stored in ``out_dir``, fitted first if need be."""
+    outputs = Outputs(spark, out_dir)
+    if outputs.read_table(TREE_STORE, TREE_STORE_SCHEMA).isEmpty():
+        boosted_tree_store(spark, data_dir, outputs.root)
+    nodes, tracks = outputs.read_table(TREE_STORE, TREE_STORE_SCHEMA), read_table(spark, data_dir, "tracks")
+    tracks = _with_known_labels(spread(described_tracks(tracks), "track_id"))
+    return _no_predictions(tracks) if nodes.isEmpty() else predict_from_nodes(nodes, tracks).select(*PREDICTION)
+
+
+def popularity_cross_validation(
+    spark: SparkSession, data_dir: str, penalties: Sequence[float] = RIDGE_PENALTIES, n_folds: int = 5
+) -> DataFrame:
+    """Choose the ridge penalty by cross-validation on the train tracks, and score that choice on the test tracks.
+
+    A track's fold follows from its id. Of equally good penalties, the largest is chosen.
+    """
+    tracks = materialize(_split_tracks(spark, data_dir).withColumn("fold", draw("track_id", SEED) % n_folds))
+    train = tracks.where("split = 'train'")
+
+    def predict_fold(fold: int) -> list[DataFrame]:
+        models = fit_linear(train.where(F.col("fold") != fold), DESIGN, *map(ridge, penalties))
+        held_out = (model.predict(train.where(F.col("fold") == fold), CATEGORIES) for model in models)
+        return [rows.withColumn("penalty", F.lit(float(penalty))) for penalty, rows in zip(penalties, held_out)]
+
+    with side_by_side(spark) as submit:
+        folds = [submit(predict_fold, fold) for fold in range(n_folds)]
+    nothing = train.limit(0).withColumns({"predicted": F.lit(0.0), "penalty": F.lit(0.0)})
+    parts = [nothing, *(rows for fold in folds for rows in fold.result())]
+    predicted = reduce(DataFrame.union, (rows.select("penalty", LABEL, "predicted") for rows in parts))
+    scores = materialize(error_metrics(predicted, ["penalty"], LABEL, "predicted"))
+
+    chosen, test_rmse = None, None
+    if best := scores.orderBy("rmse", F.desc("penalty")).first():
+        tested = _test_only(_by_linear(tracks, ridge(best.penalty))[0])
+        chosen, test_rmse = best.penalty, error_metrics(tested, [], LABEL, "predicted").first().rmse
+    is_chosen = F.col("penalty") == F.lit(chosen)
+    verdict = {"chosen": is_chosen, "test_rmse": F.when(is_chosen, test_rmse).cast("double")}
+    return scores.selectExpr("penalty", "n AS n_train", "mae AS cv_mae", "rmse AS cv_rmse").withColumns(verdict)

@@ -5,9 +5,14 @@ options here only one thing is lost: an empty string comes back as null. A file
 that does not fit the schema fails the read instead of turning into nulls.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from signalmill.workspace import materialize
 
 DIALECT = {
     "header": True,
@@ -30,6 +35,30 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return spark.read.options(**READ_OPTIONS | options).csv(path, schema, inferSchema=schema is None)
 
 
+def read_by_header(
+    spark: SparkSession, path: str, types: Mapping[str, str], required: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The columns named in ``types``, wherever the header has them, and the text of every unreadable ``record``.
+
+    A record is unreadable if it has the wrong number of fields, a value not of its type, or no value in a
+    ``required`` column. All files must have the same header; lines may end in either way.
+    """
+    options = READ_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_record", "enforceSchema": False}
+    first_line = spark.read.text(path, lineSep="\n").first()
+    options["lineSep"] = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
+    header = spark.read.options(**options).csv(path).columns
+    if missing := [name for name in types if name not in header]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    schema = StructType([StructField(name, StringType()) for name in [*header, "_record"]])
+    texts = materialize(spark.read.options(**options).csv(path, schema))
+
+    values = {name: F.col(name).try_cast(data_type) for name, data_type in types.items()}
+    faults = [value.isNull() & (F.isnotnull(name) | F.lit(name in required)) for name, value in values.items()]
+    is_unreadable = F.greatest(F.isnotnull("_record"), *faults)
+    record = F.coalesce("_record", F.to_csv(F.struct("*").dropFields("_record"), {"escape": '"'})).alias("record")
+    return texts.where(~is_unreadable).withColumns(values).select(*types), texts.where(is_unreadable).select(record)
+
+
 def csv_stream_writer(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("csv").options(path=path, **WRITE_OPTIONS)
 

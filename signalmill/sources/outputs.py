@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalmill.sources import files
 from signalmill.sources.csv_files import read_csv, write_csv
+from signalmill.sources.tables import key_table
 from signalmill.workspace import fresh_dir
 
 
@@ -42,6 +43,15 @@ class Outputs:
         writer = df.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
         writer.parquet(self._claim(name), mode="overwrite")
 
+    def append_table(self, name: str, df: DataFrame) -> None:
+        df.write.parquet(self._claim(name), mode="append")
+
+    def read_table(self, name: str, schema: str) -> DataFrame:
+        """The Parquet result ``name`` as it is now, which is empty before it has been written."""
+        if not files.exists(self.spark, self.path(name)):
+            return key_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
     def through_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as CSV and return what a reader of the files gets."""
         self.write_csv(name, df)

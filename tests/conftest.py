@@ -26,7 +26,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample tables at each scale."""
-    return os.environ["TEST_DATA_DIR"]
+    missing = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail(missing, pytrace=False)
 
 
 @pytest.fixture(scope="session")

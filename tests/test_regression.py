@@ -1,4 +1,5 @@
 from dataclasses import replace
+from hashlib import md5
 
 import numpy as np
 import pandas as pd
@@ -9,10 +10,11 @@ from signalmill.models.binned_table import BinnedTable
 from signalmill.models.boosting import Boosting, fit_boosting
 from signalmill.models.deep_tree import DeepTree, predict_by_deep_tree
 from signalmill.models.design import Design
-from signalmill.models.linear import LEAST_SQUARES, elastic_net, fit_linear, lasso, ridge
+from signalmill.models.linear import LEAST_SQUARES, NotConverged, elastic_net, fit_linear, lasso, ridge
 from signalmill.models.neighbours import nearest_neighbours
 from signalmill.plans import popularity
-from signalmill.plans.tracks import CATEGORIES, SOUND_COLUMNS, described_tracks
+from signalmill.plans.tracks import CATEGORIES, SOUND_COLUMNS, described_tracks, usable_tracks, with_split
+from signalmill.sources.csv_files import read_csv
 from signalmill.sources.tables import read_table
 from tests.support import rows_of
 
@@ -101,6 +103,39 @@ def test_linear_models_equal_dense_solutions(rows, problem):
     np.testing.assert_allclose(penalized, expected, atol=1e-6)
 
 
+def test_linear_models_are_optimal_with_thousands_of_genres(spark):
+    random, n = np.random.default_rng(6), 30_000
+    genre = np.where(random.random(n) < 0.3, 0, np.arange(n) % 5000)
+    frame = pd.DataFrame({"id": np.arange(n), "x": random.normal(size=n), "genre": genre})
+    frame["artist"] = np.where(random.random(n) < 0.3, 0, random.integers(0, 2000, n))
+    frame["known"] = 3 * frame.x + 20 * (genre == 0) + genre % 5 - 9 * (frame.artist == 0) + random.normal(size=n)
+    design, rows = Design("id", "known", ("x",), ("genre", "artist")), spark.createDataFrame(frame)
+    penalties = [(LEAST_SQUARES, 0, 0), (ridge(1), 0, 1), (lasso(1), n, 0), (elastic_net(1, 0.5), n / 2, n / 2)]
+
+    # The problem is convex, so weights at which no slope is left are the direct solution.
+    for model, (_, l1, l2) in zip(fit_linear(rows, design, *(penalty for penalty, _, _ in penalties)), penalties):
+        residual = frame.known - predictions(model.predict(rows, design.categorical))
+        pulls = {name: residual.groupby(frame[name]).sum() for name in design.categorical}
+        flags = [(pulls[name][int(level)], weight) for name, level, weight in rows_of(model.flags)]
+        pull, weight = np.array([(residual @ frame.x, model.slopes["x"]), *flags]).T
+        assert len(flags) == frame.genre.nunique() + frame.artist.nunique() and abs(residual.sum()) < 1e-5
+        np.testing.assert_allclose((pull - l2 * weight)[weight != 0], l1 * np.sign(weight[weight != 0]), atol=1e-5)
+        assert (np.abs(pull[weight == 0]) <= l1 + 1e-5).all()
+
+
+def test_linear_fits_need_nothing_gathered_and_report_running_out_of_passes(rows, problem, monkeypatch):
+    monkeypatch.setattr("signalmill.models.linear.LEADING_COLUMNS", 0)
+    monkeypatch.setattr("signalmill.models.linear.FREQUENT_SHARE", 2)
+    x, y = dense(problem), problem.known.to_numpy()
+    models = fit_linear(rows, DESIGN, ridge(1), elastic_net(1, 0.5))
+    found = [predictions(model.predict(rows, DESIGN.categorical)) for model in models]
+    np.testing.assert_allclose(found, [direct_ridge(x, y, 1), direct_elastic_net(x, y, 0.5, 0.5)], atol=1e-6)
+    monkeypatch.setattr("signalmill.models.linear.MAX_PASSES", 2)
+    for penalty in (ridge(1), elastic_net(1, 0.5)):
+        with pytest.raises(NotConverged):
+            fit_linear(rows, DESIGN, penalty)
+
+
 def test_a_single_training_row_is_predicted_everywhere(rows):
     single = rows.withColumn("known", F.when(F.col("id") == 1, 42.0))
     for model in fit_linear(single, DESIGN, LEAST_SQUARES, ridge(), lasso()):
@@ -129,27 +164,92 @@ def test_a_deep_tree_does_not_depend_on_where_it_is_grown(rows, table, problem,
     assert np.nanmean((problem.known - in_tasks) ** 2) < 0.05 * problem.known.var()
 
 
-def test_boosting_equals_exhaustive_search(rows, table, problem):
+@pytest.mark.parametrize("spec", [DeepTree(), DeepTree(seed=1)])
+def test_deep_trees_split_values_that_share_a_global_bin(spark, monkeypatch, spec):
+    monkeypatch.setattr("signalmill.models.deep_tree.MAX_TASK_ROWS", 800)
+    steps = spark.range(4200).selectExpr("id", "120 + id % 1400 * 1e-7 AS x", "0 AS kind", "id % 1400 div 7 AS y")
+    steps = steps.selectExpr("*", "if(id < 1400, double(y), NULL) AS known")
+    table = BinnedTable.build(steps, Design("id", "known", ("x",), ("kind",)))
+    np.testing.assert_allclose(predictions(predict_by_deep_tree(table, steps, spec, 800)), np.arange(4200) % 1400 // 7)
+
+
+@pytest.mark.parametrize("model", ["gradient_boosting", "deep_boosting"])
+def test_boosting_equals_exhaustive_search(rows, table, problem, model):
+    spec = replace(popularity.TREE_MODELS[model], n_trees=18)
     train = problem.known.notna()
     x, y = dense(problem)[train], problem.y[train].to_numpy()
     expected = np.full(len(y), y.mean())
-    for _ in range(18):
-        expected += 0.3 * direct_tree(x, y - expected, 2)
-    found = predictions(fit_boosting(table, Boosting(18, 2, 0.3, pipelined=False)).predict(rows))
+    for _ in range(spec.n_trees):
+        expected += spec.learning_rate * direct_tree(x, y - expected, spec.depth)
+    found = predictions(fit_boosting(table, spec).predict(rows))
     np.testing.assert_allclose(found[train], expected, atol=1e-7)
 
 
-def test_pipelined_trees_take_true_gradient_steps(rows, table, problem):
-    train = problem.known.notna()
-    model = fit_boosting(table, Boosting(20, 3, 0.3))
-    assert [len(tree) for tree in model.trees] == [3] * 20
-    for n_trees in (2, 17, 20):
-        before, after = (
-            predictions(replace(model, trees=model.trees[:n]).predict(rows))[train] for n in (n_trees - 1, n_trees)
-        )
-        leaf_residuals = (problem.y[train] - before).groupby(after - before).transform("mean")
-        np.testing.assert_allclose(after - before, 0.3 * leaf_residuals, atol=1e-7)
-    assert np.mean((predictions(model.predict(rows)) - problem.y)[~train] ** 2) < 0.15 * problem.y.var()
+def test_the_stored_trees_account_for_every_train_track_and_score_it(spark, data_root, out_dir):
+    data_dir, spec = f"{data_root}/sf0.001", replace(popularity.STORED_BOOSTING, n_trees=7)
+    nodes = {row[:2]: row for row in popularity.boosted_tree_store(spark, data_dir, out_dir, spec).collect()}
+    tracks = with_split(usable_tracks(read_table(spark, data_dir, "tracks"))).where("split = 'train'")
+    tracks = tracks.toArrow().to_pandas().sort_values("track_id", ignore_index=True)
+    features = pd.get_dummies(tracks[[*SOUND_COLUMNS, *CATEGORIES]]).astype(float)
+    flags, predicted = features.to_numpy()[:, len(SOUND_COLUMNS) :], np.full(len(tracks), tracks.popularity.mean())
+
+    def visit(tree_no, node_no, inside, residual):
+        node, n, total = nodes.pop((tree_no, node_no)), inside.sum(), residual[inside].sum()
+        counts, sums = flags[inside].sum(axis=0), residual[inside] @ flags[inside]
+        best_flag = max(sums**2 / (counts + 1) + (total - sums) ** 2 / (n - counts + 1)) - total**2 / (n + 1)
+        assert node.n_tracks == n > 0 and (node_no >= 64 or best_flag <= (node.gain or 0) + 1e-4)
+        if node.feature_name is None:
+            assert node.leaf_value == pytest.approx(0.3 * total / (n + 1), abs=1e-8)
+            predicted[inside] += node.leaf_value
+        else:
+            below = features[node.feature_name].to_numpy() < node.threshold
+            children = visit(tree_no, 2 * node_no, inside & below, residual)
+            children += visit(tree_no, 2 * node_no + 1, inside & ~below, residual)
+            assert node.gain == pytest.approx(children - total**2 / (n + 1)) and node.gain > 1e-6
+        return total**2 / (n + 1)
+
+    for tree_no in range(1, 8):
+        visit(tree_no, 1, np.ones(len(tracks), bool), tracks.popularity.to_numpy() - predicted)
+    assert not nodes
+    scored = popularity.stored_tree_scoring(spark, data_dir, out_dir).where("split = 'train'")
+    np.testing.assert_allclose(predictions(scored, "track_id"), predicted, atol=1e-7)
+
+
+def test_cross_validation_equals_direct_fits(spark, data_root):
+    tracks = usable_tracks(read_table(spark, f"{data_root}/sf0.001", "tracks")).toArrow().to_pandas()
+    draws = np.array([int(md5(f"1:{track}".encode()).hexdigest()[:8], 16) for track in tracks.track_id])
+    x, y, train = dense(tracks, SOUND_COLUMNS, CATEGORIES), tracks.popularity.to_numpy(), draws >= 0.3 * 2**32
+
+    def errors(penalty, held_out):
+        return (direct_ridge(x, np.where(train & ~held_out, y, np.nan), penalty) - y)[held_out]
+
+    penalties, folds = (0.1, 10.0), [train & (draws % 5 == fold) for fold in range(5)]
+    pooled = [np.concatenate([errors(penalty, fold) for fold in folds]) for penalty in penalties]
+    best = penalties[np.argmin([np.mean(error**2) for error in pooled])]
+    test_rmse = np.sqrt(np.mean(errors(best, ~train) ** 2))
+    found = rows_of(popularity.popularity_cross_validation(spark, f"{data_root}/sf0.001", penalties))
+    for row, penalty, error in zip(found, penalties, pooled, strict=True):
+        assert row[:4] == pytest.approx((penalty, train.sum(), np.abs(error).mean(), np.sqrt(np.mean(error**2))))
+        assert row[4:] == ((True, pytest.approx(test_rmse)) if penalty == best else (False, None))
+
+
+def test_the_best_model_scores_a_csv_whatever_its_column_order(spark, data_root, tmp_path, out_dir, monkeypatch):
+    for model in ("gradient_boosting", "deep_boosting"):
+        monkeypatch.setitem(popularity.TREE_MODELS, model, replace(popularity.TREE_MODELS[model], n_trees=3))
+    tracks = read_table(spark, f"{data_root}/sf0.001", "tracks")
+    delivered = tracks.toArrow().to_pandas().rename(columns={"unnamed_0_1": "Unnamed: 0.1"}).iloc[:, ::-1]
+    # The last two records are damaged on purpose.
+    damaged = "too,short\r\n" + "1," * 16 + "one\r\n"
+    (tmp_path / "tracks.csv").write_bytes((delivered.to_csv(index=False, lineterminator="\r\n") + damaged).encode())
+
+    scored = popularity.score_catalogue_csv(spark, f"{tmp_path}/tracks.csv", out_dir)
+    wanted = with_split(described_tracks(tracks)).where("split = 'test' OR popularity IS NULL")
+    assert rows_of(scored, "track_id", "popularity") == rows_of(wanted, "track_id", "popularity")
+    assert rows_of(read_csv(spark, f"{out_dir}/unreadable_records")) == [("1," * 16 + "one",), ("too,short",)]
+    board = rows_of(read_csv(spark, f"{out_dir}/leaderboard"), "place", "model", "r_squared")
+    assert len(board) == 9 and set(rows_of(scored, "model", "r_squared")) == {board[0][1:]}
+    actual, predicted = np.array(rows_of(scored.where("split = 'test'"), "popularity", "predicted")).T
+    assert 1 - np.mean((actual - predicted) ** 2) / actual.var() == pytest.approx(board[0][2])
 
 
 def test_boosting_does_not_depend_on_how_rows_are_dealt_out(rows, monkeypatch):
