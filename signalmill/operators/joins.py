@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from signalmill.operators.columns import scratch_name
 from signalmill.operators.partitioning import shuffle_width
@@ -33,33 +34,34 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, key: str, how: str = "inner", spread_by: Sequence[Column | str] = ()
+    many: DataFrame, few: DataFrame, key: str, how: str = "inner", spread_by: Sequence[str] = ()
 ) -> DataFrame:
     """A shuffle join, inner or left, that deals the hot keys of ``many`` out and repeats their rows of ``few``.
 
-    A sketch of bounded size finds the hot keys, and ``spread_by``, by default all columns, deals their rows.
+    A sketch of bounded size finds the hot keys, and ``spread_by``, by default all plain columns, deals their rows.
     ``few`` may be a stream, whose joins Spark does not split itself.
     """
     [hot_keys] = many.freqItems([key], HOT_KEY_SHARE).first()
     is_hot = F.isnull(key) | F.col(key).isin(hot_keys)
     n_salts, salt = F.when(is_hot, min(shuffle_width(many), MAX_SALTS)).otherwise(1), scratch_name()
-    dealt = many.withColumn(salt, F.pmod(F.hash(*(spread_by or many.columns)), n_salts))
+    plain = [f"`{field.name.replace('`', '``')}`" for field in many.schema if isinstance(field.dataType, AtomicType)]
+    dealt = many.withColumn(salt, F.pmod(F.hash(*(spread_by or plain)), n_salts))
     repeated = few.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(repeated, [key, salt], how).drop(salt)
 
 
-def lookup_join(rows: DataFrame, stored: DataFrame, key: str, spread_by: Sequence[Column | str] = ()) -> DataFrame:
+def lookup_join(rows: DataFrame, stored: DataFrame, key: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """Left-join a stored table that has few rows per key: by broadcast if it is small, and otherwise salted."""
     if _is_small(stored):
         return rows.join(F.broadcast(stored), key, "left")
     return salted_join(rows, stored, key, "left", spread_by)
 
 
-def with_lookup(rows: DataFrame, name: str, key: Column, stored: DataFrame, spread_by: Column | str) -> DataFrame:
+def with_lookup(rows: DataFrame, name: str, key: Column, stored: DataFrame) -> DataFrame:
     """Add as the struct ``name`` the row of ``stored`` whose column ``key`` has this value, or else null.
 
     The columns of the two tables never meet, so their names may clash.
     """
     joined_on = scratch_name()
     packed = stored.select(F.col("key").alias(joined_on), F.struct("*").alias(name))
-    return lookup_join(rows.withColumn(joined_on, key), packed, joined_on, [spread_by]).drop(joined_on)
+    return lookup_join(rows.withColumn(joined_on, key), packed, joined_on).drop(joined_on)

@@ -1,5 +1,6 @@
 """Order-dependent operators that stay parallel when one key holds much of the table."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -13,6 +14,8 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id() holds the row's place in its partition in this many low bits.
 ROW_BITS = 33
+FEW_ROWS = 32
+MERGE_FAN_IN = 16
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -21,19 +24,25 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def top_per_key(df: DataFrame, keys: Sequence[str], order: Order, limit: int, place: str) -> DataFrame:
+def top_per_key(
+    df: DataFrame, keys: Sequence[str], order: Order, limit: int, place: str, fan_in: int = MERGE_FAN_IN
+) -> DataFrame:
     """The first ``limit`` rows of every key, numbered from 1 in column ``place``. ``order`` must be total.
 
-    No task sorts all rows of a hot key. For a small limit Spark trims every input partition by itself; for
-    a larger one the key is salted and trimmed in slices first.
+    No task sorts all rows of a hot key. The key is dealt into slices that are trimmed by themselves and then merged
+    ``fan_in`` at a time, so a merge never gets more than ``fan_in * limit`` rows. For a limit of a few rows it is
+    enough that Spark trims every input partition.
     """
 
     def trim(rows: DataFrame, *groups: Column | str) -> DataFrame:
         numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
         return numbered.where(F.col(place) <= limit)
 
-    if limit > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        df = trim(df, *keys, F.pmod(F.xxhash64(*df.columns), F.lit(shuffle_width(df))))
+    n_slices = shuffle_width(df) if limit > FEW_ROWS else 1
+    own_slice = F.pmod(F.xxhash64(*df.columns), F.lit(n_slices))
+    while n_slices > 1:
+        df = trim(df, *keys, own_slice)
+        n_slices, own_slice = math.ceil(n_slices / fan_in), F.floor(own_slice / fan_in)
     return trim(df, *keys)
 
 

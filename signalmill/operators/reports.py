@@ -6,22 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-MAX_AXIS_LENGTH = 100_000
+from signalmill.operators.joins import broadcast_if_small
+from signalmill.operators.partitioning import shuffle_width
+from signalmill.workspace import materialize
 
 
 def report_grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
-    """Every cell of a report that has to show its empty cells too.
+    """Every cell of a report that has to show its empty cells too. Both axes hold distinct keys, any number of them.
 
-    Both axes are single-column lists of distinct keys, such as watched terms or calendar weeks. An axis longer
-    than ``MAX_AXIS_LENGTH`` is no such list and fails the job.
+    ``rows`` are dealt out to all tasks, each of which pairs its share with ``columns``.
     """
-    names = [*rows.columns, *columns.columns]
-    keys = rows.unionByName(columns, allowMissingColumns=True)
-    grid = keys.agg(*(F.collect_list(name).alias(name) for name in names))
-    for name in names:
-        too_long = F.raise_error(F.lit(f"more than {MAX_AXIS_LENGTH} values of {name} for a report axis"))
-        grid = grid.withColumn(name, F.explode(F.when(F.size(name) > MAX_AXIS_LENGTH, too_long).otherwise(F.col(name))))
-    return grid
+    return rows.repartition(shuffle_width(rows), *rows.columns).crossJoin(broadcast_if_small(materialize(columns)))
 
 
 def text_columns(df: DataFrame) -> list[str]:

@@ -1,9 +1,12 @@
 """How much the watched news agencies post."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.times import DAYS_PER_WEEK, HOURS_PER_WEEK, utc_week_start
+from signalmill.operators.joins import lookup_join
 from signalmill.operators.ranking import top_per_key
 from signalmill.operators.reports import report_grid
 from signalmill.plans.watchlist import only_watched, watched
@@ -14,8 +17,14 @@ from signalmill.workspace import materialize
 TIMELINE_LENGTH = 5000
 
 
-def newest_first() -> list[Column]:
-    return [F.desc("created_at"), F.desc("post_id")]
+def newest_posts(listed: DataFrame, keys: Sequence[str], limit: int, posts: DataFrame) -> DataFrame:
+    """The ``limit`` newest distinct posts ``listed`` under every key, by ``position``, with their text from ``posts``.
+
+    Posts are ranked by time and id alone; only the texts of the winners are fetched.
+    """
+    stamps = listed.select(*keys, "post_id", "created_at").distinct()
+    newest = materialize(top_per_key(stamps, keys, [F.desc("created_at"), F.desc("post_id")], limit, "position"))
+    return lookup_join(posts.select("post_id", "full_text"), newest, "post_id").dropna(subset="position").distinct()
 
 
 def agency_posts(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -59,6 +68,5 @@ def weekly_posting_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def agency_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every watched agency's 5,000 newest posts, without replies."""
     posts = without_replies(agency_posts(*read_tables(spark, data_dir, "posts", "watchlist")))
-    distinct = posts.select("post_id", "agency", "created_at", "full_text").distinct()
-    timelines = top_per_key(distinct, ["agency"], newest_first(), TIMELINE_LENGTH, "position")
+    timelines = newest_posts(posts, ["agency"], TIMELINE_LENGTH, posts)
     return timelines.select("post_id", "agency", "position", "created_at", "full_text")

@@ -9,7 +9,7 @@ from signalmill.operators.ranking import top_per_key
 from signalmill.operators.reports import report_grid
 from signalmill.operators.search import match_searches
 from signalmill.operators.sentiment import score_sentiment
-from signalmill.plans.posts import agency_posts, newest_first
+from signalmill.plans.posts import agency_posts, newest_posts
 from signalmill.plans.watchlist import watched
 from signalmill.session import side_by_side
 from signalmill.sources.outputs import Outputs
@@ -50,13 +50,19 @@ def topic_content(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def score_content(content: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The rows of ``topic_content`` that have a post, stored with its ``sentiment_score``."""
-    return materialize(score_sentiment(content.withColumn("text", F.col("tweet_content")), "text", lexicon))
+    scores = score_sentiment(content.select("post_id", "tweet_content"), "tweet_content", lexicon)
+    return materialize(content.join(scores, "post_id").select(*content.columns, "sentiment_score"))
+
+
+def score_matches(matches: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Replace ``full_text`` by ``sentiment_score``. A post is scored once, however many topics it matches."""
+    posts = matches.groupBy(*matches.drop("topic").columns).agg(F.collect_set("topic").alias("topic"))
+    return score_sentiment(posts, "full_text", lexicon).withColumn("topic", F.explode("topic"))
 
 
 def _scored_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     posts, watchlist, lexicon = read_tables(spark, data_dir, "posts", "watchlist", "lexicon")
-    matches = topic_matches(posts, watchlist).select(*PAIR, "post_id", "full_text")
-    return score_sentiment(matches, "full_text", lexicon)
+    return score_matches(topic_matches(posts, watchlist).select(*PAIR, "post_id", "full_text"), lexicon)
 
 
 def post_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,11 +106,10 @@ def topic_sentiment_report(spark: SparkSession, data_dir: str, out_dir: str | No
 def topic_post_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every agency and topic, the search that stands for the pair and its 1,000 newest posts as lists."""
     posts, watchlist = read_tables(spark, data_dir, "posts", "watchlist")
-    matches = topic_matches(posts, watchlist).select(*PAIR, "post_id", "created_at", "full_text").distinct()
     lists = (
-        top_per_key(matches, PAIR, newest_first(), POSTS_PER_LIST, "place")
+        newest_posts(topic_matches(posts, watchlist), PAIR, POSTS_PER_LIST, agency_posts(posts, watchlist))
         .groupBy(*PAIR)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "post_id", "full_text"))).alias("posts"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "post_id", "full_text"))).alias("posts"))
     )
     return _all_pairs(watchlist).join(lists, PAIR, "left").selectExpr(
         *PAIR,

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.times import utc_date, utc_hour
-from signalmill.operators.sentiment import score_sentiment
 from signalmill.plans.posts import agency_posts, without_replies
-from signalmill.plans.topics import PAIR, topic_matches
+from signalmill.plans.topics import PAIR, score_matches, topic_matches
 from signalmill.sources.outputs import Outputs
 from signalmill.sources.tables import read_table, read_tables, stream_table
 from signalmill.streaming.dedupe import drop_copies
@@ -57,7 +56,7 @@ def stream_topic_sentiment(spark: SparkSession, data_dir: str, out_dir: str | No
 
     def amounts(batch: DataFrame) -> DataFrame:
         units = f"bigint(round(sentiment_score * {SCORE_UNITS})) AS score_units"
-        return score_sentiment(batch, "full_text", lexicon).selectExpr(*keys, "1L AS tweet_count", units)
+        return score_matches(batch, lexicon).selectExpr(*keys, "1L AS tweet_count", units)
 
     new_matches = drop_copies(dated, ["post_id", "topic"])
     totals = _keep_totals(new_matches, amounts, keys, Outputs(spark, out_dir), "daily_sentiment")

@@ -5,12 +5,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from signalmill.operators import joins
+from signalmill.operators.intervals import merge_intervals
 from signalmill.operators.metrics import error_metrics
 from signalmill.operators.python_rows import flat_map_rows
-from signalmill.operators.ranking import first_rows, keep_first, number_rows, top_per_key
+from signalmill.operators.ranking import MERGE_FAN_IN, first_rows, keep_first, number_rows, top_per_key
 from signalmill.operators.reports import approximate_cardinalities, column_profile, report_grid
 from signalmill.session import side_by_side
-from tests.support import rows_of
+from tests.support import at, rows_of
 
 
 @pytest.mark.parametrize("limit", [3, 1200])
@@ -26,6 +27,23 @@ def test_top_per_key_with_a_hot_key(spark, limit):
     assert dict(rows_of(keep_first(rows, ["key"], ["id"]))) == {key: ids[-1] for key, ids in by_key.items()}
 
 
+def test_no_merge_of_a_hot_key_outgrows_its_fan_in(spark, monkeypatch):
+    monkeypatch.setattr("signalmill.operators.ranking.shuffle_width", lambda df: 2000)
+    frame_type, trimmed = type(spark.range(0)), []
+    where = frame_type.where
+    monkeypatch.setattr(frame_type, "where", lambda *arguments: trimmed.append(where(*arguments)) or trimmed[-1])
+    top = top_per_key(spark.range(100_000).selectExpr("0 AS key", "id"), ["key"], ["id"], 1100, "place")
+    assert rows_of(top, "id") == [(number,) for number in range(1100)]
+    assert trimmed[-2].count() <= MERGE_FAN_IN * 1100
+
+
+def test_touching_and_nested_intervals_form_one_spell(spark):
+    hours = [("a", 0, 50), ("a", 1, 2), ("a", 1, 2), ("a", 30, 31), ("a", 50, 51), ("a", 51.5, 52), ("b", 0, 1)]
+    intervals = spark.createDataFrame([(key, at(start), at(end)) for key, start, end in hours], ["key", "from", "to"])
+    spells = [("a", at(0), at(51), 5), ("a", at(51.5), at(52), 1), ("b", at(0), at(1), 1)]
+    assert rows_of(merge_intervals(intervals, ["key"], "from", "to")) == spells
+
+
 def test_rows_are_numbered_across_partitions_by_code_point(spark, many_partitions):
     rng = random.Random(1)
     words = sorted({"".join(rng.choices("aZ é￮🌧", k=5)) for _ in range(2000)})
@@ -73,10 +91,13 @@ def test_cardinality_estimates(spark):
         assert rows_of(approximate_cardinalities(reordered, ["many"]), "approx_distinct") == [many[2:]]
 
 
-def test_report_grid_refuses_an_unbounded_axis(spark):
+def test_report_grid_takes_long_axes_and_no_task_makes_all_cells(spark, capsys):
     assert rows_of(report_grid(spark.range(2).toDF("a"), spark.range(2).toDF("b"))) == [(0, 0), (0, 1), (1, 0), (1, 1)]
-    with pytest.raises(Exception, match="report axis"):
-        report_grid(spark.range(2).toDF("a"), spark.range(100_001).toDF("b")).count()
+    grid = report_grid(spark.range(40).toDF("a"), spark.range(100_001).toDF("b"))
+    sizes = [size for _, size in grid.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40 * 100_001 and max(sizes) < sum(sizes) / 2
+    grid.explain()
+    assert "SinglePartition" not in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(("limit", "expected"), [(10_000, True), (100, False)])

@@ -1,13 +1,20 @@
 """Search and sentiment. All posts here are made up."""
 
 import math
+import time
 
 import pytest
 
 from signalmill.operators.search import match_searches
 from signalmill.operators.sentiment import score_sentiment
-from signalmill.plans.posts import agency_timelines, posting_frequency
-from signalmill.plans.topics import scored_topic_content, topic_post_lists, topic_sentiment_quantiles_approx
+from signalmill.plans.posts import agency_timelines, posting_frequency, weekly_posting_frequency
+from signalmill.plans.topics import (
+    scored_topic_content,
+    topic_extreme_posts,
+    topic_post_lists,
+    topic_sentiment_quantiles_approx,
+    topic_sentiment_report,
+)
 from signalmill.sources.tables import SCHEMAS
 from tests.support import at, rows_of
 
@@ -85,3 +92,38 @@ def test_quantiles_are_near_their_rank(spark, sample_dir):
         for share, estimate in zip((0.1, 0.5, 0.9), quantiles):
             ranks = [rank for rank, score in enumerate(scores[agency, topic], start=1) if score == estimate]
             assert min(abs(rank - share * n) for rank in ranks) <= 0.01 * n + 1
+
+
+def add_posts(tables, texts):
+    watched = [("wire", "agency"), ("mute", "agency"), ("storm", "topic"), ("rail", "topic")]
+    posts = [(number, "Wire", text, "en", False, at(0)) for number, text in enumerate(texts)]
+    return tables.add("watchlist", watched).add("lexicon", LEXICON).add("posts", posts + posts[:1]).path
+
+
+def test_means_and_extremes_of_a_topic(spark, tables):
+    texts = ["good storm rail", "good storm", "good good storm", "good storm", "bad storm", "storm", "good news"]
+    data_dir = add_posts(tables, texts)
+    assert rows_of(topic_sentiment_report(spark, data_dir)) == [
+        ("wire", "rail", 1, 0.4588),
+        ("wire", "storm", 6, pytest.approx((2 * 0.4588 + 0.7184) / 6)),
+    ]
+    assert rows_of(topic_extreme_posts(spark, data_dir), "topic", "side", "place", "post_id", "sentiment_score") == [
+        ("rail", "positive", 1, 0, 0.4588),
+        ("storm", "negative", 1, 4, -0.4588),
+        ("storm", "positive", 1, 2, 0.7184),
+        ("storm", "positive", 2, 0, 0.4588),
+        ("storm", "positive", 3, 1, 0.4588),
+    ]
+
+
+def test_a_huge_post_does_not_take_quadratic_time(spark, tables):
+    data_dir, start = add_posts(tables, ["storm rail " + "good bad " * 100_000 + "bad"]), time.monotonic()
+    assert rows_of(topic_sentiment_report(spark, data_dir), "mean_sentiment") == [(-0.4588,)] * 2
+    assert time.monotonic() - start < 90
+
+
+def test_every_agency_has_a_rate_in_every_week_with_posts(spark, tables):
+    posts = [(1, "WIRE", 71.9, None)] * 2 + [(2, "wire", 0, False), (3, "wire", 0, True), (4, "x", 72, None)]
+    tables.add("posts", [(number, agency, "", "de", reply, at(hour)) for number, agency, hour, reply in posts])
+    rates = weekly_posting_frequency(spark, tables.add("watchlist", [("Wire", "agency")]).path)
+    assert rows_of(rates) == [("wire", at(-96).date(), 2, 2 / 7, 2 / 168), ("wire", at(72).date(), 0, 0, 0)]
