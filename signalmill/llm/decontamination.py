@@ -137,7 +137,7 @@ def _with_overlap(docs: DataFrame, name: str, benchmark: DataFrame, limits: Limi
         _merge_spans(F.concat(own["spans"], more["spans"])).alias("spans"),
         F.sort_array(F.array_union(own["item_ids"], more["item_ids"])).alias("item_ids"),
     )
-    docs = with_lookup(docs, other, F.md5(text), materialize(hits), F.spark_partition_id())
+    docs = with_lookup(docs, other, F.md5(text), materialize(hits))
     return docs.withColumn(name, F.when(more.isNull(), own).otherwise(merged)).drop(other)
 
 
@@ -199,5 +199,5 @@ def decontaminate(
     edited = _with_overlap(edited, name, benchmark, limits, text_col).where(F.size(spans) == 0).drop(name)
 
     hit_texts = materialize(hit.select(F.md5(text_col).alias("key")).distinct())
-    clean = with_lookup(docs, name, F.md5(text_col), hit_texts, F.spark_partition_id()).where(F.isnull(name))
+    clean = with_lookup(docs, name, F.md5(text_col), hit_texts).where(F.isnull(name))
     return clean.drop(name).union(edited)

@@ -111,7 +111,7 @@ def with_copies(
     keyed, plan = thresholds.withColumn("key", _source_key("source")), F.col(name)
     copies = F.coalesce(plan["epochs"] + (_draw(id_col, seed) < plan["threshold"]).cast("int"), F.lit(0))
     added = {"source_size": plan["source_size"], "target": plan["target"], "copies": copies}
-    return with_lookup(docs, name, _source_key(source_col), keyed, id_col).withColumns(added).drop(name)
+    return with_lookup(docs, name, _source_key(source_col), keyed).withColumns(added).drop(name)
 
 
 def take_mix(

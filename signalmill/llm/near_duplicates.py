@@ -121,7 +121,7 @@ def _one_row_per_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     if repeated.isEmpty():
         return docs
     name = scratch_name()
-    marked = with_lookup(docs, name, F.col(id_col), repeated, text_col)
+    marked = with_lookup(docs, name, F.col(id_col), repeated)
     rows = marked.where(F.isnotnull(name)).drop(name).select(F.struct("*").alias("row"))
     greatest = F.max_by("row", F.struct(F.col("row")[text_col]))
     chosen = rows.groupBy(F.col("row")[id_col]).agg(greatest.alias("row")).select("row.*")
@@ -165,4 +165,4 @@ def drop_near_duplicates(
     """The rows that ``near_duplicate_classes`` keeps, with all their columns. Rows without an id stay too."""
     docs, name = _one_row_per_id(docs, id_col, text_col), scratch_name()
     duplicates = _duplicates(docs, similarity, id_col, text_col)
-    return with_lookup(docs, name, F.col(id_col), duplicates, text_col).where(F.isnull(name)).drop(name)
+    return with_lookup(docs, name, F.col(id_col), duplicates).where(F.isnull(name)).drop(name)
