@@ -49,8 +49,11 @@ class Dictionaries:
 
 
 def _train_dictionary(examples: DataFrame, dictionary_bytes: int, max_blocks: int) -> bytes:
-    """A zstandard dictionary from blocks drawn from all over the texts. Scant text serves as it is."""
-    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK_BYTES}}}"), 0)
+    """A zstandard dictionary from pieces of lines drawn from all over the texts. Scant text serves as it is.
+
+    A line counts once however often it occurs, so boilerplate does not pass for a mark of either kind of text.
+    """
+    pieces = F.regexp_extract_all("text", F.lit(f".{{1,{BLOCK_BYTES}}}"), 0)
     blocks = examples.select(F.explode(pieces).alias("block")).distinct()
     samples = [row.block.encode() for row in sample_rows(blocks, "block", max_blocks, blocks.count()).collect()]
     if sum(map(len, samples)) <= max(dictionary_bytes, 32 * BLOCK_BYTES):
@@ -82,10 +85,10 @@ class QualityModel:
         return with_fields(docs, map_texts(text_col, prepare, "score double, size_difference double"))
 
 
-def fit_quality(examples: DataFrame, dictionary_bytes: int = 2**16, max_blocks: int = 4000) -> QualityModel:
+def fit_quality(examples: DataFrame, dictionary_bytes: int = 2**14, max_blocks: int = 8000) -> QualityModel:
     """Learn from labelled texts, as ``sample_examples`` returns them. Label 1 is good.
 
-    Each dictionary is trained on at most ``max_blocks`` blocks. Without examples, every score is 1.
+    Each dictionary is trained on at most ``max_blocks`` pieces of lines. Without examples, every score is 1.
     """
     teaching = examples.where("NOT calibrates")
     good, bad = (
