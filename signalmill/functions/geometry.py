@@ -95,6 +95,13 @@ def signed_area(ring: str) -> str:
     return f"(aggregate({ring_edges(ring)}, 0D, (area, rim) -> area + {doubled}) / 2)"
 
 
+def area(shape: str) -> str:
+    """The area of a polygon's shells less that of its holes; null for a null or empty shape."""
+    ring_area = f"if(ring_no = 0, 1, -1) * abs({signed_area('ring')})"
+    areas = f"flatten(transform({shape}.pieces, piece -> transform(piece, (ring, ring_no) -> {ring_area})))"
+    return f"if({has_vertices(shape)}, aggregate({areas}, 0D, (total, part) -> total + part), NULL)"
+
+
 def _total_mass(items: str, item: str, weight: str, moment_x: str, moment_y: str) -> str:
     """Sum a weight and its two moments over an array, whose element the formulas call ``item``."""
     return f"""aggregate({items}, named_struct('weight', 0D, 'x', 0D, 'y', 0D), (mass, {item}) -> named_struct(

@@ -43,10 +43,9 @@ def _outlines(df: DataFrame, side: str) -> DataFrame:
 def intersects_join(left: DataFrame, right: DataFrame, tile_degrees: float = TILE_DEGREES) -> DataFrame:
     """The distinct pairs of rows whose shapes share a point. Borders count; the inside of a hole does not.
 
-    Pieces meet in an equi-join on grid tiles. Put the larger shapes on the right: each tile keeps only those
-    of their edges that cross it or lie due east of it, so a test reads a handful of edges even of a ring with
-    thousands. Spark broadcasts the tiles of a small right side, and otherwise splits crowded tiles as it does
-    any skewed join.
+    Pieces meet in an equi-join on grid tiles. Each tile keeps only the edges that cross it or lie due east of it,
+    so a test reads a handful of edges even of a ring with thousands. Spark broadcasts the tiles of a small side, and
+    otherwise splits crowded tiles as it does any skewed join.
     """
 
     def tile(degrees: str) -> str:
@@ -57,33 +56,31 @@ def intersects_join(left: DataFrame, right: DataFrame, tile_degrees: float = TIL
 
     in_row = f"{tile('least(e.y1, e.y2)')} <= _tile_y AND {tile('greatest(e.y1, e.y2)')} >= _tile_y"
     not_west = f"{tile('greatest(e.x1, e.x2)')} >= _tile_x"
-    right_tiles = (
-        _outlines(right, "_r")
-        .withColumn("_tile_y", tiles_along("y", "_r_box"))
-        .withColumn("_r_edges", F.expr(f"filter(_r_edges, e -> {in_row})"))
-        .withColumn("_tile_x", tiles_along("x", "_r_box"))
-        .withColumn("_r_edges", F.expr(f"filter(_r_edges, e -> {not_west})"))
-    )
-    left_tiles = (
-        _outlines(left, "_l")
-        .withColumn("_tile_y", tiles_along("y", "_l_box"))
-        .withColumn("_tile_x", tiles_along("x", "_l_box"))
-    )
+
+    def tiles(df: DataFrame, side: str) -> DataFrame:
+        return (
+            _outlines(df, side)
+            .withColumn("_tile_y", tiles_along("y", f"{side}_box"))
+            .withColumn(f"{side}_edges", F.expr(f"filter({side}_edges, e -> {in_row})"))
+            .withColumn("_tile_x", tiles_along("x", f"{side}_box"))
+            .withColumn(f"{side}_edges", F.expr(f"filter({side}_edges, e -> {not_west})"))
+        )
+
+    def starts_inside(inner: str, outer: str) -> str:
+        return f"""({outer}_filled AND {tile(f"{inner}_start.x")} = _tile_x AND {tile(f"{inner}_start.y")} = _tile_y
+            AND {geometry.encloses(f"{outer}_edges", f"{inner}_start")})"""
 
     # Connected pieces meet if their outlines touch or, failing that, if one starts inside the other.
     boxes_overlap = """_l_box.xmin <= _r_box.xmax AND _r_box.xmin <= _l_box.xmax
         AND _l_box.ymin <= _r_box.ymax AND _r_box.ymin <= _l_box.ymax"""
-    left_inside = f"""_r_filled AND {tile("_l_start.x")} = _tile_x AND {tile("_l_start.y")} = _tile_y
-        AND {geometry.encloses("_r_edges", "_l_start")}"""
-    right_inside = f"""_l_filled AND _r_start.x >= _l_box.xmin AND _r_start.x <= _l_box.xmax
-        AND {geometry.encloses("_l_edges", "_r_start")}"""
     outlines_touch = f"""exists(_r_edges, b ->
         least(b.y1, b.y2) <= _l_box.ymax AND greatest(b.y1, b.y2) >= _l_box.ymin
         AND least(b.x1, b.x2) <= _l_box.xmax AND greatest(b.x1, b.x2) >= _l_box.xmin
         AND exists(_l_edges, a -> {geometry.edges_touch("a", "b")}))"""
     return (
-        left_tiles.join(right_tiles, ["_tile_x", "_tile_y"])
-        .where(f"{boxes_overlap} AND (({left_inside}) OR ({right_inside}) OR {outlines_touch})")
+        tiles(left, "_l")
+        .join(tiles(right, "_r"), ["_tile_x", "_tile_y"])
+        .where(f"{boxes_overlap} AND ({starts_inside('_l', '_r')} OR {starts_inside('_r', '_l')} OR {outlines_touch})")
         .select(*_attributes(left), *_attributes(right))
         .distinct()
     )

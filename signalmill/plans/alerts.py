@@ -81,6 +81,11 @@ def severe_alerts(feeds: DataFrame, severities: Sequence[str] = (SEVERE,)) -> Da
     return all_alerts(feeds).where(F.col("severity").isin(*severities))
 
 
+def latest_versions(alerts: DataFrame) -> DataFrame:
+    """Every alert id's last entry in its latest poll."""
+    return keep_first(alerts, ["alert_id"], [F.desc("fetched_at"), F.desc("feed_id"), F.desc("pos")])
+
+
 def alert_codes(alerts: DataFrame) -> DataFrame:
     """One row per alert and county code, as ``geocode`` without leading zeros."""
     codes = alerts.withColumn("geocode", F.explode("geocodes")).drop("geocodes")
@@ -127,23 +132,29 @@ def description_lines() -> Column:
     return wrap_lines("descr", DESCRIPTION_WIDTH)
 
 
-def state_alert_fetch(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, service: Service | None = None
-) -> DataFrame:
-    """Ask once per watched state for its active alerts, and report how each request went.
+def fetch_feeds(spark: SparkSession, data_dir: str, outputs: Outputs, service: Service | None = None) -> DataFrame:
+    """Ask once per watched state for its active alerts, and return the replies like ``watched_feeds``.
 
-    Writes the raw ``alert_replies``. Without a ``service``, the stored polls answer.
+    Writes the raw ``alert_replies``. Without a ``service``, each state's latest stored poll answers.
     """
     url = F.concat(F.lit(ALERTS_URL), "state")
     requests = watched(read_table(spark, data_dir, "watchlist"), "state").withColumn("url", url)
     if service is None:
         polls = read_table(spark, data_dir, "alert_feeds")
         service = recorded_service(polls.withColumns({"url": url, "reply_id": F.col("feed_id")}))
-    replies = Outputs(spark, out_dir).through_table("alert_replies", service(requests.select("url")))
-    return read_feeds(requests.join(replies, "url")).selectExpr(
+    replies = service(requests.select("url")).withColumn("fetched_at", F.current_timestamp())
+    replies = outputs.through_table("alert_replies", replies).withColumnRenamed("reply_id", "feed_id")
+    return read_feeds(requests.join(replies, "url"))
+
+
+def state_alert_fetch(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, service: Service | None = None
+) -> DataFrame:
+    """Ask once per watched state for its active alerts, and report how each request went. Writes ``alert_replies``."""
+    return fetch_feeds(spark, data_dir, Outputs(spark, out_dir), service).selectExpr(
         "state",
         "url",
-        "reply_id AS feed_id",
+        "feed_id",
         "status",
         "outcome",
         "coalesce(array_size(entries), 0L) AS n_alerts",

@@ -1,12 +1,16 @@
 """Loading county boundaries that are delivered as shapefiles."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalmill.functions import geometry
+from signalmill.functions.text import strip_leading_zeros
+from signalmill.operators.joins import lookup_join
+from signalmill.operators.ranking import number_rows
 from signalmill.session import side_by_side
 from signalmill.sources.outputs import Outputs
 from signalmill.sources.shapefiles import read_shapefiles, to_degrees, with_shape
-from signalmill.sources.tables import read_table
+from signalmill.sources.tables import read_table, read_tables
 from signalmill.workspace import materialize
 
 # The attribute fields of a county shapefile, and the columns they become.
@@ -55,3 +59,36 @@ def boundary_reprojection(spark: SparkSession, data_dir: str, out_dir: str | Non
         stored = outputs.through_table("boundaries_lon_lat", boundaries)
     vertices = stored.selectExpr("stem", "record_no", "posexplode(flatten(rings)) AS (vertex_no, vertex)")
     return vertices.selectExpr("stem", "record_no", "vertex_no", "vertex.x AS lon", "vertex.y AS lat")
+
+
+def refresh_counties(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
+    """Store and return ``counties.parquet``: the county table, with each code's records from its latest edition.
+
+    Editions are ordered by ``stem``. Their records get new ids after the highest in use, and keep their ``stem`` and
+    ``record_no``. Codes lose their leading zeros. Also writes ``rejected_sets`` and ``unusable_records``.
+    """
+    files, counties = read_tables(spark, data_dir, "boundary_files", "counties")
+    records, rejected = county_records(files)
+    problem = """CASE WHEN fips IS NULL THEN 'no_code' WHEN rings IS NULL THEN 'unsupported_system'
+        WHEN size(flatten(rings)) = 0 THEN 'no_shape' END"""
+    records = to_degrees(records).withColumns({"fips": strip_leading_zeros("fips"), "problem": F.expr(problem)})
+    usable, unusable = records.where("problem IS NULL"), records.where("problem IS NOT NULL")
+    with side_by_side(spark) as submit:
+        submit(outputs.write_csv, "rejected_sets", rejected)
+        submit(outputs.write_csv, "unusable_records", unusable.select(*RECORD_COLUMNS, "problem"))
+        highest_id = submit(counties.agg(F.coalesce(F.max("county_id"), F.lit(0))).first)
+        editions = materialize(usable.groupBy("fips").agg(F.max("stem").alias("latest")))
+        winners = lookup_join(usable, editions, "fips", ["stem", "record_no"]).where("stem = latest")
+        delivered = number_rows(with_shape(winners), ["stem", "record_no"], "county_id", highest_id.result()[0] + 1)
+        staying = counties.withColumn("fips", strip_leading_zeros("fips")).join(editions, "fips", "left_anti")
+        table = delivered.select(*counties.columns, "stem", "record_no").unionByName(staying, allowMissingColumns=True)
+        return outputs.through_table("counties.parquet", table)
+
+
+def county_boundary_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the county table up to date from the delivered shapefiles, and return each record's area and extent."""
+    return refresh_counties(spark, data_dir, Outputs(spark, out_dir)).selectExpr(
+        "* EXCEPT (shape)",
+        f"{geometry.area('shape')} AS shape_area",
+        f"inline(array({geometry.bounds(geometry.vertices('shape'))}))",
+    )

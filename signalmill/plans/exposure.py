@@ -3,25 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.operators.joins import broadcast_if_small
+from signalmill.functions.times import SECONDS_PER_HOUR
+from signalmill.operators.intervals import merge_intervals
+from signalmill.operators.joins import broadcast_if_small, lookup_join
 from signalmill.operators.ranking import keep_first
 from signalmill.operators.spatial import nearest_join
 from signalmill.plans.alerts import (
     ALERT_KEY,
     IMMEDIATE,
+    SEVERE,
     alert_codes,
     alert_county_rows,
     alert_report,
+    all_alerts,
     coded_counties,
     counties_named,
     county_report,
     description_lines,
     distinct_alert_codes,
     failed_feeds,
+    fetch_feeds,
+    latest_versions,
     severe_alerts,
     store_severe,
     watched_feeds,
 )
+from signalmill.plans.boundaries import refresh_counties
 from signalmill.plans.features import (
     FEATURE_KEY,
     counties_met,
@@ -30,11 +37,13 @@ from signalmill.plans.features import (
     shape_as_wkt,
     with_centroid,
 )
+from signalmill.plans.messages import NOTICE_TOPIC
 from signalmill.plans.weather import CONDITIONS, answers, look_up_forecasts
 from signalmill.session import side_by_side
 from signalmill.sources.outputs import Outputs
 from signalmill.sources.services import Service, recorded_service
 from signalmill.sources.tables import read_table, read_tables
+from signalmill.sources.topics import FolderTopic, Topic
 from signalmill.workspace import materialize
 
 # What reports show in place of missing text.
@@ -63,10 +72,10 @@ def first_county_alerts(codes: DataFrame, counties: DataFrame, urgency: str | No
 
 
 def exposed_plants(plants: DataFrame, plant_counties: DataFrame, county_alerts: DataFrame) -> DataFrame:
-    """The plants that meet an alerted county, each with its first alert and that alert's county."""
+    """Those of some distinct plants that meet an alerted county, each with its first alert and that alert's county."""
     alerted = plant_counties.join(county_alerts.select("county_id", *ALERT_KEY), "county_id")
     first = keep_first(alerted, FEATURE_KEY, [*ALERT_KEY, "county_id"]).drop(*ALERT_KEY)
-    exposed = distinct_features(plants).join(first, FEATURE_KEY).join(county_alerts, "county_id")
+    exposed = plants.join(first, FEATURE_KEY).join(county_alerts, "county_id")
     return exposed.fillna(MISSING, PLANT_LABELS + ALERT_LABELS)
 
 
@@ -77,7 +86,7 @@ def plant_exposure(
     codes = distinct_alert_codes(alerts.select(*ALERT_KEY, *ALERT_LABELS, "geocodes", "urgency", "ends"))
     county_alerts = first_county_alerts(codes, counties, urgency)
     alerted = counties.join(county_alerts, "county_id", "left_semi")
-    return exposed_plants(plants, counties_met(plants, alerted), county_alerts)
+    return exposed_plants(distinct_features(plants), counties_met(plants, alerted), county_alerts)
 
 
 def affected_power_plants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -135,32 +144,51 @@ def county_exposure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select("county_id", "fips", "n_alerts", "n_immediate", "n_plants").fillna(0)
 
 
-def assets_at_risk(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, service: Service | None = None
-) -> DataFrame:
-    """The power plants under a severe, immediate alert, each with its nearest forecasts.
+def plant_alert_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken spells that every power plant spent under severe alerts, going by each alert's latest version.
 
-    Forecasts are fetched for these plants only, from ``service`` or else the stored replies. A plant whose own
-    lookup fails gets the nearest forecast fetched for another. Writes as CSV ``severe_alerts``,
-    ``affected_counties``, ``alert_counties``, ``affected_plants``, ``forecasts`` and ``assets_at_risk``, and the
-    requests that led nowhere as ``failed_feeds`` and ``failed_lookups``.
+    Plants that meet the same counties share their spells, so these are worked out once per such ``place``.
     """
-    outputs = Outputs(spark, out_dir)
-    service = service or recorded_service(answers(read_table(spark, data_dir, "weather_replies")))
     feeds, counties, plants = _inputs(spark, data_dir)
-    with side_by_side(spark) as submit:
+    alerts = latest_versions(all_alerts(feeds).where("alert_id IS NOT NULL")).where(F.col("severity") == SEVERE)
+    alerts = alerts.selectExpr("alert_id", "geocodes", "coalesce(onset, sent) AS starts", "ends").where("ends > starts")
+    coded = counties_met(plants, counties).join(coded_counties(counties).select("county_id", "geocode"), "county_id")
+    placed = coded.groupBy(*FEATURE_KEY).agg(F.sort_array(F.collect_set("geocode")).alias("geocodes"))
+    placed = materialize(placed.withColumn("place", F.to_json("geocodes")))
+    places = placed.select("place", F.explode("geocodes").alias("geocode")).distinct()
+    covering = lookup_join(materialize(alert_codes(alerts)), materialize(places), "geocode").dropna(subset="place")
+    spells = merge_intervals(covering.drop("geocode").distinct(), ["place"], "starts", "ends")
+
+    names = distinct_features(plants.select(*FEATURE_KEY, "name")).fillna(MISSING, "name")
+    return lookup_join(placed, materialize(spells), "place").dropna(subset="n").join(names, FEATURE_KEY).selectExpr(
+        *FEATURE_KEY,
+        "spell_start",
+        "spell_end",
+        f"(unix_micros(spell_end) - unix_micros(spell_start)) / 1e6 / {SECONDS_PER_HOUR} AS hours",
+        "n AS n_alerts",
+        "name",
+    )
+
+
+def _report_risk(
+    feeds: DataFrame, counties: DataFrame, plants: DataFrame, outputs: Outputs, service: Service
+) -> DataFrame:
+    """``assets_at_risk`` for the given inputs. Whatever several reports need is stored once."""
+    with side_by_side(outputs.spark) as submit:
+        stored_plants = submit(materialize, distinct_features(plants))
         feeds = store_severe(feeds)
         alerts = severe_alerts(feeds)
-        codes = distinct_alert_codes(alerts)
-        urgent = submit(first_county_alerts, codes, counties)
+        codes = submit(materialize, distinct_alert_codes(alerts))
+        urgent = submit(lambda: first_county_alerts(codes.result(), counties))
         named = materialize(counties_named(alerts, counties))
         submit(outputs.write_csv, "failed_feeds", failed_feeds(feeds))
         submit(outputs.write_csv, "severe_alerts", alert_report(alerts))
-        submit(outputs.write_csv, "alert_counties", alert_county_rows(codes, counties))
+        submit(lambda: outputs.write_csv("alert_counties", alert_county_rows(codes.result(), counties)))
         submit(lambda: outputs.write_csv("affected_counties", county_report(named)))
 
+        plants = stored_plants.result()
         plant_counties = materialize(counties_met(plants, named))
-        affected = distinct_features(plants).join(plant_counties, FEATURE_KEY, "left_semi")
+        affected = plants.join(plant_counties, FEATURE_KEY, "left_semi")
         submit(outputs.write_csv, "affected_plants", shape_as_wkt(affected))
 
         exposed = materialize(exposed_plants(plants, plant_counties, urgent.result()))
@@ -170,8 +198,63 @@ def assets_at_risk(
 
         nearest = nearest_join(exposed.select(*FEATURE_KEY, "shape"), lookup.forecasts.drop("reply_id"))
         at_risk = exposed.join(materialize(nearest), FEATURE_KEY)
-        columns = [*FEATURE_KEY, "forecast_url", *PLANT_LABELS, "county_id", *ALERT_KEY, "event", "headline"]
+        columns = [*FEATURE_KEY, "forecast_url", *PLANT_LABELS, "county_id", "state", *ALERT_KEY, "event", "headline"]
         columns += [*CONDITIONS, "distance"]
         descr = F.array_join(description_lines(), "\n").alias("descr")
         outputs.write_csv("assets_at_risk", shape_as_wkt(at_risk.select(*columns, "area", "ends", descr, "shape")))
     return at_risk.select(*columns)
+
+
+def _stored_forecast_service(spark: SparkSession, data_dir: str) -> Service:
+    return recorded_service(answers(read_table(spark, data_dir, "weather_replies")))
+
+
+def assets_at_risk(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, service: Service | None = None
+) -> DataFrame:
+    """The power plants under a severe, immediate alert, each with its nearest forecasts.
+
+    Forecasts are fetched for these plants only, from ``service`` or else the stored replies. A plant whose own
+    lookup fails gets the nearest forecast fetched for another. Writes as CSV ``severe_alerts``,
+    ``affected_counties``, ``alert_counties``, ``affected_plants``, ``forecasts`` and ``assets_at_risk``, and the
+    requests that led nowhere as ``failed_feeds`` and ``failed_lookups``.
+    """
+    service = service or _stored_forecast_service(spark, data_dir)
+    return _report_risk(*_inputs(spark, data_dir), Outputs(spark, out_dir), service).drop("state")
+
+
+def publish_notices(at_risk: DataFrame, topic: Topic, outputs: Outputs) -> None:
+    """Publish one notice per row, unless the table ``published`` shows that an earlier run has sent it.
+
+    A notice is new if its plant, event or forecast is. It is recorded after it is sent, so a run that dies between
+    the two repeats notices rather than losing them.
+    """
+    notices = at_risk.select(*FEATURE_KEY, "name", "event", "forecast_url", "detailed_forecast")
+    unsent = materialize(notices.subtract(outputs.read_table("published", notices.schema.toDDL())))
+    topic.publish(unsent.selectExpr("name AS asset_name", "detailed_forecast"))
+    outputs.append_table("published", unsent)
+
+
+def live_assets_at_risk(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    service: Service | None = None,
+    topic: Topic | None = None,
+) -> DataFrame:
+    """Fetch the watched states' active alerts, load the county shapefiles, and announce the plants now at risk.
+
+    ``service`` answers for both alerts and forecasts; by default the latest stored replies do. Writes all that
+    ``state_alert_fetch``, ``county_boundary_refresh`` and ``assets_at_risk`` write, and publishes a notice per row.
+    """
+    outputs = Outputs(spark, out_dir)
+    with side_by_side(spark) as submit:
+        feeds = submit(fetch_feeds, spark, data_dir, outputs, service)
+        counties = refresh_counties(spark, data_dir, outputs)
+    plants = power_plants(read_table(spark, data_dir, "map_features"))
+    service = service or _stored_forecast_service(spark, data_dir)
+    at_risk = _report_risk(feeds.result(), counties, plants, outputs, service)
+    publish_notices(at_risk, topic or FolderTopic(outputs.path(NOTICE_TOPIC), NOTICE_TOPIC), outputs)
+    after_county = at_risk.columns.index("county_id") + 1
+    columns = [*at_risk.columns[:after_county], "fips", "stem", *at_risk.columns[after_county:]]
+    return lookup_join(at_risk, counties.select("county_id", "fips", "stem"), "county_id").select(*columns)

@@ -56,3 +56,21 @@ fetched_edges AS MATERIALIZED (
 SELECT element_type, osmid, forecast_url, name, operator, plant_source, county_id, feed_id, pos, event, headline,
        detailed_forecast, short_forecast, temperature, wind_speed, chance_of_precipitation, elevation, distance
 FROM ({nearest("plant_edges", "fetched_edges")}) JOIN exposed USING (id) JOIN forecasts USING (forecast_url)"""
+
+PLANT_ALERT_SPELLS = f"""
+WITH {ALERTS_AND_PLANTS},
+latest AS (
+    SELECT * FROM all_alerts WHERE alert_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY alert_id ORDER BY fetched_at DESC, feed_id DESC, pos DESC) = 1),
+covered AS (
+    SELECT DISTINCT id, alert_id, coalesce(onset, sent) AS starts, ends
+    FROM plants JOIN feature_counties USING (id) JOIN coded_counties USING (county_id)
+    JOIN (SELECT * FROM codes SEMI JOIN latest USING (feed_id, pos)) USING (geocode)
+    WHERE ends > coalesce(onset, sent)),
+openings AS (
+    SELECT DISTINCT id, starts AS spell_start FROM covered a
+    WHERE NOT EXISTS (SELECT 1 FROM covered b WHERE b.id = a.id AND b.starts < a.starts AND b.ends >= a.starts))
+SELECT element_type, osmid, spell_start, max(ends) AS spell_end, epoch(max(ends) - spell_start) / 3600 AS hours,
+       count(*) AS n_alerts, coalesce(name, 'NA') AS name
+FROM covered ASOF JOIN openings ON covered.id = openings.id AND starts >= spell_start
+JOIN plants ON plants.id = covered.id GROUP BY element_type, osmid, spell_start, name"""

@@ -119,7 +119,7 @@ def look_up_forecasts(features: DataFrame, service: Service) -> ForecastLookup:
         .dropna()
     )
     forecast_replies = ask(links.where(F.col("forecast_url").contains(FORECAST_URL_MARK)), "forecast_url")
-    return ForecastLookup(points, links, read_forecasts(forecast_replies))
+    return ForecastLookup(points, links, materialize(read_forecasts(forecast_replies)))
 
 
 def forecast_reply_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

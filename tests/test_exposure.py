@@ -1,8 +1,20 @@
-from signalmill.plans.alerts import state_alert_fetch
-from signalmill.plans.exposure import assets_at_risk, plant_alert_exposure
-from signalmill.plans.weather import plant_forecast_lookup
+import json
+
+from signalmill.plans.alerts import alert_description_wrap, state_alert_fetch
+from signalmill.plans.boundaries import county_boundary_refresh
+from signalmill.plans.exposure import (
+    assets_at_risk,
+    county_exposure_summary,
+    live_assets_at_risk,
+    operator_exposure_summary,
+    plant_alert_exposure,
+    plant_alert_spells,
+    plant_first_alerts,
+)
+from signalmill.plans.weather import nearest_forecast_approx, plant_forecast_lookup
 from signalmill.sources.csv_files import read_csv
 from signalmill.sources.services import live_service
+from tests.shapefiles import dbf, hole, shell, shp
 from tests.support import at, rows_of
 from tests.weather_inputs import add_two_counties, alert, feed, forecast_replies, plant
 
@@ -77,3 +89,83 @@ def test_assets_at_risk_from_a_live_service_to_files(spark, tables, out_dir):
     assert {name: read_csv(spark, f"{out_dir}/{name}").count() for name in sizes} == sizes
     wkt, descr = rows_of(read_csv(spark, f"{out_dir}/assets_at_risk"), "wkt", "descr")[0]
     assert (wkt, [len(line) for line in descr.split("\n")]) == ("POINT (0.5 1.0)", [499, 249])
+
+
+def test_watch_list_and_summaries(spark, tables):
+    alerts = [alert("1001", id="a", urgency="Expected"), alert("1002", "001002", id="b", event="Flood")]
+    add_two_counties(tables).add("alert_feeds", [feed(1, *alerts), feed(2, *alerts)])
+    owned = {"operator": "Grid", "plant:source": "wind"}
+    tables.add("map_features", [plant(1, 1, 1, **owned), plant(3, 9, 9)] + [plant(2, 2, 1, **owned)] * 2)
+    assert rows_of(plant_first_alerts(spark, tables.path), "osmid", "county_id", "feed_id", "event", "urgency") == [
+        (1, 1, 1, "Storm", "Expected"),
+        (2, 1, 1, "Storm", "Expected"),
+    ]
+    fleets = rows_of(operator_exposure_summary(spark, tables.path))
+    assert fleets == [("Grid", "wind", 2, 1, 1, 0.5), ("NA", "NA", 1, 0, 0, 0)]
+    assert rows_of(county_exposure_summary(spark, tables.path)) == [(1, "01001", 1, 0, 2), (2, "1002", 1, 1, 1)]
+
+
+def test_descriptions_wrap_between_words(spark, tables):
+    add_two_counties(tables).add("alert_feeds", [feed(1, alert(description="word " * 101), alert())])
+    wrapped = rows_of(alert_description_wrap(spark, tables.path))
+    assert wrapped == [(1, 0, "word " * 99 + "word\nword", 2), (1, 1, None, None)]
+
+
+def test_every_feature_gets_one_nearly_nearest_cell(spark, tables):
+    replies = forecast_replies(1, "0,0", (0, 0, 1, 1), "Rain") + forecast_replies(2, "0,9", (9, 0, 10, 1), "Sun")
+    tables.add("weather_replies", replies).add("map_features", [plant(1, 0.5, 0.5), plant(2, 13, 5), plant(2, 13, 5)])
+    nearest = rows_of(nearest_forecast_approx(spark, tables.path), "osmid", "forecast_url", "distance")
+    assert nearest == [(1, replies[1][1], 0), (2, replies[3][1], 5)]
+
+
+def test_spells_follow_the_latest_version_of_each_alert(spark, tables):
+    def timed(name, start, end, *codes, **fields):
+        return alert(*codes, id=name, sent=at(start).isoformat(), ends=at(end).isoformat(), **fields)
+
+    first = [timed("a", 0, 2, "1001", "1002"), timed("b", 2, 3.5, "1002"), timed("c", 3, 9, "1002")]
+    first += [timed("d", 7, 7, "1002")]
+    later = [timed("c", 3, 9, "1002", severity="Minor"), timed("e", 0, 8, "1001", onset=at(6).isoformat())]
+    add_two_counties(tables).add("alert_feeds", [feed(2, *first), feed(1, *later, hour=1)])
+    tables.add("map_features", [plant(1, 2, 1, name="Border"), plant(2, 3, 1), plant(3, 9, 9)])
+    assert rows_of(plant_alert_spells(spark, tables.path)) == [
+        ("node", 1, at(0), at(3.5), 3.5, 2, "Border"),
+        ("node", 1, at(6), at(8), 2, 1, "Border"),
+        ("node", 2, at(0), at(3.5), 3.5, 2, "NA"),
+    ]
+
+
+def add_editions(tables):
+    """County 1002 moves east in the latest usable edition, which also brings county 1003."""
+
+    def edition(stem, system, codes, *shapes):
+        contents = shp(*shapes), dbf({"FIPS": 5}, *((code,) for code in codes)), f'GEOGCS["{system}"]'.encode()
+        return [(f"{stem}.{extension}", content) for extension, content in zip(("shp", "dbf", "prj"), contents)]
+
+    moved, added = [shell(4, 0, 8, 2), hole(6, 0.5, 7, 1.5)], [shell(0, 5, 1, 6)]
+    files = edition("a", "GCS_WGS_1984", ["1002"], [shell(2, 0, 3, 2)]) + edition("c", "Unknown", ["1002"], added)
+    files += edition("b", "GCS_WGS_1984", ["01003", "", "01002", "01001"], added, added, moved, [])
+    return add_two_counties(tables).add("boundary_files", [*files, ("d.shp", b"cut off on purpose")])
+
+
+def test_the_latest_usable_edition_replaces_a_county(spark, tables, out_dir):
+    assert rows_of(county_boundary_refresh(spark, add_editions(tables).path, out_dir)) == [
+        (1, "1001", "XA", "West", None, None, 4, 0, 0, 2, 2),
+        (3, "1003", None, None, "b", 1, 1, 0, 5, 1, 6),
+        (4, "1002", None, None, "b", 3, 7, 4, 0, 8, 2),
+    ]
+    unusable = rows_of(read_csv(spark, f"{out_dir}/unusable_records"), "stem", "record_no", "problem")
+    assert unusable == [("b", 2, "no_code"), ("b", 4, "no_shape"), ("c", 1, "unsupported_system")]
+    assert rows_of(read_csv(spark, f"{out_dir}/rejected_sets"), "stem") == [("d",)]
+
+
+def test_fetched_alerts_and_loaded_shapefiles_feed_the_notices(spark, tables, out_dir):
+    polls = [feed(1, alert("1001")), feed(2, alert("1002"), hour=1), feed(3, alert("1003"), state="XB")]
+    add_editions(tables).add("alert_feeds", [*polls, feed(4, alert("1003"), state="XB", status=500, hour=1)])
+    tables.add("watchlist", [("XB", "state")])
+    tables.add("weather_replies", forecast_replies(1, "1.00,5.00", (4, 0, 6, 2), "Rain"))
+    tables.add("map_features", [plant(1, 1, 1), plant(2, 3, 1), plant(3, 5, 1), plant(4, 6.5, 1), plant(5, 0.5, 5.5)])
+    at_risk = live_assets_at_risk(spark, tables.path, out_dir)
+    assert rows_of(at_risk, "osmid", "county_id", "fips", "stem", "state", "feed_id") == [(3, 4, "1002", "b", "XA", 2)]
+    assert rows_of(read_csv(spark, f"{out_dir}/failed_feeds"), "state", "outcome") == [("XB", "http_error")]
+    [(payload,)] = rows_of(spark.read.parquet(f"{out_dir}/asset_notices"), "payload")
+    assert json.loads(payload) == {"asset_name": "NA", "detailed_forecast": "Rain"}
