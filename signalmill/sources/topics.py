@@ -16,6 +16,8 @@ from signalmill.sources.tables import SCHEMAS, stream_files
 
 MESSAGE_KEY = ["topic", "shard", "msg_offset"]
 
+FILE_NUMBER = "shiftrightunsigned(xxhash64(_metadata.file_path), 1)"
+
 Start = Literal["earliest", "latest"]
 
 
@@ -31,6 +33,13 @@ def decode(messages: DataFrame, schema: str) -> DataFrame:
     return parsed.select(*messages.columns, F.isnotnull("_message").alias("decoded"), "_message.*")
 
 
+def with_positions(messages: DataFrame) -> DataFrame:
+    """Give every message of a file scan that has no ``shard`` and ``msg_offset`` its file's number and its row."""
+    placed = F.isnotnull("shard") & F.isnotnull("msg_offset")
+    in_file = {"shard": F.expr(FILE_NUMBER), "msg_offset": F.col("_metadata.row_index")}
+    return messages.withColumns({name: F.when(placed, F.col(name)).otherwise(own) for name, own in in_file.items()})
+
+
 class Topic(Protocol):
     def publish(self, rows: DataFrame) -> None:
         """Send one message per row."""
@@ -44,7 +53,7 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. Spark tracks them by name, so delivery is exactly once without offsets.
+    """A topic kept as Parquet files. Spark tracks them by name, and each counts as a shard of its own.
 
     A folder takes either batch publishers or a single stream publisher, whose commit log then decides which
     files subscribers see.
@@ -66,23 +75,24 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession, state_dir: str, start: Start = "earliest") -> DataFrame:
         messages = stream_files(spark, self.path, SCHEMAS["broker_log"])
-        if start == "latest":
-            from_file = messages.withColumn("file_path", F.col("_metadata.file_path"))
-            messages = from_file.join(self._backlog(spark, state_dir), "file_path", "left_anti").drop("file_path")
-        return messages.where(F.col("topic") == self.name)
+        if start == "latest" and (backlog := self._backlog(spark, state_dir)):
+            # Spark tests a condition on file metadata before it opens the file.
+            messages = messages.where(f"{FILE_NUMBER} NOT IN ({', '.join(map(str, backlog))})")
+        return with_positions(messages).where(F.col("topic") == self.name)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        return spark.read.schema(SCHEMAS["broker_log"]).parquet(self.path).where(F.col("topic") == self.name)
+        messages = spark.read.schema(SCHEMAS["broker_log"]).parquet(self.path)
+        return with_positions(messages).where(F.col("topic") == self.name)
 
-    def _backlog(self, spark: SparkSession, state_dir: str) -> DataFrame:
-        """The files that the topic had when the consumer first subscribed."""
+    def _backlog(self, spark: SparkSession, state_dir: str) -> list[int]:
+        """The numbers of the files that the topic had when the consumer first subscribed."""
         backlog = f"{state_dir}/backlog"
         if not files.is_file(spark, f"{backlog}/_SUBSCRIBED"):
-            listing = spark.read.format("binaryFile").load(self.path).select("_metadata.file_path")
-            listing.write.parquet(backlog, mode="overwrite")
+            listing = spark.read.format("binaryFile").load(self.path).selectExpr(f"{FILE_NUMBER} AS number")
+            listing.write.parquet(backlog, mode="append")
             files.make_marker(spark, f"{backlog}/_SUBSCRIBED")
-        return spark.read.schema("file_path string").parquet(backlog)
+        return [file.number for file in spark.read.schema("number bigint").parquet(backlog).collect()]
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 
 from signalmill.operators.joins import salted_join
 from signalmill.operators.partitioning import spread
-from signalmill.operators.ranking import keep_first
 from signalmill.operators.spatial import intersects_join
-from signalmill.plans.alerts import IMMEDIATE, alert_codes, all_alerts, coded_counties, severe_alerts, watched_feeds
-from signalmill.plans.exposure import MISSING, assets_at_risk
+from signalmill.plans.alerts import (
+    IMMEDIATE,
+    alert_codes,
+    all_alerts,
+    coded_counties,
+    latest_versions,
+    severe_alerts,
+    watched_feeds,
+)
+from signalmill.plans.exposure import MISSING, assets_at_risk, publish_notices
 from signalmill.plans.features import FEATURE_KEY, power_plants
 from signalmill.plans.messages import MESSAGE_SCHEMAS, NOTICE_TOPIC
 from signalmill.sources.outputs import Outputs
@@ -28,10 +35,6 @@ def _arriving_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return watched_feeds(polls, watchlist)
 
 
-def _latest_versions(alerts: DataFrame) -> DataFrame:
-    return keep_first(alerts, ["alert_id"], [F.desc("fetched_at"), F.desc("feed_id"), F.desc("pos")])
-
-
 def stream_alert_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the latest version of every alert in the table ``alerts``. A late, older poll changes nothing."""
     outputs = Outputs(spark, out_dir)
@@ -39,7 +42,7 @@ def stream_alert_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     versions = alerts.select(
         "alert_id", "feed_id", "pos", "state", "fetched_at", "event", "severity", "urgency", "ends"
     )
-    table = BatchTable(spark, outputs.path("alerts"), versions.schema, merge=_latest_versions)
+    table = BatchTable(spark, outputs.path("alerts"), versions.schema, merge=latest_versions)
     run_stream(versions.writeStream.foreachBatch(table.write), outputs, "alerts")
     return table.read().drop("pos")
 
@@ -77,8 +80,11 @@ def receive_notices(topic: Topic, outputs: Outputs) -> DataFrame:
 def asset_notice_publish(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: Topic | None = None
 ) -> DataFrame:
-    """Publish a notice for every plant at risk, and return what a subscriber from the start has received."""
+    """Publish a notice for every plant at risk, and return what a subscriber from the start has received.
+
+    A later run with the same ``out_dir`` publishes only what is new.
+    """
     outputs = Outputs(spark, out_dir)
     topic = topic or FolderTopic(outputs.path(NOTICE_TOPIC), NOTICE_TOPIC)
-    topic.publish(assets_at_risk(spark, data_dir, outputs.root).selectExpr("name AS asset_name", "detailed_forecast"))
+    publish_notices(assets_at_risk(spark, data_dir, outputs.root), topic, outputs)
     return receive_notices(topic, outputs)

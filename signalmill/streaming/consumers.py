@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from signalmill.plans.messages import MESSAGE_SCHEMAS, NOTICE_TOPIC, PLAY_TOPIC
 from signalmill.plans.plays import PLAY_TYPES
+from signalmill.sources import files
 from signalmill.sources.outputs import Outputs
-from signalmill.sources.topics import MESSAGE_KEY, FolderTopic, Start, Topic, decode
+from signalmill.sources.tables import stream_table
+from signalmill.sources.topics import MESSAGE_KEY, FolderTopic, Start, Topic, decode, with_positions
 from signalmill.streaming.dedupe import drop_copies
 from signalmill.streaming.outbox import Poster, dry_run_poster, post_stream
 from signalmill.streaming.sinks import append_stream
@@ -53,6 +55,18 @@ def consumption_summary(stored: DataFrame) -> DataFrame:
     )
 
 
+def stream_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the messages of all topics that came since the last run, and show what every run so far has taken.
+
+    Runs are numbered from 1. One that fails is repeated under the same number.
+    """
+    outputs = Outputs(spark, out_dir)
+    run_no = 1 + len(files.matching_paths(spark, outputs.path("finished_runs/[0-9]*")))
+    stored = store_messages(with_positions(stream_table(spark, data_dir, "broker_log")), outputs, run_no)
+    files.make_marker(spark, outputs.path(f"finished_runs/{run_no}"))
+    return consumption_summary(stored)
+
+
 def stream_asset_notices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: Topic | None = None
 ) -> DataFrame:

@@ -10,17 +10,12 @@ from pyspark.sql import functions as F
 
 from signalmill.catalog import jobs
 from signalmill.sources.outputs import Outputs
-from signalmill.sources.tables import SCHEMAS, stream_table
+from signalmill.sources.tables import SCHEMAS
 from signalmill.sources.topics import FolderTopic
-from signalmill.streaming.alerts import receive_notices
-from signalmill.streaming.consumers import (
-    consumption_summary,
-    store_messages,
-    stream_asset_notices,
-    stream_play_outbox,
-    stream_play_tail,
-)
+from signalmill.streaming.alerts import asset_notice_publish, receive_notices
+from signalmill.streaming.consumers import stream_asset_notices, stream_play_outbox, stream_play_tail, stream_resume
 from signalmill.streaming.outbox import Refused, live_poster
+from signalmill.streaming.plays import stream_play_publish
 from signalmill.streaming.sinks import BatchTable
 from tests.support import assert_same_table, at, rows_of, run_sql, statements
 
@@ -72,10 +67,31 @@ def test_the_tail_skips_the_backlog_only_once(spark, tables, out_dir):
 
 def test_each_message_is_stored_by_one_run(spark, tables, out_dir):
     waves = [[message(1), message(1), (4, "game_plays", 0, at(0), None)], [message(1), message(2)], []]
-    for run_no, wave in enumerate(waves, start=1):
-        arriving = stream_table(spark, tables.add("broker_log", wave).path, "broker_log")
-        stored = store_messages(arriving, Outputs(spark, out_dir), run_no)
-    assert rows_of(consumption_summary(stored)) == [("game_plays", 0, 1, 2, 1, 1, 4), ("game_plays", 0, 2, 1, 0, 2, 2)]
+    for wave in waves:
+        taken = stream_resume(spark, tables.add("broker_log", wave).path, out_dir)
+    assert rows_of(taken) == [("game_plays", 0, 1, 2, 1, 1, 4), ("game_plays", 0, 2, 1, 0, 2, 2)]
+
+
+def test_the_tail_never_opens_its_backlog(spark, tables, out_dir):
+    # Made up to fail any attempt at reading it.
+    (tables.root / "broker_log.parquet" / "old.parquet").write_bytes(b"no parquet file")
+    assert rows_of(stream_play_tail(spark, tables.path, out_dir)) == []
+    tables.add("broker_log", [message(1, tweet="new")])
+    assert rows_of(stream_play_tail(spark, tables.path, out_dir), "tweet") == [("new",)]
+
+
+def test_every_published_play_reaches_the_outbox(spark, data_root, tmp_path):
+    data_dir, topic = f"{data_root}/sf0.001", FolderTopic(f"{tmp_path}/game_plays", "game_plays")
+    published = rows_of(stream_play_publish(spark, data_dir, str(tmp_path)), "tweet", "n_messages")
+    assert max(count for _, count in published) > 1
+    assert rows_of(stream_play_outbox(spark, data_dir, topic=topic).groupBy("tweet").count()) == published
+
+
+def test_notices_are_published_once_and_all_reach_another_consumer(spark, data_root, tmp_path):
+    data_dir, topic = f"{data_root}/sf0.001", FolderTopic(f"{tmp_path}/asset_notices", "asset_notices")
+    first, again = (rows_of(asset_notice_publish(spark, data_dir, str(tmp_path))) for _ in range(2))
+    assert again == first and len(first) > 1
+    assert rows_of(stream_asset_notices(spark, data_dir, topic=topic), "asset_name", "detailed_forecast") == first
 
 
 def test_undecodable_messages_are_set_aside(spark, tables, out_dir):
