@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalmill.functions.times import epoch_hour
+from signalmill.functions.times import epoch_hour, from_epoch_hour
 from signalmill.operators.joins import lookup_join
 from signalmill.workspace import materialize
 
 LAGS = 24
+SPIKE_DEVIATIONS = 10
 
 
 def series_extents(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,6 +65,32 @@ def sliding_windows(readings: DataFrame, keys: Sequence[str], lags: int = LAGS)
     return readings.withColumns(windows).where("window_start IS NOT NULL")
 
 
+def repair_series(readings: DataFrame, keys: Sequence[str], deviations: float = SPIKE_DEVIATIONS) -> DataFrame:
+    """One row per hour from each series' first reading to its last, with its ``status`` and ``raw_value``.
+
+    A ``spike`` lies more than ``deviations`` median absolute deviations from the series' median, unless that deviation
+    is 0. Spikes and ``missing`` hours get the ``value`` on the line between the nearest ``kept`` readings, or at the
+    ends that of the nearest one.
+    """
+    series = Window.partitionBy(*keys)
+    forwards, backwards = series.orderBy("hour"), series.orderBy(F.desc("hour"))
+    offsets = readings.withColumn("offset", F.abs(F.col("value") - F.median("value").over(series)))
+    typical = F.median("offset").over(series)
+    verdict = F.when((typical > 0) & (F.col("offset") > deviations * typical), "spike").otherwise("kept")
+    judged = offsets.select(*keys, epoch_hour("period").alias("hour"), "value", verdict.alias("verdict"))
+    hours = judged.withColumn("until", F.coalesce(F.lead("hour").over(forwards) - 1, "hour")).selectExpr(
+        *keys, "posexplode(sequence(hour, until)) AS (since, hour)", "value", "verdict"
+    )
+    hours = hours.withColumns(
+        {"status": F.expr("if(since = 0, verdict, 'missing')"), "raw_value": F.expr("if(since = 0, value, NULL)")}
+    )
+    kept = F.last(F.expr("if(status = 'kept', struct(hour, value), NULL)"), ignorenulls=True)
+    slope = "try_divide(after.value - before.value, after.hour - before.hour)"
+    value = F.expr(f"coalesce(before.value + {slope} * (hour - before.hour), before.value, after.value) AS value")
+    bracketed = hours.withColumns({"before": kept.over(forwards), "after": kept.over(backwards)})
+    return bracketed.select(*keys, from_epoch_hour(F.col("hour")).alias("period"), "status", "raw_value", value)
+
+
 def _span() -> Column:
     return F.expr("if(hi = lo, 1, hi - lo)")
 

@@ -1,5 +1,7 @@
 """Hourly electricity figures: from raw pulls to clean series, and preparing these for models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from signalmill.operators.series import (
     LAGS,
     can_backtest,
     clip,
+    repair_series,
     scale,
     series_extents,
     sliding_windows,
@@ -74,8 +77,17 @@ def with_fault(pulls: DataFrame, days: DateRange = REPORT_MONTH) -> DataFrame:
     return pulls.withColumn("fault", fault)
 
 
-def rejected_pulls(pulls: DataFrame, days: DateRange = REPORT_MONTH) -> DataFrame:
-    return with_fault(pulls, days).where("fault IS NOT NULL")
+def set_aside(pulls: DataFrame, days: DateRange) -> dict[str, DataFrame]:
+    """The two tables that account for the raw rows which are no readings of these days.
+
+    ``rejected_rows`` holds the faulty rows of these days, and those without a readable hour, whole and with their
+    ``fault``. The rows of other days belong to other runs, so ``out_of_range`` only counts them by day.
+    """
+    elsewhere = ~_in_range(days) & parse_hour("period").isNotNull()
+    hours = pulls.where(~_in_range(days)).groupBy("period").count()
+    counted = hours.groupBy(utc_date(parse_hour("period")).alias("day")).agg(F.sum("count").alias("n_rows"))
+    rejected = with_fault(pulls.where(~elsewhere), days).where("fault IS NOT NULL")
+    return {"rejected_rows": rejected, "out_of_range": counted.dropna()}
 
 
 def latest_revisions(versions: DataFrame) -> DataFrame:
@@ -96,11 +108,14 @@ def clean_readings(pulls: DataFrame, days: DateRange = REPORT_MONTH) -> DataFram
     return winners.withColumn("period", read_hour("period"))
 
 
-def load_readings(spark: SparkSession, data_dir: str, days: DateRange, *metrics: str) -> DataFrame:
-    """The readings of the given metrics, or of all if none is given."""
+def load_readings(
+    spark: SparkSession, data_dir: str, days: DateRange, *metrics: str, respondents: Sequence[str] = ()
+) -> DataFrame:
+    """The readings of the given metrics and respondents. None means all; either choice reaches the scan."""
     pulls = read_table(spark, data_dir, "hourly_series")
-    wanted = pulls.where(F.col("type_name").isin(*metrics)) if metrics else pulls
-    return clean_readings(wanted, days).drop("fetched_at")
+    for column, chosen in (("type_name", metrics), ("respondent", respondents)):
+        pulls = pulls.where(F.col(column).isin(*chosen)) if chosen else pulls
+    return clean_readings(pulls, days).drop("fetched_at")
 
 
 def metric_folder() -> Column:
@@ -114,17 +129,26 @@ def hourly_series_ingest(
 ) -> DataFrame:
     """Load a month of raw figures into a typed table without repeats, and return the stored readings.
 
-    Writes ``readings``, partitioned by month, metric and day, and ``rejected_rows`` with each row's fault. A
-    rerun replaces its month and leaves the others.
+    Writes ``readings``, partitioned by month, metric and day, and the tables of ``set_aside``. A rerun
+    replaces its month and leaves the others.
     """
     outputs, pulls = Outputs(spark, out_dir), read_table(spark, data_dir, "hourly_series")
     readings = clean_readings(pulls, month).withColumns({"metric": metric_folder(), "day": utc_date("period")})
     with side_by_side(spark) as submit:
-        submit(outputs.write_table, f"rejected_rows/month={month}", rejected_pulls(pulls, month))
+        for name, table in set_aside(pulls, month).items():
+            submit(outputs.write_table, f"{name}/month={month}", table)
         stored = outputs.through_table(f"readings/month={month}", readings, ["metric", "day"])
     return stored.select(*SERIES, "period", "value")
 
 
+def hourly_series_repair(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: DateRange = REPORT_MONTH
+) -> DataFrame:
+    """Give every series one value per hour, filling gaps and replacing spikes. Writes ``repaired_series``."""
+    repaired = repair_series(load_readings(spark, data_dir, days), SERIES)
+    return Outputs(spark, out_dir).through_table("repaired_series", repaired)
+
+
 def hourly_series_validation(spark: SparkSession, data_dir: str, days: DateRange = REPORT_MONTH) -> DataFrame:
     """Account for every raw row, by metric: kept, superseded, or rejected and why."""
     pulls = with_fault(spread(read_table(spark, data_dir, "hourly_series"), *SERIES, "period"), days)

@@ -92,3 +92,21 @@ SELECT respondent, count(*) AS n_hours, avg(abs(a.value - p.value)) AS mae,
        if(count(DISTINCT a.value) > 1, 1 - avg((a.value - p.value) ^ 2) / var_pop(a.value), NULL) AS r_squared
 FROM readings a JOIN readings p USING (respondent, period)
 WHERE a.type_name = 'Demand' AND p.type_name = 'Day-ahead demand forecast' GROUP BY ALL"""
+
+HOURLY_SERIES_REPAIR = f"""
+WITH {READINGS},
+offsets AS (SELECT *, abs(value - median(value) OVER (PARTITION BY respondent, type_name)) AS off FROM readings),
+judged AS (
+    SELECT *, median(off) OVER (PARTITION BY respondent, type_name) AS typical,
+           if(typical > 0 AND off > 10 * typical, 'spike', 'kept') AS status
+    FROM offsets),
+kept AS (SELECT * FROM judged WHERE status = 'kept'),
+hours AS (
+    SELECT respondent, type_name, unnest(generate_series(min(period), max(period), INTERVAL 1 HOUR)) AS period
+    FROM readings GROUP BY respondent, type_name)
+SELECT h.*, coalesce(judged.status, 'missing') AS status, judged.value AS raw_value,
+       if(a.period < b.period, a.value + (b.value - a.value) * epoch(h.period - a.period) / epoch(b.period - a.period),
+          coalesce(a.value, b.value)) AS value
+FROM hours h LEFT JOIN judged USING (respondent, type_name, period)
+ASOF LEFT JOIN kept a ON a.respondent = h.respondent AND a.type_name = h.type_name AND h.period >= a.period
+ASOF LEFT JOIN kept b ON b.respondent = h.respondent AND b.type_name = h.type_name AND h.period <= b.period"""

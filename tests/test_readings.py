@@ -3,9 +3,11 @@ from signalmill.operators.series import sliding_windows
 from signalmill.plans.readings import (
     holdout_split,
     hourly_series_ingest,
+    hourly_series_repair,
     hourly_series_sorted_export,
     hourly_series_validation,
     minmax_scale_by_series,
+    minmax_scale_global,
     series_extent,
 )
 from tests.support import at, pulls, rows_of
@@ -29,7 +31,39 @@ def test_every_raw_row_is_accounted_for(spark, tables, out_dir):
         "out_of_range": 1,
     }
     assert rows_of(hourly_series_ingest(spark, tables.path, out_dir)) == [("A", "", at(719), 10)]
-    assert spark.read.parquet(f"{out_dir}/rejected_rows").count() == 4
+    faults = rows_of(spark.read.parquet(f"{out_dir}/rejected_rows"), "fault")
+    assert faults == [("bad_period",), ("bad_value",), ("missing_key",)]
+    assert rows_of(spark.read.parquet(f"{out_dir}/out_of_range"), "day", "n_rows") == [(at(720).date(), 1)]
+
+
+def test_other_months_are_counted_but_not_copied(spark, tables, out_dir):
+    year = pulls("A", "Demand", range(8760), range(-4000, 4760))
+    tables.add("hourly_series", [*year, ("2024-06-01T00", None, "Demand", "n/a", at(0))])
+    assert hourly_series_ingest(spark, tables.path, out_dir).count() == 720
+    assert spark.read.parquet(f"{out_dir}/rejected_rows").count() == 0
+    assert rows_of(spark.read.parquet(f"{out_dir}/out_of_range").selectExpr("sum(n_rows)")) == [(8761 - 720,)]
+
+
+def test_gaps_and_spikes_are_bridged(spark, tables):
+    tables.add("hourly_series", pulls("A", "x", [900, 1, 2, -900, 8, 3], [0, 2, 3, 4, 6, 7]))
+    repaired = hourly_series_repair(spark, tables.add("hourly_series", pulls("B", "x", [5, 5, 99])).path)
+    assert rows_of(repaired, "respondent", "period", "status", "raw_value", "value") == [
+        ("A", at(0), "spike", 900, 1),
+        ("A", at(1), "missing", None, 1),
+        ("A", at(2), "kept", 1, 1),
+        ("A", at(3), "kept", 2, 2),
+        ("A", at(4), "spike", -900, 4),
+        ("A", at(5), "missing", None, 6),
+        ("A", at(6), "kept", 8, 8),
+        ("A", at(7), "kept", 3, 3),
+        *(("B", at(hour), "kept", value, value) for hour, value in enumerate([5, 5, 99])),
+    ]
+
+
+def test_one_scale_spans_all_respondents_of_a_metric(spark, tables):
+    tables.add("hourly_series", pulls("A", "x", [10, 20]) + pulls("B", "x", [50]) + pulls("B", "flat", [7]))
+    scaled = rows_of(minmax_scale_global(spark, tables.path), "value", "lo", "hi", "scaled")
+    assert scaled == [(7, 7, 7, 0), (10, 10, 50, 0), (20, 10, 50, 0.25), (50, 10, 50, 1)]
 
 
 def test_a_rerun_replaces_only_its_month(spark, tables, out_dir):
