@@ -3,13 +3,16 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import replace
 
 from signalmill.catalog import jobs
 from signalmill.functions.times import DateRange, Month
+from signalmill.plans.popularity import score_catalogue_csv
 from signalmill.session import build_session
 from signalmill.sources.outputs import Outputs
 
 ROWS_SHOWN = 20
+NETWORK_SETTINGS = ("lags", "epochs", "batch_size")
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -25,18 +28,22 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", help="a name from the list")
-    run.add_argument("--data", required=True, help="the folder of input tables")
+    run.add_argument("--data", required=True, help="the folder of input tables, or the CSV for catalogue_csv_scoring")
     run.add_argument("--out", help="the folder for the job's files and its result; without it, rows are shown")
     covered = run.add_mutually_exclusive_group()
     covered.add_argument("--month", type=Month.parse, metavar="YYYY-MM", help="an electricity job's month")
     covered.add_argument("--days", type=DateRange.parse, metavar="START/END", help="or its days, without END")
+    run.add_argument("--respondents", nargs="+", metavar="NAME", help="a forecast job's respondents; by default all")
+    run.add_argument("--horizon", type=int, metavar="HOURS", help="how far it forecasts, or how much it holds out")
+    for setting in NETWORK_SETTINGS:
+        run.add_argument(f"--{setting.replace('_', '-')}", type=int, help="a setting of its LSTM")
     run.add_argument("--master", help="the Spark master, unless the launcher sets it")
     run.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser, known = _parser(), jobs()
+    parser, known = _parser(), jobs() | {"catalogue_csv_scoring": score_catalogue_csv}
     options = parser.parse_args(arguments)
     if options.command == "list":
         for name, job in known.items():
@@ -52,9 +59,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     passed = {name: value for name, value in given.items() if value and name in accepted}
     if given["days"] and not passed.keys() & {"month", "days"}:
         parser.error(f"{options.job} does not take {'--days' if options.days else '--month'}")
+    chosen = {name: value for name in ("respondents", "horizon") if (value := getattr(options, name))}
+    settings = {name: value for name in NETWORK_SETTINGS if (value := getattr(options, name))}
+    if unwanted := [*(chosen.keys() - accepted.keys()), *(() if "network" in accepted else settings)]:
+        parser.error(f"{options.job} does not take --{unwanted[0].replace('_', '-')}")
+    if settings:
+        chosen["network"] = replace(accepted["network"].default, **settings)
 
     spark = build_session(options.master, dict(options.conf))
-    result = job(spark, options.data, **passed)
+    result = job(spark, options.data, **passed, **chosen)
     if options.out:
         Outputs(spark, options.out).write_table("result", result)
     else:
