@@ -22,7 +22,7 @@ REMARK = "I live near there and I can tell you that nobody from the council has
 REMARKS = f"<div><div><a href=u>reader</a></div><p>{REMARK}</p></div>" * 6
 
 LAYOUTS = {
-    "semantic": f"<header>Site</header><nav>{MENU}</nav><article>{STORY}</article><aside>{LONG}</aside><footer>c</footer>",
+    "semantic": f"<header>Site</header><nav>{MENU}</nav><article>{STORY}</article><aside>{LONG}</aside><footer>End",
     "named": f"<div id=top>{MENU}</div><div class='post'>{STORY}</div><div class='sideBar'><p>{LONG * 9}</p></div>",
     "unnamed": f"<div>{MENU}</div><div>We use cookies.</div><div>{STORY}</div><div>{REMARKS}</div><div>2024 Site</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td><b>Offer</b><br>Buy now<tr><td>Imprint</table>",

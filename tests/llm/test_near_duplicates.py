@@ -45,7 +45,7 @@ def vectors(spark, rows):
 def test_signatures_agree_as_often_as_the_weighted_similarity_says(n_words):
     pick = random.Random(n_words)
     base = prose(pick, n_words)
-    texts = [" ".join(words) for words in (base, base * 20, edited(pick, base, n_words // 20 + 1), prose(pick, n_words))]
+    texts = list(map(" ".join, [base, base * 20, edited(pick, base, n_words // 20 + 1), prose(pick, n_words)]))
     signed = signatures(weighted_shingles(pa.array(texts), 5), 4096)
     for a, b in combinations(range(4), 2):
         assert np.mean(signed[a] == signed[b]) == pytest.approx(jaccard(weights(texts[a]), weights(texts[b])), abs=0.03)
@@ -94,7 +94,8 @@ def test_tiles_are_bounded_cover_all_open_pairs_and_grow_with_the_outsiders_only
     tiles = deal_tiles(key_table(spark, rows, "`group` bigint, id bigint, load double, family bigint"))
     members = [set(row.ids) for row in tiles.groupBy(*TILE).agg(F.collect_list("id").alias("ids")).collect()]
     assert max(map(len, members)) < 60 and sum(map(len, members)) < 4000
-    assert all(set().union(*(tile for tile in members if outsider in tile)) == set(range(2000)) for outsider in range(15))
+    for outsider in range(15):
+        assert set().union(*(tile for tile in members if outsider in tile)) == set(range(2000))
 
 
 def test_the_learned_rotation_lowers_the_quantisation_error():
@@ -135,8 +136,8 @@ def test_crowds_of_vectors_are_counted_exactly(spark, many_partitions, monkeypat
 
 def test_odd_vectors(spark):
     odd = [None, None, [], [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
-    rows = [*enumerate(odd), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e299]), (22, [1.0, 0.0]), (23, [-1.0, 0.0])]
-    rows += [(24, [1.0, 0.0, 0.0]), (25, [2.0]), (26, [5.0]), (None, [1.0, 0.0])]
+    rows = [*enumerate(odd), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e299]), (22, [1.0, 0.0])]
+    rows += [(23, [-1.0, 0.0]), (24, [1.0, 0.0, 0.0]), (25, [2.0]), (26, [5.0]), (None, [1.0, 0.0])]
     table = with_clashing_columns(key_table(spark, rows, "vec_id bigint, embedding array<double>"))
     expected = [(at, 0, at) for at in range(10)]
     expected += [(20, 2, 20), (21, 2, 20), (22, 2, 20), (23, 0, 23), (24, 0, 24), (25, 1, 25), (26, 1, 25)]

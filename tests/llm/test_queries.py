@@ -41,7 +41,8 @@ def test_every_stage_takes_effect(spark, sample_dir, out_dir):
     assert all(stage.dtypes == docs.dtypes for stage in (polite, good, distinct, clean))
 
     def share_kept(before, after, condition):
-        return after.join(labels.where(condition), "doc_id").count() / before.join(labels.where(condition), "doc_id").count()
+        marked = labels.where(condition)
+        return after.join(marked, "doc_id").count() / before.join(marked, "doc_id").count()
 
     assert share_kept(docs, polite, "toxic = 1") < 0.25 and share_kept(docs, polite, "toxic = 0") > 0.97
     assert share_kept(polite, good, "quality = 0") < 0.1 and share_kept(polite, good, "quality = 1") > 0.97

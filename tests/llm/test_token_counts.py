@@ -22,7 +22,8 @@ def folder():
 
 
 def counted(spark, texts, path):
-    return [n for _, n in rows_of(count_tokens(with_clashing_columns(documents(spark, texts)), path), "doc_id", "n_tokens")]
+    docs = with_clashing_columns(documents(spark, texts))
+    return [n for _, n in rows_of(count_tokens(docs, path), "doc_id", "n_tokens")]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json"])
@@ -43,16 +44,18 @@ def test_the_histogram_answers_every_limit_and_quantile(spark, many_partitions):
     lengths = np.array([0, 1023, 1024, 10**7, *[7] * 200, *(int(pick.lognormvariate(6, 2)) for _ in range(307)), 0])
     docs = key_table(spark, [*((int(n),) for n in lengths[:-1]), (None,)], "n_tokens bigint")
     histogram = length_histogram(with_clashing_columns(docs))
-    assert rows_of(histogram, "n_tokens", "n_docs", "tokens_at_least", "truncated_total", "quantile", "total_tokens") == [
-        (n, sum(lengths == n), lengths[lengths >= n].sum(), np.minimum(lengths, n).sum(), np.mean(lengths <= n), lengths.sum())
+    assert rows_of(histogram, "n_tokens", "n_docs", "tokens_at_least", "truncated_total", "quantile") == [
+        (n, sum(lengths == n), lengths[lengths >= n].sum(), np.minimum(lengths, n).sum(), np.mean(lengths <= n))
         for n in np.unique(lengths)
     ]
+    assert set(rows_of(histogram, "total_docs", "total_tokens")) == {(len(lengths), lengths.sum())}
     limits = [*range(3000), 10**7, 10**9]
     assert rows_of(truncated_totals(histogram, limits)) == [
         (n, np.minimum(lengths, n).sum(), np.maximum(lengths - n, 0).sum(), sum(lengths > n)) for n in limits
     ]
     shares = [0.0, 0.25, 0.5, 0.9, 0.999, 1.0]
-    assert rows_of(length_quantiles(histogram, shares)) == [*zip(shares, np.quantile(lengths, shares, method="inverted_cdf"))]
+    quantiles = np.quantile(lengths, shares, method="inverted_cdf")
+    assert rows_of(length_quantiles(histogram, shares)) == list(zip(shares, quantiles))
 
 
 def test_no_documents_give_an_empty_histogram(spark, folder):

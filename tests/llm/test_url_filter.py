@@ -45,7 +45,8 @@ def test_the_longest_fitting_rule_overrides_the_model(spark, model):
         (None, "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    pages = with_clashing_columns(key_table(spark, [(at, row[0]) for at, row in enumerate(expected)], "n int, url string"))
+    urls = [(at, row[0]) for at, row in enumerate(expected)]
+    pages = with_clashing_columns(key_table(spark, urls, "n int, url string"))
     found = rows_of(judge_urls(pages, model, rules), "n", "url", "host", "path", "rule", "verdict")
     assert [row[1:] for row in found] == expected
 
