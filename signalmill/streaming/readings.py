@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from signalmill.functions.times import DateRange
-from signalmill.plans.readings import REPORT_MONTH, clean_readings, latest_revisions, rejected_pulls
+from signalmill.plans.readings import REPORT_MONTH, clean_readings, latest_revisions, with_fault
 from signalmill.session import side_by_side
 from signalmill.sources.outputs import Outputs
 from signalmill.sources.tables import stream_table
@@ -14,11 +14,11 @@ def upsert_readings(pulls: DataFrame, outputs: Outputs, days: DateRange = REPORT
     """Merge a stream of raw pulls into the table ``readings`` and return it. Invalid rows go to ``rejected_rows``."""
     spark = outputs.spark
     readings = BatchTable(spark, outputs.path("readings"), clean_readings(pulls, days).schema, merge=latest_revisions)
-    rejected = BatchTable(spark, outputs.path("rejected_rows"), rejected_pulls(pulls, days).schema)
+    rejected = BatchTable(spark, outputs.path("rejected_rows"), with_fault(pulls, days).dropna(subset="fault").schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with side_by_side(spark) as submit:
-            submit(rejected.write, rejected_pulls(batch, days), batch_id)
+            submit(rejected.write, with_fault(batch, days).dropna(subset="fault"), batch_id)
             readings.write(clean_readings(batch, days), batch_id)
 
     run_stream(pulls.writeStream.foreachBatch(upsert), outputs, "readings")
