@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.text import spaced_words
 from signalmill.operators.columns import with_costly_column
+from signalmill.operators.joins import broadcast_if_small
 
 
 def match_searches(df: DataFrame, text: str, searches: DataFrame, search: str, as_phrase: bool = False) -> DataFrame:
@@ -14,7 +15,7 @@ def match_searches(df: DataFrame, text: str, searches: DataFrame, search: str, a
     A search is filed under its longest word, so only texts that hold this word are checked for the others.
     """
     longest = "array_max(transform(split(_wanted, ' '), word -> struct(length(word), word))).word"
-    wanted = searches.withColumn("_wanted", spaced_words(search)).where("_wanted != ''")
+    wanted = broadcast_if_small(searches).withColumn("_wanted", spaced_words(search)).where("_wanted != ''")
     filed = wanted.withColumn("_word", F.expr(longest))
     words = df.withColumn("_words", F.concat(F.lit(" "), spaced_words(text), F.lit(" "))).withColumn(
         "_word", F.expr("explode(array_distinct(split(_words, ' ')))")

@@ -6,6 +6,8 @@ Texts are exploded into tokens, joined to the lexicon and summed up again, all i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalmill.operators.joins import broadcast_if_small
+
 # A run without ASCII white space, less the ASCII punctuation at its ends.
 TOKEN = r"(?!\p{Punct})\S+(?<!\p{Punct})"
 
@@ -59,7 +61,7 @@ def score_sentiment(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
     The other columns must tell different texts apart. ``lexicon`` has one row per lower-case ``token``, whose
     ``kind`` is ``word``, with a ``valence``, or one of the modifiers ``booster``, ``dampener`` and ``negator``.
     """
-    keys = df.drop(text).columns
+    keys, lexicon = df.drop(text).columns, broadcast_if_small(lexicon)
     texts = (
         df.dropna(subset=[text])
         .distinct()
