@@ -57,27 +57,52 @@ def _furniture(lines: list[Line], elements: list[Element]) -> np.ndarray:
     return np.array([line.element in inside for line in lines])
 
 
-def _holders(elements: list[Element]) -> dict[Element, Element]:
-    """For each element, the nearest one around it that is marked as main or is a section of several lines."""
-    holders = {}
+def _content_votes(lines: list[Line], elements: list[Element], usable: np.ndarray, headline: int | None) -> np.ndarray:
+    """Zero for lines outside the content cluster. The others vote with their text, less so far from the headline."""
+    tags = np.array([line.tags for line in lines])
+    chars = np.array([len(line.text) * (1 - line.link_share) for line in lines]) * usable
+    in_main = np.array([line.element.in_main for line in lines])
+    marked = (part for part in elements if part.in_main and not part.parent.in_main)
+    n_marked = sum(chars[part.first : part.end].any() for part in marked)
+    # Several articles without the headline are teasers or comments.
+    if n_marked == 1 or headline is not None and in_main[headline]:
+        chars[~in_main] *= OUTSIDE_MAIN_WEIGHT
+    # The root keeps one huge paragraph from pulling the threshold above all others.
+    votes = chars * upper_cluster(smooth(np.sqrt(chars / np.maximum(tags, 1))) * (chars > 0))
+    if headline is not None:
+        votes /= 1 + np.abs(np.cumsum(tags) - tags[: headline + 1].sum()) / TAGS_THAT_HALVE_A_VOTE
+        votes[:headline] *= BEFORE_HEADLINE_WEIGHT
+    return votes
+
+
+def _article(lines: list[Line], elements: list[Element], usable: np.ndarray, headline: int | None) -> range:
+    """The lines of the article: the element with most votes, grown to the whole of which it may be one section."""
+    votes = _content_votes(lines, elements, usable, headline)
+    if not votes.any():
+        return range(0)
+    holders, articles = {}, {None: None}
     for element in elements:
-        holds = element.marks_main or element.tag in SECTIONS and element.end - element.first > 1
+        holds = element.is_article or element.tag in SECTIONS and element.end - element.first > 1
         holders[element] = element if holds or not element.parent else holders[element.parent]
-    return holders
-
-
-def _article(lines: list[Line], elements: list[Element], votes: np.ndarray) -> tuple[Element, range]:
-    """The element with most votes, and the lines of the whole article of which it may be one section."""
-    holders, totals = _holders(elements), Counter()
+        articles[element] = element if element.is_article else articles[element.parent]
+    totals = Counter()
     for place in np.flatnonzero(votes):
         totals[holders[lines[place].element]] += votes[place]
     [(best, _)] = totals.most_common(1)
-    while best.in_main and not best.marks_main:
-        best = best.parent
-    alike = [other for other in totals if (other.parent, other.kind) == (best.parent, best.kind)]
-    if best.marks_main or best.kind == "div.":
-        alike = [best]
-    return best, range(min(other.first for other in alike), max(other.end for other in alike))
+    if article := articles[best]:
+        return range(article.first, article.end)
+
+    siblings = [best] if best.kind in ("div.", "td.") else totals
+    alike = [other for other in siblings if other.parent is best.parent and other.kind == best.kind]
+    first, end = min(part.first for part in alike), max(part.end for part in alike)
+    if headline is not None and headline < first:
+        around = best.parent and best.parent.tag not in ("html", "body") and best.parent.first <= headline
+        first = headline if around or first - headline <= SMOOTHING_RADIUS else first
+    # An unmarked element may hold more than the article, which ends where prose and its own kind of block end.
+    usual = lines[first + votes[first:end].argmax()].element.kind
+    inside = first + np.flatnonzero(usable[first:end])
+    body = [at for at in inside if lines[at].element.tag in PROSE or lines[at].element.kind == usual]
+    return range(min(body, default=0), max(body, default=-1) + 1)
 
 
 def main_text(html: str) -> str:
@@ -85,35 +110,13 @@ def main_text(html: str) -> str:
     lines, elements = read_lines(html)
     if not lines:
         return ""
-    furniture = _furniture(lines, elements)
-    tags, link_shares = np.array([(line.tags, line.link_share) for line in lines]).T
-    chars = np.array([len(line.text) for line in lines]) * (1 - link_shares) * ~furniture
-    in_main = np.array([line.element.in_main for line in lines])
-    if chars[in_main].any():
-        chars[~in_main] *= OUTSIDE_MAIN_WEIGHT
-    # The root keeps one huge paragraph from pulling the threshold above all others.
-    content = upper_cluster(smooth(np.sqrt(chars / np.maximum(tags, 1))) * (chars > 0))
-    if not content.any():
-        return ""
-
-    votes, distances = chars * content, np.cumsum(tags)
-    headlines = [place for place, line in enumerate(lines) if line.element.tag == "h1" and not furniture[place]]
-    if headlines:
-        votes /= 1 + np.abs(distances - distances[headlines[0]]) / TAGS_THAT_HALVE_A_VOTE
-        votes[: headlines[0]] *= BEFORE_HEADLINE_WEIGHT
-    holder, region = _article(lines, elements, votes)
-
-    links = np.pad((link_shares >= LINK_LIST_SHARE) & ~furniture, 1)
-    in_link_list = links[1:-1] & (links[:-2] | links[2:] | [line.element.tag not in PROSE for line in lines])
-    kept = [at for at in region if not furniture[at] and (not in_link_list[at] or lines[at].element.tag in HEADINGS)]
-    if kept and not holder.marks_main:
-        # An unmarked element may hold more than the article, which ends where prose and its own kind of block end.
-        usual = lines[max(kept, key=votes.__getitem__)].element.kind
-        body = [at for at in kept if lines[at].element.tag in PROSE or lines[at].element.kind == usual]
-        kept = [at for at in kept if body[0] <= at <= body[-1]]
-        if not set(headlines) & set(kept):
-            kept = [at for at in headlines if body[0] - SMOOTHING_RADIUS <= at < body[0]][-1:] + kept
-    return "\n".join(lines[at].text for at in kept)
+    usable, tags = ~_furniture(lines, elements), [line.element.tag for line in lines]
+    headlines = [at for at, line in enumerate(lines) if tags[at] == "h1" and usable[at]]
+    headline = min(headlines, key=lambda at: (not lines[at].element.in_main, lines[at].link_share), default=None)
+    # A lone link in a paragraph of its own is prose. Several in a row are a menu.
+    links = np.pad(usable & [line.link_share >= LINK_LIST_SHARE for line in lines] & ~np.isin(tags, [*HEADINGS]), 1)
+    usable &= ~(links[1:-1] & (links[:-2] | links[2:] | ~np.isin(tags, [*PROSE])))
+    return "\n".join(lines[at].text for at in _article(lines, elements, usable, headline) if usable[at])
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

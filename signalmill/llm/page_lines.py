@@ -6,19 +6,19 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE = HEADINGS | frozenset("p li dt dd pre blockquote figcaption caption".split())
+PROSE = HEADINGS | frozenset("p li dt dd pre blockquote figcaption caption td th".split())
 SECTIONS = frozenset("article aside body center div footer form header html main nav section td".split())
 BLOCKS = PROSE | SECTIONS | frozenset(
-    "address br details dialog dl fieldset figure hgroup hr menu ol summary table tbody tfoot th thead tr ul".split()
+    "address br details dialog dl fieldset figure hgroup hr menu ol summary table tbody tfoot thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-# The open element that a start tag ends, where its end tag may be left out.
-ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
-ENDS["tr"] = ("td", "th", "tr")
+# The open elements that a start tag ends, as their end tags may be left out. Any other block ends a paragraph.
+ENDS = {"br": (), "li": ("p", "li"), "tr": ("p", "td", "th", "tr")}
+ENDS |= dict.fromkeys(("dt", "dd"), ("p", "dt", "dd")) | dict.fromkeys(("td", "th"), ("p", "td", "th"))
 
 # Words in a class, id or role that name adverts, and those that name other parts of a page around its article.
 ADVERT_NAMES = frozenset("ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split())
@@ -45,7 +45,7 @@ class Element:
     end: int = 0
     furniture: bool = False
     muted: bool = False
-    marks_main: bool = False
+    is_article: bool = False
     in_main: bool = False
 
 
@@ -76,7 +76,7 @@ class _Reader(HTMLParser):
 
     def end_element(self) -> str:
         element = self.stack.pop()
-        if element.tag in BLOCKS:
+        if element is self.blocks[-1]:
             self.end_line()
             self.blocks.pop()
         element.end = len(self.lines)
@@ -87,39 +87,38 @@ class _Reader(HTMLParser):
         while self.open_tags[tag] and self.end_element() != tag:
             pass
 
-    def describe(self, tag: str, attributes: dict[str, str | None]) -> Element:
-        parent, classes, role = self.stack[-1], attributes.get("class") or "", attributes.get("role") or ""
-        labels = _STATE_CLASS.sub("", f"{classes} {role} {attributes.get('id') or ''}") if attributes else ""
-        names = {name.lower() for name in _NAME.findall(classes if tag in HEADINGS else labels)} | {tag}
-        if parent.in_main:
-            names.discard("header")
-        marks_main = tag in ("article", "main") or role in ("article", "main")
-        furniture = tag not in ("html", "body", "main") and bool(names & FURNITURE_NAMES or names & FURNITURE & {tag})
-        hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or "")
-        muted = parent.muted or tag in UNREAD or hidden or tag not in BLOCKS and names & ADVERT_NAMES
-        flags = furniture and tag in BLOCKS, bool(muted), marks_main, marks_main or parent.in_main
-        return Element(tag, f"{tag}.{classes}", parent, len(self.lines), len(self.lines), *flags)
+    def describe(self, tag: str, attributes: dict[str, str]) -> Element:
+        parent, classes, role = self.stack[-1], attributes.get("class", ""), attributes.get("role", "")
+        element = Element(tag, f"{tag}.{classes}", parent, len(self.lines))
+        # The id of a heading merely repeats its words.
+        labels = classes if tag in HEADINGS else f"{classes} {role} {attributes.get('id', '')}"
+        names = {name.lower() for name in _NAME.findall(_STATE_CLASS.sub("", labels))}
+        hints = (names & FURNITURE_NAMES | {tag} & FURNITURE) - ({"header"} if parent.in_main else set())
+        element.furniture = bool(hints) and tag in BLOCKS and tag not in ("html", "body", "main")
+        hidden = tag in UNREAD or "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", ""))
+        element.muted = parent.muted or bool(hidden or tag not in BLOCKS and names & ADVERT_NAMES)
+        element.is_article = "article" in (tag, role)
+        element.in_main = parent.in_main or element.is_article or "main" in (tag, role)
+        return element
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS and (not self.stack[-1].muted or self.stack[-1].tag == "p"):
-            self.end_through("p")
+        # Inside a button, a frame or the like, nothing breaks the line around it.
+        is_block = tag in BLOCKS and (self.blocks[-1].muted or not self.stack[-1].muted)
+        if is_block:
+            while self.blocks[-1].tag in ENDS.get(tag, ("p",)):
+                self.end_through(self.blocks[-1].tag)
             self.end_line()
-        while self.blocks[-1].tag in ENDS.get(tag, ()):
-            self.end_through(self.blocks[-1].tag)
         self.n_tags += 1
-        if tag in VOID or self.stack[-1].muted and tag in BLOCKS and not self.blocks[-1].muted:
-            return
-        self.stack.append(self.describe(tag, dict(attrs)))
-        self.elements.append(self.stack[-1])
-        self.open_tags[tag] += 1
-        if tag in BLOCKS:
-            self.blocks.append(self.stack[-1])
+        if tag not in VOID:
+            self.stack.append(self.describe(tag, {name: value or "" for name, value in attrs}))
+            self.elements.append(self.stack[-1])
+            self.open_tags[tag] += 1
+            if is_block:
+                self.blocks.append(self.stack[-1])
 
     def handle_endtag(self, tag: str) -> None:
         self.n_tags += 1
-        # Blocks inside a button, a frame or the like were never opened.
-        if not (tag in BLOCKS and self.stack[-1].muted and not self.blocks[-1].muted):
-            self.end_through(tag)
+        self.end_through(tag)
 
     def handle_data(self, data: str) -> None:
         if not self.stack[-1].muted:

@@ -1,4 +1,4 @@
-"""Made-up prose for the corpus tests, and plain reference versions of the word rules."""
+"""Made-up prose for the corpus tests, and plain versions of the word rules."""
 
 import random
 import re

@@ -32,6 +32,10 @@ LAYOUTS = {
         f"<main><article><div class=share>Share this</div>{STORY}<div class='ad-slot'>{LONG}</div>{MENU}"
         f"<form><p>Sign up</p></form><section id=comments><article>{REMARKS * 9}</article></section></article></main>"
     ),
+    "teasers": f"<div>{STORY}</div><div>" + f"<article><h3>Also</h3><p>{REMARK}</p></article>" * 3,
+    "unnamed inside main": f"<h1><a href=/>Site</a></h1><main><div>{STORY}</div><div>{REMARKS}</div></main>",
+    "sections": f"<main>{STORY.replace('<p>The', '<section><p>The').replace('<h2>', '</section><section><h2>')}</main>",
+    "unclosed adverts": f"<article><p class=ad>Buy<br>now</p><p><span class=ad>Sale</p>{STORY}</article>",
     "hidden": f"<article><script>a='</p>'</script><style>p{{}}</style><!-- x --><p hidden>No</p>{STORY}</article>",
 }
 
@@ -42,7 +46,8 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_blocks_references_and_white_space():
-    page = "<article><header><h1>A</h1></header><p>b<b>c</b>&#100; \t e&lt;<br>f<ul><li>g<li>h</ul><pre>i\n  j</pre>"
+    page = "<article><header><h1>A</h1></header><p>b<button><div>x</div></button><b>c</b>&#100; \t e&lt;<br>f"
+    page += "<ul><li>g<li>h</ul><pre>i\n  j</pre>"
     assert main_text(page) == "A\nbcd e<\nf\ng\nh\ni j"
 
 
