@@ -36,12 +36,12 @@ class Limits:
     """A run of words shared with an item is a hit if it has ``window_words`` words or ``item_coverage`` of the item.
 
     By default an item shorter than a window must therefore occur whole. ``shard_bytes`` of benchmark text go into
-    one automaton, which is about ten times that size.
+    one automaton, which takes about ten times that in a task, and a hundred times while it is built.
     """
 
     window_words: int = 10
     item_coverage: float = 1.0
-    shard_bytes: int = 2**22
+    shard_bytes: int = 2**21
 
     def window(self, item_words: int) -> int:
         return max(1, min(self.window_words, math.ceil(self.item_coverage * item_words - 1e-9)))
