@@ -43,3 +43,9 @@ def make_marker(spark: SparkSession, path: str) -> None:
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate, which for a scan follows from the sizes of its files."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def checkpoint_bytes(stored: DataFrame) -> int:
+    """The size of the files behind the result of ``checkpoint()``."""
+    folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    return folder_bytes(stored.sparkSession, folder)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalmill.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+STORED_BYTES_PER_TASK = 16 * 2**20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -36,3 +37,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def compacted(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but read back in no order by only as many tasks as its measured size calls for.
+
+    A small table that comes out of a wide shuffle otherwise costs every later step that many tasks.
+    """
+    stored, cores = materialize(df), df.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(cores, files.checkpoint_bytes(stored) // STORED_BYTES_PER_TASK))
