@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from signalmill.models.design import Design
 from signalmill.models.splits import (
@@ -173,7 +174,7 @@ class BinnedTable:
             for tally in _block_tallies(batches, place):
                 yield pa.record_batch({"tally": [tally.tobytes()]})
 
-        gathered = self.blocks.mapInArrow(packed_tallies, "tally binary").collect()
+        gathered = self.blocks.mapInArrow(packed_tallies, StructType().add("tally", "binary")).collect()
         tally = merge_tallies([np.frombuffer(row.tally, np.int64).reshape(3, -1) for row in gathered])
         return best_splits(tally, n_nodes, n_numeric, objective)
 

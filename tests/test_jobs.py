@@ -8,6 +8,7 @@ from signalmill.catalog import jobs
 from signalmill.cli import main
 from signalmill.plans.readings import day_ahead_error_metrics
 from signalmill.plans.topics import topic_extreme_posts
+from tests.support import pulls, rows_of
 
 # These report on fixed lists of metrics or columns, whether or not there is any data.
 ROWS_WITHOUT_INPUT = {
@@ -36,9 +37,19 @@ def test_search_and_sentiment_stay_in_the_jvm_on_equi_joins(spark, sample_dir, c
 
 def test_command_line(spark, sample_dir, out_dir, capsys):
     main(["list"])
-    assert len(capsys.readouterr().out.splitlines()) == len(jobs())
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == [*jobs(), "catalogue_csv_scoring"]
     zone = f"spark.sql.session.timeZone={spark.conf.get('spark.sql.session.timeZone')}"
     main(["run", "metric_route_split", "--data", sample_dir, "--out", out_dir, "--month", "2024-10", "--conf", zone])
     assert spark.read.parquet(f"{out_dir}/result").count() == 10
     with pytest.raises(SystemExit):
         main(["run", "genre_counts", "--data", sample_dir, "--month", "2024-10"])
+
+
+def test_forecast_settings_on_the_command_line(spark, tables, out_dir):
+    tables.add("hourly_series", pulls("A", "Demand", range(9)) + pulls("B", "Demand", range(9)))
+    zone = f"spark.sql.session.timeZone={spark.conf.get('spark.sql.session.timeZone')}"
+    options = ["--data", tables.path, "--out", out_dir, "--conf", zone, *"--respondents A --horizon 2 --lags 3".split()]
+    main(["run", "demand_lstm_backtest", *options])
+    assert rows_of(spark.read.parquet(f"{out_dir}/result"), "respondent", "step") == [("A", 1), ("A", 2)]
+    with pytest.raises(SystemExit):
+        main(["run", "additive_backtest", *options])
