@@ -95,14 +95,3 @@ def fold(texts: pa.Array) -> pa.Array:
 def positions_within(counts: np.ndarray) -> np.ndarray:
     """0 to ``count - 1`` for each count in turn."""
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Hash unsigned 64-bit numbers with SplitMix64."""
-    values = values + np.uint64(0x9E3779B97F4A7C15)
-    values ^= values >> np.uint64(30)
-    values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> np.uint64(27)
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> np.uint64(31)
-    return values

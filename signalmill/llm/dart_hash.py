@@ -1,20 +1,21 @@
 """Weighted word shingles, their DartMinHash signatures (Christiani, 2020) and their exact similarity."""
 
 import math
-from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from signalmill.llm.batches import fold, positions_within, scramble, split_words
+from signalmill.functions.hashing import scramble
+from signalmill.llm.batches import fold, positions_within, split_words, utf8_bytes
 
 SHINGLE_BITS = 48
 MAX_TEXTS = 2 ** (64 - SHINGLE_BITS)
 MATRIX_CELLS = 2**21
+NO_DART = np.uint64(2**64 - 1)
 
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The number of darts in an area, Poisson with mean 1, for every value of 16 random bits.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(darts) for darts in range(12)])
 _DARTS_IN_AREA = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16)
@@ -33,6 +34,18 @@ class Shingles(NamedTuple):
         return np.bincount(self.rows, self.weights, self.n_texts).astype(float)
 
 
+def _hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every word, taken eight bytes at a time."""
+    data, offsets = utf8_bytes(words)
+    eight_bytes_at = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    counts = (np.diff(offsets) + 7) // 8
+    place = positions_within(counts)
+    starts = np.repeat(offsets[:-1], counts) + 8 * place
+    bits_beyond = 8 * np.maximum(starts + 8 - np.repeat(offsets[1:], counts), 0)
+    chunks = (eight_bytes_at[starts] << bits_beyond.view(np.uint64)) + place.view(np.uint64) * _ODD_MULTIPLIER
+    return np.add.reduceat(scramble(chunks), np.cumsum(counts) - counts)
+
+
 def weighted_shingles(texts: pa.Array, width: int) -> Shingles:
     """The runs of ``width`` words in up to ``MAX_TEXTS`` texts, whatever their case and punctuation.
 
@@ -40,18 +53,15 @@ def weighted_shingles(texts: pa.Array, width: int) -> Shingles:
     A text of fewer words is one shingle, and a text without words has none.
     """
     words = split_words(fold(texts))
-    coded = words.values.dictionary_encode()
-    spellings = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64, len(spellings))
-    word_hashes = np.append(word_hashes[coded.indices.to_numpy()], np.zeros(width, np.uint64))
-
+    word_hashes = np.append(_hash_words(words.values), np.zeros(width, np.uint64))
     n_words = np.diff(words.bounds)
     counts = np.maximum(n_words - width + 1, n_words > 0)
     rows = np.repeat(np.arange(len(texts)), counts)
     starts, available = words.bounds[rows] + positions_within(counts), n_words[rows]
     hashes = np.zeros(len(rows), np.uint64)
     for place in range(width):
-        hashes = scramble(hashes) + word_hashes[starts + place] * (place < available)
+        hashes *= _ODD_MULTIPLIER
+        hashes += word_hashes[starts + place] * (place < available)
 
     shift = np.uint64(SHINGLE_BITS)
     cells, repeats = np.unique(rows.astype(np.uint64) << shift | hashes >> (np.uint64(64) - shift), return_counts=True)
@@ -59,61 +69,48 @@ def weighted_shingles(texts: pa.Array, width: int) -> Shingles:
     return Shingles(len(texts), rows, hashes, 1 + np.log(repeats))
 
 
-def _throw(hashes: np.ndarray, weights: np.ndarray, limits: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """The darts that land below each element's weight and rank limit, as ``(element, dart, rank)``.
+def _throw(hashes: np.ndarray, weights: np.ndarray, weight_level: int, rank_level: int) -> tuple[np.ndarray, ...]:
+    """The darts in one region of each element's plane that land below its weight, as ``(element, dart)``.
 
-    Every element owns a plane of weight by rank, strewn with darts that depend on its hash alone. The plane is cut
-    into regions that double in size along both axes, and these into areas that hold one dart on average.
+    Every element owns a plane of weight by rank, strewn with darts that depend on its hash alone. Level ``n`` of
+    either axis reaches from ``2 ** n - 1`` to the next level, and a region has one dart per unit of area on average.
+    A dart is 64 random bits: from the top, 32 for its rank within the region, 16 for its weight and 16 to spare.
     """
-    for weight_level in count():
-        least_weight = 2**weight_level - 1
-        reaching = np.flatnonzero(weights > least_weight)
-        if not len(reaching):
-            return
-        for rank_level in count():
-            least_rank, width = 2**rank_level - 1, 2.0 ** (weight_level - rank_level)
-            reaching = reaching[limits[reaching] > least_rank]
-            if not len(reaching):
-                break
-            across = np.minimum(2**rank_level, np.ceil((weights[reaching] - least_weight) / width)).astype(np.int64)
-            up = np.minimum(2**weight_level, np.ceil((limits[reaching] - least_rank) * width)).astype(np.int64)
-            element = np.repeat(reaching, across * up)
-            row, column = np.divmod(positions_within(across * up), np.repeat(across, across * up))
-            place = weight_level << 56 | rank_level << 48 | row << 24 | column
-            areas = scramble(hashes[element] ^ place.view(np.uint64))
-
-            n_darts = _DARTS_IN_AREA[areas.astype(np.uint16)]
-            area = np.repeat(np.arange(len(areas)), n_darts)
-            darts = scramble(areas[area] + positions_within(n_darts).view(np.uint64))
-            weight = least_weight + (column[area] + (darts >> np.uint64(16)).astype(np.uint16) / 2**16) * width
-            rank = least_rank + (row[area] + (darts >> np.uint64(32)) / 2**32) / width
-            element = element[area]
-            hit = (weight < weights[element]) & (rank < limits[element])
-            yield element[hit], darts[hit], rank[hit]
+    units = weight_level << 56 | rank_level << 48 | np.arange(2 ** (weight_level + rank_level))
+    areas = scramble(hashes[:, None] ^ units.view(np.uint64)).ravel()
+    n_darts = _DARTS_IN_AREA[areas.astype(np.uint16)]
+    area = np.repeat(np.arange(len(areas)), n_darts)
+    numbers = np.cumsum(n_darts)[area] - np.arange(len(area))
+    element, darts = area >> weight_level + rank_level, scramble(areas[area] + numbers.view(np.uint64))
+    covered = (weights + 1) / 2**weight_level - 1
+    hit = slice(None) if (covered >= 1).all() else (darts >> np.uint64(16)).astype(np.uint16) < 2**16 * covered[element]
+    return element[hit], darts[hit]
 
 
 def signatures(shingles: Shingles, size: int) -> np.ndarray:
-    """Per text, the rank of the earliest dart in each of ``size`` coordinates; infinite if it has no shingles.
+    """Per text, the earliest dart in each of ``size`` coordinates; ``NO_DART`` if it has no shingles.
 
-    Two texts agree in a coordinate with a probability equal to their weighted Jaccard similarity. The work is about
-    ``size * ln(size)`` plus the number of shingles, rather than their product.
+    Darts are thrown level by level of rank, until a text has one in every coordinate. Two texts agree in a coordinate
+    with a probability equal to their weighted Jaccard similarity. The work is about ``size * ln(size)`` plus the
+    number of shingles, rather than their product.
     """
-    earliest, totals = np.full((shingles.n_texts, size), np.inf), shingles.totals
-    unfinished, wanted_darts = totals > 0, size * (math.log(size) + 3)
-    while unfinished.any():
-        chosen = unfinished[shingles.rows]
-        rows, hashes = shingles.rows[chosen], scramble(shingles.hashes[chosen])
-        for element, darts, ranks in _throw(hashes, shingles.weights[chosen], wanted_darts / totals[rows]):
-            coordinates = darts.astype(np.uint16).astype(np.int64) * size >> 16
-            np.minimum.at(earliest.reshape(-1), rows[element] * size + coordinates, ranks)
-        unfinished &= np.isinf(earliest).any(axis=1)
-        wanted_darts *= 2
-    return earliest
+    earliest = np.full((shingles.n_texts, size), NO_DART)
+    rows, hashes, weights = shingles.rows, scramble(shingles.hashes), shingles.weights
+    for rank_level in count():
+        if not len(rows):
+            return earliest
+        for weight_level in range(math.ceil(math.log2(weights.max() + 1))):
+            reaching = weights > 2**weight_level - 1
+            element, darts = _throw(hashes[reaching], weights[reaching], weight_level, rank_level)
+            cells = (rows[reaching] * size)[element] + (darts.astype(np.uint16).astype(np.int64) * size >> 16)
+            np.minimum.at(earliest.reshape(-1), cells, np.uint64(rank_level << 56) | darts >> np.uint64(8))
+        unfinished = (earliest == NO_DART).any(axis=1)[rows]
+        rows, hashes, weights = rows[unfinished], hashes[unfinished], weights[unfinished]
 
 
 def band_keys(signature: np.ndarray, n_bands: int) -> np.ndarray:
     """One 64-bit key per text and band."""
-    return scramble(signature.view(np.uint64)).reshape(len(signature), n_bands, -1).sum(axis=2).view(np.int64)
+    return scramble(signature).reshape(len(signature), n_bands, -1).sum(axis=2).view(np.int64)
 
 
 def similar_pairs(shingles: Shingles, threshold: float) -> tuple[np.ndarray, np.ndarray]:
