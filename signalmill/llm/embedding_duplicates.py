@@ -22,7 +22,7 @@ from signalmill.llm.training import sample_rows
 from signalmill.operators.joins import lookup_join
 from signalmill.operators.partitioning import shuffle_width
 from signalmill.session import apply_defaults
-from signalmill.workspace import materialize
+from signalmill.workspace import compacted
 
 BLOCK_ROWS = 1024
 MAX_SAMPLE_NUMBERS = 2**23
@@ -101,7 +101,7 @@ def _link(vectors: DataFrame, n_vectors: int, cosine: float, recall: float, samp
     centres, varied = _find_crowds(sample, cosine)
     quantiser = fit_quantiser(varied, random)
     tables = plan_tables(quantiser, sample, n_vectors, cosine, recall, random)
-    coded = materialize(_encode(vectors, quantiser, tables, centres, cosine))
+    coded = compacted(_encode(vectors, quantiser, tables, centres, cosine))
 
     def retrieve(tile: pa.Table) -> pa.Table:
         return tile.take(np.union1d(*_candidates(tile, tables)))
@@ -149,22 +149,22 @@ def embedding_components(
     apply_defaults(embeddings.sparkSession)
     rows = embeddings.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"))
     greatest = F.max(F.when(_usable(F.col("vector")), F.col("vector")))
-    rows = materialize(rows.where("id IS NOT NULL").groupBy("id").agg(greatest.alias("vector")))
+    rows = compacted(rows.where("id IS NOT NULL").groupBy("id").agg(greatest.alias("vector")))
     fingerprint = F.struct(*(F.xxhash64(F.lit(seed), "vector") for seed in (1, 2)))
     copies = with_leaders(rows.where("vector IS NOT NULL").withColumn("key", fingerprint))
-    copies = materialize(copies.select("id", "leader"))
+    copies = compacted(copies.select("id", "leader"))
     leaders = copies.groupBy(F.col("leader").alias("id")).agg(F.count("*").alias("copies"))
-    distinct = materialize(rows.join(leaders, "id"))
+    distinct = compacted(rows.join(leaders, "id"))
 
     found = [distinct.selectExpr("id", "id AS root", "copies - 1 AS links")]
     for length, n_vectors in distinct.groupBy(F.size("vector")).count().where("count > 1").collect():
         sampled = max(2, min(sample_size, MAX_SAMPLE_NUMBERS // length))
         found.append(_link(distinct.where(F.size("vector") == length), n_vectors, min_cosine, recall, sampled))
-    links = materialize(reduce(DataFrame.union, found).where("links > 0"))
+    links = compacted(reduce(DataFrame.union, found).where("links > 0"))
 
     linked = links.groupBy("id").agg(F.sum("links").alias("n_links"))
     linked = linked.join(connected_components(links.select("id", "root")), "id", "left")
-    members = lookup_join(copies, materialize(linked.withColumnRenamed("id", "leader")), "leader", ["id"])
+    members = lookup_join(copies, compacted(linked.withColumnRenamed("id", "leader")), "leader", ["id"])
     component = F.coalesce("root", "leader", "id")
     return rows.join(members, "id", "left").select(
         F.col("id").alias(id_col),

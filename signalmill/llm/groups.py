@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from signalmill.operators.joins import lookup_join
 from signalmill.operators.partitioning import shuffle_width
-from signalmill.workspace import materialize
+from signalmill.workspace import compacted
 
 TILE = ("group", "low_block", "high_block")
 
@@ -17,7 +17,9 @@ def with_leaders(members: DataFrame) -> DataFrame:
     The rows of a key are dealt out by id. Only one summary per share meets the others.
     """
     salt = F.pmod(F.xxhash64("id"), F.lit(shuffle_width(members))).cast("int")
-    dealt = members.select("key", "id", salt.alias("salt")).repartition("key", "salt")
+    # With nulls ruled out up front, both readers of the shuffle have the same plan and so share it.
+    dealt = members.where("key IS NOT NULL AND id IS NOT NULL").select("key", "id", salt.alias("salt"))
+    dealt = dealt.repartition("key", "salt")
     shares = dealt.groupBy("key", "salt").agg(F.min("id").alias("least"), F.max("id").alias("greatest"))
     whole = Window.partitionBy("key")
     leader, greatest = F.min("least").over(whole), F.max("greatest").over(whole)
@@ -44,7 +46,7 @@ def deal_tiles(members: DataFrame) -> DataFrame:
         "int(ceil(coalesce(core.load, 0))) AS core_blocks",
         "int(ceil(total - coalesce(core.load, 0))) AS other_blocks",
     )
-    dealt = lookup_join(members, materialize(crowds), "group", ["id"]).withColumn("crowded", F.isnotnull("core_blocks"))
+    dealt = lookup_join(members, compacted(crowds), "group", ["id"]).withColumn("crowded", F.isnotnull("core_blocks"))
     dealt = dealt.fillna({"core_blocks": 0, "other_blocks": 1}).where("other_blocks > 0")
 
     in_core, others, draw = F.col("family") == F.col("core_family"), F.col("other_blocks"), F.hash("group", "id")
@@ -77,7 +79,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     first, second = links.columns
     edges = links.select(F.greatest(first, second).alias("id"), F.least(first, second).alias("root"))
     while True:
-        edges = materialize(edges.where("id > root").distinct())
+        edges = compacted(edges.where("id > root").distinct())
         down, up = edges.selectExpr("id AS key", "root AS id"), edges.selectExpr("root AS key", "id")
         nodes = down.union(up).groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("degree"))
         if not nodes.where("least < key AND degree > 1").count():

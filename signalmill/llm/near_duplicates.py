@@ -23,7 +23,7 @@ from signalmill.llm.groups import TILE, connected_components, deal_tiles, least_
 from signalmill.operators.columns import scratch_name, with_fields
 from signalmill.operators.joins import broadcast_if_small, lookup_join, with_lookup
 from signalmill.operators.partitioning import shuffle_width, spread
-from signalmill.workspace import materialize
+from signalmill.workspace import compacted
 
 BLOCK_DOCS = 512
 BLOCK_BYTES = 2**21
@@ -85,12 +85,12 @@ def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     owners = members.select("id", "family").distinct().join(texts, "id")
     uses = owners.select("id", "family", F.inline(shingles))
     common = uses.groupBy("hash").agg((F.min("family") < F.max("family")).alias("common")).where("common")
-    marked = lookup_join(uses, materialize(common), "hash", ["id"]).where("common")
+    marked = lookup_join(uses, compacted(common), "hash", ["id"]).where("common")
     overlaps = marked.groupBy("id").agg((F.sum("weight") * (1 + 1e-9)).alias("overlap"))
 
     threshold = similarity.threshold
-    able = materialize(members.join(overlaps, "id").where(F.col("overlap") >= threshold * F.col("weight")))
-    lightest = materialize(able.groupBy("group").agg(F.min("weight").alias("lightest")))
+    able = compacted(members.join(overlaps, "id").where(F.col("overlap") >= threshold * F.col("weight")))
+    lightest = compacted(able.groupBy("group").agg(F.min("weight").alias("lightest")))
     needed = threshold / (1 + threshold) * (F.col("weight") + F.col("lightest"))
     return lookup_join(able, lightest, "group", ["id"]).where(F.col("overlap") >= needed)
 
@@ -98,10 +98,9 @@ def _hopeful(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 def _link_representatives(signed: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of every signed ``id`` that is linked to a lesser one."""
     buckets = signed.where("weight > 0").select(F.explode("bands").alias("key"), "id")
-    members = with_leaders(buckets).where("shared").selectExpr("leader AS `group`", "id").distinct()
-    members = materialize(members.join(signed.select("id", "weight", "load"), "id"))
-    wanted = materialize(members.select("id").distinct())
-    texts = materialize(docs.join(broadcast_if_small(wanted), "id", "left_semi"))
+    members = with_leaders(buckets).where("shared").selectExpr("leader AS `group`", "id")
+    members = compacted(members.repartition("id").distinct().join(signed.select("id", "weight", "load"), "id"))
+    texts = compacted(docs.join(broadcast_if_small(members.select("id")), "id", "left_semi"))
 
     # At first, all members but the least are presumed to be one family.
     tiles = deal_tiles(members.withColumn("family", F.when(F.col("id") != F.col("group"), F.col("group"))))
@@ -109,15 +108,15 @@ def _link_representatives(signed: DataFrame, docs: DataFrame, similarity: Simila
     crowded = tiles.where("crowded").select(*members.columns)
     if crowded.isEmpty():
         return roots
-    crowded = crowded.distinct().join(roots, "id", "left").withColumn("family", F.coalesce("root", "id"))
-    tiles = deal_tiles(_hopeful(materialize(crowded), texts, similarity))
+    crowded = crowded.repartition("id").distinct().join(roots, "id", "left")
+    tiles = deal_tiles(_hopeful(compacted(crowded.withColumn("family", F.coalesce("root", "id"))), texts, similarity))
     return connected_components(roots.union(_link_within_tiles(tiles, texts, similarity)))
 
 
 def _one_row_per_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Keep of every id the row with the greatest text. Only rows of repeated ids are shuffled to find it."""
     repeated = docs.groupBy(F.col(id_col).alias("key")).count().where("count > 1 AND key IS NOT NULL")
-    repeated = materialize(repeated)
+    repeated = compacted(repeated)
     if repeated.isEmpty():
         return docs
     name = scratch_name()
@@ -135,13 +134,13 @@ def _duplicates(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
     load = F.least(F.lit(1.0), F.greatest(F.lit(1 / BLOCK_DOCS), F.octet_length("text") / BLOCK_BYTES))
     signature = map_texts("text", lambda: similarity.sign, "weight double, bands array<bigint>")
     signed = with_fields(spread(docs, "id"), signature)
-    signed = materialize(signed.withColumns({"key": F.unhex(F.md5("text")), "load": load}).drop("text"))
+    signed = compacted(signed.withColumns({"key": F.unhex(F.md5("text")), "load": load}).drop("text"))
 
-    copies = materialize(with_leaders(signed).where("shared AND id > leader").select("id", "leader"))
-    roots = _link_representatives(signed.join(copies, "id", "left_anti"), docs, similarity)
+    copies = compacted(with_leaders(signed).where("shared AND id > leader").select("id", "leader"))
+    roots = _link_representatives(signed.join(broadcast_if_small(copies), "id", "left_anti"), docs, similarity)
     copies = lookup_join(copies, roots.withColumnRenamed("id", "leader"), "leader", ["id"])
     classes = copies.select("id", F.coalesce("root", "leader")).union(roots)
-    return materialize(classes.toDF("key", "class_id"))
+    return compacted(classes.toDF("key", "class_id"))
 
 
 def near_duplicate_classes(
