@@ -5,7 +5,6 @@ Every character skipped inside a subsequence halves its weight, so an inserted l
 """
 
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,6 @@ import pyarrow.compute as pc
 
 from signalmill.llm.batches import positions_within, slices
 
-SUBSEQUENCE_LENGTH = 3
 MAX_SKIPPED = 3
 GAP_DECAY = 0.5
 SLOT_BITS = 22
@@ -21,29 +19,38 @@ SLICE_BYTES = 2**15
 MAX_NEWTON_STEPS = 100
 
 _SKIP_BITS = MAX_SKIPPED.bit_length()
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIERS = np.array([[0x9E3779B1], [0x85EBCA77], [0xC2B2AE3D]], np.uint32)
 
 
-def embed(strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each string as a sparse unit vector over hashed subsequences: ``(row, slot, value)`` in row order.
+def _subsequences(strings: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, list[np.ndarray]]]]:
+    """The row of every character of the strings laid end to end, and the subsequences that start there.
 
-    The kernel of two strings is the inner product of their vectors.
+    For each number of skipped characters, these are whether the string has room for them, and the slots that they
+    hash to, one array per place of the middle character.
     """
     lengths = pc.utf8_length(strings).to_numpy().astype(np.int64) + 2
-    marked = "^" + "$^".join(strings.to_numpy(zero_copy_only=False)) + "$"
-    characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32).astype(np.uint64)
     room = np.repeat(lengths, lengths) - positions_within(lengths)
-    row_bits = np.repeat(np.arange(len(strings)) << SLOT_BITS, lengths)
+    marked = "^" + "$^".join(strings.to_numpy(zero_copy_only=False)) + "$" * (MAX_SKIPPED + 3)
+    first, middle, last = np.frombuffer(marked.encode("utf-32-le"), np.uint32) * _MULTIPLIERS
+
+    def slots(to_middle: int, to_last: int) -> np.ndarray:
+        return first[: len(room)] + middle[to_middle:][: len(room)] + last[to_last:][: len(room)] >> 32 - SLOT_BITS
+
+    found = [(room > span, [slots(step, span) for step in range(1, span)]) for span in range(2, MAX_SKIPPED + 3)]
+    return np.repeat(np.arange(len(strings)), lengths), found
+
 
-    found = []
-    for offsets in combinations(range(1, SUBSEQUENCE_LENGTH + MAX_SKIPPED), SUBSEQUENCE_LENGTH - 1):
-        starts = np.flatnonzero(room > offsets[-1])
-        hashes = characters[starts] * _MULTIPLIER
-        for offset in offsets:
-            hashes = (hashes + characters[starts + offset]) * _MULTIPLIER
-        cells = row_bits[starts] | (hashes >> np.uint64(64 - SLOT_BITS)).view(np.int64)
-        found.append(cells << _SKIP_BITS | offsets[-1] + 1 - SUBSEQUENCE_LENGTH)
+def embed(strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each string as a sparse unit vector over hashed subsequences: ``(row, slot, value)`` in row order.
 
+    The kernel of two strings is the inner product of their vectors.
+    """
+    rows, subsequences = _subsequences(strings)
+    found = [
+        (rows[fits] << SLOT_BITS | slots[fits]) << _SKIP_BITS | skipped
+        for skipped, (fits, variants) in enumerate(subsequences)
+        for slots in variants
+    ]
     found = np.sort(np.concatenate(found))
     is_first = np.diff(found >> _SKIP_BITS, prepend=-1) > 0
     decays = GAP_DECAY ** np.arange(2**_SKIP_BITS)
@@ -82,18 +89,31 @@ class KernelSum:
         rows, slots, values = embed(landmarks)
         return cls(slots, values * coefficients[rows], bias)
 
-    def evaluator(self):
-        """A function of many strings, whose cost does not depend on the number of landmarks."""
-        vector = np.bincount(self.slots, self.weights, 2**SLOT_BITS)
+    def evaluator(self, floor: float | None = None):
+        """A function of many strings, whose cost does not depend on the number of landmarks.
 
-        def evaluate(strings: pa.Array) -> np.ndarray:
-            sums = [np.zeros(0)]
-            for part in slices(strings, SLICE_BYTES, bytes_per_row=2):
-                rows, slots, values = embed(part)
-                sums.append(np.bincount(rows, values * vector[slots], len(part)))
-            return np.concatenate(sums) + self.bias
+        With a ``floor``, a string gets just that if a cheap bound shows that its value is no higher, or that the
+        landmarks add nothing to the bias.
+        """
+        vector = np.bincount(self.slots, self.weights, 2**SLOT_BITS)
 
-        return evaluate
+        def may_exceed_floor(strings: pa.Array) -> np.ndarray:
+            rows, subsequences = _subsequences(strings)
+            product = least_squared_norm = 0
+            for skipped, (fits, variants) in enumerate(subsequences):
+                weight = fits * GAP_DECAY**skipped
+                product += weight * sum(map(vector.take, variants))
+                least_squared_norm += weight**2
+            needed = max(floor - self.bias, 0) * np.sqrt(np.bincount(rows, least_squared_norm))
+            return np.bincount(rows, product) > needed
+
+        def evaluate_slice(strings: pa.Array) -> np.ndarray:
+            chosen = np.ones(len(strings), bool) if floor is None else may_exceed_floor(strings)
+            (rows, slots, values), found = embed(strings.filter(chosen)), np.full(len(strings), floor, float)
+            found[chosen] = np.bincount(rows, values * vector[slots]) + self.bias
+            return found
+
+        return lambda strings: np.concatenate([[], *map(evaluate_slice, slices(strings, SLICE_BYTES, 2))])
 
 
 def fit_svm(strings: pa.Array, signs: np.ndarray, costs: np.ndarray, landmarks: pa.Array) -> KernelSum:

@@ -19,13 +19,13 @@ from signalmill.llm.string_kernel import KernelSum, fit_svm
 from signalmill.llm.training import Calibration, calibrate
 from signalmill.operators.columns import with_fields
 from signalmill.operators.ranking import top_per_key
-from signalmill.workspace import materialize
+from signalmill.workspace import compacted, materialize
 
 LONGEST_WORD = 48
 LABEL_NOISE = 0.03
 MAX_SUSPECTS = 20_000
 SUSPECTS_PER_TEXT = 32
-BLAME_ROUNDS = 10
+BLAME_STEPS = 10
 MIN_BLAME = 0.3
 MAX_WORD_COST = 20
 HARMLESS_MARGIN = -1.0
@@ -95,7 +95,7 @@ def _find_insults(bags: DataFrame, counts: DataFrame, limit: int) -> pa.Table:
     _, first_use, word = np.unique(table["word"].to_numpy(), return_index=True, return_inverse=True)
     _, text = np.unique(table["example"].to_numpy(), return_inverse=True)
     blame = table["evidence"].to_numpy()[first_use]
-    for _ in range(BLAME_ROUNDS):
+    for _ in range(BLAME_STEPS):
         blame = np.bincount(word, blame[word] / np.bincount(text, blame[word])[text])
     order = np.argsort(-blame, kind="stable")[:limit]
     insults = table.take(first_use[order[blame[order] >= MIN_BLAME]])
@@ -104,12 +104,11 @@ def _find_insults(bags: DataFrame, counts: DataFrame, limit: int) -> pa.Table:
 
 def _fit_margins(bags: DataFrame, n_landmarks: int, max_words: int) -> KernelSum:
     """Separate the insults from the harmless words that are most like them, and from the commonest ones."""
-    totals = {0: 0, 1: 0} | dict(bags.groupBy("label").count().collect())
-    toxic_share = (totals[1] + 1) / (totals[0] + totals[1] + 2)
+    [toxic_share] = bags.selectExpr("(count_if(label = 1) + 1) / (count(*) + 2)").first()
     counts = bags.select("label", F.explode("words").alias("word")).groupBy("word")
     counts = counts.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     per_toxic, per_clean = np.log([(1 - LABEL_NOISE) / toxic_share, LABEL_NOISE / (1 - toxic_share)]).tolist()
-    counts = materialize(counts.withColumn("evidence", F.col("toxic") * per_toxic + F.col("clean") * per_clean))
+    counts = compacted(counts.withColumn("evidence", F.col("toxic") * per_toxic + F.col("clean") * per_clean))
 
     insults = _find_insults(bags, counts, max_words)
     insult_words = insults["word"].combine_chunks()
@@ -144,7 +143,7 @@ class ToxicityModel:
         """
 
         def prepare():
-            margins_of = self.margins.evaluator()
+            margins_of = self.margins.evaluator(HARMLESS_MARGIN)
 
             def score_texts(texts: pa.Array) -> tuple:
                 highest, worst = _worst_words(margins_of, texts)
@@ -166,7 +165,7 @@ def fit_toxicity(examples: DataFrame, n_landmarks: int = 512, max_words: int = 4
     trial, final = (_fit_margins(part, n_landmarks, max_words) for part in (bags.where("NOT calibrates"), bags))
 
     def prepare():
-        margins_of = trial.evaluator()
+        margins_of = trial.evaluator(HARMLESS_MARGIN)
         return lambda texts: _worst_words(margins_of, texts)[0]
 
     measured = with_fields(examples.where("calibrates"), map_texts("text", prepare, "worst double, second double"))

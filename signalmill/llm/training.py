@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from signalmill.operators.partitioning import cores
 from signalmill.session import apply_defaults
-from signalmill.workspace import materialize
+from signalmill.workspace import compacted, materialize
 
 CALIBRATION_FOLDS = 3
 CALIBRATION_PENALTY = 0.1
@@ -42,19 +42,19 @@ def sample_examples(
     texts = texts.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     labels = labels.where("label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
-    labels = materialize(labels.join(texts.select("id").distinct(), "id", "left_semi"))
-    totals = {0: 0, 1: 0} | dict(labels.groupBy("label").count().collect())
+    labels = compacted(labels.join(texts.select("id").distinct(), "id", "left_semi"))
+    totals = labels.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
     negatives, positives = (
         sample_rows(labels.where(F.col("label") == label), "id", max_per_label, total).withColumn(
             "weight", F.lit(max(1.0, total / max_per_label))
         )
-        for label, total in totals.items()
+        for label, total in enumerate(totals)
     )
     chosen = texts.join(F.broadcast(negatives.union(positives)), "id")
     examples = chosen.groupBy("id", "label", "weight").agg(F.max("text").alias("text"))
     calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     examples = examples.withColumns({"example": F.xxhash64("id"), "calibrates": calibrates}).drop("id")
-    return materialize(examples.repartition(cores(texts), "example"))
+    return materialize(examples.repartition(cores(texts)))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

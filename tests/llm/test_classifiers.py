@@ -53,8 +53,8 @@ def quality(spark):
 def test_the_kernel_equals_a_sum_over_all_common_subsequences():
     def raw(first, second):
         def spelled(word):
-            marked = f"^{word}$"
-            places = (at for at in combinations(range(len(marked)), 3) if at[2] - at[0] - 2 <= string_kernel.MAX_SKIPPED)
+            marked, reach = f"^{word}$", string_kernel.MAX_SKIPPED + 2
+            places = (at for at in combinations(range(len(marked)), 3) if at[2] - at[0] <= reach)
             return [([marked[i] for i in at], string_kernel.GAP_DECAY ** (at[2] - at[0])) for at in places]
 
         return sum(u * v for a, u in spelled(first) for b, v in spelled(second) if a == b)
@@ -66,6 +66,14 @@ def test_the_kernel_equals_a_sum_over_all_common_subsequences():
     np.testing.assert_allclose(folded, np.array(expected) @ np.arange(6.0) + 0.5)
 
 
+def test_a_floor_changes_no_value_above_it():
+    words = pa.array(prose(random.Random(0), 5000))
+    model = string_kernel.KernelSum.of(words[:60], np.random.default_rng(0).normal(size=60), -1.2)
+    exact, screened = model.evaluator()(words), model.evaluator(-1.0)(words)
+    assert 500 < (screened == -1).sum() < 4500
+    np.testing.assert_array_equal(np.maximum(screened, -1), np.maximum(exact, -1))
+
+
 def test_spelled_out_words_are_put_together_within_one_text():
     values, rows = readings(pa.array(["You I.D.I.O.T", "", "x", "y no-go"]))
     assert set(zip(rows, values.to_pylist())) >= {(0, "you"), (0, "idiot"), (2, "x"), (3, "nogo")}
