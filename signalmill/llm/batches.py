@@ -1,5 +1,6 @@
 """Text in Arrow batches: bounded slices of a column, and its words as flat arrays."""
 
+import unicodedata
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -89,7 +90,11 @@ def split_words(texts: pa.Array) -> Words:
 
 def fold(texts: pa.Array) -> pa.Array:
     """Lower-case every script, and turn spaces, punctuation and symbols beyond ASCII into plain spaces."""
-    return pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pN\pM]", " "))
+    data, _ = utf8_bytes(texts)
+    # Naming the few that occur is far cheaper than compiling a pattern of all of them.
+    present = set(data[data > 127].tobytes().decode(errors="ignore"))
+    signs = [sign for sign in present if unicodedata.category(sign)[0] not in "LMN"]
+    return pc.utf8_lower(pc.replace_substring_regex(texts, f"[{''.join(signs)}]", " ") if signs else texts)
 
 
 def positions_within(counts: np.ndarray) -> np.ndarray:
