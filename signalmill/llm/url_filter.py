@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from signalmill.llm.text import lower_ascii
 from signalmill.operators.columns import scratch_name, with_fields
-from signalmill.workspace import materialize
+from signalmill.workspace import compacted
 
 GRAM_SIZES = (3, 4, 5)
 
@@ -83,7 +83,7 @@ def fit_url_model(
     labelled = examples.select(split_url(url_col).alias("parts"), F.col(label_col).cast("double").alias("label"))
     features = scratch_name()
     labelled = _with_features(labelled.where("label IN (0, 1)").select("parts.*", "label"), features, n_buckets)
-    labelled = materialize(labelled.select(features, "label").hint("rebalance"))
+    labelled = compacted(labelled.select(features, "label"))
     if labelled.isEmpty():
         return UrlModel(None)
     regression = LogisticRegression(
