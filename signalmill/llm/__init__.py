@@ -3,4 +3,6 @@
 Every operator takes DataFrames and column names. One that adds columns keeps all rows and columns of its input,
 except that a result column replaces an input column of the same name. ``queries`` applies each operator to the
 tables of a data folder. Nothing else in the library depends on this package.
+
+A text that is not valid UTF-8 stops no job. Operators that read it in Python take each stray byte for a ``?``.
 """

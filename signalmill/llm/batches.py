@@ -26,8 +26,18 @@ def slices(texts: pa.Array, max_bytes: int, bytes_per_row: int = 0) -> Iterator[
         yield texts[first:end]
 
 
+def _well_formed(texts: pa.Array) -> pa.Array:
+    """Turn each byte that is not valid UTF-8 into ``?``, which leaves all byte positions as they are."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([text.decode(errors="surrogateescape").encode(errors="replace") for text in raw], texts.type)
+    return texts
+
+
 def map_texts(text: Column | str, prepare: Callable[[], Callable[[pa.Array], object]], returns: str) -> Column:
-    """Apply a function to slices of a text column, in which null has become the empty text.
+    """Apply a function to slices of a text column, in which null has become the empty text and an invalid byte ``?``.
 
     ``prepare`` runs once per task and returns the function. That gives one value of the DDL type ``returns`` per
     text, or for a struct a matrix or a tuple of columns.
@@ -44,7 +54,7 @@ def map_texts(text: Column | str, prepare: Callable[[], Callable[[pa.Array], obj
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
-        for texts in batches:
+        for texts in map(_well_formed, batches):
             function = function or prepare()
             yield pa.concat_arrays([as_array([]), *(as_array(function(part)) for part in slices(texts, SLICE_BYTES))])
 
