@@ -5,6 +5,7 @@ and the rest. The content lines then vote for the element that holds the article
 paragraphs stay with it. Links, and whatever the markup itself calls a menu, advert or comment, count as no text.
 """
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -22,6 +23,13 @@ BEFORE_HEADLINE_WEIGHT = 0.2
 TAGS_THAT_HALVE_A_VOTE = 20
 LINK_LIST_SHARE = 0.7
 
+# How a section of reader comments is headed in English, German, French and Spanish, with or without their number.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(?:(?:readers?'? )?comments?|replies|leave a (?:reply|comment)|kommentare?|commentaires?|comentarios?)"
+    r"[\W\d]*",
+    re.IGNORECASE,
+)
+
 
 def smooth(ratios: np.ndarray) -> np.ndarray:
     """Gaussian smoothing, as if nothing but markup lay beyond the page."""
@@ -37,13 +45,25 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
     return chosen
 
 
+def _comment_sections(lines: list[Line]) -> set[Element]:
+    """The elements that no markup gives away, but that open with a subheading announcing comments."""
+    return {
+        line.element.parent
+        for at, line in enumerate(lines)
+        if line.element.tag in HEADINGS
+        and line.element.tag != "h1"
+        and line.element.parent.first == at > 0
+        and _COMMENTS_HEADING.fullmatch(line.text)
+    }
+
+
 def _furniture(lines: list[Line], elements: list[Element]) -> np.ndarray:
     """Which lines stand in page furniture. A form or a layout class that wraps the article itself is none."""
     chars = np.cumsum([0, *(len(line.text) * (1 - line.link_share) for line in lines)])
     headlines = np.cumsum([0, *(line.element.tag == "h1" for line in lines)])
     paragraphs = np.cumsum([0, *(line.element.tag == "p" for line in lines)])
     mains = [element for element in elements if element.tag == "main" and element.end > element.first][:1]
-    inside = set()
+    inside = _comment_sections(lines)
     for element in elements:
         if element.parent in inside:
             inside.add(element)
@@ -92,11 +112,14 @@ def _article(lines: list[Line], elements: list[Element], usable: np.ndarray, hea
     if article := articles[best]:
         return range(article.first, article.end)
 
-    siblings = [best] if best.kind in ("div.", "td.") else totals
+    # Unnamed neighbours are sections of one article only if they stand together under its headline.
+    wrapped = best.parent and best.parent.tag not in ("html", "body")
+    titled = wrapped and best.parent.first == headline and lines[headline].element.parent is best.parent
+    siblings = [best] if best.kind in ("div.", "td.") and not titled else totals
     alike = [other for other in siblings if other.parent is best.parent and other.kind == best.kind]
     first, end = min(part.first for part in alike), max(part.end for part in alike)
     if headline is not None and headline < first:
-        around = best.parent and best.parent.tag not in ("html", "body") and best.parent.first <= headline
+        around = wrapped and best.parent.first <= headline
         first = headline if around or first - headline <= SMOOTHING_RADIUS else first
     # An unmarked element may hold more than the article, which ends where prose and its own kind of block end.
     usual = lines[first + votes[first:end].argmax()].element.kind

@@ -29,7 +29,12 @@ FURNITURE_NAMES = ADVERT_NAMES | frozenset(
     related replies reply respond search share sharing side sidebar signup social subscribe toolbar topbar
     widget""".split()
 )
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|is|tag|category)[-_]\S*")
+# Words that name the article itself, whose own header is no furniture.
+STORY_NAMES = frozenset("article content entry post story".split())
+# Classes that say how an element is arranged or what state it is in, rather than what it is.
+_STATE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|with|without|no|is|tag|category|content-sidebar)[-_]\S*|\S*[-_](?:open|closed|enabled)(?!\S))"
+)
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -47,6 +52,7 @@ class Element:
     muted: bool = False
     is_article: bool = False
     in_main: bool = False
+    named_story: bool = False
 
 
 @dataclass(slots=True)
@@ -93,7 +99,11 @@ class _Reader(HTMLParser):
         # The id of a heading merely repeats its words.
         labels = classes if tag in HEADINGS else f"{classes} {role} {attributes.get('id', '')}"
         names = {name.lower() for name in _NAME.findall(_STATE_CLASS.sub("", labels))}
-        hints = (names & FURNITURE_NAMES | {tag} & FURNITURE) - ({"header"} if parent.in_main else set())
+        # A spoken label is free text, so it counts only as a whole.
+        names.add(attributes.get("aria-label", "").lower())
+        element.named_story = bool(names & STORY_NAMES) and tag not in ("html", "body")
+        in_story = parent.in_main or parent.named_story or element.named_story
+        hints = (names & FURNITURE_NAMES | {tag} & FURNITURE) - ({"header"} if in_story else set())
         element.furniture = bool(hints) and tag in BLOCKS and tag not in ("html", "body", "main")
         hidden = tag in UNREAD or "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", ""))
         element.muted = parent.muted or bool(hidden or tag not in BLOCKS and names & ADVERT_NAMES)
@@ -132,11 +142,15 @@ class _Reader(HTMLParser):
 
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
-    """The visible lines of a page, with references decoded and white space collapsed, and its elements in order."""
+    """The visible lines of a page, with references decoded and white space collapsed, and its elements in order.
+
+    As in a browser, a tag or comment that never ends takes the rest of the page with it.
+    """
     reader = _Reader()
     # A number too long for Python to convert is no character either.
     reader.feed(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", html))
-    reader.close()
+    # A last tag flushes pending text. Closing the parser would scan unfinished markup again from each of its "<".
+    reader.feed("<br>")
     while reader.stack:
         reader.end_element()
     return reader.lines, reader.elements

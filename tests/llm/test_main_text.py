@@ -20,6 +20,7 @@ EXPECTED = f"Flood & after\n{LONG.strip()}\nShort.\nNext\nSee the map. {LONG.str
 MENU = "<ul>" + "<li><a href=/>Section name</a></li>" * 8 + "</ul>"
 REMARK = "I live near there and I can tell you that nobody from the council has been seen all week. " * 2
 REMARKS = f"<div><div><a href=u>reader</a></div><p>{REMARK}</p></div>" * 6
+HEADLINE, OPENING, ENDING = re.split("(?<=</h1>)|(?=<h2>)", STORY)
 
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{MENU}</nav><article>{STORY}</article><aside>{LONG}</aside><footer>End",
@@ -37,6 +38,14 @@ LAYOUTS = {
     "sections": f"<main>{STORY.replace('<p>The', '<section><p>The').replace('<h2>', '</section><section><h2>')}</main>",
     "unclosed adverts": f"<article><p class=ad>Buy<br>now</p><p><span class=ad>Sale</p>{STORY}</article>",
     "hidden": f"<article><script>a='</p>'</script><style>p{{}}</style><!-- x --><p hidden>No</p>{STORY}</article>",
+    "own header": f"<header>Site</header><div id=content><header>{HEADLINE}</header>{OPENING}{ENDING}</div>",
+    "own named header": f"<div><div class=post-header>{HEADLINE}</div><div class=post-body>{OPENING}{ENDING}</div>",
+    "comments under a heading": f"<article>{STORY}<section><h3>6 Comments</h3>{REMARKS}</section></article>",
+    "comments in a list": f"<div>{STORY}</div><div><h2>Kommentare (12)</h2><ol>" + f"<li><p>{REMARK * 3}</p>" * 12,
+    "labelled advert": f"<article>{STORY}<div aria-label=Advertisement><p>Buy this now</p></div></article>",
+    "split by an advert": f"{MENU}<div>{HEADLINE}<div>{OPENING}</div><div class=ad>Buy</div><div>{ENDING}</div></div>",
+    "state in a class": f"<article class='post comments-open'>{STORY}</article><div id=comments>{REMARKS}</div>",
+    "layout in a class": f"<div class=content-sidebar-wrap><div>{STORY}</div></div><div id=comments>{REMARKS}</div>",
 }
 
 
@@ -56,6 +65,15 @@ def test_broken_markup_never_fails(parts):
     assert "\n\n" not in main_text("".join(parts))
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", "<a href='x", "<!-- ", "</", "<?"])
+def test_markup_that_never_ends_is_no_text_and_is_read_once(unfinished):
+    assert main_text("<p>Fish &amp; chips" + unfinished * 50_000) == "Fish & chips"
+
+
+def test_text_at_the_very_end_is_kept():
+    assert [main_text(page) for page in ("<p>R&D", "<p>a &lt", "<p>a <")] == ["R&D", "a <", "a <"]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain", "plain", f"<nav>{MENU}</nav>", "<div>" * 20_000 + "deep", "<p>word</p>" * 50_000]
     table = with_clashing_columns(key_table(spark, list(enumerate(pages)), "page_id bigint, html string"))
