@@ -12,6 +12,7 @@ SMALL_INPUT_BYTES_PER_CORE = 16 * 2**20
 MAX_SMALL_INPUT_BYTES = 256 * 2**20
 TASKS_PER_CORE = 4
 MAX_TASKS = 200_000
+SORTED_ROWS_PER_TASK = 400_000
 
 
 def cores(df: DataFrame) -> int:
@@ -23,17 +24,27 @@ def shuffle_width(df: DataFrame) -> int:
     return max(cores(df), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(df: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal a small input out to all cores ahead of CPU-heavy work.
+def sort_width(df: DataFrame) -> int:
+    """How many tasks can sort the rows of ``df`` in a fixed amount of memory each.
+
+    Rows are counted, because Spark sizes tasks by compressed bytes, which say little about a sort's memory.
+    """
+    return min(max(cores(df), math.ceil(df.count() / SORTED_ROWS_PER_TASK)), MAX_TASKS)
+
+
+def spread(
+    df: DataFrame, *keys: str, sized_like: DataFrame | None = None, bytes_per_task: int = SMALL_INPUT_BYTES_PER_CORE
+) -> DataFrame:
+    """Deal a small input out to all cores ahead of CPU-heavy work, at most ``bytes_per_task`` of its files each.
 
     A small file is read by one or two tasks. A large input has enough splits already and is not shuffled.
     Nor is a stream, unless ``sized_like`` is a small table.
     """
     limit = min(cores(df) * SMALL_INPUT_BYTES_PER_CORE, MAX_SMALL_INPUT_BYTES)
     sized = sized_like or df
-    if sized.isStreaming or estimated_bytes(sized) > limit:
+    if sized.isStreaming or (size := estimated_bytes(sized)) > limit:
         return df
-    return df.repartition(cores(df), *keys)
+    return df.repartition(max(cores(df), math.ceil(size / bytes_per_task)), *keys)
 
 
 def spread_evenly(df: DataFrame, keys: Sequence[str], max_rows_per_task: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.times import HOURS_PER_DAY, DateRange, Month, parse_hour, read_hour, utc_date
 from signalmill.operators.metrics import error_metrics
-from signalmill.operators.partitioning import spread
+from signalmill.operators.partitioning import sort_width, spread
 from signalmill.operators.ranking import number_rows
 from signalmill.operators.series import (
     LAGS,
@@ -28,6 +28,8 @@ from signalmill.workspace import materialize
 
 SERIES = ["respondent", "type_name"]
 DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
+# A raw row can take as little as two bytes in a file, and takes over a hundred in a sort.
+PULLED_BYTES_PER_TASK = 2**20
 
 # The ten metrics, by the kind of model that suits them.
 EMISSIONS_RATE = "Generated CO2 Emissions Rate"
@@ -103,7 +105,7 @@ def latest_revisions(versions: DataFrame) -> DataFrame:
 
 def clean_readings(pulls: DataFrame, days: DateRange = REPORT_MONTH) -> DataFrame:
     """The typed readings of these days. Invalid rows go first, so they never replace a good value."""
-    valid = spread(pulls.where(_is_valid(days)), *SERIES, "period")
+    valid = spread(pulls.where(_is_valid(days)), *SERIES, "period", bytes_per_task=PULLED_BYTES_PER_TASK)
     winners = latest_revisions(valid.withColumn("value", F.col("value").try_cast("double")))
     return winners.withColumn("period", read_hour("period"))
 
@@ -145,7 +147,8 @@ def hourly_series_repair(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, days: DateRange = REPORT_MONTH
 ) -> DataFrame:
     """Give every series one value per hour, filling gaps and replacing spikes. Writes ``repaired_series``."""
-    repaired = repair_series(load_readings(spark, data_dir, days), SERIES)
+    n_tasks = sort_width(read_table(spark, data_dir, "hourly_series").where(_in_range(days)))
+    repaired = repair_series(load_readings(spark, data_dir, days).repartition(n_tasks, *SERIES), SERIES)
     return Outputs(spark, out_dir).through_table("repaired_series", repaired)
 
 

@@ -1,11 +1,12 @@
 from signalmill.functions.times import DateRange, Month
-from signalmill.operators.series import sliding_windows
+from signalmill.operators.series import repair_series, sliding_windows
 from signalmill.plans.readings import (
     holdout_split,
     hourly_series_ingest,
     hourly_series_repair,
     hourly_series_sorted_export,
     hourly_series_validation,
+    load_readings,
     minmax_scale_by_series,
     minmax_scale_global,
     series_extent,
@@ -109,3 +110,21 @@ def test_windows_step_over_gaps(spark):
     )
     windows = rows_of(sliding_windows(readings, ["k"], lags=3), "window_start", "window", "value")
     assert windows == [(at(1), [1, 2, 3], 4), (at(4), [2, 3, 4], 5)]
+
+
+def test_more_readings_are_repaired_by_more_tasks(spark, tables, monkeypatch):
+    tables.add("hourly_series", [row for name in range(400) for row in pulls(str(name), "x", range(10))])
+    monkeypatch.setattr("signalmill.operators.partitioning.SORTED_ROWS_PER_TASK", 50)
+    monkeypatch.setattr("signalmill.plans.readings.PULLED_BYTES_PER_TASK", 64)
+    repaired = hourly_series_repair(spark, tables.path)
+    assert repaired.count() == 4000 and len(repaired.inputFiles()) > 64
+    assert load_readings(spark, tables.path, Month.parse("2024-11")).rdd.getNumPartitions() > 32
+
+
+def test_repair_sorts_once_and_never_sorts_missing_hours(spark, capsys):
+    rows = [("a", at(0), 0.0), ("a", at(700), 700.0)]
+    repaired = repair_series(spark.createDataFrame(rows, "k string, period timestamp, value double"), ["k"])
+    repaired.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Sort [") == 1 and plan.index("Generate") < plan.index("Sort [")
+    assert rows_of(repaired, "period", "value") == [(at(hour), hour) for hour in range(701)]
