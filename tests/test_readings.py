@@ -128,3 +128,12 @@ def test_repair_sorts_once_and_never_sorts_missing_hours(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.count("Sort [") == 1 and plan.index("Generate") < plan.index("Sort [")
     assert rows_of(repaired, "period", "value") == [(at(hour), hour) for hour in range(701)]
+
+
+def test_validation_counts_every_hour_without_a_group_for_each(spark, tables, capsys):
+    month = pulls("A", "x", range(720))
+    verdicts = hourly_series_validation(spark, tables.add("hourly_series", month + month[::7]).path)
+    verdicts.explain()
+    groupings = [line.split("functions=")[0] for line in capsys.readouterr().out.splitlines() if "keys=" in line]
+    assert groupings and not any("period" in keys for keys in groupings)
+    assert rows_of(verdicts) == [("x", "kept", 720), ("x", "superseded", 103)]
