@@ -28,6 +28,8 @@ NODE_BINS = 1024
 MIN_TASK_ROWS = 5_000
 MAX_TASK_ROWS = 500_000
 MAX_TASK_SHARE = 0.25
+# Small nodes have a candidate split per row and column, so a task grows only this many rows' nodes side by side.
+MAX_STEP_ROWS = 16_000
 
 
 class Nodes(NamedTuple):
@@ -131,8 +133,8 @@ def _grow_top(table: BinnedTable, spec: DeepTree, task_rows: int) -> list[Level]
 def _grow_rest(spec: DeepTree, root: int, block: Block) -> np.ndarray:
     """Grow the subtree at ``root`` from the rows whose label is not NaN, and return every row's leaf mean."""
     mean = np.full(len(block.label), np.nanmean(block.label))
-    rows, path = np.arange(len(mean)), np.full(len(mean), root)
-    while len(rows) and spec.may_split(path[0]):
+
+    def split(rows: np.ndarray, path: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         paths, node = np.unique(path, return_inverse=True)
         known = ~np.isnan(block.label[rows])
         train, train_node = rows[known], node[known]
@@ -142,7 +144,14 @@ def _grow_rest(spec: DeepTree, root: int, block: Block) -> np.ndarray:
         side = splits.goes_right(codes, node).astype(np.int64)
         mean[rows] = splits.child_means()[node, side]
         still_open = splits.helps[node] & (splits.child_counts[node, side] > 1)
-        rows, path = rows[still_open], (2 * path + side)[still_open]
+        return rows[still_open], (2 * path + side)[still_open]
+
+    rows, path = np.arange(len(mean)), np.full(len(mean), root)
+    while len(rows) and spec.may_split(path[0]):
+        order = np.argsort(path, kind="stable")
+        rows, path = rows[order], path[order]
+        starts = np.unique(np.searchsorted(path, path[::MAX_STEP_ROWS]))[1:]
+        rows, path = map(np.concatenate, zip(*map(split, np.split(rows, starts), np.split(path, starts))))
     return mean
 
 

@@ -35,6 +35,9 @@ SAMPLES_PER_CELL = 32
 # How many pairs of a query and an item a task may look at in one go, should pruning fail entirely.
 PAIRS_PER_STEP = 10_000_000
 MIN_QUERIES_PER_STEP = 64
+# Coordinates are copied for only this many queries, and this many pairs, at a time.
+MAX_QUERIES_PER_STEP = 2_048
+PAIRS_PER_SLICE = 4_096
 LEAF_SIZE_PER_NEIGHBOUR = 8
 
 # Given the places of some queries and items: a function from their row numbers to true distances.
@@ -97,6 +100,17 @@ def _places(place: pa.StructArray, dimensions: int) -> Places:
     return Places(matrix("point"), matrix("lo"), matrix("hi"), place.field("tie").to_numpy(zero_copy_only=False))
 
 
+def _slices(length: int, size: int) -> list[slice]:
+    """At least one slice, so that there is always something to concatenate."""
+    return [slice(start, start + size) for start in range(0, length or 1, size)]
+
+
+def _distances(queries: Places, rows: np.ndarray, items: Places, found: np.ndarray) -> np.ndarray:
+    parts = _slices(len(rows), PAIRS_PER_SLICE)
+    offsets = (queries.point.take(rows[part], axis=0) - items.point.take(found[part], axis=0) for part in parts)
+    return np.concatenate(list(map(lengths, offsets)))
+
+
 def _scope_numbers(place: pa.StructArray, scopes: pa.Array) -> np.ndarray:
     """The index of each row's scope in ``scopes``, or -1."""
     return pc.index_in(place.field("scope"), scopes).fill_null(-1).to_numpy()
@@ -141,9 +155,11 @@ class _Cells:
         """Pairs of a row and a cell other than ``home`` that could still hold one of its neighbours."""
         tree, search = _scope_numbers(place, self.large_scopes), self.search
         cut = np.flatnonzero(tree >= 0)
-        places = _places(place, search.dimensions).take(cut)
-        rows, cell = self.forest.leaves_within(places, tree[cut], search.reach(bound[cut]), search.k, search.slack)
-        return cut[rows[cell != home]], cell[cell != home]
+        places, reach, pairs = _places(place, search.dimensions), search.reach(bound), []
+        for step in (cut[part] for part in _slices(len(cut), MAX_QUERIES_PER_STEP)):
+            rows, cell = self.forest.leaves_within(places.take(step), tree[step], reach[step], search.k, search.slack)
+            pairs.append((step[rows[cell != home]], cell[cell != home]))
+        return tuple(map(np.concatenate, zip(*pairs)))
 
 
 def _search_cells(
@@ -206,7 +222,7 @@ def _nearest_in_cell(
     def visit(rows: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         owner, found = forest.members(leaves)
         rows = rows[owner]
-        distance = lengths(queries.point.take(rows, axis=0) - items.point.take(found, axis=0))
+        distance = _distances(queries, rows, items, found)
         tighten(rows, distance)
         if true_distance:
             gap = box_gap(queries.lo[rows], queries.hi[rows], items.lo[found], items.hi[found])
@@ -217,7 +233,7 @@ def _nearest_in_cell(
         return rows, found, distance
 
     served = np.flatnonzero(tree >= 0)
-    per_step = max(PAIRS_PER_STEP // forest.size.max(initial=1), MIN_QUERIES_PER_STEP)
+    per_step = np.clip(PAIRS_PER_STEP // forest.size.max(initial=1), MIN_QUERIES_PER_STEP, MAX_QUERIES_PER_STEP)
     for step in np.array_split(served, len(served) // per_step + 1):
         asked, roots = queries.take(step), tree[step]
         home = forest.leaf_of(asked, roots)
