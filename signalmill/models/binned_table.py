@@ -5,7 +5,7 @@ with the square of the table. Here a categorical column stays one number per row
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -27,7 +27,7 @@ from signalmill.models.splits import (
     best_splits,
     drop_outdone_flags,
     merge_tallies,
-    tally_column,
+    tally_columns,
     unsplit,
 )
 from signalmill.operators.partitioning import cores
@@ -48,17 +48,23 @@ MAX_GATHERED_CELLS = 2_000_000
 
 
 class Block(NamedTuple):
-    """Some rows: a line of ``codes`` per feature, their labels, and a line of raw ``values`` per numeric feature."""
+    """Labelled rows: a line of ``bins`` and of raw ``values`` per numeric feature, and of ``flags`` per other one."""
 
-    codes: np.ndarray
+    bins: np.ndarray
+    flags: np.ndarray
     label: np.ndarray
     values: np.ndarray
 
+    @property
+    def codes(self) -> list[np.ndarray]:
+        return [*self.bins, *self.flags]
 
-BLOCK_SCHEMA = "codes binary, label binary, values binary"
+
+BLOCK_SCHEMA = "bins binary, flags binary, label binary, values binary"
+BIN, FLAG = np.min_scalar_type(BINS), np.uint32
 
 # Given a block: the codes, node numbers and labels of those of its rows that are in an open node.
-Placement = Callable[[Block], tuple[np.ndarray, np.ndarray, np.ndarray]]
+Placement = Callable[[Block], tuple[Sequence[np.ndarray], np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -69,15 +75,18 @@ class Binning:
     edges: list[np.ndarray]
     label_unit: float
 
-    def codes(self, table: pa.Table | pa.RecordBatch) -> np.ndarray:
-        bins = [np.searchsorted(ends, table[name].to_numpy()) for name, ends in zip(self.design.numeric, self.edges)]
-        return np.array([*bins, *(table[name].to_numpy() for name in self.design.categorical)], dtype=np.uint32)
+    def codes(self, table: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+        bins = (np.searchsorted(ends, table[name].to_numpy()) for name, ends in zip(self.design.numeric, self.edges))
+        flags = [table[name].to_numpy().astype(FLAG) for name in self.design.categorical]
+        return [line.astype(BIN) for line in bins] + flags
 
     def block(self, table: pa.Table | pa.RecordBatch) -> Block:
         """A missing label becomes NaN."""
         label = np.rint(table[self.design.label].to_numpy(zero_copy_only=False) / self.label_unit)
         values = np.array([table[name].to_numpy() for name in self.design.numeric], float)
-        return Block(self.codes(table), label, values.reshape(len(self.edges), len(label)))
+        codes, shape = self.codes(table), (len(self.edges), len(label))
+        bins, flags = np.array(codes[: len(self.edges)], BIN), np.array(codes[len(self.edges) :])
+        return Block(bins.reshape(shape), flags, label, values.reshape(shape))
 
 
 def _bin_edges(train: DataFrame, columns: tuple[str, ...]) -> list[np.ndarray]:
@@ -109,8 +118,10 @@ def _pack(block: Block) -> pa.RecordBatch:
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for cells in zip(*batch.columns):
-            codes, label, values = map(np.frombuffer, (cell.as_buffer() for cell in cells), (np.uint32, float, float))
-            yield Block(codes.reshape(-1, len(label)), label, values.reshape(-1, len(label)))
+            buffers = (cell.as_buffer() for cell in cells)
+            bins, flags, label, values = map(np.frombuffer, buffers, (BIN, FLAG, float, float))
+            lines = (-1, len(label))
+            yield Block(bins.reshape(lines), flags.reshape(lines), label, values.reshape(lines))
 
 
 @dataclass(frozen=True)
@@ -158,7 +169,7 @@ class BinnedTable:
         """The same codes, stored anew with the labels that ``new_label`` gives and without the raw values."""
 
         def relabel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_pack(Block(block.codes, new_label(block), block.values[:0])) for block in unpack(batches))
+            return (_pack(block._replace(label=new_label(block), values=block.values[:0])) for block in unpack(batches))
 
         return replace(self, blocks=materialize(self.blocks.mapInArrow(relabel, self.blocks.schema)))
 
@@ -183,9 +194,10 @@ def _block_tallies(batches: Iterator[pa.RecordBatch], place: Placement) -> Itera
     for block in unpack(batches):
         codes, node, label = place(block)
         if len(node):
-            *others, wide = (tally_column(code, column, node, label) for column, code in enumerate(codes))
-            shared = np.isin(wide[0] & CODE_MASK, (block.codes[-1].min(), block.codes[-1].max()))
-            yield np.hstack([*others, wide[:, shared], drop_outdone_flags(wide[:, ~shared])])
+            *others, wide = tally_columns(codes, node, label)
+            flag = wide[0] & CODE_MASK
+            shared = (flag == block.flags[-1].min()) | (flag == block.flags[-1].max())
+            yield np.hstack([*others, wide[:, shared], drop_outdone_flags(wide.compress(~shared, axis=1))])
 
 
 def _choose_on_executors(

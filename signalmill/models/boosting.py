@@ -17,6 +17,8 @@ from signalmill.sources.tables import key_table
 
 # Finished trees are subtracted from the stored labels this many at a time, so a pass never replays many.
 TREES_PER_CHECKPOINT = 5
+# Up to this many splits of a level, testing each on all rows is faster than looking up every row's own.
+MAX_SCANNED_SPLITS = 64
 
 NODE_SCHEMA = """tree_no int, node_no int, feature_index bigint, threshold double, n_rows bigint, gain double,
     leaf_value double"""
@@ -40,16 +42,23 @@ class Boosting:
         return np.rint(self.learning_rate * level.child_means(self.leaf_penalty)).ravel()
 
 
-def _descend(tree: Tree, codes: np.ndarray) -> np.ndarray:
+def _descend(tree: Tree, codes: list[np.ndarray]) -> np.ndarray:
     """Each row's node below the tree's last level."""
-    node = np.zeros(codes.shape[1], dtype=np.int64)
+    node = np.zeros(len(codes[0]), np.min_scalar_type(2 ** len(tree)))
     for level in tree:
-        node = 2 * node + level.goes_right(codes, node)
+        if len(splitting := np.flatnonzero(level.helps).tolist()) > MAX_SCANNED_SPLITS:
+            right = level.goes_right(np.array(codes)[level.column[node], np.arange(len(node))], node)
+        else:
+            right = np.zeros(len(node), bool)
+            for place in splitting:
+                code, low, high = codes[level.column[place]], int(level.low[place]), int(level.high[place])
+                right |= (node == place) & (code != low if low == high else code > high)
+        node += node + right.view(np.uint8)
     return node
 
 
-def _total_step(trees: list[Tree], spec: Boosting, codes: np.ndarray) -> np.ndarray:
-    return sum(spec.steps(tree[-1])[_descend(tree, codes)] for tree in trees)
+def _total_step(trees: list[Tree], spec: Boosting, codes: list[np.ndarray]) -> np.ndarray:
+    return sum(spec.steps(tree[-1]).take(_descend(tree, codes)) for tree in trees)
 
 
 def _residual(trees: list[Tree], spec: Boosting, offset: float, block: Block) -> np.ndarray:

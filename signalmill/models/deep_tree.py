@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.hashing import scramble
 from signalmill.models.binned_table import BinnedTable, Block, unpack
-from signalmill.models.splits import Splits, best_splits, merge_tallies, tally_column
+from signalmill.models.splits import Splits, best_splits, merge_tallies, tally_columns
 from signalmill.operators.partitioning import cores
 
 NODE_BINS = 1024
@@ -67,17 +67,28 @@ class DeepTree:
     def may_split(self, paths: np.ndarray) -> np.ndarray:
         return paths < 2**self.max_depth
 
-    def codes(self, nodes: Nodes, block: Block, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """The codes of some rows, with each numeric column binned by the thresholds of the row's node."""
-        half_spans = np.maximum(nodes.highs / 2 - nodes.lows / 2, np.finfo(float).tiny)[:, node]
-        share = np.clip(block.values[:, rows] / 2 - nodes.lows[:, node] / 2, 0, half_spans) / half_spans
+    def _bins(self, nodes: Nodes, column: int, values: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Some values of a numeric column, binned by the thresholds of each one's node."""
+        lows, highs = nodes.lows[column] / 2, nodes.highs[column] / 2
+        half_spans = np.maximum(highs - lows, np.finfo(float).tiny)[node]
+        share = np.clip(values / 2 - lows[node], 0, half_spans) / half_spans
         if self.seed is None:
-            bins = np.minimum(share * NODE_BINS, NODE_BINS - 1)
-        else:
-            column_seeds = np.random.default_rng(self.seed).integers(2**64, size=(len(share), 1), dtype=np.uint64)
-            draws = scramble(column_seeds ^ nodes.paths.astype(np.uint64)) >> np.uint64(11)
-            bins = share > (draws / 2**53)[:, node]
-        return np.vstack([bins.astype(np.uint32), block.codes[len(share) :, rows]])
+            return np.minimum(share * NODE_BINS, NODE_BINS - 1)
+        draws = scramble(_column_seed(self.seed, column) ^ nodes.paths.astype(np.uint64)) >> np.uint64(11)
+        return share > (draws / 2**53)[node]
+
+    def code(self, nodes: Nodes, block: Block, column: int, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The codes of some rows in one column."""
+        if column >= len(block.values):
+            return block.codes[column][rows]
+        return self._bins(nodes, column, block.values[column][rows], node).astype(np.uint32)
+
+    def codes(self, nodes: Nodes, block: Block, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
+        return np.array([self.code(nodes, block, column, rows, node) for column in range(len(block.codes))])
+
+
+def _column_seed(seed: int, column: int) -> np.uint64:
+    return np.random.default_rng(seed).integers(2**64, size=column + 1, dtype=np.uint64)[column]
 
 
 def _find(path: np.ndarray, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +103,11 @@ def _descend(spec: DeepTree, levels: list[Level], block: Block) -> tuple[np.ndar
     path, mean = np.ones(len(block.label), dtype=np.int64), np.full(len(block.label), np.nan)
     for nodes, splits in levels:
         rows, node = _find(path, nodes.paths)
-        side = splits.goes_right(spec.codes(nodes, block, rows, node), node)
+        code, tested = np.zeros(len(rows), np.uint32), splits.column[node]
+        for column in np.unique(splits.column):
+            some = np.flatnonzero(tested == column)
+            code[some] = spec.code(nodes, block, column, rows[some], node[some])
+        side = splits.goes_right(code, node)
         path[rows] = np.where(splits.helps[node], 2 * path[rows] + side, path[rows])
         mean[rows] = np.where(splits.helps, np.nan, splits.child_means()[:, 0])[node]
     return path, mean
@@ -139,9 +154,9 @@ def _grow_rest(spec: DeepTree, root: int, block: Block) -> np.ndarray:
         known = ~np.isnan(block.label[rows])
         train, train_node = rows[known], node[known]
         codes = spec.codes(Nodes.around(paths, train_node, block.values[:, train]), block, rows, node)
-        tallies = [tally_column(code[known], line, train_node, block.label[train]) for line, code in enumerate(codes)]
+        tallies = tally_columns(codes.compress(known, axis=1), train_node, block.label[train])
         splits = best_splits(merge_tallies(tallies), len(paths), len(block.values))
-        side = splits.goes_right(codes, node).astype(np.int64)
+        side = splits.goes_right(codes[splits.column[node], np.arange(len(node))], node).astype(np.int64)
         mean[rows] = splits.child_means()[node, side]
         still_open = splits.helps[node] & (splits.child_counts[node, side] > 1)
         return rows[still_open], (2 * path + side)[still_open]

@@ -1,11 +1,12 @@
 """Choosing regression-tree splits from tallies.
 
-Rows are a matrix of ``codes``, one line per column: the bin of each numeric column, then the flag index of each
+Rows come as ``codes``, one line per column: the bin of each numeric column, then the flag index of each
 categorical one. A *tally* has three lines: a key made of node, column and code, and the count and label total of
 the rows with that key. Labels are whole numbers, so tallies add up exactly in any order, and a tree does not
 depend on how its rows were partitioned.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -64,8 +65,8 @@ class Splits(NamedTuple):
         """The same nodes, with all rows going left."""
         return unsplit(self.left_count + self.right_count, self.left_total + self.right_total)
 
-    def goes_right(self, codes: np.ndarray, node: np.ndarray) -> np.ndarray:
-        code = codes[self.column[node], np.arange(len(node))]
+    def goes_right(self, code: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """``code`` is each row's code in the column that its ``node`` is split by."""
         return (code < self.low[node]) | (code > self.high[node])
 
 
@@ -78,26 +79,37 @@ def _run_starts(sorted_keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(sorted_keys, prepend=-1))
 
 
-def tally_column(code: np.ndarray, column: int, node: np.ndarray, label: np.ndarray) -> np.ndarray:
-    lowest = int(code.min())
-    width = int(code.max()) - lowest + 1
-    slot, cells = node * width + (code - lowest), None
-    if slot.max() > 4 * len(slot):
-        cells, slot = np.unique(slot, return_inverse=True)
-    count, total = np.bincount(slot), np.bincount(slot, label)
-    filled = np.flatnonzero(count)
-    node, code = np.divmod(filled if cells is None else cells, width)
-    key = node << NODE_SHIFT | column << COLUMN_SHIFT | code + lowest
-    return np.stack([key, count[filled], total[filled].astype(np.int64)])
+def tally_columns(codes: Sequence[np.ndarray], node: np.ndarray, label: np.ndarray) -> list[np.ndarray]:
+    """One tally per column. A row's label and its count of 1 are added up in one go, as a complex number."""
+    amounts, n_nodes, tallies = label + 1j, int(node.max()) + 1, []
+    for column, code in enumerate(codes):
+        lowest = int(code.min())
+        width = int(code.max()) - lowest + 1
+        slot = (node.astype(np.min_scalar_type(n_nodes * width)) * width + (code - lowest)).astype(np.int64)
+        cells, slot = np.unique(slot, return_inverse=True) if n_nodes * width > 4 * len(slot) else (None, slot)
+        sums = np.zeros(n_nodes * width if cells is None else len(cells), complex)
+        np.add.at(sums, slot, amounts)
+        filled = np.flatnonzero(sums.imag > 0)
+        owner, place = np.divmod(filled if cells is None else cells, width)
+        key, sums = owner << NODE_SHIFT | column << COLUMN_SHIFT | place + lowest, sums[filled]
+        tallies.append(np.stack([key, sums.imag.astype(np.int64), sums.real.astype(np.int64)]))
+    return tallies
 
 
 def drop_outdone_flags(tally: np.ndarray) -> np.ndarray:
-    """Of a node's equally frequent flags, only those with the least or the greatest total can be its best."""
+    """Of a node's equally frequent flags, only the first with the least or the greatest total can be its best."""
     key, count, total = tally
-    rivals, kept = key >> NODE_SHIFT << NODE_SHIFT | count, np.zeros(len(key), dtype=bool)
-    for direction in (1, -1):
-        order = np.lexsort((direction * total, rivals))
-        kept[order[_run_starts(rivals[order])]] = True
+    node, kept = key >> NODE_SHIFT, np.zeros(len(key), dtype=bool)
+    # Every node gets a slot for each count up to its highest, so there are no more slots than rows.
+    n_slots = np.zeros(node.max(initial=0) + 1, np.int64)
+    np.maximum.at(n_slots, node, count)
+    rivals = np.cumsum(n_slots)[node] - count
+    for signed in (total, -total):
+        least, first = np.full((2, n_slots.sum()), np.iinfo(np.int64).max)
+        np.minimum.at(least, rivals, signed)
+        tied = np.flatnonzero(signed == least[rivals])
+        np.minimum.at(first, rivals[tied], tied)
+        kept[first[rivals[tied]]] = True
     return tally[:, kept]
 
 

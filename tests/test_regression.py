@@ -306,3 +306,16 @@ def test_leaderboard_ranks_nine_models_on_held_out_tracks(spark, sample_dir):
         tested = alone[alone.split == "test"] if "split" in alone else alone
         assert scores.n_test[model] == len(tested)
         assert scores.mae[model] == pytest.approx((tested.popularity - tested.predicted).abs().mean())
+
+
+def test_a_boosting_pass_reads_one_byte_per_numeric_feature(table):
+    blocks = table.relabelled(lambda block: block.label).blocks.collect()
+    per_row = sum(len(field) for block in blocks for field in block) / table.n_rows
+    assert per_row == len(DESIGN.numeric) + 4 * len(DESIGN.categorical) + 8
+
+
+def test_scanning_the_splits_of_a_level_equals_looking_them_up(rows, table, monkeypatch):
+    model = fit_boosting(table, Boosting(2, 9, 0.5))
+    scanned = predictions(model.predict(rows))
+    monkeypatch.setattr("signalmill.models.boosting.MAX_SCANNED_SPLITS", 0)
+    np.testing.assert_array_equal(predictions(model.predict(rows)), scanned)
